@@ -1,0 +1,124 @@
+"""Follow drivers as messages arrive: the current register, and duty periods without rest."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from haulsight.functions.dates import week_of
+from haulsight.operators.joins import lookup_join
+from haulsight.operators.merge import MergedTable
+from haulsight.schemas import SOURCE_COLUMNS
+from haulsight.session import materialise
+from haulsight.sources.revisions import RevisableTable
+from haulsight.sources.tables import read_table
+from haulsight.sources.warehouse import Warehouse
+from haulsight.streaming.runner import StreamJob, for_each_batch, once_each, replay
+
+REGISTER_TABLE = "current_drivers"
+REPORT_TABLE = "duty_reports"
+SESSION_TABLE = "duty_sessions"
+REST_HOURS = 8
+REST = f"interval {REST_HOURS} hours"
+
+
+def follow_register(warehouse: Warehouse, updates: DataFrame, drivers: DataFrame) -> StreamJob:
+    """Merge updates into a register that starts as `drivers`. An overtaken message is ignored."""
+    register = MergedTable(warehouse, REGISTER_TABLE, "drivers")
+    register.start_from(drivers)
+    return for_each_batch(warehouse, REGISTER_TABLE, updates, lambda batch, _: register.merge(batch))
+
+
+def current_register(warehouse: Warehouse) -> DataFrame:
+    """The stored register; `updated_at` is null for rows that no message has replaced."""
+    register = warehouse.read(REGISTER_TABLE)
+    return register.selectExpr(*SOURCE_COLUMNS["drivers"], "recorded_at as updated_at")
+
+
+def form_sessions(reports: DataFrame) -> DataFrame:
+    """Group each driver's reports into sessions that end at a gap of more than `REST_HOURS`.
+
+    No such gap fits inside a slot of that length, so gaps are sought between a driver's slots.
+    There are three a day even for a shared account whose session never ends.
+    """
+    slot = ["driver_id", "day", "third"]
+    slotted = reports.selectExpr(
+        "*", "date(recorded_at) as day", f"hour(recorded_at) div {REST_HOURS} as third"
+    )
+    in_order = "over (partition by driver_id order by earliest)"
+    starts = (
+        slotted.groupBy(*slot)
+        .agg(F.expr("min(recorded_at) as earliest"), F.expr("max(recorded_at) as latest"))
+        .selectExpr("*", f"if(earliest <= lag(latest) {in_order} + {REST}, null, earliest) as start")
+        .selectExpr(*slot, f"max(start) {in_order} as first_report")
+    )
+    return (
+        lookup_join(slotted, starts, slot, "inner")
+        .groupBy("driver_id", "first_report")
+        .agg(
+            F.expr("max(recorded_at) as last_report"),
+            F.expr("count(*) as messages"),
+            F.expr("count(distinct trip_id) as trip_count"),
+            F.expr("count_if(speed_violation) as violations"),
+        )
+        .withColumn("week", week_of("last_report"))
+    )
+
+
+def track_sessions(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
+    """Keep a table of sessions, by the week in which they end, that late reports can still change.
+
+    Spark's session windows need a watermark or a full rewrite on every batch. Here a batch
+    reopens only its drivers' sessions from its earliest report on, and rereads only their reports.
+    """
+    table = RevisableTable(warehouse, SESSION_TABLE, ["week"])
+    current = "driver_id is not null and datediff(date(recorded_at), trip_date) in (0, 1)"
+    stream = once_each(messages.where(current)).select(
+        "driver_id", "recorded_at", "trip_id", "speed_violation", week_of("recorded_at").alias("week")
+    )
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        reports = warehouse.append_batch(REPORT_TABLE, batch, batch_id, ["week"])
+        if not table.exists():
+            table.create_if_missing(form_sessions(reports))
+            return
+        news = materialise(batch.groupBy("driver_id").agg(F.expr(f"min(recorded_at) - {REST} since")))
+        recent = table.read().where(F.col("week") >= _first_week(news))
+        marked = lookup_join(recent, news, "driver_id")
+        reopened = F.expr("coalesce(last_report >= since, false)")
+        reach = materialise(
+            marked.where(reopened)
+            .selectExpr("driver_id", "first_report as recorded_at")
+            .unionByName(batch.select("driver_id", "recorded_at"))
+            .groupBy("driver_id")
+            .agg(F.expr("min(recorded_at) as since"))
+        )
+        reread = lookup_join(
+            reports.where(F.col("week") >= _first_week(reach)), reach, "driver_id", "inner"
+        )
+        rebuilt = form_sessions(reread.where("recorded_at >= since"))
+        closed = marked.where(~reopened).drop("since")
+        table.rewrite(closed.unionByName(rebuilt), table.folders_of(recent))
+
+    return for_each_batch(warehouse, SESSION_TABLE, stream, extend)
+
+
+def _first_week(rows: DataFrame) -> Column:
+    """The week of the earliest `since`, as a literal by which Spark can skip older folders."""
+    return F.lit(rows.select(F.min(week_of("since"))).first()[0])
+
+
+def stream_current_drivers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the driver register current by merging update messages into it as they arrive."""
+    warehouse, drivers = Warehouse(spark, output_dir), read_table(spark, data_dir, "drivers")
+    replay(warehouse, data_dir, follow_register, "driver_updates", drivers=drivers)
+    return current_register(warehouse)
+
+
+def stream_driver_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Group each driver's trip reports into duty periods, to show long spells without a break."""
+    warehouse = Warehouse(spark, output_dir)
+    replay(warehouse, data_dir, track_sessions, "trip_feed")
+    return warehouse.read(SESSION_TABLE).drop("week")
