@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.operators.components import connected_components
-from haulsight.operators.joins import hot_keys, keep_matches, lookup_join
+from haulsight.operators.joins import keep_matches, lookup_join
 from haulsight.session import materialise
 from haulsight.sources.tables import Sources, read_sources
 
@@ -18,7 +18,7 @@ def link_groups(sources: Sources) -> DataFrame:
     trips, drivers, vehicles = (sources[table] for table in ("trips", "drivers", "vehicles"))
     links = trips.select("driver_id", "vehicle_id").distinct()
     for register, key in ((drivers, "driver_id"), (vehicles, "vehicle_id")):
-        links = keep_matches(links, register, key, hot=hot_keys(trips, key))
+        links = keep_matches(links, register, key, keys_like=trips)
     links = materialise(links)
     anchors = links.groupBy("vehicle_id").agg(F.expr("min(driver_id) as node"))
     edges = lookup_join(links, anchors, "vehicle_id", "inner").selectExpr("driver_id a", "node b")

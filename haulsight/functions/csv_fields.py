@@ -37,19 +37,16 @@ ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
 def split_fields(line: str) -> str:
-    """The fields of an RFC 4180 record, still quoted; null if its quoting is broken."""
+    """The fields of an RFC 4180 record without their quoting; null if the quoting is broken."""
+    inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
     return f"""case
         when not contains({line}, '"') then split({line}, ',', -1)
-        when {line} rlike r'{RECORD}' then regexp_extract_all({line} || ',', r'({FIELD}),', 1)
+        when {line} rlike r'{RECORD}' then transform(
+            regexp_extract_all({line} || ',', r'({FIELD}),', 1),
+            field -> if(startswith(field, '"'), {inner}, field))
     end"""
 
 
-def unquoted(field: str) -> str:
-    """A field's text without its quoting."""
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
-
-
 def unless_missing(text: str) -> str:
     """The text, or null if it spells a missing value."""
     tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)

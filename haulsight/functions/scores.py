@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from haulsight.sources.tables import literal
+
 # Hand-set points per category, matched by exact text.
 CATEGORY_POINTS = {
     "weather_condition": {"Clear": 1, "Windy": 3, "Rainy": 6, "Foggy": 7, "Snowy": 8, "Stormy": 10},
@@ -38,10 +40,8 @@ def inverted(value: str) -> str:
 
 def by_category(column: str, points: Mapping[str, int] | None = None) -> str:
     """SQL that looks a category up in `points`; unknown and missing ones score mid-scale."""
-    cases = " ".join(
-        "when '{}' then {}".format(category.replace("\\", "\\\\").replace("'", "\\'"), score)
-        for category, score in (points or CATEGORY_POINTS[column]).items()
-    )
+    points = points or CATEGORY_POINTS[column]
+    cases = " ".join(f"when {literal(category)} then {points[category]}" for category in points)
     return f"case {column} {cases} else {UNKNOWN_CATEGORY_POINTS} end"
 
 

@@ -58,8 +58,9 @@ def update_history(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     messages = messages.where("driver_id is not null").withColumn("bucket", bucket)
     history = RevisableTable(warehouse, HISTORY_TABLE, ["bucket"])
     folders = history.folders_of(messages)
-    archive = warehouse.append(MESSAGE_TABLE, messages, ["bucket"])
-    concerned = keep_matches(archive.where(history.folder.isin(list(folders))), messages, "driver_id")
+    warehouse.append(MESSAGE_TABLE, messages, ["bucket"])
+    archive = warehouse.read(MESSAGE_TABLE).where(history.folder.isin(list(folders)))
+    concerned = keep_matches(archive, messages, "driver_id")
     with temporary_steps(warehouse.spark):
         periods = validity_periods(concerned).withColumn("bucket", bucket)
         if history.exists():
@@ -90,7 +91,7 @@ def attach_reported_fatigue(trips: DataFrame, updates: DataFrame) -> DataFrame:
         .join(reports, "driver_id")
         .where("since <= last_day(month) and (until is null or month < until)")
     )
-    in_force = F.expr("since <= trip_date and (until is null or trip_date < until)")
+    in_force = "since <= trip_date and (until is null or trip_date < until)"
     return lookup_join(trips, by_month, ["driver_id", "month"], condition=in_force).selectExpr(
         "trip_id",
         "driver_id",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulsight.operators.merge import FEEDS, MergedTable
+from haulsight.maintenance.merged_table import FEEDS, MergedTable
 from haulsight.schemas import SOURCE_COLUMNS
 from haulsight.sources.tables import read_table
 from haulsight.sources.warehouse import Warehouse

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.functions.numeric import finite_sql
+from haulsight.maintenance.merged_table import Changes, MergedTable, not_withdrawn
 from haulsight.operators.joins import drop_matches, keep_matches, lookup_join
-from haulsight.operators.merge import Changes, MergedTable, not_withdrawn
 from haulsight.plans.transform import join_sources, sources_for
 from haulsight.session import materialise, temporary_steps
 from haulsight.sources.revisions import RunningTotals, sum_by

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.analytics.outcomes import read_outcomes
-from haulsight.operators.joins import hot_keys, lookup_join
+from haulsight.operators.joins import salted_join
+from haulsight.operators.skew import hot_keys
 from haulsight.session import materialise
 
 PENALTY = 50
@@ -32,7 +33,7 @@ class Pairings:
         self.pairs = pairs.selectExpr("*", f"hits - n * {self.mean}d as excess")
 
     def beside(self, members: DataFrame, key: str) -> DataFrame:
-        return lookup_join(self.pairs, members, key, "inner", hot=self.hot[key])
+        return salted_join(self.pairs, members, [key], "inner", self.hot[key])
 
     def spread_over_drivers(self, pairs: DataFrame, amount: str) -> DataFrame:
         """Each pair with `taken`, its driver's shrunken mean per trip of the SQL `amount`."""

@@ -36,7 +36,7 @@ def _best_kmeans(points: DataFrame, segments: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, initSteps=4, maxIter=100, tol=0.002).fit(points)
 
-    models = run_together(points.sparkSession, fit, SEEDS).values()
+    models = run_together(points.sparkSession, fit, SEEDS)
     return min(models, key=lambda model: round(model.summary.trainingCost, 6))
 
 

@@ -3,149 +3,148 @@
 Spark broadcasts a side that it measures to be small and otherwise shuffles both sides by key.
 Adaptive execution then splits some oversized partitions, but not those on the right of a left
 join, and none when a side is an aggregate or two joins share a shuffle. The joins here cover
-those cases: they look for hot keys in a sample and salt just these. The sample only chooses the
-route a row takes; every row is joined, whatever the sample finds.
+those cases by salting hot keys: the rows of such a key get one salt each, and their partners are
+copied to all of its salts. A sample only chooses a row's route; every row is joined either way.
+
+Results have the left columns in their order, then the right ones without the keys. Null keys
+match nothing.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.operators.reshape import grand_total
-from haulsight.session import shuffle_partitions
-
-# Inputs below this size cannot overload a task, so they are not worth sampling.
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
-MIN_HOT_KEY_ROWS = 100_000
-SAMPLE_FRACTION = 0.001
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(plan.stats().sizeInBytes()) <= limit
-
+from haulsight.operators.skew import HotKeys, fits_broadcast, hot_keys, reads_little
+from haulsight.session import run_together
 
-def _reads_little(rows: DataFrame) -> bool:
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
-    return sum(sizes) < SMALL_INPUT_BYTES
 
-
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key`, null included, that would each fill over half a shuffle partition.
-
-    By that definition there are fewer than two such values per partition.
-    """
-    if _reads_little(rows):
-        return []
-    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    per_partition = grand_total(counts, F.sum("count")) / shuffle_partitions(rows.sparkSession)
-    threshold = F.greatest(per_partition / 2, F.lit(MIN_HOT_KEY_ROWS * SAMPLE_FRACTION))
-    return [row[key] for row in counts.where(F.col("count") > threshold).collect()]
+def plain_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: str = "true"
+) -> DataFrame:
+    """A join without salt. `condition` is further SQL that a match must meet."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    equal = " and ".join(f"{key} = {alias}" for key, alias in aliases.items())
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(f"{equal} and ({condition})"), how)
+    return joined.drop(*aliases.values())
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
     keys: str | Sequence[str],
     how: str = "left",
     *,
-    hot_left: Sequence = (),
-    hot_right: Sequence = (),
-    condition: Column | None = None,
+    keys_like: DataFrame | None = None,
+    condition: str = "true",
 ) -> DataFrame:
-    """A left or inner join that spreads the given values of the first key over all partitions.
+    """A left or inner join to a `lookup` that has one row, or a bounded few, for each key.
 
-    Rows of a hot key get one salt each, and their partners on the other side are copied to every
-    salt. The salt is the number of the partition that a row comes from: it tells exact copies
-    apart, and a retried task assigns it again in the same way. The result has the left columns in
-    their order, then the right ones without the keys. Null keys match nothing.
-
-    Each value in `hot_right` must have a match on the right for every left row that holds it.
+    Hot values of the first key are sought in `rows`, or in `keys_like`: a table that `rows` was
+    derived from and that is cheaper to sample.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    hot_right = [value for value in hot_right if value is not None and value not in hot_left]
-    if hot_left or hot_right:
-        left = _with_salt(left, keys[0], spread=hot_left, copy=hot_right)
-        right = _with_salt(right, keys[0], spread=hot_right, copy=hot_left)
-        keys.append("_salt")
-    right_keys = {key: f"_right_{key}" for key in keys}
-    matches = [F.expr(f"{key} = {alias}") for key, alias in right_keys.items()]
-    if condition is not None:
-        matches.append(condition)
-    joined = left.join(right.withColumnsRenamed(right_keys), reduce(and_, matches), how)
-    if hot_right:
-        # A copy sent to a salt that no right row took is not an unmatched row.
-        idle_copy = _is_among(keys[0], hot_right) & F.isnull(right_keys[keys[0]])
-        joined = joined.where(~idle_copy)
-    return joined.drop("_salt", *right_keys.values())
-
-
-def _is_among(key: str, values: Sequence) -> Column:
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.isnull(key), None in values).otherwise(listed)
-
+    sampled = rows if keys_like is None else keys_like
+    hot = {} if reads_little(sampled) or fits_broadcast(lookup) else hot_keys(sampled, keys[0])
+    return salted_join(rows, lookup, keys, how, hot, condition)
 
-def _with_salt(rows: DataFrame, key: str, spread: Sequence, copy: Sequence) -> DataFrame:
-    salts = shuffle_partitions(rows.sparkSession)
-    copy = [value for value in copy if value is not None]
-    choices = (
-        F.when(_is_among(key, spread), F.array(F.pmod("_salt", F.lit(salts))))
-        .when(_is_among(key, copy), F.sequence(F.lit(0), F.lit(salts - 1)))
-        .otherwise(F.array(F.lit(0)))
-    )
-    return rows.withColumn("_salt", F.spark_partition_id()).withColumn("_salt", F.explode(choices))
 
-
-def lookup_join(
+def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
-    keys: str | Sequence[str],
-    how: str = "left",
-    *,
-    hot: Sequence | None = None,
-    condition: Column | None = None,
+    keys: Sequence[str],
+    how: str,
+    hot: HotKeys,
+    condition: str = "true",
 ) -> DataFrame:
-    """Join `rows` to a `lookup` that has one row, or a bounded few, for each key.
-
-    Pass `hot` when the hot values of the first key are known already, or are cheaper to find in
-    the table that `rows` was derived from.
-    """
-    if hot is None and not _reads_little(rows) and not fits_broadcast(lookup):
-        hot = hot_keys(rows, keys if isinstance(keys, str) else keys[0])
-    return salted_join(rows, lookup, keys, how, hot_left=hot or (), condition=condition)
+    """A `lookup_join` whose hot values are known already, as in the passes of an iteration."""
+    if hot:
+        rows = _with_salt(rows, keys[0], spread=hot, copy={})
+        lookup = _with_salt(lookup, keys[0], spread={}, copy=hot)
+        keys = [*keys, "_salt"]
+    return plain_join(rows, lookup, keys, how, condition).drop("_salt")
 
 
 def matching_join(
-    left: DataFrame, right: DataFrame, key: str, *, hot: Sequence | None = None
+    left: DataFrame, others: Sequence[DataFrame], key: str, *, keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """A left join in which `key` may repeat without limit on either side."""
-    hot_left = hot_keys(left, key) if hot is None else hot
-    if hot_left and fits_broadcast(right):
-        return salted_join(left, F.broadcast(right), key)
-    return salted_join(left, right, key, hot_left=hot_left, hot_right=hot_keys(right, key))
+    """Left joins that share one shuffle, on a `key` that may repeat without limit in any table.
+
+    A hot value is spread in one of the tables where it is hot, and copied in all the rest.
+    """
+    sampled = [left if keys_like is None else keys_like]
+    sampled += [other.where(f"{key} is not null") for other in others]
+    found = run_together(left.sparkSession, lambda rows: hot_keys(rows, key), sampled)
+    spread_in = {value: side for side, hot in enumerate(found) for value in hot}
+    if not spread_in:
+        for other in others:
+            left = plain_join(left, other, [key], "left")
+        return left
+
+    def salted(side: int, rows: DataFrame) -> DataFrame:
+        spread = {value: found[s][value] for value, s in spread_in.items() if s == side}
+        copy = {value: found[s][value] for value, s in spread_in.items() if s != side}
+        return _with_salt(rows, key, spread, copy)
+
+    rows = salted(0, left)
+    for side, other in enumerate(others, start=1):
+        marked = salted(side, other).selectExpr("*", "true as _matched")
+        # This table has the values that it spreads, so a copy that met none of its rows is spare.
+        surely_matched = _is_among(key, [value for value, s in spread_in.items() if s == side])
+        rows = plain_join(rows, marked, [key, "_salt"], "left")
+        rows = rows.where(F.isnotnull("_matched") | ~surely_matched).drop("_matched")
+    return rows.drop("_salt")
 
 
 def flag_matches(
-    rows: DataFrame, other: DataFrame, key: str, flag: str, *, hot: Sequence | None = None
+    rows: DataFrame, other: DataFrame, key: str, flag: str, *, keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Add a boolean column that says whether `other` has the row's key. No row is multiplied."""
     known = other.select(key).distinct().selectExpr(key, f"true as {flag}")
-    return lookup_join(rows, known, key, hot=hot).withColumn(flag, F.isnotnull(flag))
+    return lookup_join(rows, known, key, keys_like=keys_like).withColumn(flag, F.isnotnull(flag))
 
 
 def keep_matches(
-    rows: DataFrame, other: DataFrame, key: str, *, hot: Sequence | None = None
+    rows: DataFrame, other: DataFrame, key: str, *, keys_like: DataFrame | None = None
 ) -> DataFrame:
     """The rows whose key occurs in `other`: a semi join."""
-    return lookup_join(rows, other.select(key).distinct(), key, "inner", hot=hot)
+    known = other.select(key)
+    if fits_broadcast(known):
+        return plain_join(rows, F.broadcast(known), [key], "left_semi")
+    return lookup_join(rows, known.distinct(), key, "inner", keys_like=keys_like)
 
 
 def drop_matches(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose key is null or does not occur in `other`: an anti join."""
-    return flag_matches(rows, other, key, "_matched").where("not _matched").drop("_matched")
+    known = other.select(key)
+    if fits_broadcast(known):
+        return plain_join(rows, F.broadcast(known), [key], "left_anti")
+    return flag_matches(rows, known, key, "_known").where("not _known").drop("_known")
+
+
+def _is_among(key: str, values: Collection) -> Column:
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return F.when(F.isnull(key), None in values).otherwise(listed)
+
+
+def _salt_count(key: str, hot: HotKeys) -> Column:
+    """Each row's number of salts, which is 1 unless its key is hot."""
+    counts = [
+        F.when(_is_among(key, [value for value in hot if hot[value] == salts]), salts)
+        for salts in set(hot.values())
+    ]
+    return F.coalesce(*counts, F.lit(1))
+
+
+def _with_salt(rows: DataFrame, key: str, spread: HotKeys, copy: HotKeys) -> DataFrame:
+    """Add `_salt`: one value for the rows of a key to `spread`, every value for one to `copy`.
+
+    A row's salt comes from the number of its input partition. That tells exact copies apart, and
+    a retried task assigns it again in the same way.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _salt_count(key, spread))
+    copy = {value: salts for value, salts in copy.items() if value is not None}
+    if not copy:
+        return salted
+    last = F.col("_salt") + _salt_count(key, copy) - 1
+    return salted.withColumn("_salt", F.explode(F.sequence("_salt", last)))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulsight.sources.tables import small_table
+from haulsight.sources.tables import Sources, small_table
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -14,6 +14,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def count_rows(tables: Sources) -> DataFrame:
+    """The `table_name` and `row_count` of each table."""
+    return union_all(
+        rows.selectExpr(f"'{name}' as table_name", "count(*) as row_count")
+        for name, rows in tables.items()
+    )
+
+
 def for_each(column: str, names: Iterable[str], rows: DataFrame) -> DataFrame:
     """`rows`, with a row of nulls added for each of the `names` that `column` lacks."""
     expected = small_table(rows.sparkSession, [(name,) for name in names], f"{column} string")

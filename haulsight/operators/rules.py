@@ -1,16 +1,15 @@
 """Data-quality rules as plain values, and their evaluation with as few scans as possible."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType
 
 from haulsight.operators.reshape import union_all
-from haulsight.sources.tables import Sources, session_of, small_table
+from haulsight.sources.tables import Sources, quoted, session_of, small_table
 
 
 @dataclass(frozen=True)
@@ -57,36 +56,34 @@ class UnusableRule(ValueError):
 
 
 def evaluate_rules(tables: Sources, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: `rule_no` from 1, `violations`, `table_rows` and `error`.
+    """One row per rule, in one partition: `rule_no` from 1, `violations`, `table_rows`, `error`.
 
     A rule that cannot be evaluated gets an `error` and null counts, and the others still run.
-    All null and range rules of a table share one scan. Key rules count rows per key before they
-    shuffle or join, so a hot key is one row to them.
+    All null and range rules of a table share one scan. All rules about one key, its uniqueness
+    and every reference to it, share one shuffle.
     """
-    row_tests, results, errors = defaultdict(dict), [], []
+    by_table, by_key, errors = defaultdict(dict), defaultdict(dict), []
     for rule_no, rule in enumerate(rules, start=1):
         try:
-            if isinstance(rule, NotNull | InRange):
-                test = _row_test(tables, rule)
-                row_tests[rule.table][rule_no] = test
-            else:
-                results.append(_check_keys(tables, rule).selectExpr(f"{rule_no} as rule_no", "*"))
-        except (UnusableRule, AnalysisException) as error:
+            _ensure_usable(tables, rule)
+        except UnusableRule as error:
             errors.append((rule_no, None, None, str(error)))
-    for table, tests in row_tests.items():
-        counts = ", ".join(
-            f"named_struct('rule_no', {rule_no}, 'violations', count_if({test}),"
-            " 'table_rows', count(*))"
-            for rule_no, test in tests.items()
-        )
-        counted = tables[table].selectExpr(f"array({counts}) as counts")
-        results.append(counted.selectExpr("inline(counts)"))
+            continue
+        match rule:
+            case Unique(table, column) | RefersTo(_, _, table, column):
+                by_key[table, column][rule_no] = rule
+            case _:
+                by_table[rule.table][rule_no] = rule
     schema = "rule_no int, violations bigint, table_rows bigint, error string"
-    failed = small_table(session_of(tables), errors, schema)
-    return union_all([failed, *(part.selectExpr("*", "string(null) as error") for part in results)])
+    results = [
+        small_table(session_of(tables), errors, schema),
+        *(_check_values(tables, table, numbered) for table, numbered in by_table.items()),
+        *(_check_key(tables, key, numbered) for key, numbered in by_key.items()),
+    ]
+    return union_all(results).repartition(1)
 
 
-def _type_of(tables: Sources, table: str, column: str):
+def _type_of(tables: Sources, table: str, column: str) -> DataType:
     if table not in tables:
         raise UnusableRule(f"Unknown table {table}")
     if column not in tables[table].columns:
@@ -94,40 +91,63 @@ def _type_of(tables: Sources, table: str, column: str):
     return tables[table].schema[column].dataType
 
 
+def _ensure_usable(tables: Sources, rule: Rule) -> None:
+    kind = _type_of(tables, rule.table, rule.column)
+    if isinstance(rule, InRange):
+        if not isinstance(kind, NumericType):
+            raise UnusableRule(f"Column {rule.table}.{rule.column} is not numeric")
+        if not all(isinstance(bound, int | float) for bound in (rule.low, rule.high)):
+            raise UnusableRule(f"The bounds {rule.low!r} and {rule.high!r} are not both numbers")
+    if isinstance(rule, RefersTo):
+        parent = _type_of(tables, rule.parent_table, rule.parent_column)
+        if kind != parent and not all(isinstance(side, NumericType) for side in (kind, parent)):
+            raise UnusableRule(f"A {kind.typeName()} cannot refer to a {parent.typeName()}")
+
+
 def _value(tables: Sources, table: str, column: str) -> str:
     """SQL for a column's value with NaN as null."""
-    quoted = "`{}`".format(column.replace("`", "``"))
     floating = _type_of(tables, table, column).typeName() in ("float", "double")
-    return f"nanvl({quoted}, null)" if floating else quoted
-
+    return f"nanvl({quoted(column)}, null)" if floating else quoted(column)
 
-def _row_test(tables: Sources, rule: NotNull | InRange) -> str:
-    value = _value(tables, rule.table, rule.column)
-    if isinstance(rule, NotNull):
-        return f"{value} is null"
-    if not isinstance(_type_of(tables, rule.table, rule.column), NumericType):
-        raise UnusableRule(f"Column {rule.table}.{rule.column} is not numeric")
-    return f"{value} not between {rule.low} and {rule.high}"
 
+def _check_values(tables: Sources, table: str, rules: Mapping[int, NotNull | InRange]) -> DataFrame:
+    counts = {}
+    for rule_no, rule in rules.items():
+        test = "is null"
+        if isinstance(rule, InRange):
+            test = f"not between double('{rule.low}') and double('{rule.high}')"
+        counts[rule_no] = (f"count_if({_value(tables, table, rule.column)} {test})", "count(*)")
+    return _one_row_per_rule(tables[table], counts)
 
-def _rows_per_key(tables: Sources, table: str, column: str) -> DataFrame:
-    value = _value(tables, table, column)
-    return tables[table].groupBy(F.expr(f"{value} as key")).count()
 
+def _check_key(
+    tables: Sources, key: tuple[str, str], rules: Mapping[int, Unique | RefersTo]
+) -> DataFrame:
+    """Count each value's rows in the key column (`rows_0`) and in the columns that refer to it.
 
-def _check_keys(tables: Sources, rule: Unique | RefersTo) -> DataFrame:
-    keys = _rows_per_key(tables, rule.table, rule.column)
-    if isinstance(rule, Unique):
-        offending = "if(key is null, count, count - 1)"
-    else:
-        child = _type_of(tables, rule.table, rule.column)
-        parent = _type_of(tables, rule.parent_table, rule.parent_column)
-        if child != parent and not all(isinstance(t, NumericType) for t in (child, parent)):
-            raise UnusableRule(f"A {child.typeName()} cannot refer to a {parent.typeName()}")
-        parents = _rows_per_key(tables, rule.parent_table, rule.parent_column)
-        parents = parents.selectExpr("key as parent").hint("merge")
-        keys = keys.join(parents, F.expr("key = parent"), "left")
-        offending = "if(parent is null, count, 0)"
-    return keys.selectExpr(
-        f"coalesce(sum({offending}), 0) as violations", "coalesce(sum(count), 0) as table_rows"
+    Counting needs no join, and a hot value is one row by the time it is shuffled.
+    """
+    columns = list(dict.fromkeys([key, *((rule.table, rule.column) for rule in rules.values())]))
+    values = union_all(
+        tables[table].selectExpr(f"{_value(tables, table, column)} as value", f"{side} as side")
+        for side, (table, column) in enumerate(columns)
+    )
+    per_value = values.groupBy("value").agg(
+        *(F.expr(f"count_if(side = {side}) as rows_{side}") for side in range(len(columns)))
+    )
+    counts = {}
+    for rule_no, rule in rules.items():
+        rows = f"rows_{columns.index((rule.table, rule.column))}"
+        allowed = 1 if isinstance(rule, Unique) else rows
+        offending = f"{rows} - if(value is not null and rows_0 > 0, {allowed}, 0)"
+        counts[rule_no] = (f"coalesce(sum({offending}), 0)", f"coalesce(sum({rows}), 0)")
+    return _one_row_per_rule(per_value, counts)
+
+
+def _one_row_per_rule(rows: DataFrame, counts: Mapping[int, tuple[str, str]]) -> DataFrame:
+    results = ", ".join(
+        f"struct({rule_no} as rule_no, {violations} as violations, {total} as table_rows)"
+        for rule_no, (violations, total) in counts.items()
     )
+    counted = rows.selectExpr(f"array({results}) as results")
+    return counted.selectExpr("inline(results)", "string(null) as error")

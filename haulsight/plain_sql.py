@@ -2,10 +2,11 @@
 
 Each statement lies in the `sql` folder beside its job and bears the job's name. It is written for
 clarity and not for scale, and the tests hold the job to it. A statement's first line may list,
-after `-- uses:`, other statements that it reads as tables.
+after `-- uses:`, other statements that it reads as tables; `${name}` stands for another's text.
 """
 
 from pathlib import Path
+from string import Template
 
 USES = "-- uses:"
 PACKAGE = Path(__file__).parent
@@ -16,24 +17,17 @@ def stated_jobs() -> list[str]:
     return sorted(path.stem for path in PACKAGE.glob("*/sql/*.sql"))
 
 
-def _read(name: str) -> tuple[list[str], str]:
-    (path,) = PACKAGE.glob(f"*/sql/**/{name}.sql")
-    text = path.read_text(encoding="utf-8")
-    first_line, _, rest = text.partition("\n")
-    if first_line.startswith(USES):
-        return first_line.removeprefix(USES).replace(",", " ").split(), rest
-    return [], text
-
-
 def plain_sql(name: str) -> str:
     """One self-contained query over the input tables that gives the result of the named job."""
+    texts = {path.stem: path.read_text("utf-8") for path in PACKAGE.glob("*/sql/**/*.sql")}
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:
-        used, body = _read(step)
-        for other in used:
-            add(other)
-        steps.setdefault(step, body)
+        first_line = texts[step].partition("\n")[0]
+        if first_line.startswith(USES):
+            for used in first_line.removeprefix(USES).split(","):
+                add(used.strip())
+        steps.setdefault(step, Template(texts[step]).substitute(texts))
 
     add(name)
     tables = ",\n".join(f"{step} AS (\n{body})" for step, body in steps.items())

@@ -59,7 +59,7 @@ def analyse(warehouse: Warehouse) -> DataFrame:
     """Store the factor ranking and the report, a folder per section, and return the report."""
     rows = warehouse.read(ANALYTICAL_TABLE)
     ranking = materialise(rank_factors(rows))
-    warehouse.replace(RANKING_TABLE, present_ranking(ranking).coalesce(1))
+    warehouse.publish(RANKING_TABLE, present_ranking(ranking).coalesce(1))
     figures = report_figures(rows, ranking)
     return warehouse.replace(ANALYSIS_TABLE, figures, ["section"]).select(*figures.columns)
 

@@ -91,7 +91,7 @@ def summarise_report(report: DataFrame) -> DataFrame:
 
 def validate(warehouse: Warehouse, sources: Sources, strict: bool = False) -> DataFrame:
     """Store the report and return it. Failed checks raise only if `strict`, after it is stored."""
-    report = warehouse.replace(REPORT_TABLE, check_sources(sources).coalesce(1))
+    report = warehouse.publish(REPORT_TABLE, check_sources(sources))
     if strict and not (verdict := summarise_report(report).first()).safe_to_proceed:
         raise ValidationFailed(
             f"{verdict.failed} of {verdict.total_checks} checks failed;"

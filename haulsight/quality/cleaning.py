@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.operators.joins import drop_matches, flag_matches, hot_keys, keep_matches
+from haulsight.operators.joins import drop_matches, flag_matches, keep_matches
 from haulsight.schemas import SOURCE_COLUMNS, VALID_RANGES, key_of
 from haulsight.sources.tables import Sources, read_sources
 from haulsight.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ def flag_trip_faults(trips: DataFrame, drivers: DataFrame, vehicles: DataFrame)
         (drivers, "driver_id", "unknown_driver"),
         (vehicles, "vehicle_id", "unknown_vehicle"),
     ):
-        listed = flag_matches(rows, register, key, "listed", hot=hot_keys(trips, key))
+        listed = flag_matches(rows, register, key, "listed", keys_like=trips)
         rows = listed.selectExpr(*rows.columns, f"not listed as {flag}")
     return rows
 
@@ -44,7 +44,7 @@ def faulty_trips(sources: Sources) -> DataFrame:
     trips = sources["trips"]
     repeated = trips.groupBy("trip_id").count().where("count > 1")
     flagged = flag_trip_faults(trips, sources["drivers"], sources["vehicles"])
-    flagged = flag_matches(flagged, repeated, "trip_id", "duplicate_id", hot=hot_keys(trips, "trip_id"))
+    flagged = flag_matches(flagged, repeated, "trip_id", "duplicate_id", keys_like=trips)
     reasons = ", ".join(f"if({fault}, '{fault}', null)" for fault in TRIP_FAULTS)
     faulty = flagged.where(" or ".join(TRIP_FAULTS))
     return faulty.selectExpr(*trips.columns, f"concat_ws(',', {reasons}) as reasons")
@@ -67,7 +67,7 @@ def clean_sources(sources: Sources) -> Sources:
     trips = clean["trips"].join(clean["environment"].hint("merge"), "trip_id", "left_semi")
     for register in ("drivers", "vehicles"):
         key = key_of(register)
-        trips = keep_matches(trips, clean[register], key, hot=hot_keys(sources["trips"], key))
+        trips = keep_matches(trips, clean[register], key, keys_like=sources["trips"])
     return {**clean, "trips": trips}
 
 

@@ -4,51 +4,52 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulsight.operators.ordered import sort_groups
-from haulsight.operators.reshape import union_all
 from haulsight.plans.ingest import QUARANTINE_TABLE
 from haulsight.schemas import SOURCE_COLUMNS
-from haulsight.session import materialise, run_together
-from haulsight.sources.csv_records import as_rejects, parse_lines, read_headers, required_fields
+from haulsight.session import materialise
+from haulsight.sources.csv_load import FILE
+from haulsight.sources.csv_records import (
+    REQUIRED_FIELDS,
+    as_rejects,
+    first_lines,
+    lay_out,
+    parse_lines,
+    read_headers,
+)
 from haulsight.sources.tables import read_table
 from haulsight.sources.warehouse import Warehouse
 
 USUAL_LOAD_COUNT = 14
 
 
-def _lines_of(lines: DataFrame, source: str) -> DataFrame:
-    return lines.where(f"file_name = '{source}.csv'").drop("file_name")
+def source_lines(lines: DataFrame) -> DataFrame:
+    """The archived lines of the files named exactly after a source, with that `source`."""
+    named = lines.where(F.col("file_name").isin([f"{source}.csv" for source in SOURCE_COLUMNS]))
+    return named.withColumn("source", F.substring_index("file_name", ".", 1)).drop("file_name")
 
 
-def find_rejected_lines(lines: DataFrame) -> DataFrame:
-    """Every archived line that cannot be loaded, with its place and the reason."""
+def archived_headers(lines: DataFrame) -> DataFrame:
+    """The header of each source file in the archive, with its names."""
+    return read_headers(first_lines(source_lines(lines), FILE, ["line_no"]))
 
-    def rejects(source: str) -> DataFrame:
-        own = _lines_of(lines, source).where("line != ''")
-        # Stored first, so that Spark sees how small the headers are and leaves the lines in place.
-        headers = materialise(read_headers(own, source, ["line_no"]))
-        parsed = parse_lines(own, headers, required_fields(source))
-        return as_rejects(parsed.where("line_no > header_place.line_no"), source)
 
-    return union_all(run_together(lines.sparkSession, rejects, SOURCE_COLUMNS).values())
+def find_rejected_lines(lines: DataFrame) -> DataFrame:
+    """Every archived line that cannot be loaded, with its place and the reason."""
+    # Stored first, so that Spark sees how small the headers are and leaves the lines in place.
+    layouts = lay_out(materialise(archived_headers(lines)), REQUIRED_FIELDS)
+    parsed = parse_lines(source_lines(lines).where("line != ''"), layouts, FILE)
+    return as_rejects(parsed.where("line_no > header_place.line_no"))
 
 
 def compare_headers(lines: DataFrame) -> DataFrame:
     """For each delivered file, how its header differs from the required one and from the last."""
-
-    def headers(source: str) -> DataFrame:
-        described = {
-            "file_name": F.lit(f"{source}.csv"),
-            "required": F.lit(list(SOURCE_COLUMNS[source])),
-        }
-        return read_headers(_lines_of(lines, source), source, ["line_no"]).withColumns(described)
-
-    files = sort_groups(union_all(map(headers, SOURCE_COLUMNS)), ["file_name"], ["delivery_id"])
+    files = sort_groups(archived_headers(lines), ["source"], ["delivery_id"])
     return (
         files.lag("names", "previous_names")
         .rows()
         .selectExpr(
             "delivery_id",
-            "file_name",
+            "source || '.csv' as file_name",
             "array_join(missing, ',') as missing_columns",
             "array_join(array_sort(array_except(names, required)), ',') as extra_columns",
             "array_intersect(names, required) != array_intersect(required, names) as reordered",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.operators.joins import hot_keys, lookup_join
+from haulsight.operators.joins import lookup_join
 from haulsight.operators.reshape import union_all
 from haulsight.operators.rules import InRange, NotNull, RefersTo, Rule, Unique, evaluate_rules
 from haulsight.plans.transform import JOIN_KEYS
@@ -94,7 +94,7 @@ def audit_joins(sources: Sources) -> DataFrame:
     steps, copies = [], "1L"
     for step, (table, key) in enumerate(JOIN_KEYS.items(), start=1):
         counts = sources[table].groupBy(key).agg(F.count("*").alias(table))
-        rows = lookup_join(rows, counts, key, hot=hot_keys(trips, key))
+        rows = lookup_join(rows, counts, key, keys_like=trips)
         matches = f"coalesce({table}, 0)"
         steps.append(
             f"""named_struct(

@@ -9,7 +9,7 @@ from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from haulsight.sources.files import SharedPath
 
@@ -20,16 +20,6 @@ Result = TypeVar("Result")
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 
-def build_session() -> SparkSession:
-    """A session for the command line. Master and sizing are left to `spark-submit`."""
-    return (
-        SparkSession.builder.appName("haulsight")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .getOrCreate()
-    )
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -62,6 +52,15 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialise_with(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The materialised rows, followed by aggregates over them that are taken during the write."""
+    observation = Observation()
+    named = {f"aggregate_{i}": aggregate for i, aggregate in enumerate(aggregates)}
+    stored = materialise(rows.observe(observation, *(named[name].alias(name) for name in named)))
+    values = observation.get
+    return stored, *(values[name] for name in named)
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of the block, the folders that `materialise` created inside it.
@@ -81,11 +80,11 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
 
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
-    """Submit `job` for each of a handful of items at once, so small jobs don't wait on big ones."""
+) -> list[Result]:
+    """Run `job` for each of a handful of items at once, so small jobs don't wait on big ones."""
     with ThreadPoolExecutor() as pool:
-        running = {
-            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
             for item in items
-        }
-        return {item: future.result() for item, future in running.items()}
+        ]
+        return [future.result() for future in running]

@@ -1,24 +1,24 @@
-"""Turn the lines of one source's CSV files into typed records and rejected lines.
+"""Read CSV lines by their file's header into typed values, or say why they cannot be read.
 
-Each file is read by its own header, so deliveries with missing, extra or reordered columns load
-in one job. A header becomes a list of field positions, which is joined to the file's lines.
+Files of all sources, with missing, extra or reordered columns, go through one plan: each header
+becomes a layout of field positions, which is joined to the lines of its file.
 """
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions import csv_fields
 from haulsight.operators.joins import lookup_join
 from haulsight.schemas import SOURCE_COLUMNS
-from haulsight.session import materialise
-from haulsight.sources.raw_folder import FILE_ORDER, scan_lines, with_line_numbers
+from haulsight.sources.tables import literal
 
-REJECT_COLUMNS = ("delivery_id", "file_name", "line_no", "line", "reason", "bad_column", "bad_value")
+CHECKED_KINDS = ("bigint", "double", "date", "boolean")
+KINDS = (*CHECKED_KINDS, "string")
 
 
 class Field(NamedTuple):
@@ -30,165 +30,132 @@ class Field(NamedTuple):
     kind: str
 
 
-def required_fields(source: str) -> list[Field]:
-    return [Field(name, 1, name, kind) for name, kind in SOURCE_COLUMNS[source].items()]
+REQUIRED_FIELDS = {
+    source: [Field(name, 1, name, kind) for name, kind in columns.items()]
+    for source, columns in SOURCE_COLUMNS.items()
+}
 
 
-def read_headers(lines: DataFrame, source: str, order: Sequence[str]) -> DataFrame:
-    """One row per file: its first non-empty line as `header`, the `names` in it, and `missing`.
+def delivered_fields(source: str, headers: Iterable[Sequence[str]]) -> list[Field]:
+    """The fields that any of a source's headers has, in the order in which they first appear.
 
-    A file without a header, or with broken quoting in it, has no names.
+    Fields beyond the required ones load as text, under a column name that Spark and Parquet
+    accept and that differs from every other by more than its case.
     """
+    required = {(field.name, 1): field for field in REQUIRED_FIELDS[source]}
+    fields, taken = {}, {"delivery_id", *SOURCE_COLUMNS[source]}
+    for names in sorted(headers):
+        seen = Counter()
+        for name in names:
+            seen[name] += 1
+            label = (name, seen[name])
+            if label in required:
+                fields[label] = required[label]
+            elif label not in fields:
+                column = re.sub(r"\W", "_", name) or "unnamed"
+                while column.lower() in taken:
+                    column += "_extra"
+                taken.add(column.lower())
+                fields[label] = Field(*label, column, "string")
+    return list(fields.values())
+
+
+def first_lines(lines: DataFrame, file: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each file's first non-empty line as `header`, and its `order` columns as `header_place`."""
     first = f"min(if(line != '', struct(struct({', '.join(order)}) as place, line), null))"
-    names = f"transform({csv_fields.split_fields('header')}, f -> {csv_fields.unquoted('f')})"
-    required = ", ".join(f"'{name}'" for name in SOURCE_COLUMNS[source])
-    return (
-        lines.groupBy("delivery_id")
-        .agg(F.expr(f"{first} as first"))
-        .selectExpr("delivery_id", "first.place as header_place", "first.line as header")
-        .selectExpr("*", f"coalesce({names}, array()) as names")
-        .selectExpr("*", f"array_sort(array_except(array({required}), names)) as missing")
-    )
+    firsts = lines.groupBy(*file).agg(F.expr(f"{first} as first"))
+    return firsts.selectExpr(*file, "first.place as header_place", "first.line as header")
+
 
+def read_headers(files: DataFrame) -> DataFrame:
+    """Add the `names` in each `header`, those `required` of its `source`, and the `missing` ones.
 
-def _labels() -> str:
-    """SQL that pairs each name of a header with the count of its occurrences so far."""
-    occurrence = "size(filter(slice(names, 1, i + 1), other -> other = name))"
-    return f"transform(names, (name, i) -> named_struct('name', name, 'occurrence', {occurrence}))"
+    A file without a header, or with broken quoting in it, has no names.
+    """
+    required = {source: map(literal, columns) for source, columns in SOURCE_COLUMNS.items()}
+    return files.selectExpr(
+        "*",
+        f"coalesce({csv_fields.split_fields('header')}, array()) as names",
+        f"{_array_per_source(required)} as required",
+        "array_sort(array_except(required, names)) as missing",
+    )
 
 
-def delivered_fields(headers: DataFrame, source: str) -> list[Field]:
-    """The fields that any of the headers has, in header order. They make up the table's schema.
+def lay_out(headers: DataFrame, fields: Mapping[str, Sequence[Field]]) -> DataFrame:
+    """Add, for each kind of value, `<kind>_fields`: where a file's lines hold its source's fields.
 
-    Fields beyond the required ones load as text, under a column name that Spark and Parquet
-    accept and that differs from every other by more than its case.
+    An entry has the field's `place` among the source's `fields`, its `name`, and its `position`
+    in the line, which is null if the header lacks it.
     """
-    required = SOURCE_COLUMNS[source]
-    found = (
-        headers.selectExpr(f"posexplode({_labels()}) as (position, label)")
-        .groupBy("label.name", "label.occurrence")
-        .agg(F.expr("min(position) as position"))
-        .select("position", "name", "occurrence")
+    wanted = {
+        source: [
+            f"struct({place} as place, {literal(field.name)} as name,"
+            f" {field.occurrence} as occurrence, '{field.kind}' as kind)"
+            for place, field in enumerate(own)
+        ]
+        for source, own in fields.items()
+    }
+    namesakes = "filter(sequence(0, size(names)), i -> get(names, i) = f.name)"
+    entry = f"struct(f.place, f.name, get({namesakes}, f.occurrence - 1) as position)"
+    return headers.withColumn("wanted", F.expr(_array_per_source(wanted))).selectExpr(
+        "* except (names, required, missing, wanted)",
+        "size(names) as width",
+        *(
+            f"transform(filter(wanted, f -> f.kind = '{kind}'), f -> {entry}) as {kind}_fields"
+            for kind in KINDS
+        ),
     )
-    fields, taken = [], set(required) | {"delivery_id"}
-    for _, name, occurrence in sorted(found.collect()):
-        if name in required and occurrence == 1:
-            fields.append(Field(name, 1, name, required[name]))
-            continue
-        column = re.sub(r"\W", "_", name) or "unnamed"
-        while column.lower() in taken:
-            column += "_extra"
-        taken.add(column.lower())
-        fields.append(Field(name, occurrence, column, "string"))
-    return fields
-
-
-def parse_lines(lines: DataFrame, headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Read each line by its file's header into a `record`, or give the `reason` it is rejected.
-
-    Also adds `bad_column` and `bad_value`, and the file's `header` and `header_place`.
+
+
+def parse_lines(lines: DataFrame, layouts: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Join each line to its file's layout and read its fields into arrays `<kind>_values`.
+
+    A line that cannot be loaded also gets a `reason`, and perhaps a `bad_column` and `bad_value`.
     """
-    labels = F.expr(_labels())
-    positions = [
-        F.array_position(labels, F.struct(F.lit(field.name), F.lit(field.occurrence)))
-        for field in fields
-    ]
-    layouts = headers.select(
-        "delivery_id",
-        "header",
-        "header_place",
-        F.expr("size(names) as width"),
-        F.array(*positions).alias("positions"),
+    split = f"transform({csv_fields.split_fields('line')}, t -> {csv_fields.unless_missing('t')})"
+    text = "get(texts, f.position)"
+    values = (
+        f"transform({kind}_fields, f -> {csv_fields.typed(text, kind)}) as {kind}_values"
+        for kind in KINDS
+    )
+    unreadable = ", ".join(
+        f"filter({kind}_fields, (f, i) -> {kind}_values[i] is null and {text} is not null)"
+        for kind in CHECKED_KINDS
     )
-    kept = [*lines.columns, "header", "header_place"]
-    slots = range(len(fields))
     fault = """case
-        when parts is null then 'broken_quoting'
-        when size(parts) > width then 'too_many_fields'
+        when texts is null then array('broken_quoting')
+        when size(texts) > width then array('too_many_fields')
+        when bad is not null then array('unreadable_value', bad.name, texts[bad.position])
     end"""
-    first_unreadable = " ".join(
-        f"when text_{i} is not null and value_{i} is null then array('{field.name}', text_{i})"
-        for i, field in enumerate(fields)
-        if field.kind != "string"
-    )
-    record = ", ".join(f"value_{i} as `{field.column}`" for i, field in enumerate(fields))
     return (
-        lookup_join(lines, layouts, "delivery_id", "inner")
-        .selectExpr("*", f"{csv_fields.split_fields('line')} as parts")
-        .selectExpr(
-            *kept,
-            f"{fault} as fault",
-            *(f"get(parts, int(positions[{i}]) - 1) as raw_{i}" for i in slots),
-        )
-        .selectExpr("*", *(f"{csv_fields.unquoted(f'raw_{i}')} as bare_{i}" for i in slots))
-        .selectExpr("*", *(f"{csv_fields.unless_missing(f'bare_{i}')} as text_{i}" for i in slots))
-        .selectExpr(
-            "*", *(f"{csv_fields.typed(f'text_{i}', fields[i].kind)} as value_{i}" for i in slots)
-        )
-        .selectExpr("*", f"if(fault is null, case {first_unreadable} end, null) as unreadable")
+        lookup_join(lines, layouts, file, "inner")
+        .selectExpr("*", f"{split} as texts")
+        .selectExpr("*", *values)
+        .selectExpr("*", f"array_min(concat({unreadable})) as bad")
+        # No filter can be pushed below a generator, where it would parse each line again.
+        .selectExpr("*", f"explode(array({fault})) as fault")
         .selectExpr(
-            *kept,
-            f"struct({record}) as record",
-            "if(unreadable is null, fault, 'unreadable_value') as reason",
-            "unreadable[0] as bad_column",
-            "unreadable[1] as bad_value",
+            "*",
+            "get(fault, 0) as reason",
+            "get(fault, 1) as bad_column",
+            "get(fault, 2) as bad_value",
         )
     )
 
 
-def as_rejects(lines: DataFrame, source: str) -> DataFrame:
-    """The rejected ones among parsed, numbered lines, in the quarantine's columns."""
-    rejected = lines.where("reason is not null")
-    return rejected.withColumn("file_name", F.lit(f"{source}.csv")).select(*REJECT_COLUMNS)
-
-
-@dataclass(frozen=True)
-class LoadedSource:
-    """All that was read from the files of one source."""
-
-    records: DataFrame
-    rejects: DataFrame
-    files: DataFrame
-    delivered_columns: Sequence[str]
-
-
-def load_source(spark: SparkSession, source: str, paths: Sequence[str]) -> LoadedSource:
-    """Parse the given files of `source`, one per delivery, in a single pass over their lines.
-
-    `records` has `delivery_id`, the required columns and any extra ones. `files` has a row per
-    file with its `names`, `missing` names, `rows_ingested` and `rows_rejected`.
-    """
-    lines = scan_lines(spark, paths)
-    headers = materialise(read_headers(lines, source, FILE_ORDER))
-    delivered = delivered_fields(headers, source)
-    fields = list(dict.fromkeys([*required_fields(source), *delivered]))
-    parsed = materialise(
-        parse_lines(lines, headers, fields).selectExpr(
-            "delivery_id",
-            *FILE_ORDER,
-            "case line when '' then 'blank' when header then 'like_header' else 'data' end as kind",
-            "if(reason is null, null, line) as line",
-            "record",
-            "reason",
-            "bad_column",
-            "bad_value",
-        )
-    )
-    data = parsed.where("kind = 'data'").unionByName(_repeated_headers(parsed))
-    counts = data.groupBy("delivery_id").agg(
-        F.expr("count_if(reason is null) as rows_ingested"), F.expr("count(reason) as rows_rejected")
-    )
-    return LoadedSource(
-        records=data.where("reason is null").select("delivery_id", "record.*"),
-        rejects=as_rejects(with_line_numbers(data.where("reason is not null"), parsed), source),
-        files=headers.select("delivery_id", "names", "missing").join(counts, "delivery_id", "left"),
-        delivered_columns=[field.column for field in delivered],
+def as_rejects(lines: DataFrame) -> DataFrame:
+    """The rejected ones among parsed, numbered data lines, in the quarantine's columns."""
+    return lines.where("reason is not null").selectExpr(
+        "delivery_id",
+        "source || '.csv' as file_name",
+        "line_no",
+        "line",
+        "reason",
+        "bad_column",
+        "bad_value",
     )
 
 
-def _repeated_headers(parsed: DataFrame) -> DataFrame:
-    """Copies of a header further down its file, which are data lines like any other."""
-    place = f"struct({', '.join(FILE_ORDER)})"
-    alike = parsed.where("kind = 'like_header'")
-    first = alike.groupBy("delivery_id").agg(F.expr(f"min({place}) as first"))
-    return lookup_join(alike, first, "delivery_id", "inner").where(f"{place} > first").drop("first")
+def _array_per_source(elements: Mapping[str, Iterable[str]]) -> str:
+    cases = (f"when '{source}' then array({', '.join(own)})" for source, own in elements.items())
+    return f"case source {' '.join(cases)} end"

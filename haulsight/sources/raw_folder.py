@@ -1,62 +1,89 @@
 """The folder into which branch offices deliver their CSV files.
 
-A delivery is a subfolder named by its number, as in `raw/700/trips.csv`. A large file may instead
-be a folder of parts that continue each other in name order. Both names may carry the `column=`
-prefix that Spark gives the folders it writes.
+A delivery is a subfolder named by its number, as in `raw/700/trips.csv`. A raw folder without
+such subfolders is itself one delivery, with number 0 unless its name is a number. A large file
+may be a folder of parts that continue each other in name order. The names of deliveries and files
+may carry the `column=` prefix that Spark gives the folders it writes.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.operators.joins import lookup_join
+from haulsight.schemas import SOURCE_COLUMNS
 from haulsight.session import scratch_folder
 from haulsight.sources.files import SharedPath
-from haulsight.sources.tables import read_table
+from haulsight.sources.tables import read_table, small_table
 
-# Groups: 1 the path up to the delivered file, 2 its delivery, 3 its name.
-FILE_PATH = r"^(.*/(?:delivery_id=)?(-?\d+)/(?:file_name=)?([^/]+\.csv))(?:/[^/]+)?$"
-DELIVERY_FOLDER = r"/(?:delivery_id=)?(-?\d+)$"
-
-# A stretch of a file that one task reads, and a line's order within the file.
-SPLIT = ("delivery_id", "part", "offset")
-FILE_ORDER = ("part", "offset", "row")
+# Finds `<delivery>/<source>.csv` at the end of the path of a file or of one of its parts.
+FILE_IN_PATH = r"([^/]*+/[^/]*\.csv)(?:/[^/]*+)?$"
+DELIVERY_IN_FILE = r"^(?:delivery_id=)?(-?\d+)(?:/|$)"
+SOURCE_IN_FILE = r"/(?:file_name=)?([^/]*)\.csv$"
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """A listing of the raw folder: its delivery ids, and the paths found for each file name."""
+    """A listing of the raw folder: its delivery ids, and a path for each (delivery id, source)."""
 
     ids: Sequence[int]
-    paths: Mapping[str, Mapping[int, str]]
+    files: Mapping[tuple[int, str], str]
+
+    def having(self, source: str) -> list[int]:
+        """The deliveries with a file named exactly `<source>.csv`, oldest first."""
+        return [delivery_id for delivery_id in self.ids if (delivery_id, source) in self.files]
+
+
+def identify(path: str) -> tuple[int, str]:
+    """The delivery id of the CSV file at `path`, and the source that it is named after."""
+    file = re.search(FILE_IN_PATH, path)[1]
+    number = re.search(DELIVERY_IN_FILE, file)
+    return int(number[1]) if number else 0, re.search(SOURCE_IN_FILE, file)[1]
 
-    def files_of(self, source: str) -> Mapping[int, str]:
-        """The path of `<source>.csv` in each delivery that has a file of exactly that name."""
-        return self.paths.get(f"{source}.csv", {})
+
+def with_identity(files: DataFrame) -> DataFrame:
+    """Add `delivery_id` and `source`, as `identify` gives them, to rows with a `file`."""
+    number = f"try_cast(regexp_extract(file, r'{DELIVERY_IN_FILE}', 1) as bigint)"
+    return files.selectExpr(
+        f"coalesce({number}, 0) as delivery_id",
+        f"regexp_extract(file, r'{SOURCE_IN_FILE}', 1) as source",
+        "*",
+    )
 
 
 def list_deliveries(spark: SparkSession, raw_dir: str) -> Deliveries:
+    """List the deliveries, also those in which no file is named after a source."""
     if not SharedPath(spark, raw_dir).exists():
         raise FileNotFoundError(f"There is no raw folder {raw_dir}")
-    folders = (re.search(DELIVERY_FOLDER, p) for p in SharedPath(spark, f"{raw_dir}/*").matches())
-    paths = defaultdict(dict)
-    for path in SharedPath(spark, f"{raw_dir}/*/*.csv").matches():
-        if (found := re.match(FILE_PATH, path)) and found[1] == path:
-            paths[found[3]][int(found[2])] = path
-    return Deliveries(sorted({int(found[1]) for found in folders if found}), dict(paths))
+    raw_dir = SharedPath(spark, raw_dir).absolute()
+    folders = {
+        path: int(number[1])
+        for path in SharedPath(spark, f"{raw_dir}/*").matches()
+        if (number := re.search(DELIVERY_IN_FILE, path.rpartition("/")[2]))
+    }
+    pattern = f"{raw_dir}/*/*.csv" if folders else f"{raw_dir}/*.csv"
+    found = {
+        identify(path): path
+        for path in SharedPath(spark, pattern).matches()
+        if not folders or path.rpartition("/")[0] in folders
+    }
+    ids = sorted({*folders.values(), *(delivery_id for delivery_id, _ in found)})
+    return Deliveries(ids, {file: found[file] for file in found if file[1] in SOURCE_COLUMNS})
 
 
 def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line of the files with its delivery and its `FILE_ORDER`. Large files are split."""
+    """Every `line` of the files, which are read in splits, with its `file` and its place there.
+
+    `part` and `offset` name the split, and `row` counts up by one along it.
+    """
     if not paths:
-        schema = "delivery_id bigint, part string, offset bigint, row bigint, line string"
-        return spark.createDataFrame([], schema).limit(0)
+        schema = "file string, part string, offset bigint, row bigint, line string"
+        return small_table(spark, [], schema)
+    path_end = "substring_index(_metadata.file_path, '/', -3)"
     return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
-        f"bigint(regexp_extract(_metadata.file_path, r'{FILE_PATH}', 2)) as delivery_id",
+        f"regexp_extract({path_end}, r'{FILE_IN_PATH}', 1) as file",
         "_metadata.file_name as part",
         "_metadata.file_block_start as offset",
         "monotonically_increasing_id() as row",
@@ -64,26 +91,6 @@ def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def with_line_numbers(some_lines: DataFrame, all_lines: DataFrame) -> DataFrame:
-    """Give some lines of a stored scan their position in the file, from 1, as `line_no`.
-
-    Only the line count of each split is shuffled, never the lines.
-    """
-    earlier_splits = (
-        Window.partitionBy("delivery_id")
-        .orderBy("part", "offset")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    lines_before = F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0))
-    shifts = (
-        all_lines.groupBy(*SPLIT)
-        .agg(F.expr("count(*) as lines"), F.expr("min(row) as first_row"))
-        .select(*SPLIT, (lines_before - F.col("first_row")).alias("shift"))
-    )
-    numbered = lookup_join(some_lines, shifts, SPLIT, "inner")
-    return numbered.withColumn("line_no", F.expr("row + shift + 1")).drop("shift")
-
-
 def unpack_lines(lines: DataFrame, raw_dir: str) -> None:
     """Restore archived lines (a `csv_lines` table) to a new raw folder, in parallel parts."""
     place = ("delivery_id", "file_name", "line_no")
@@ -96,8 +103,11 @@ def unpack_lines(lines: DataFrame, raw_dir: str) -> None:
     )
 
 
-def restore_raw_folder(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the data folder's archive of delivered lines and return the raw folder's path."""
-    raw_dir = scratch_folder(spark, "raw")
-    unpack_lines(read_table(spark, data_dir, "csv_lines"), raw_dir)
+def restore_raw_folder(spark: SparkSession, data_dir: str, only: str | None = None) -> str:
+    """Unpack the data folder's archive of delivered lines, or `only` one source's files.
+
+    Returns the path of the new raw folder.
+    """
+    raw_dir, lines = scratch_folder(spark, "raw"), read_table(spark, data_dir, "csv_lines")
+    unpack_lines(lines.where(F.col("file_name") == f"{only}.csv") if only else lines, raw_dir)
     return raw_dir

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.sources.files import SharedPath
-from haulsight.sources.warehouse import Warehouse, folder_name
+from haulsight.sources.warehouse import Warehouse, folder_name, folder_writer, with_folder_values
 
 
 class RevisableTable:
@@ -21,6 +21,7 @@ class RevisableTable:
     def __init__(self, warehouse: Warehouse, name: str, partition_by: Sequence[str]):
         self.warehouse = warehouse
         self.name = name
+        self.path = warehouse.path(name)
         self.partition_by = partition_by
         self.folder = folder_name(partition_by)
 
@@ -41,6 +42,11 @@ class RevisableTable:
         """The folders, such as `year=2024/month=03`, in which the given rows belong."""
         return {folder for (folder,) in rows.select(self.folder).distinct().collect()}
 
+    def folders(self) -> set[str]:
+        """The folders that the table has, from a listing."""
+        self.revision()
+        return self._folders_below(self.path)
+
     def revision(self) -> int:
         """How often the table has been rewritten, after finishing any stopped rewrite."""
         plans = [self._marker(slot, "_plan.json") for slot in (0, 1)]
@@ -58,29 +64,33 @@ class RevisableTable:
             self.create_if_missing(rows)
             return
         revision = self.revision() + 1
-        rows.write.parquet(self._stage(revision), mode="overwrite")
-        emptied = set(folders) - self.folders_of(self._staged_rows(revision))
-        plan = {"revision": revision, "emptied": sorted(emptied)}
+        stage = self._stage(revision)
+        folder_writer(rows, self.partition_by).parquet(stage, mode="overwrite")
+        plan = {"revision": revision, "emptied": sorted(set(folders) - self._folders_below(stage))}
         self._marker(revision, "_plan.json").create(json.dumps(plan))
         self._publish(**plan)
 
+    def _folders_below(self, root: str) -> set[str]:
+        pattern = "/".join(f"{column}=*" for column in self.partition_by)
+        paths = SharedPath(self.warehouse.spark, f"{root}/{pattern}").matches()
+        return {"/".join(path.split("/")[-len(self.partition_by) :]) for path in paths}
+
     def _stage(self, revision: int) -> str:
         """Two staging folders take turns, so the last plan outlives the staging of the next."""
-        return f"{self.warehouse.path(self.name)}/_staged/{revision % 2}"
+        return f"{self.path}/_staged/{revision % 2}"
 
     def _marker(self, revision: int, name: str) -> SharedPath:
         return SharedPath(self.warehouse.spark, f"{self._stage(revision)}/{name}")
 
-    def _staged_rows(self, revision: int) -> DataFrame:
-        reader = self.warehouse.spark.read.schema(self.warehouse.schema(self.name))
-        return reader.parquet(self._stage(revision))
-
     def _publish(self, revision: int, emptied: Sequence[str]) -> None:
-        rows = self._staged_rows(revision)
+        reader = self.warehouse.spark.read.schema(self.warehouse.schema(self.name))
+        rows = reader.parquet(self._stage(revision))
         for folder in emptied:
-            path = f"{self.warehouse.path(self.name)}/{folder}"
-            rows.limit(0).drop(*self.partition_by).write.parquet(path, mode="overwrite")
-        self.warehouse.replace_partitions(self.name, rows, self.partition_by)
+            nothing = rows.limit(0).drop(*self.partition_by)
+            nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        # The staged files are balanced already, so they are copied without another shuffle.
+        writer = with_folder_values(rows, self.partition_by).write.partitionBy(*self.partition_by)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         self._marker(revision, "_done").create()
 
 
@@ -92,19 +102,21 @@ class RunningTotals:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, combine: Callable[[DataFrame], DataFrame]):
-        self.spark = warehouse.spark
-        self.path = warehouse.path(f"_totals/{name}")
+        self.warehouse = warehouse
+        self.name = name
         self.combine = combine
 
     def after(self, step: int) -> DataFrame:
         """The totals after `step`, which must be the last step taken or the one before it."""
-        return self.spark.read.parquet(f"{self.path}/{step % 2}")
+        return self.warehouse.read(self._table(step))
 
     def advance(self, step: int, change: DataFrame) -> DataFrame:
         """Take `step`, counted from 0, by combining `change` with the totals before it."""
         parts = self.after(step - 1).unionByName(change) if step else change
-        self.combine(parts).write.parquet(f"{self.path}/{step % 2}", mode="overwrite")
-        return self.after(step)
+        return self.warehouse.replace(self._table(step), self.combine(parts))
+
+    def _table(self, step: int) -> str:
+        return f"_totals/{self.name}/{step % 2}"
 
 
 def sum_by(*keys: str) -> Callable[[DataFrame], DataFrame]:

@@ -38,6 +38,16 @@ def read_sources(spark: SparkSession, data_dir: str, *tables: str) -> Sources:
     return {table: read_table(spark, data_dir, table) for table in tables or SOURCE_COLUMNS}
 
 
+def quoted(name: str) -> str:
+    """Any column or table name as a SQL identifier."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
+def literal(text: str) -> str:
+    """Any text as a SQL string. The dollar sign is escaped so that `${...}` is not expanded."""
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024"))
+
+
 def session_of(tables: Sources) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 

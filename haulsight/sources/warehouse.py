@@ -1,7 +1,8 @@
 """Named Parquet tables below one output folder."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,10 @@ from pyspark.sql.types import StructType
 
 from haulsight.session import scratch_folder
 from haulsight.sources.files import SharedPath
+from haulsight.sources.tables import quoted
+
+# The catalog cannot replace a Parquet table in one step, so threads take turns.
+_catalog_lock = Lock()
 
 
 class MissingTableError(LookupError):
@@ -41,21 +46,27 @@ def folder_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWrit
     """
     if not partition_by:
         return rows.write
-    balanced = with_folder_values(rows, partition_by).hint("rebalance", *partition_by)
-    return balanced.write.partitionBy(*partition_by)
+    balanced = with_folder_values(rows.hint("rebalance", *partition_by), partition_by)
+    return balanced.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
 
 
 class Warehouse:
-    """Tables stored as `<root>/<name>` and registered in the catalog as external tables.
+    """Tables stored as `<root>/<name>`; without a `root`, in the session's scratch space.
 
     A table counts as finished once its `_schema.json` exists. That file is written after the rows,
     so half-written output is never read, and it lets a new session read a table without rows.
-    Without a `root`, the tables go to a fresh folder in the session's scratch space.
+    `after_write` is called with a table's name after each finished write, to notify or to log.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        after_write: Callable[[str], None] | None = None,
+    ):
         self.spark = spark
         self.root = SharedPath(spark, root or scratch_folder(spark, "tables")).absolute()
+        self.after_write = after_write
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -68,63 +79,71 @@ class Warehouse:
         return [path.split("/")[-2] for path in self._schema_file("*").matches()]
 
     def schema(self, name: str) -> StructType:
-        if not self.has(name):
+        schema_file = self._schema_file(name)
+        if not schema_file.exists():
             raise MissingTableError(
-                f"There is no finished table {name} in {self.root}; run the job that builds it first"
+                f"There is no finished table {name} in {self.root}; run the job that builds it"
             )
-        return StructType.fromJson(json.loads(self._schema_file(name).read_text()))
+        return StructType.fromJson(json.loads(schema_file.read_text()))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create the table or replace it wholly, columns included, and return it as stored."""
-        writer = folder_writer(rows, partition_by).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite")
-        return self._finish(name, rows, partition_by)
+        folder_writer(rows, partition_by).parquet(self.path(name), mode="overwrite")
+        self._finish(name, rows.schema)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
+    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """`replace` the table and `register` it."""
+        stored = self.replace(name, rows, partition_by)
+        self.register(name, partition_by)
+        return stored
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str]
-    ) -> DataFrame:
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that occur in `rows`; the table's other partitions survive."""
         writer = folder_writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), mode="overwrite")
-        return self._finish(name, rows, partition_by)
+        self._finish(name, rows.schema)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to the table, creating it if need be."""
         folder_writer(rows, partition_by).parquet(self.path(name), mode="append")
-        return self._finish(name, rows, partition_by)
+        self._finish(name, rows.schema)
 
     def append_batch(
         self, name: str, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    ) -> None:
         """Add a micro-batch's rows in a folder of their own, which a repeat of it overwrites."""
         folder = f"{self.path(name)}/batch_id={batch_id}"
         folder_writer(rows, partition_by).parquet(folder, mode="overwrite")
-        numbered = rows.selectExpr("*", f"{batch_id}L as batch_id")
-        return self._finish(name, numbered, ["batch_id", *partition_by])
+        self._finish(name, StructType(list(rows.schema)).add("batch_id", "long"))
+
+    def register(self, name: str, partition_by: Sequence[str] = ()) -> None:
+        """Make the table known to SQL by its name: an external table of the current database."""
+        spark, catalog = self.spark, self.spark.catalog
+        table = f"{quoted(catalog.currentDatabase())}.{quoted(name)}"
+        columns = self.schema(name).toNullable().toDDL()
+        layout = f"partitioned by ({', '.join(partition_by)})" if partition_by else ""
+        with _catalog_lock:
+            if catalog.tableExists(table):
+                if catalog.getTable(table).tableType != "EXTERNAL":
+                    raise ValueError(f"{table} exists and is not external; it is left as it is")
+                spark.sql(f"drop table {table}")
+            spark.sql(
+                f"create table {table} ({columns}) using parquet {layout} location :path",
+                {"path": self.path(name)},
+            )
+            if partition_by:
+                catalog.recoverPartitions(table)
 
     def _schema_file(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path(name)}/_schema.json")
 
-    def _finish(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        if not self.has(name):
-            self._schema_file(name).create(rows.schema.json())
-        stored = self.read(name)
-        self._register(name, stored.schema, partition_by)
-        return stored
-
-    def _register(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        catalog = self.spark.catalog
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType == "MANAGED":
-                raise ValueError(f"{name} is a managed table; replacing it would destroy its data")
-            self.spark.sql(f"drop table {name}")
-        layout = f"partitioned by ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"create table {name} ({schema.toDDL()}) using parquet {layout} location :path",
-            {"path": self.path(name)},
-        )
-        if partition_by:
-            catalog.recoverPartitions(name)
+    def _finish(self, name: str, schema: StructType) -> None:
+        schema_file = self._schema_file(name)
+        if not schema_file.exists():
+            schema_file.create(schema.json())
+        if self.after_write:
+            self.after_write(name)

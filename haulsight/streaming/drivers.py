@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.functions.dates import week_of
+from haulsight.maintenance.merged_table import MergedTable
 from haulsight.operators.joins import lookup_join
-from haulsight.operators.merge import MergedTable
 from haulsight.schemas import SOURCE_COLUMNS
 from haulsight.session import materialise
 from haulsight.sources.revisions import RevisableTable
@@ -76,7 +76,8 @@ def track_sessions(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
     )
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        reports = warehouse.append_batch(REPORT_TABLE, batch, batch_id, ["week"])
+        warehouse.append_batch(REPORT_TABLE, batch, batch_id, ["week"])
+        reports = warehouse.read(REPORT_TABLE)
         if not table.exists():
             table.create_if_missing(form_sessions(reports))
             return

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.operators.reshape import union_all
+from haulsight.operators.reshape import for_each, union_all
 from haulsight.plans.ingest import LOG_COLUMNS, audit_entries
 from haulsight.schemas import SOURCE_COLUMNS, ddl, key_of, staged_name
 from haulsight.session import run_together
-from haulsight.sources.csv_records import LoadedSource, load_source
+from haulsight.sources.csv_load import load_files
 from haulsight.sources.files import SharedPath
-from haulsight.sources.raw_folder import FILE_PATH, restore_raw_folder
-from haulsight.sources.tables import small_table
+from haulsight.sources.raw_folder import (
+    DELIVERY_IN_FILE,
+    FILE_IN_PATH,
+    restore_raw_folder,
+    with_identity,
+)
+from haulsight.sources.tables import literal, quoted, small_table
 from haulsight.sources.warehouse import Warehouse
 from haulsight.streaming.runner import StreamJob, for_each_batch
 
@@ -21,10 +26,27 @@ QUARANTINE_TABLE = "arrival_quarantine"
 def _with_extras_in_map(records: DataFrame, source: str) -> DataFrame:
     """Extra columns as one map, so that a table that only grows keeps one schema."""
     required = ["delivery_id", *SOURCE_COLUMNS[source]]
-    pairs = ", ".join(f"'{name}', `{name}`" for name in records.columns if name not in required)
+    extras = [name for name in records.columns if name not in required]
+    pairs = ", ".join(f"{literal(name)}, {quoted(name)}" for name in extras)
     return records.selectExpr(*required, f"cast(map({pairs}) as map<string, string>) as extras")
 
 
+def arriving_files(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A stream of the `delivery_id`, `source` and `path` of each file in a numbered delivery."""
+    listed = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .load(raw_dir, recursiveFileLookup=True, maxFileAge="36500d")
+        .selectExpr(
+            f"regexp_extract(path, r'{FILE_IN_PATH}', 1) as file",
+            f"regexp_replace(path, r'{FILE_IN_PATH}', '$1') as path",
+        )
+        .where(f"file rlike r'{DELIVERY_IN_FILE}'")
+    )
+    files = with_identity(listed).where(F.col("source").isin(*SOURCE_COLUMNS))
+    return files.dropDuplicates(["file"]).drop("file")
+
+
 def watch_raw_folder(warehouse: Warehouse, raw_dir: str) -> StreamJob:
     """Append each new file's rows to its staged table, with a quarantine and an audit entry.
 
@@ -33,37 +55,21 @@ def watch_raw_folder(warehouse: Warehouse, raw_dir: str) -> StreamJob:
     tables belong to this job: don't also run the batch load on the same warehouse.
     """
     spark = warehouse.spark
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(raw_dir, recursiveFileLookup=True, maxFileAge="36500d")
-        .selectExpr(
-            f"try_cast(regexp_extract(path, r'{FILE_PATH}', 2) as bigint) as delivery_id",
-            f"regexp_extract(path, r'{FILE_PATH}', 3) as file_name",
-            f"regexp_extract(path, r'{FILE_PATH}', 1) as path",
-        )
-        .where(F.col("file_name").isin([f"{source}.csv" for source in SOURCE_COLUMNS]))
-        .dropDuplicates(["delivery_id", "file_name"])
-    )
 
     def stage_files(batch: DataFrame, batch_id: int) -> None:
-        files = [(d, name.removesuffix(".csv"), path) for d, name, path in sorted(batch.collect())]
-
-        def stage(source: str) -> LoadedSource:
-            load = load_source(spark, source, [path for _, s, path in files if s == source])
-            records = _with_extras_in_map(load.records, source)
-            warehouse.append_batch(staged_name(source), records, batch_id)
-            return load
+        files = sorted(batch.collect())
+        if not files:
+            return
+        load = load_files(spark, [file.path for file in files])
+        tables = {QUARANTINE_TABLE: load.rejects()}
+        for source in {file.source for file in files}:
+            tables[staged_name(source)] = _with_extras_in_map(load.records(source), source)
+        run_together(spark, lambda table: warehouse.append_batch(*table, batch_id), tables.items())
+        logged = _arrival_log(warehouse).where(f"batch_id < {batch_id}").count() if batch_id else 0
+        entries = audit_entries(load, [(f.delivery_id, f.source, True) for f in files], logged)
+        warehouse.append_batch(LOG_TABLE, entries.repartition(1), batch_id)
 
-        loads = run_together(spark, stage, {source for _, source, _ in files})
-        if loads:
-            rejects = union_all(load.rejects for load in loads.values())
-            warehouse.append_batch(QUARANTINE_TABLE, rejects, batch_id)
-            logged = _arrival_log(warehouse).where(f"batch_id < {batch_id}").count()
-            entries = audit_entries(spark, [(d, s, True) for d, s, _ in files], loads, logged)
-            warehouse.append_batch(LOG_TABLE, entries.repartition(1), batch_id)
-
-    return for_each_batch(warehouse, "raw_folder", arrivals, stage_files)
+    return for_each_batch(warehouse, "raw_folder", arriving_files(spark, raw_dir), stage_files)
 
 
 def _arrival_log(warehouse: Warehouse) -> DataFrame:
@@ -74,25 +80,28 @@ def _arrival_log(warehouse: Warehouse) -> DataFrame:
 
 def summarise_arrivals(warehouse: Warehouse) -> DataFrame:
     """Per source: files and rejected lines from the log, rows and ids from the staged table."""
-    logged = _arrival_log(warehouse).groupBy("source").agg(
-        F.expr("count(*) as file_count"),
-        F.expr("count_if(status = 'WARNING') as warning_files"),
-        F.expr("sum(rows_rejected) as rows_rejected"),
-    )
-
-    def staged(source: str) -> DataFrame:
-        name, key = staged_name(source), key_of(source)
-        rows = warehouse.read(name) if warehouse.has(name) else warehouse.spark.range(0).toDF(key)
-        return rows.selectExpr(
-            f"'{source}' as source", "count(*) as rows_staged", f"count(distinct {key}) distinct_ids"
+    logged = (
+        _arrival_log(warehouse)
+        .groupBy("source")
+        .agg(
+            F.expr("count(*) as file_count"),
+            F.expr("count_if(status = 'WARNING') as warning_files"),
+            F.expr("sum(rows_rejected) as rows_rejected"),
         )
-
-    return (
-        union_all(map(staged, SOURCE_COLUMNS))
-        .join(logged, "source", "left")
-        .fillna(0)
-        .select("source", "file_count", "warning_files", "rows_staged", "rows_rejected", "distinct_ids")
     )
+    ids = [
+        warehouse.read(staged_name(source)).selectExpr(f"'{source}' source", f"{key_of(source)} id")
+        for source in SOURCE_COLUMNS
+        if warehouse.has(staged_name(source))
+    ]
+    staged = (
+        union_all([small_table(warehouse.spark, [], "source string, id bigint"), *ids])
+        .groupBy("source")
+        .agg(F.expr("count(*) as rows_staged"), F.expr("count(distinct id) as distinct_ids"))
+    )
+    counts = ("file_count", "warning_files", "rows_staged", "rows_rejected", "distinct_ids")
+    both = for_each("source", SOURCE_COLUMNS, logged).join(staged, "source", "left")
+    return both.fillna(0).select("source", *counts)
 
 
 def stream_ingest_files(

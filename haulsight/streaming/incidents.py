@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.dates import week_of
 from haulsight.functions.numeric import finite_sql
+from haulsight.maintenance.merged_table import MergedTable, not_withdrawn
 from haulsight.operators.joins import drop_matches
-from haulsight.operators.merge import MergedTable, not_withdrawn
 from haulsight.operators.reshape import union_all
 from haulsight.sources.revisions import RunningTotals, sum_by
 from haulsight.sources.warehouse import Warehouse
@@ -78,8 +78,8 @@ def match_reports(warehouse: Warehouse, trips: DataFrame, incidents: DataFrame)
     def match(batch: DataFrame, batch_id: int) -> None:
         around = "explode(sequence(week - 14, week + 14, interval 7 days))"
         weeks = [week for (week,) in batch.selectExpr(around).distinct().collect()]
-        reports = warehouse.append_batch(REPORT_TABLE, batch, batch_id, ["week"])
-        nearby = reports.where(F.col("week").isin(weeks))
+        warehouse.append_batch(REPORT_TABLE, batch, batch_id, ["week"])
+        nearby = warehouse.read(REPORT_TABLE).where(F.col("week").isin(weeks))
         earlier = nearby.where(f"batch_id < {batch_id}")
         pairs = pair_reports(batch, nearby).unionByName(pair_reports(earlier, batch))
         warehouse.append_batch(MATCH_TABLE, pairs, batch_id)
