@@ -14,12 +14,22 @@ from haulsight.functions.scores import CATEGORY_POINTS
 from haulsight.operators.ordered import sort_groups
 from haulsight.operators.reshape import grand_total
 from haulsight.plans.transform import read_analytical
-from haulsight.session import materialise
+from haulsight.session import materialise_with
 from haulsight.sources.warehouse import Warehouse
 
 ELEVATED_RATE = 0.15
+HEATMAP_PAGE_WIDTH = 1000
 TIMES_OF_DAY = tuple(CATEGORY_POINTS["time_of_day"])
 
+SUMMARY_ITEMS = (
+    "total_trips",
+    "total_incidents",
+    "incident_rate_pct",
+    "avg_damage_cost",
+    "total_damage_cost",
+    "injuries",
+)
+
 # The columns of the dashboard's detail view.
 DETAIL_COLUMNS = (
     "trip_id",
@@ -107,14 +117,15 @@ def summarise_time_and_road(rows: DataFrame) -> DataFrame:
 
 def heatmap_cells(rows: DataFrame) -> DataFrame:
     """Every cell of the matrix of usual times of day by road types; unobserved cells are null."""
-    rates = materialise(rates_by(rows, "time_of_day", "road_type"))
-    usual = rates.where(F.col("time_of_day").isin(*TIMES_OF_DAY))
-    seen = usual.agg(F.collect_set("time_of_day")).first()[0]
+    rates, seen = materialise_with(
+        rates_by(rows, "time_of_day", "road_type"),
+        F.expr(f"collect_set(if(time_of_day in {TIMES_OF_DAY}, time_of_day, null))"),
+    )
     times = F.lit([time for time in TIMES_OF_DAY if time in seen]).cast("array<string>")
     roads = sort_groups(rates.select("road_type").distinct(), [], ["road_type"]).number().rows()
     return (
         roads.select("*", F.posexplode(times).alias("row_index", "time_of_day"))
-        .join(usual, ["time_of_day", "road_type"], "left")
+        .join(rates, ["time_of_day", "road_type"], "left")
         .selectExpr(
             "time_of_day",
             "road_type",
@@ -125,28 +136,36 @@ def heatmap_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def widen_heatmap(cells: DataFrame, max_columns: int = 1000) -> DataFrame:
+def widen_heatmap(cells: DataFrame, page_width: int = HEATMAP_PAGE_WIDTH) -> DataFrame:
     """The matrix with a column per road type, named by position and type, such as `c1_Coastal`.
 
-    The position keeps apart road types that differ only in case or punctuation.
+    The position keeps apart road types that differ only in case or punctuation. A matrix wider
+    than `page_width` continues on further pages of rows, and its columns are only numbered.
     """
-    roads = cells.select("column_position", "road_type").distinct().take(max_columns + 1)
-    if len(roads) > max_columns:
-        raise ValueError(f"More than {max_columns} road types are too many for a wide table")
-    columns = [
-        F.max(F.when(F.col("column_position") == position, F.col("incident_rate"))).alias(
-            "c{}_{}".format(position, re.sub(r"\W", "_", road_type))
+    first_roads = cells.where(f"row_position = 1 and column_position <= {page_width + 1}")
+    roads = dict(first_roads.select("column_position", "road_type").collect())
+    labels = {place: f"c{place}_" + re.sub(r"\W", "_", road) for place, road in roads.items()}
+    if len(roads) > page_width:
+        labels = {place: f"c{place}" for place in range(1, page_width + 1)}
+    return (
+        cells.selectExpr(
+            "*",
+            f"(column_position - 1) div {page_width} + 1 as page",
+            f"(column_position - 1) % {page_width} + 1 as place",
         )
-        for position, road_type in sorted(roads)
-    ]
-    wide = cells.groupBy("row_position").agg(F.expr("min(time_of_day) as time_of_day"), *columns)
-    return wide.orderBy("row_position")
+        .groupBy("page", "row_position", "time_of_day")
+        .pivot("place", sorted(labels) or [1])
+        .max("incident_rate")
+        .withColumnsRenamed({str(place): label for place, label in labels.items()})
+        .select("page", "row_position", "time_of_day", *(labels[place] for place in sorted(labels)))
+        .orderBy("page", "row_position")
+    )
 
 
 def share_severities(rows: DataFrame) -> DataFrame:
     """Incidents per severity, commonest first, with each one's percentage of those graded."""
     counts = count_incidents_by(rows, "severity")
-    graded = grand_total(counts, F.sum("incident_count"))
+    graded = grand_total(counts, "sum(incident_count)")
     shares = counts.withColumn("share_pct", percent("incident_count", graded, 1))
     return shares.orderBy(F.desc("incident_count"), "severity")
 
@@ -212,10 +231,10 @@ def time_road_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_heatmap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give the incident rate of every time of day on every road type; also store it in wide form."""
+    """Give the incident rate of every time of day on every road type, also as a wide table."""
     warehouse = Warehouse(spark, output_dir)
     cells = warehouse.replace("incident_heatmap", heatmap_cells(read_analytical(spark, data_dir)))
-    warehouse.replace("incident_heatmap_wide", widen_heatmap(cells).coalesce(1))
+    warehouse.replace("incident_heatmap_wide", widen_heatmap(cells))
     return cells.orderBy("row_position", "column_position")
 
 
@@ -235,6 +254,11 @@ def incident_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return incident_rows(read_analytical(spark, data_dir))
 
 
+def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give trips, incidents, their rate, damage and injuries in one unrounded row."""
+    return fleet_totals(read_analytical(spark, data_dir)).select(*SUMMARY_ITEMS)
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the dashboard's eight headline figures."""
     return headline_figures(read_analytical(spark, data_dir))

@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 
 from haulsight.analytics.conditions import CONDITION_COLUMNS
 from haulsight.analytics.outcomes import read_outcomes
+from haulsight.functions.dates import week_of
 from haulsight.functions.numeric import valid_sql
 from haulsight.operators.joins import lookup_join
 from haulsight.operators.ordered import sort_groups
 from haulsight.plans.transform import read_analytical
 from haulsight.session import materialise
+from haulsight.sources.tables import read_table
 
 LONGEST_RUN_SHOWN = 7
+DRIVING_MINUTES_SQL = f"coalesce(sum({valid_sql('trips', 'duration_min')}), 0)"
+# The most hours at the wheel per period, as in Regulation (EC) 561/2006, and the column limited.
+DRIVING_LIMITS = {
+    "day": ("longest_day_min", 10),
+    "week": ("week_min", 56),
+    "fortnight": ("fortnight_min", 90),
+}
 
 
 def score_drivers(trips: DataFrame) -> DataFrame:
@@ -68,7 +77,7 @@ def driver_days(trips: DataFrame) -> DataFrame:
         .groupBy("driver_id", "trip_date")
         .agg(
             F.expr("unix_date(trip_date) as day"),
-            F.expr(f"coalesce(sum({valid_sql('trips', 'duration_min')}), 0) as minutes"),
+            F.expr(f"{DRIVING_MINUTES_SQL} as minutes"),
             F.expr("count(*) as trips"),
             F.expr("count_if(speed_violation) as violations"),
             F.expr("sum(had_incident) as incident_trips"),
@@ -115,6 +124,25 @@ def rate_along_runs(trips: DataFrame) -> DataFrame:
     )
 
 
+def weeks_over_limits(trips: DataFrame) -> DataFrame:
+    """Each driver's weeks with more driving than `DRIVING_LIMITS` allow, and the `breaches`."""
+    two_weeks = "over (partition by driver_id order by unix_date(week_start) range 7 preceding)"
+    breaches = ", ".join(
+        f"if({minutes} > {hours} * 60, '{period}', null)"
+        for period, (minutes, hours) in DRIVING_LIMITS.items()
+    )
+    return (
+        trips.where("driver_id is not null and trip_date is not null")
+        .groupBy("driver_id", "trip_date")
+        .agg(F.expr(f"{DRIVING_MINUTES_SQL} as minutes"))
+        .groupBy("driver_id", week_of("trip_date").alias("week_start"))
+        .agg(F.expr("max(minutes) as longest_day_min"), F.expr("sum(minutes) as week_min"))
+        .selectExpr("*", f"sum(week_min) {two_weeks} as fortnight_min")
+        .selectExpr("*", f"concat_ws(',', {breaches}) as breaches")
+        .where("breaches != ''")
+    )
+
+
 def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every driver a safety scorecard: exposure, speeding, incidents, damage and rank."""
     return score_drivers(read_outcomes(spark, data_dir))
@@ -133,3 +161,8 @@ def driver_rolling_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_by_consecutive_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check fatigue from the trips themselves: does the rate rise with days driven in a row?"""
     return rate_along_runs(read_outcomes(spark, data_dir))
+
+
+def driving_time_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the weeks in which a driver passed the daily, weekly or fortnightly driving limit."""
+    return weeks_over_limits(read_table(spark, data_dir, "trips"))

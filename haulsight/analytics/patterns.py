@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.plans.transform import read_analytical
-from haulsight.session import materialise, shuffle_partitions
+from haulsight.session import materialise, materialise_with, shuffle_partitions
 
 COLUMNS = (
     "cargo_weight_compliance",
@@ -39,7 +39,7 @@ def _frequent_values(profiles: DataFrame, support: int) -> dict[str, list[str]]:
     counts = profiles.unpivot("incident_rows", list(COLUMNS), "column", "value")
     counts = counts.groupBy("column", "value").agg(F.expr("sum(incident_rows) as hits"))
     found = counts.where(f"value is not null and hits >= {support}").collect()
-    return {column: sorted(row.value for row in found if row.column == column) for column in COLUMNS}
+    return {name: sorted(row.value for row in found if row.column == name) for name in COLUMNS}
 
 
 def _pack(values: Mapping[str, Sequence[str]]) -> Column:
@@ -61,7 +61,9 @@ def _unpack(values: Mapping[str, Sequence[str]]) -> Column:
     return F.array_compact(F.array(*conditions))
 
 
-def _count_sets(packed: DataFrame, slots: int, settled: int, frequent: Collection[int]) -> DataFrame:
+def _count_sets(
+    packed: DataFrame, slots: int, settled: int, frequent: Collection[int]
+) -> DataFrame:
     """Sum the counts of every set that the profiles hold within their first `slots` columns.
 
     Within the first `settled` columns, only sets known to be `frequent` are extended.
@@ -79,12 +81,13 @@ def _count_sets(packed: DataFrame, slots: int, settled: int, frequent: Collectio
 
 def mine_conditions(rows: DataFrame) -> DataFrame:
     """Each set of conditions that at least 2% of the incident rows hold, with its `lift`."""
-    profiles = materialise(
+    profiles, all_rows, all_incidents = materialise_with(
         rows.groupBy(*(F.expr(f"string({column}) as {column}") for column in COLUMNS)).agg(
             F.expr("count(*) as row_count"), F.expr("sum(had_incident) as incident_rows")
-        )
+        ),
+        F.expr("coalesce(sum(row_count), 0)"),
+        F.expr("coalesce(sum(incident_rows), 0)"),
     )
-    all_rows, all_incidents = profiles.selectExpr(*SUMS).fillna(0).first()
     support = max(1, -(-all_incidents * MIN_SUPPORT_PERCENT // 100))
     values = _frequent_values(profiles, support)
     packed = materialise(profiles.groupBy(_pack(values).alias("profile")).agg(*map(F.expr, SUMS)))

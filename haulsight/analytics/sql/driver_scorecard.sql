@@ -1,4 +1,4 @@
--- uses: trip_outcomes
+-- uses: trip_outcomes, incident_reports
 SELECT driver_id,
     count(*) AS trip_count,
     count(*) FILTER (hit) AS incident_trips,
@@ -10,7 +10,7 @@ SELECT driver_id,
     rank() OVER (ORDER BY incident_rate DESC) AS rate_rank
 FROM trip_outcomes
 LEFT JOIN (
-    SELECT trip_id, sum(damage_cost_usd) AS cost FROM incidents
+    SELECT trip_id, sum(damage_cost_usd) AS cost FROM incident_reports
     WHERE incident_type IS NOT NULL AND damage_cost_usd BETWEEN 0 AND 200000
     GROUP BY trip_id
 ) USING (trip_id)

@@ -1,8 +1,8 @@
 """How sure the factor ranking is, by a bootstrap that reads the data once.
 
-Rows are dealt at random into a fixed number of buckets, each of which is reduced to its moments.
+Rows are dealt at random into a fixed number of buckets, each of which is reduced to a few sums.
 Because the buckets are independent samples, drawing buckets with replacement has the same spread
-as drawing rows, and thousands of resamples need only that small table of moments.
+as drawing rows, and thousands of resamples need only that small table of sums.
 """
 
 import numpy as np
@@ -10,56 +10,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.analytics.ranking import TOP_FACTORS
-from haulsight.functions.scores import RISK_COLUMNS
-from haulsight.operators.correlation import score_moments
-from haulsight.plans.transform import factor_rows, read_analytical
+from haulsight.functions.numeric import finite_sql
+from haulsight.functions.scores import MID_SCALE, RISK_COLUMNS
+from haulsight.plans.transform import read_analytical
 from haulsight.sources.tables import small_table
 
 BUCKETS = 1024
 RESAMPLES = 2000
-COPIES_PER_TASK = 100_000
 SCORES = sorted(RISK_COLUMNS)
+# What is summed per bucket and score, with x for the score and y for `had_incident`.
+TERMS = ("1", "y", "x", "x * y", "x * x")
 
 
-def deal_into_buckets(rows: DataFrame, buckets: int) -> DataFrame:
-    """Add a pseudo-random `bucket` that does not depend on the order or partitioning of the rows.
+def deal_into_buckets(rows: DataFrame) -> DataFrame:
+    """Add a pseudo-random `bucket` and a `weight`, whatever the order or partitioning of the rows.
 
-    Equal rows are numbered and hashed with their number, so that they too fall independently.
-    Very many copies of one row are cut into runs, which are numbered by separate tasks.
+    Equal rows are numbered and hashed with their number, so that they too fall independently. A
+    row with more copies than there are buckets goes to each bucket once, weighted by its expected
+    copies there, plus one standard deviation in half of the buckets and minus one in the others.
     """
-    columns = rows.columns
-    runs = (
-        rows.groupBy(*columns)
+    # The hash skips nulls, so each value is followed by whether it is one.
+    content = ", ".join(f"{column}, {column} is null" for column in rows.columns)
+    few, expected = f"count <= {BUCKETS}", f"count / {BUCKETS}"
+    half = f"bit_count((copy + {BUCKETS}) & (lot | 1)) % 2"
+    return (
+        rows.groupBy(*rows.columns)
         .count()
-        .selectExpr("*", f"explode(sequence(1L, count, {COPIES_PER_TASK})) as first")
-        .repartition(*columns, "first")
+        .selectExpr("*", f"xxhash64({content}) as lot")
+        .selectExpr("*", f"explode(sequence(0, least(count, {BUCKETS}) - 1)) as copy")
+        .selectExpr(
+            *rows.columns,
+            f"if({few}, pmod(xxhash64(lot, copy), {BUCKETS}), copy) as bucket",
+            f"if({few}, 1, {expected} + (2 * ({half}) - 1) * sqrt({expected})) as weight",
+        )
     )
-    copies = f"explode(sequence(first, least(count, first + {COPIES_PER_TASK - 1}))) as copy"
-    # The hash skips nulls, so each value is followed by whether it is one.
-    content = ", ".join(f"{column}, {column} is null" for column in columns)
-    bucket = f"int(pmod(xxhash64({content}, copy), {buckets}))"
-    return runs.selectExpr(*columns, copies).selectExpr(*columns, f"{bucket} as bucket")
 
 
 def _bucket_sums(rows: DataFrame) -> np.ndarray:
-    """For each bucket and score x, the sums of 1, y, x, xy and xx, where y is `had_incident`."""
-    moments = score_moments(deal_into_buckets(factor_rows(rows), BUCKETS), ["bucket"])
-    slot = F.array_position(F.lit(SCORES), F.col("risk_column")) - 1
-    table = moments.where("n > 0").withColumn("slot", slot).toArrow().to_pandas()
-    # Measuring from a score's least value makes the sums of a constant score exactly zero.
-    mean = (table.total / table.n).clip(table.low, table.high)
-    x, y, n = mean - table.groupby("slot").low.transform("min"), table.had_incident, table.n
-    variance = table.variance.where(table.low < table.high, 0)
-    sums = np.zeros((BUCKETS, len(SCORES), 5))
-    parts = np.column_stack([n, n * y, n * x, n * x * y, n * (variance + x * x)])
-    np.add.at(sums, (table.bucket.to_numpy(int), table.slot.to_numpy(int)), parts)
+    """The sums of `TERMS` by bucket and score. Those of a constant score are left at zero."""
+    # With the trip id among the columns, equal rows are counted where the joins have put them.
+    dealt = deal_into_buckets(rows.selectExpr("trip_id", "had_incident as y", *SCORES))
+    values = ", ".join(f"{finite_sql(score)} - {MID_SCALE}" for score in SCORES)
+    names = [f"sum_{i}" for i in range(len(TERMS))]
+    table = (
+        dealt.selectExpr("bucket", "weight", "y", f"posexplode(array({values})) as (slot, x)")
+        .where("x is not null")
+        .groupBy("bucket", "slot")
+        .agg(
+            F.expr("min(x) as low"),
+            F.expr("max(x) as high"),
+            *(F.expr(f"sum(weight * {t}) as {name}") for t, name in zip(TERMS, names, strict=True)),
+        )
+        .toArrow()
+        .to_pandas()
+    )
+    per_score = table.groupby("slot")
+    table = table[per_score.low.transform("min") < per_score.high.transform("max")]
+    sums = np.zeros((BUCKETS, len(SCORES), len(TERMS)))
+    sums[table.bucket, table.slot] = table[names]
     return sums
 
 
 def _correlations(sums: np.ndarray) -> np.ndarray:
     n, y, x, xy, xx = np.moveaxis(sums, -1, 0)
     x_spread, y_spread = n * xx - x * x, y * (n - y)
-    defined = (x_spread > 1e-12 * n * xx) & (y_spread > 0)
+    defined = (x_spread > 1e-12 * n * xx) & (y_spread > 1e-12 * n * y)
     return (n * xy - x * y) / np.sqrt(np.where(defined, x_spread * y_spread, np.nan))
 
 

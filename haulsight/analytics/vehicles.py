@@ -19,7 +19,7 @@ def vehicles_to_inspect(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
     rates = {
         "rate_lower_bound": wilson_lower_bound(F.col("incident_trips"), F.col("trip_count")),
-        "fleet_rate": grand_total(counts, F.expr("sum(incident_trips) / sum(trip_count)")),
+        "fleet_rate": grand_total(counts, "sum(incident_trips) / sum(trip_count)"),
     }
     worst_on_record = vehicles.groupBy("vehicle_id").agg(
         F.expr("min(maintenance_score) as maintenance_score"), F.expr("max(mileage) as mileage")
@@ -60,18 +60,13 @@ def incident_free_spells(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
 def survival_curves(spells: DataFrame) -> DataFrame:
     """The Kaplan-Meier estimate per vehicle type. The windows see one row per length of spell."""
     by_type = Window.partitionBy("vehicle_type")
+    survival = F.product(F.expr("1 - events / at_risk")).over(by_type.orderBy("days"))
     return (
         spells.groupBy("vehicle_type", "days")
         .agg(F.expr("count(*) as ended"), F.expr("count_if(is_event) as events"))
         .withColumn("at_risk", F.sum("ended").over(by_type.orderBy(F.desc("days"))))
         .where("events > 0")
-        .select(
-            "vehicle_type",
-            "days",
-            "at_risk",
-            "events",
-            F.product(F.expr("1 - events / at_risk")).over(by_type.orderBy("days")).alias("survival"),
-        )
+        .select("vehicle_type", "days", "at_risk", "events", survival.alias("survival"))
     )
 
 

@@ -28,6 +28,9 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
+# The types that a text can fail to be, narrowest first.
+CHECKED_KINDS = ("bigint", "double", "date", "boolean")
+
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
@@ -67,6 +70,14 @@ def typed(text: str, kind: str) -> str:
     }[kind]
 
 
+def narrowest_kind(text: str) -> str:
+    """An aggregate: the first of `CHECKED_KINDS` that all non-null texts fit, or else 'string'."""
+    fits = " ".join(
+        f"when count({typed(text, kind)}) = count({text}) then '{kind}'" for kind in CHECKED_KINDS
+    )
+    return f"case when count({text}) = 0 then 'string' {fits} else 'string' end"
+
+
 def _whole_number(text: str) -> str:
     """25, 25.0 and 2.5e1 are all 25. No double is involved, so long ids keep their last digit."""
     mantissa = rf"regexp_extract({text}, r'[\d.]+', 0)"

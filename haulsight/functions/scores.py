@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from haulsight.sources.tables import literal
+from haulsight.functions.sql_text import literal
 
 # Hand-set points per category, matched by exact text.
 CATEGORY_POINTS = {
@@ -17,7 +17,7 @@ CATEGORY_POINTS = {
     "road_type": {"Highway": 4, "Urban": 5, "Rural": 6, "Coastal": 7, "Mountain": 9},
     "time_of_day": {"Morning": 3, "Afternoon": 2, "Evening": 6, "Night": 9},
 }
-UNKNOWN_CATEGORY_POINTS = 5
+MID_SCALE = 5
 
 
 class RiskFactor(NamedTuple):
@@ -42,7 +42,7 @@ def by_category(column: str, points: Mapping[str, int] | None = None) -> str:
     """SQL that looks a category up in `points`; unknown and missing ones score mid-scale."""
     points = points or CATEGORY_POINTS[column]
     cases = " ".join(f"when {literal(category)} then {points[category]}" for category in points)
-    return f"case {column} {cases} else {UNKNOWN_CATEGORY_POINTS} end"
+    return f"case {column} {cases} else {MID_SCALE} end"
 
 
 # A missing flag scores like a true one: cargo is presumed compliant and speeding is presumed.

@@ -7,7 +7,7 @@ from haulsight.operators.joins import drop_matches, keep_matches, lookup_join
 from haulsight.operators.ordered import sort_groups
 from haulsight.operators.reshape import latest_messages
 from haulsight.schemas import SOURCE_COLUMNS
-from haulsight.session import temporary_steps
+from haulsight.session import scratch_folder, temporary_steps
 from haulsight.sources.replay import cut_into_loads
 from haulsight.sources.revisions import RevisableTable, id_bucket
 from haulsight.sources.tables import read_table
@@ -64,7 +64,8 @@ def update_history(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     with temporary_steps(warehouse.spark):
         periods = validity_periods(concerned).withColumn("bucket", bucket)
         if history.exists():
-            periods = periods.unionByName(drop_matches(history.read(folders), messages, "driver_id"))
+            others = drop_matches(history.read(folders), messages, "driver_id")
+            periods = periods.unionByName(others)
         history.rewrite(periods, folders)
     return history.read().drop("bucket")
 
@@ -105,7 +106,7 @@ def attach_reported_fatigue(trips: DataFrame, updates: DataFrame) -> DataFrame:
 def driver_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Feed the recorded driver updates, load by load, into a table of validity periods."""
     warehouse, updates = Warehouse(spark, output_dir), read_table(spark, data_dir, "driver_updates")
-    for load in cut_into_loads(updates):
+    for load in cut_into_loads(updates, scratch_folder(spark, "loads")):
         history = update_history(warehouse, spark.read.schema(updates.schema).parquet(load))
     return history
 

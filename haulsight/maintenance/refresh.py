@@ -7,7 +7,7 @@ from haulsight.functions.dates import MONTH_COLUMNS, month_label, with_month
 from haulsight.operators.joins import drop_matches, keep_matches
 from haulsight.operators.reshape import latest_messages
 from haulsight.plans.transform import ANALYTICAL_TABLE, analytical_rows, sources_for
-from haulsight.session import materialise, temporary_steps
+from haulsight.session import materialise, materialise_with, temporary_steps
 from haulsight.sources.revisions import RevisableTable
 from haulsight.sources.tables import Sources, conform, read_sources, read_table
 from haulsight.sources.warehouse import Warehouse
@@ -20,11 +20,12 @@ def refresh_trips(table: RevisableTable, sources: Sources, changed: DataFrame) -
     whose date was corrected touches the month it leaves as well as the month it enters.
     """
     with temporary_steps(changed.sparkSession):
-        changed = materialise(changed)
-        left_behind = table.folders_of(keep_matches(table.read(), changed, "trip_id"))
-        folders = left_behind | table.folders_of(with_month(changed))
+        dated, entered = materialise_with(with_month(changed), F.collect_set(table.folder))
+        changed = dated.drop(*MONTH_COLUMNS)
+        folders = table.folders_of(keep_matches(table.read(), changed, "trip_id")).union(entered)
         kept = drop_matches(table.read(folders), changed, "trip_id")
         table.rewrite(kept.unionByName(analytical_rows(sources_for(changed, sources))), folders)
+    table.warehouse.register(table.name, table.partition_by)
     return folders
 
 

@@ -67,7 +67,8 @@ class WeatherTotals:
         affected = materialise(moved.select("trip_id").distinct())
         before = materialise(keep_matches(self.incidents.current(), affected, "trip_id"))
         after = drop_matches(before, changes.winners, "incident_id").unionByName(added)
-        signed = before.selectExpr("*", "-1 as sign").unionByName(after.selectExpr("*", "1 as sign"))
+        signed = before.selectExpr("*", "-1 as sign")
+        signed = signed.unionByName(after.selectExpr("*", "1 as sign"))
         # A trip without incidents still has one joined row.
         rows_gained = "greatest(count_if(sign > 0), 1) - greatest(count_if(sign < 0), 1)"
         per_trip = signed.groupBy("trip_id").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from haulsight.analytics.outcomes import read_outcomes
 from haulsight.operators.joins import salted_join
 from haulsight.operators.skew import hot_keys
-from haulsight.session import materialise
+from haulsight.session import materialise, materialise_with
 
 PENALTY = 50
 TOLERANCE = 1e-9
@@ -23,13 +23,13 @@ class Pairings:
 
     def __init__(self, trips: DataFrame, penalty: float):
         self.penalty = penalty
-        pairs = materialise(
+        pairs, self.mean = materialise_with(
             trips.where("driver_id is not null and vehicle_id is not null")
             .groupBy("driver_id", "vehicle_id")
-            .agg(F.expr("count(*) as n"), F.expr("sum(had_incident) as hits"))
+            .agg(F.expr("count(*) as n"), F.expr("sum(had_incident) as hits")),
+            F.expr("coalesce(sum(hits) / sum(n), 0)"),
         )
         self.hot = {key: hot_keys(pairs, key) for key in ("driver_id", "vehicle_id")}
-        self.mean = pairs.selectExpr("coalesce(sum(hits) / sum(n), 0)").first()[0]
         self.pairs = pairs.selectExpr("*", f"hits - n * {self.mean}d as excess")
 
     def beside(self, members: DataFrame, key: str) -> DataFrame:
@@ -56,18 +56,16 @@ def _solve_vehicle_effects(data: Pairings, tolerance: float) -> DataFrame:
     for _ in range(MAX_PASSES):
         pushed = data.beside(state.select("vehicle_id", "direction"), "vehicle_id")
         absorbed = data.spread_over_drivers(pushed, "n * direction").groupBy("vehicle_id")
-        state = materialise(
+        state, worst, size, curvature, overlap, image_size = materialise_with(
             state.join(absorbed.agg(F.expr("sum(n * taken) as absorbed")), "vehicle_id")
             .selectExpr("*", "weight * direction - absorbed as image")
-            .drop("absorbed")
+            .drop("absorbed"),
+            F.expr("coalesce(max(abs(residual)), 0)"),
+            F.expr("sum(residual * residual / weight)"),
+            F.expr("sum(direction * image)"),
+            F.expr("sum(residual * image / weight)"),
+            F.expr("sum(image * image / weight)"),
         )
-        worst, size, curvature, overlap, image_size = state.selectExpr(
-            "coalesce(max(abs(residual)), 0)",
-            "sum(residual * residual / weight)",
-            "sum(direction * image)",
-            "sum(residual * image / weight)",
-            "sum(image * image / weight)",
-        ).first()
         # Each diagonal entry exceeds the rest of its row by the penalty, which bounds the error.
         if worst <= tolerance * data.penalty:
             return state.select("vehicle_id", "effect")

@@ -54,10 +54,12 @@ def _leaf_credits(warehouse: Warehouse) -> tuple[float, np.ndarray]:
 
 
 def explain_trips(warehouse: Warehouse, sources: Sources) -> DataFrame:
-    """Fit and store the forest; give each trip's `predicted_risk` and a credit per score column."""
-    examples = materialise(
-        with_features(trip_examples(sources), SCORE_FEATURES, "trip_id", "had_incident", "is_training")
-    )
+    """Fit and store the forest; give each trip's `predicted_risk` and a credit per score column.
+
+    Without any training trips there is no model, and all of these are null.
+    """
+    kept = ("trip_id", "had_incident", "is_training")
+    examples = materialise(with_features(trip_examples(sources), SCORE_FEATURES, *kept))
     forest = RandomForestRegressor(
         labelCol="had_incident",
         leafCol="leaves",
@@ -70,7 +72,8 @@ def explain_trips(warehouse: Warehouse, sources: Sources) -> DataFrame:
     assembler = VectorAssembler(inputCols=list(RISK_COLUMNS), outputCol="features")
     model = fit_and_store(warehouse, MODEL_NAME, examples.where("is_training"), assembler, forest)
     if model is None:
-        raise ValueError("There are no training trips, so there is no model to explain")
+        unknown = ("predicted_risk", "base_risk", *RISK_COLUMNS)
+        return examples.selectExpr("trip_id", *(f"double(null) as {name}" for name in unknown))
     base_risk, credits = _leaf_credits(warehouse)
 
     @F.arrow_udf("array<double>")

@@ -95,10 +95,8 @@ def _forecast_fleet(history: dict[date, int], start: date, days: int) -> list[fl
     offsets = [-7 * week - day for week in sorted(weeks_back) for day in range(1, 8)]
     past = [start + timedelta(offset) for offset in offsets if start.toordinal() + offset > 0]
     ahead = [start + timedelta(offset) for offset in range(days)]
-    calendar = pd.DataFrame(
-        [(d.weekday(), d.month, max((start - d).days - 1, 0) // 364) for d in past + ahead], dtype=str
-    )
-    design = pd.get_dummies(calendar).to_numpy(float)
+    calendar = [(d.weekday(), d.month, max((start - d).days - 1, 0) // 364) for d in past + ahead]
+    design = pd.get_dummies(pd.DataFrame(calendar, dtype=str)).to_numpy(float)
     counts = np.array([history.get(day, 0) for day in past], float)
     logs = fit_poisson(design[:-days], counts, np.full(len(past), counts.mean()), ridge=1)
     factors = np.ones(days) if logs is None else np.exp(design[-days:] @ logs)
@@ -113,20 +111,20 @@ def forecast_regions(
     The calendar pattern is fitted on the whole fleet, since a small region says little about it,
     and is divided by the regions' recent shares. `baseline` repeats the last week of the history.
     """
-    daily = materialise(
-        rates_by(rows, "region", "trip_date").selectExpr(
-            "region", "trip_date", f"datediff(trip_date, date'{start}') as day", "incident_rows as hits"
-        )
-    )
+    offset = f"datediff(trip_date, date'{start}') as day"
+    daily = rates_by(rows, "region", "trip_date")
+    daily = materialise(daily.selectExpr("region", "trip_date", offset, "incident_rows as hits"))
     history = daily.where("day < 0")
     fleet = _forecast_fleet(dict(history.groupBy("trip_date").sum("hits").collect()), start, days)
-    recent_hits = F.expr(f"sum(hits * pow(2, day / {SHARE_HALF_LIFE_DAYS}))")
+    recent_hits = f"sum(hits * pow(2, day / {SHARE_HALF_LIFE_DAYS}))"
     share = F.coalesce(F.try_divide("recent", grand_total(history, recent_hits)), F.lit(0))
     actual = daily.where(f"day between 0 and {days - 1}").selectExpr("region", "day", "hits actual")
-    last_week = history.where("day >= -7").selectExpr("region", "day + 7 as weekday", "hits baseline")
+    last_week = history.where("day >= -7").selectExpr(
+        "region", "day + 7 as weekday", "hits as baseline"
+    )
     return (
         history.groupBy("region")
-        .agg(recent_hits.alias("recent"))
+        .agg(F.expr(f"{recent_hits} as recent"))
         .select("region", share.alias("share"), F.posexplode(F.lit(fleet)).alias("day", "fleet"))
         .selectExpr("*", "day % 7 as weekday")
         .join(actual, ["region", "day"], "left")

@@ -14,7 +14,7 @@ from haulsight.models.score_models import fully_scored
 from haulsight.operators.ordered import sort_groups
 from haulsight.operators.reshape import first_per_group
 from haulsight.plans.transform import read_analytical
-from haulsight.session import materialise, temporary_steps
+from haulsight.session import materialise, materialise_with, temporary_steps
 from haulsight.sources.tables import small_table
 
 ROOT = "T"
@@ -61,9 +61,11 @@ def best_splits(rows: DataFrame, min_child_rows: int) -> list[Row]:
 def grow_tree(rows: DataFrame, depth: int = DEPTH) -> DataFrame:
     """One row per node. Rows at or below a threshold go to the child whose path ends in L."""
     with temporary_steps(rows.sparkSession):
-        training = materialise(fully_scored(rows))
-        nodes = {ROOT: tuple(training.selectExpr("count(*)", "count_if(had_incident = 1)").first())}
-        min_child_rows = max(1, -(-nodes[ROOT][0] * MIN_CHILD_PERCENT // 100))
+        training, count, hits = materialise_with(
+            fully_scored(rows), F.count("*"), F.expr("count_if(had_incident = 1)")
+        )
+        nodes = {ROOT: (count, hits)}
+        min_child_rows = max(1, -(-count * MIN_CHILD_PERCENT // 100))
         splits: dict[str, Row] = {}
         for level in range(depth):
             placed = training.withColumn("path", path_column(splits))
@@ -78,7 +80,8 @@ def grow_tree(rows: DataFrame, depth: int = DEPTH) -> DataFrame:
             (path, splits.get(path, leaf).risk_column, splits.get(path, leaf).score, *counts)
             for path, counts in sorted(nodes.items())
         ],
-        "path string, split_column string, threshold double, row_count bigint, incident_rows bigint",
+        "path string, split_column string, threshold double,"
+        " row_count bigint, incident_rows bigint",
     )
 
 

@@ -3,13 +3,14 @@
 They all learn from the analytical rows in which every score is finite.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulsight.analytics.score_quality import MID_SCALE
 from haulsight.functions.numeric import all_finite
-from haulsight.functions.scores import RISK_COLUMNS
+from haulsight.functions.scores import MID_SCALE, RISK_COLUMNS
 from haulsight.operators.cross_products import pairwise_scatter
 from haulsight.operators.logistic import fit_logistic
 from haulsight.plans.transform import read_analytical
@@ -20,6 +21,7 @@ from haulsight.sources.warehouse import Warehouse
 ODDS_MODEL_TABLE = "incident_odds_model"
 TERMS = ("intercept", *RISK_COLUMNS)
 MIN_ROWS_PER_OUTCOME = 100
+TARGET_SCORE = 3
 TIED_FIT = 1e-10
 # A score is redundant once the chosen ones explain all but this share of its variance.
 REDUNDANT = 1e-10
@@ -30,33 +32,62 @@ def fully_scored(rows: DataFrame, *also: str) -> DataFrame:
     return rows.where(all_finite(*RISK_COLUMNS)).selectExpr(*RISK_COLUMNS, "had_incident", *also)
 
 
-def fit_odds(rows: DataFrame) -> DataFrame:
-    """The `coefficient` of each `term` in a ridge logistic regression; null with one outcome."""
-    with temporary_steps(rows.sparkSession):
-        training = materialise(fully_scored(rows))
-        count, rate = training.selectExpr("count(*)", "avg(had_incident)").first()
-        fitted = [None] * len(TERMS)
-        if count and 0 < rate < 1:
-            fitted = fit_logistic(training, RISK_COLUMNS, "had_incident", [rate])[0]
+def fit_odds(training: DataFrame) -> DataFrame:
+    """The `coefficient` of each `term` in a ridge logistic regression; null with one outcome.
+
+    `training` holds `fully_scored` rows and is read several times, so it should be stored.
+    """
+    count, rate = training.selectExpr("count(*)", "avg(had_incident)").first()
+    fitted = [None] * len(TERMS)
+    if count and 0 < rate < 1:
+        fitted = fit_logistic(training, RISK_COLUMNS, "had_incident", [rate])[0]
     return small_table(
-        rows.sparkSession,
+        training.sparkSession,
         [(term, coefficient, count) for term, coefficient in zip(TERMS, fitted, strict=True)],
         "term string, coefficient double, training_rows bigint",
     )
 
 
+def _probability_sql(weights: Mapping[str, float | None], capped: str | None = None) -> str:
+    """SQL for a model's probability, with the `capped` score held to at most `TARGET_SCORE`."""
+    if weights["intercept"] is None:
+        return "double(null)"
+    values = {s: f"least({s}, {TARGET_SCORE})" if s == capped else s for s in RISK_COLUMNS}
+    effects = " + ".join(f"{weights[score]}d * {value}" for score, value in values.items())
+    return f"1 / (1 + exp(-({weights['intercept']}d + {effects})))"
+
+
 def apply_odds(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add the `probability` that a model from `fit_odds` gives; null where a score is missing."""
     weights = dict(model.select("term", "coefficient").collect())
-    logit = sum((F.col(s) * F.lit(weights[s]) for s in RISK_COLUMNS), F.lit(weights["intercept"]))
-    return rows.withColumn("probability", 1 / (1 + F.exp(-logit)))
+    return rows.withColumn("probability", F.expr(_probability_sql(weights)))
+
+
+def estimate_prevention(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """For each score, the incidents that the model expects less if it never passed `TARGET_SCORE`.
+
+    The other scores stay as they are. This is a what-if on observed data and no proof of cause,
+    and the shares of different factors overlap, so they don't add up.
+    """
+    weights = dict(model.select("term", "coefficient").collect())
+    totals = ", ".join(f"'{s}', sum({_probability_sql(weights, s)})" for s in RISK_COLUMNS)
+    return (
+        fully_scored(rows)
+        .selectExpr(f"sum({_probability_sql(weights)}) as expected", f"map({totals}) as totals")
+        .selectExpr("explode(totals) as (risk_column, remaining)", "expected")
+        .selectExpr(
+            "risk_column",
+            "expected as expected_incidents",
+            "expected - remaining as prevented_incidents",
+            "1 - remaining / expected as prevented_share",
+        )
+    )
 
 
 def backtest_quarters(rows: DataFrame, min_rows: int = MIN_ROWS_PER_OUTCOME) -> DataFrame:
     """For each quarter with `min_rows` of each outcome before it, test a model of all before it."""
-    dated = materialise(
-        fully_scored(rows.where("trip_date is not null"), "trunc(trip_date, 'QUARTER') quarter_start")
-    )
+    quarter = "trunc(trip_date, 'QUARTER') as quarter_start"
+    dated = materialise(fully_scored(rows.where("trip_date is not null"), quarter))
     earlier = Window.orderBy("quarter_start").rowsBetween(Window.unboundedPreceding, -1)
     quarters = sorted(
         dated.groupBy("quarter_start")
@@ -121,17 +152,27 @@ def select_stepwise(rows: DataFrame) -> DataFrame:
 def incident_model_odds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn how much one more point of each score raises the odds of an incident; store the model."""
-    model = fit_odds(read_analytical(spark, data_dir))
+    """Learn how much one more point of each score raises the odds; store the model."""
+    with temporary_steps(spark):
+        model = fit_odds(materialise(fully_scored(read_analytical(spark, data_dir))))
     stored = Warehouse(spark, output_dir).replace(ODDS_MODEL_TABLE, model.coalesce(1))
     return stored.selectExpr("term", "exp(coefficient) as odds_ratio", "training_rows")
 
 
 def incident_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test quarter by quarter whether a model of earlier trips predicts the next trips' incidents."""
+    """Test quarter by quarter whether a model of earlier trips predicts the next incidents."""
     return backtest_quarters(read_analytical(spark, data_dir))
 
 
+def preventable_incidents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Estimate how many incidents bringing each factor down to a low score would prevent."""
+    rows = materialise(fully_scored(read_analytical(spark, data_dir)))
+    model = Warehouse(spark, output_dir).replace(ODDS_MODEL_TABLE, fit_odds(rows).coalesce(1))
+    return estimate_prevention(rows, model)
+
+
 def stepwise_factor_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the factors by what each adds to those before it, so overlap isn't credited twice."""
     return select_stepwise(read_analytical(spark, data_dir))

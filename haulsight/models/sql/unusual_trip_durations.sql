@@ -1,7 +1,8 @@
+-- uses: trip_rows
 WITH fitted AS (
     SELECT *, ln(distance_km) AS x, ln(duration_min) AS y,
         regr_intercept(y, x) OVER () + regr_slope(y, x) OVER () * x AS line
-    FROM trips
+    FROM trip_rows
     WHERE distance_km > 0 AND distance_km <= 2000 AND duration_min BETWEEN 1 AND 1440
     QUALIFY min(x) OVER () < max(x) OVER ()
 ), scaled AS (

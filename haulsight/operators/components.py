@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.operators.joins import lookup_join
-from haulsight.session import materialise
+from haulsight.session import materialise, materialise_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,14 +15,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph only ever shrinks, and a hub is just one more key of a partial aggregate.
     """
     steps = []
-    edges = materialise(_simplified(edges))
-    while not edges.isEmpty():
+    edges, remaining = _store_simplified(edges)
+    while remaining:
         choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) as (node, choice)")
         leader = F.expr(f"min_by(choice, xxhash64({len(steps)}, choice)) as leader")
         leaders = materialise(choices.groupBy("node").agg(leader))
         for end in ("a", "b"):
             edges = _follow(edges, end, leaders)
-        edges = materialise(_simplified(edges))
+        edges, remaining = _store_simplified(edges)
         steps.append(leaders)
 
     # Composed from the last and smallest step backwards, so the large ones are joined only once.
@@ -33,8 +33,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup_join(labels, least, "leader", "inner").drop("leader")
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
+def _store_simplified(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without loops and repeats, and their number."""
+    ordered = edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
+    return materialise_with(ordered.distinct(), F.count("*"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

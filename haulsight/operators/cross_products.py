@@ -18,7 +18,7 @@ def pairwise_scatter(rows: DataFrame, columns: Sequence[str], centre: float = 0)
     with one sum per pair is enough, and the pairs are put together from those few groups.
     """
     slots = range(len(columns))
-    values = rows.selectExpr(*(f"{finite_sql(c)} - {centre} as x{i}" for i, c in enumerate(columns)))
+    values = rows.selectExpr(*(f"{finite_sql(columns[i])} - {centre} as x{i}" for i in slots))
     present = " + ".join(f"if(x{i} is null, 0, {1 << i}L)" for i in slots)
 
     def per_column(aggregate: str) -> str:

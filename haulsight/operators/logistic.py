@@ -19,7 +19,7 @@ FINAL_STEP = 1e-6
 def _derivatives(
     rows: DataFrame, coefficients: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each model's summed log loss, gradient and Hessian over rows of (first model, label, x...)."""
+    """Each model's summed log loss, gradient and Hessian. A row is (first model, label, *x)."""
     models, terms = coefficients.shape
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,12 +33,13 @@ def _derivatives(
                 softplus = np.logaddexp(0, logit)
                 p = np.exp(logit - softplus)
                 hessian = (x.T * (p * (1 - p))) @ x
-                sums[model] += np.r_[np.sum(softplus - label * logit), (p - label) @ x, hessian.ravel()]
+                loss = np.sum(softplus - label * logit)
+                sums[model] += np.r_[loss, (p - label) @ x, hessian.ravel()]
         yield pa.record_batch({"slot": np.arange(sums.size), "value": sums.ravel()})
 
     partial = rows.mapInArrow(reduce_partition, "slot bigint, value double")
-    totals = np.array([value for _, value in sorted(partial.groupBy("slot").sum("value").collect())])
-    totals = totals.reshape(models, -1)
+    slots = sorted(partial.groupBy("slot").sum("value").collect())
+    totals = np.reshape([value for _, value in slots], (models, -1))
     return totals[:, 0], totals[:, 1 : 1 + terms], totals[:, 1 + terms :].reshape(-1, terms, terms)
 
 

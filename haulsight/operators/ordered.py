@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from haulsight.session import materialise
+from haulsight.session import materialise, materialise_with
 
 
 @dataclass(frozen=True)
@@ -22,6 +22,7 @@ class SortedGroups:
     blocks: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    has_cuts: bool
 
     def rows(self) -> DataFrame:
         return self.blocks.drop("_block")
@@ -81,6 +82,8 @@ class SortedGroups:
 
     def _carry(self, summary: dict[str, Column], carried: dict[str, Column]) -> DataFrame:
         """Summarise each block and hand `carried` to the rows of groups that span several."""
+        if not self.has_cuts:
+            return self.blocks.withColumns(dict.fromkeys(carried, F.lit(None)))
         place = F.struct(*self.keys, "_block")
         block_count = F.count("*").over(Window.partitionBy(*self.keys))
         summaries = (
@@ -107,4 +110,5 @@ def sort_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     are written out once, so that every later step sees the same cuts.
     """
     blocks = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
-    return SortedGroups(materialise(blocks), keys, order)
+    blocks, has_cuts = materialise_with(blocks, F.expr("min(_block) < max(_block)"))
+    return SortedGroups(blocks, keys, order, bool(has_cuts))

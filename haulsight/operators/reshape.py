@@ -53,6 +53,6 @@ def latest_messages(messages: DataFrame, *keys: str) -> DataFrame:
     return first_per_group(addressed, keys, [F.desc("recorded_at"), F.desc("message_id")])
 
 
-def grand_total(rows: DataFrame, aggregate: Column) -> Column:
-    """An aggregate over all of `rows` as a scalar subquery, usable beside any single row."""
-    return rows.agg(aggregate).scalar()
+def grand_total(rows: DataFrame, aggregate: str) -> Column:
+    """A SQL aggregate over all of `rows` as a scalar subquery, usable beside any single row."""
+    return rows.selectExpr(aggregate).scalar()

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
+from haulsight.functions.sql_text import quoted
 from haulsight.operators.reshape import union_all
-from haulsight.sources.tables import Sources, quoted, session_of, small_table
+from haulsight.sources.tables import Sources, session_of, small_table
 
 
 @dataclass(frozen=True)

@@ -36,7 +36,7 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     if reads_little(rows):
         return {}
     counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    per_partition = grand_total(counts, F.sum("count")) / shuffle_partitions(rows.sparkSession)
+    per_partition = grand_total(counts, "sum(count)") / shuffle_partitions(rows.sparkSession)
     per_salt = F.greatest(per_partition / 2, F.lit(MIN_ROWS_PER_SALT * SAMPLE_FRACTION))
     salts = counts.select(key, F.ceil(F.col("count") / per_salt).alias("salts"))
     return dict(salts.where("salts > 2").collect())

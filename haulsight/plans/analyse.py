@@ -3,26 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.analytics.dashboard import TIMES_OF_DAY, count_incidents_by, fleet_totals, rates_by
+from haulsight.analytics.dashboard import (
+    SUMMARY_ITEMS,
+    TIMES_OF_DAY,
+    count_incidents_by,
+    fleet_totals,
+    rates_by,
+)
 from haulsight.analytics.ranking import TOP_FACTORS, present_ranking, rank_factors
 from haulsight.operators.reshape import union_all
 from haulsight.plans.transform import ANALYTICAL_TABLE, store_analytical
-from haulsight.session import materialise
+from haulsight.session import materialise, temporary_steps
 from haulsight.sources.tables import read_sources
 from haulsight.sources.warehouse import Warehouse
 
 ANALYSIS_TABLE = "risk_analysis"
 RANKING_TABLE = "risk_correlations"
 
-SUMMARY_ITEMS = (
-    "total_trips",
-    "total_incidents",
-    "incident_rate_pct",
-    "avg_damage_cost",
-    "total_damage_cost",
-    "injuries",
-)
-
 
 def _section(name: str, rows: DataFrame, item: str, value: str, sub_item: str = "''") -> DataFrame:
     return rows.selectExpr(
@@ -58,16 +55,17 @@ def report_figures(rows: DataFrame, ranking: DataFrame) -> DataFrame:
 def analyse(warehouse: Warehouse) -> DataFrame:
     """Store the factor ranking and the report, a folder per section, and return the report."""
     rows = warehouse.read(ANALYTICAL_TABLE)
-    ranking = materialise(rank_factors(rows))
-    warehouse.publish(RANKING_TABLE, present_ranking(ranking).coalesce(1))
-    figures = report_figures(rows, ranking)
-    return warehouse.replace(ANALYSIS_TABLE, figures, ["section"]).select(*figures.columns)
+    with temporary_steps(warehouse.spark):
+        ranking = materialise(rank_factors(rows))
+        warehouse.publish(RANKING_TABLE, present_ranking(ranking.coalesce(1)))
+        figures = report_figures(rows, ranking)
+        return warehouse.replace(ANALYSIS_TABLE, figures, ["section"]).select(*figures.columns)
 
 
 def risk_analysis_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the analytical table and report its totals, correlations, top factors and breakdowns."""
+    """Store the analytical table and report totals, correlations, top factors and breakdowns."""
     warehouse = Warehouse(spark, output_dir)
     store_analytical(warehouse, read_sources(spark, data_dir))
     return analyse(warehouse)

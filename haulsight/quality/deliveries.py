@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulsight.functions import csv_fields
+from haulsight.operators.joins import lookup_join
 from haulsight.operators.ordered import sort_groups
 from haulsight.plans.ingest import QUARANTINE_TABLE
 from haulsight.schemas import SOURCE_COLUMNS
@@ -58,13 +60,47 @@ def compare_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def infer_column_types(lines: DataFrame) -> DataFrame:
+    """For each column of each file that holds values, the narrowest type that all of them fit.
+
+    Lines that cannot be matched to their header, for their quoting or length, are left out.
+    """
+    headers = materialise(archived_headers(lines).select(*FILE, "header_place", "names"))
+    below_header = "line_no > header_place.line_no"
+    declared = " ".join(
+        f"when source = '{source}' and column_name = '{name}' then '{kind}'"
+        for source, columns in SOURCE_COLUMNS.items()
+        for name, kind in columns.items()
+    )
+    return (
+        lookup_join(source_lines(lines), headers, FILE, "inner", condition=below_header)
+        .selectExpr(*FILE, "names", f"{csv_fields.split_fields('line')} as fields")
+        .selectExpr("*", "posexplode(if(size(fields) <= size(names), fields, null)) as (i, text)")
+        .where(f"{csv_fields.unless_missing('text')} is not null")
+        .groupBy(*FILE, F.expr("i + 1 as position"), F.expr("names[i] as column_name"))
+        .agg(
+            F.expr(f"{csv_fields.narrowest_kind('text')} as inferred_type"),
+            F.expr("count(*) as value_count"),
+        )
+        .selectExpr(
+            "delivery_id",
+            "source || '.csv' as file_name",
+            "position",
+            "column_name",
+            f"case {declared} end as declared_type",
+            "inferred_type",
+            "value_count",
+        )
+    )
+
+
 def judge_loads(log: DataFrame, usual_count: int = USUAL_LOAD_COUNT) -> DataFrame:
     """Set each log entry beside the median of its source's last loads and its last success.
 
     The log has one entry per source and load, so its size follows the calendar and not the data.
     """
     in_order = Window.partitionBy("source").orderBy("log_id")
-    succeeded = F.col("status") == "SUCCESS"
+    success = F.expr("if(status = 'SUCCESS', struct(entry, ingested_at), null)")
     # Skipped entries get a window of their own, so that they don't take places among the loads.
     recent = (
         Window.partitionBy("source", "loaded")
@@ -80,7 +116,7 @@ def judge_loads(log: DataFrame, usual_count: int = USUAL_LOAD_COUNT) -> DataFram
         .withColumns(
             {
                 "usual_rows": F.last(F.expr(f"if(loaded, {median}, null)"), True).over(earlier),
-                "success": F.max(F.when(succeeded, F.struct("entry", "ingested_at"))).over(in_order),
+                "success": F.max(success).over(in_order),
             }
         )
         .selectExpr(
@@ -107,6 +143,11 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_headers(read_table(spark, data_dir, "csv_lines"))
 
 
+def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the type of every delivered column, extra ones too, and show the declared one."""
+    return infer_column_types(read_table(spark, data_dir, "csv_lines"))
+
+
 def load_health_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the audit log for outages and for loads much smaller or larger than usual."""
     return judge_loads(read_table(spark, data_dir, "ingestion_log"))

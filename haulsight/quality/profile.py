@@ -1,10 +1,9 @@
 """What the source columns hold: nulls, distinct values, quantiles and unrecognised categories."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulsight.functions.categories import meant_sql
 from haulsight.functions.numeric import finite_sql
 from haulsight.functions.scores import CATEGORY_POINTS
 from haulsight.operators.reshape import grand_total, union_all
@@ -112,15 +111,12 @@ def find_unscored_categories(sources: Sources) -> DataFrame:
     def unscored(column: str, table: str) -> DataFrame:
         scored = CATEGORY_POINTS[column]
         counts = sources[table].groupBy(F.col(column).alias("value")).count()
-        # `lower` would also fold letters beyond ASCII, such as the Kelvin sign into k.
-        plain = f"translate(trim(value), '{ascii_uppercase}', '{ascii_lowercase}')"
-        meanings = " ".join(f"when '{value.lower()}' then '{value}'" for value in scored)
         return counts.where(F.isnull("value") | ~F.col("value").isin(*scored)).select(
             F.lit(column).alias("column_name"),
             "value",
             F.expr("count as row_count"),
-            (F.col("count") / grand_total(sources[table], F.count("*"))).alias("share"),
-            F.expr(f"case {plain} {meanings} end as suggestion"),
+            (F.col("count") / grand_total(sources[table], "count(*)")).alias("share"),
+            F.expr(f"{meant_sql('value', scored)} as suggestion"),
         )
 
     return union_all(unscored(column, table) for column, table in SCORED_CATEGORIES.items())

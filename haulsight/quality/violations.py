@@ -112,11 +112,9 @@ def audit_joins(sources: Sources) -> DataFrame:
 
 def check_rules(tables: Sources, rules: Sequence[Rule]) -> DataFrame:
     """PASS or FAIL for each rule, with its violations or the error that kept it from running."""
-    return (
-        evaluate_rules(tables, rules)
-        .selectExpr("rule_no", "if(violations = 0, 'PASS', 'FAIL') as status", "violations", "error")
-        .orderBy("rule_no")
-    )
+    status = "if(violations = 0, 'PASS', 'FAIL') as status"
+    results = evaluate_rules(tables, rules).orderBy("rule_no")
+    return results.selectExpr("rule_no", status, "violations", "error")
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,5 +140,5 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_rule_checks(
     spark: SparkSession, data_dir: str, rules: Sequence[Rule] = TRIP_FEED_RULES
 ) -> DataFrame:
-    """Run a user's own rules on the trip feed, drivers and conditions; a broken rule fails alone."""
+    """Run a user's own rules on the trip feed and its lookup tables; a broken rule fails alone."""
     return check_rules(read_sources(spark, data_dir, "trip_feed", "drivers", "environment"), rules)

@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch space, and running independent jobs side by side."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -16,10 +17,25 @@ from haulsight.sources.files import SharedPath
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.enabled": "false",
+}
+
 # The folders that `materialise` has made inside the innermost `temporary_steps` block.
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 
+def build_session() -> SparkSession:
+    """A session for the command line: as `spark-submit` sets it up, or else a small local one."""
+    builder = SparkSession.builder.appName("haulsight")
+    # `spark-submit` sets this variable for the Python program that it starts.
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        builder = builder.config(map=LOCAL_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

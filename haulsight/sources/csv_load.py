@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulsight.functions.sql_text import quoted
 from haulsight.operators.joins import lookup_join
 from haulsight.session import materialise, materialise_with
 from haulsight.sources.csv_records import (
@@ -24,7 +25,6 @@ from haulsight.sources.csv_records import (
     read_headers,
 )
 from haulsight.sources.raw_folder import scan_lines, with_identity
-from haulsight.sources.tables import quoted
 
 FILE = ("delivery_id", "source")
 SPLIT = (*FILE, "part", "offset")

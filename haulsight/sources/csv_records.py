@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions import csv_fields
+from haulsight.functions.sql_text import literal
 from haulsight.operators.joins import lookup_join
 from haulsight.schemas import SOURCE_COLUMNS
-from haulsight.sources.tables import literal
 
-CHECKED_KINDS = ("bigint", "double", "date", "boolean")
-KINDS = (*CHECKED_KINDS, "string")
+KINDS = (*csv_fields.CHECKED_KINDS, "string")
 
 
 class Field(NamedTuple):
@@ -120,7 +119,7 @@ def parse_lines(lines: DataFrame, layouts: DataFrame, file: Sequence[str]) -> Da
     )
     unreadable = ", ".join(
         f"filter({kind}_fields, (f, i) -> {kind}_values[i] is null and {text} is not null)"
-        for kind in CHECKED_KINDS
+        for kind in csv_fields.CHECKED_KINDS
     )
     fault = """case
         when texts is null then array('broken_quoting')

@@ -9,13 +9,10 @@ class SharedPath:
     """The few file operations that markers and arriving folders need. Rows never pass here."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _hadoop_path(self, path: str):
-        return getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
-
     def absolute(self) -> str:
         """The path with its scheme and without dependence on a working folder."""
         return self._fs.makeQualified(self._path).toString()

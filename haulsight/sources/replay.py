@@ -1,24 +1,38 @@
-"""Cut a recorded feed into successive loads, to backfill a job that normally runs as data arrives."""
+"""Cut a recorded feed into successive loads, to backfill a job that runs as data arrives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.session import scratch_folder
 from haulsight.sources.files import SharedPath
 
 DEFAULT_LOADS = 2
 
 
-def cut_into_loads(feed: DataFrame, loads: int = DEFAULT_LOADS) -> list[str]:
-    """Write every row of `feed` into one of `loads` Parquet folders, in the order it is stored."""
+def cut_into_loads(feed: DataFrame, root: str, loads: int = DEFAULT_LOADS) -> list[str]:
+    """Write every row of `feed`, in stored order, into one of `loads` folders below `root`.
+
+    Does nothing more if that has been done before. Returns the folders.
+    """
     spark = feed.sparkSession
-    numbered = feed.withColumn("_arrival", F.monotonically_increasing_id())
-    cuts = numbered.approxQuantile("_arrival", [i / loads for i in range(1, loads)], 0.01)
-    load = sum(((F.col("_arrival") > cut).cast("int") for cut in cuts), F.lit(0))
-    root = scratch_folder(spark, "loads")
-    numbered.withColumn("load", load).drop("_arrival").write.partitionBy("load").parquet(root)
     folders = [f"{root}/load={number}" for number in range(loads)]
+    finished = SharedPath(spark, f"{root}/_cut")
+    if finished.exists():
+        return folders
+    numbered = feed.withColumn("_arrival", F.monotonically_increasing_id())
+    shares = ", ".join(f"{number / loads}d" for number in range(loads))
+    cuts = numbered.selectExpr(f"percentile_approx(_arrival, array({shares}), 100)").first()[0]
+    load = " + ".join(["0", *(f"int(_arrival > {cut})" for cut in (cuts or [])[1:])])
+    writer = numbered.selectExpr(*feed.columns, f"{load} as load").write.partitionBy("load")
+    writer.option("partitionOverwriteMode", "static").parquet(root, mode="overwrite")
     for folder in folders:
         if not SharedPath(spark, folder).exists():
             feed.limit(0).write.parquet(folder)
+    finished.create()
     return folders
+
+
+def deliver_load(spark: SparkSession, root: str, number: int, inbox: str) -> None:
+    """Move a load from `cut_into_loads` into a stream's inbox at once, unless it is there."""
+    SharedPath(spark, inbox).make_folder()
+    if not SharedPath(spark, f"{inbox}/{number}").exists():
+        SharedPath(spark, f"{root}/load={number}").move_to(f"{inbox}/{number}")

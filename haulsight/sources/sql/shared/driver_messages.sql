@@ -1,5 +1,5 @@
 SELECT DISTINCT * REPLACE (
-    nullif(experience_years, 'NaN'::DOUBLE) AS experience_years,
-    nullif(fatigue_score, 'NaN'::DOUBLE) AS fatigue_score
+    if(isnan(experience_years), NULL, experience_years) AS experience_years,
+    if(isnan(fatigue_score), NULL, fatigue_score) AS fatigue_score
 )
 FROM driver_updates

@@ -1 +1,2 @@
-SELECT * REPLACE (nullif(visibility_score, 'NaN'::DOUBLE) AS visibility_score) FROM environment
+SELECT * REPLACE (if(isnan(visibility_score), NULL, visibility_score) AS visibility_score)
+FROM environment

@@ -1,2 +1,2 @@
-SELECT DISTINCT * REPLACE (nullif(damage_cost_usd, 'NaN'::DOUBLE) AS damage_cost_usd)
+SELECT DISTINCT * REPLACE (if(isnan(damage_cost_usd), NULL, damage_cost_usd) AS damage_cost_usd)
 FROM incident_feed

@@ -1,22 +1,18 @@
 -- uses: split_lines, file_headers, source_columns
 -- What each data line holds for each required column, and whether that can be read.
-SELECT delivery_id, file_name, line_no, column_name, place,
-    fields[list_position(names, column_name)] AS field,
-    CASE WHEN field NOT IN (
-        '', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>',
-        '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'
-    ) THEN field END AS cell,
-    regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AS is_numeral,
-    cell IS NULL OR coalesce(CASE data_type
-        WHEN 'VARCHAR' THEN true
+WITH cells AS (
+    SELECT *, fields[list_position(names, column_name)] AS field
+    FROM split_lines
+    JOIN file_headers USING (delivery_id, file_name)
+    JOIN source_columns USING (file_name, source)
+    WHERE NOT is_header
+)
+SELECT delivery_id, file_name, line_no, column_name, place, cell,
+    cell IS NULL OR CASE data_type
         WHEN 'DOUBLE' THEN is_numeral
-        WHEN 'BIGINT' THEN is_numeral
-            AND try_cast(cell AS DECIMAL(38, 19)) = try_cast(cell AS BIGINT)
-        WHEN 'DATE' THEN regexp_full_match(cell, '\d{4}-\d{2}-\d{2}')
-            AND try_cast(cell AS DATE) >= DATE '0001-01-01'
-        WHEN 'BOOLEAN' THEN lower(cell) IN ('1', '0', 'true', 'false')
-    END, false) AS readable
-FROM split_lines
-JOIN file_headers USING (delivery_id, file_name)
-JOIN source_columns USING (file_name)
-WHERE NOT is_header
+        WHEN 'BIGINT' THEN is_whole
+        WHEN 'DATE' THEN is_date
+        WHEN 'BOOLEAN' THEN is_flag
+        ELSE true
+    END AS readable
+FROM (${tested_fields})

@@ -1,5 +1,5 @@
 SELECT DISTINCT * REPLACE (
-    nullif(distance_km, 'NaN'::DOUBLE) AS distance_km,
-    nullif(route_risk_rating, 'NaN'::DOUBLE) AS route_risk_rating
+    if(isnan(distance_km), NULL, distance_km) AS distance_km,
+    if(isnan(route_risk_rating), NULL, route_risk_rating) AS route_risk_rating
 )
 FROM trip_feed

@@ -1 +1,2 @@
-SELECT * REPLACE (nullif(maintenance_score, 'NaN'::DOUBLE) AS maintenance_score) FROM vehicles
+SELECT * REPLACE (if(isnan(maintenance_score), NULL, maintenance_score) AS maintenance_score)
+FROM vehicles

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from haulsight.schemas import SOURCE_COLUMNS, TABLE_COLUMNS, ddl
+from haulsight.schemas import SOURCE_COLUMNS, TABLE_COLUMNS, ddl, staged_name
+from haulsight.sources.files import SharedPath
 
 Sources = Mapping[str, DataFrame]
 
+# The file that marks a stored table as finished.
+SCHEMA_FILE = "_schema.json"
+
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Exactly the declared columns of `table`: absent ones are null, and so is NaN.
@@ -28,9 +32,15 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan `<data_dir>/<table>.parquet`, which may be a file or a folder of files."""
-    reader = spark.read.schema(ddl(TABLE_COLUMNS[table]))
-    return conform(reader.parquet(f"{data_dir}/{table}.parquet"), table)
+    """Scan `<data_dir>/<table>.parquet`, which may be a file or a folder of files.
+
+    The output folder of a load serves as a data folder too: its staged tables are then read.
+    """
+    path = f"{data_dir}/{table}.parquet"
+    stored = f"{data_dir}/{staged_name(table) if table in SOURCE_COLUMNS else table}"
+    if SharedPath(spark, f"{stored}/{SCHEMA_FILE}").exists():
+        path = path if SharedPath(spark, path).exists() else stored
+    return conform(spark.read.schema(ddl(TABLE_COLUMNS[table])).parquet(path), table)
 
 
 def read_sources(spark: SparkSession, data_dir: str, *tables: str) -> Sources:
@@ -38,16 +48,6 @@ def read_sources(spark: SparkSession, data_dir: str, *tables: str) -> Sources:
     return {table: read_table(spark, data_dir, table) for table in tables or SOURCE_COLUMNS}
 
 
-def quoted(name: str) -> str:
-    """Any column or table name as a SQL identifier."""
-    return "`{}`".format(name.replace("`", "``"))
-
-
-def literal(text: str) -> str:
-    """Any text as a SQL string. The dollar sign is escaped so that `${...}` is not expanded."""
-    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024"))
-
-
 def session_of(tables: Sources) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from haulsight.functions.sql_text import quoted
 from haulsight.session import scratch_folder
 from haulsight.sources.files import SharedPath
-from haulsight.sources.tables import quoted
+from haulsight.sources.tables import SCHEMA_FILE
 
 # The catalog cannot replace a Parquet table in one step, so threads take turns.
 _catalog_lock = Lock()
@@ -139,7 +140,7 @@ class Warehouse:
                 catalog.recoverPartitions(table)
 
     def _schema_file(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path(name)}/_schema.json")
+        return SharedPath(self.spark, f"{self.path(name)}/{SCHEMA_FILE}")
 
     def _finish(self, name: str, schema: StructType) -> None:
         schema_file = self._schema_file(name)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulsight.functions.sql_text import literal, quoted
 from haulsight.operators.reshape import for_each, union_all
 from haulsight.plans.ingest import LOG_COLUMNS, audit_entries
 from haulsight.schemas import SOURCE_COLUMNS, ddl, key_of, staged_name
@@ -15,7 +16,7 @@ from haulsight.sources.raw_folder import (
     restore_raw_folder,
     with_identity,
 )
-from haulsight.sources.tables import literal, quoted, small_table
+from haulsight.sources.tables import small_table
 from haulsight.sources.warehouse import Warehouse
 from haulsight.streaming.runner import StreamJob, for_each_batch
 

@@ -10,7 +10,7 @@ from haulsight.operators.joins import drop_matches
 from haulsight.operators.reshape import union_all
 from haulsight.sources.revisions import RunningTotals, sum_by
 from haulsight.sources.warehouse import Warehouse
-from haulsight.streaming.runner import StreamJob, for_each_batch, replay
+from haulsight.streaming.runner import Stream, StreamJob, for_each_batch
 
 REPORT_TABLE = "trip_and_incident_reports"
 MATCH_TABLE = "incident_matches"
@@ -129,24 +129,30 @@ def total_severities(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
         # Once every cost has been taken out again, what is left of the sum is float error.
         cost = "if(costed > 0, damage_cost, 0) as damage_cost"
         live = totals.after(incidents.table.revision()).where("incident_count > 0")
-        warehouse.replace(TOTALS_TABLE, live.selectExpr("severity", "incident_count", "injuries", cost))
+        shown = live.selectExpr("severity", "incident_count", "injuries", cost)
+        warehouse.replace(TOTALS_TABLE, shown)
 
     return for_each_batch(warehouse, TOTALS_TABLE, messages, correct)
 
 
+def severity_totals(warehouse: Warehouse) -> DataFrame:
+    """The stored totals of `total_severities`."""
+    return warehouse.read(TOTALS_TABLE)
+
+
+MATCHING = Stream(match_reports, ["trip_feed", "incident_feed"])
+SEVERITY_TOTALS = Stream(total_severities, ["incident_feed"])
+
+
 def stream_match_incidents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match incident reports to the trip reports of the week before; show those that find none."""
-    warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, match_reports, "trip_feed", "incident_feed")
-    return matched_reports(warehouse)
+    return matched_reports(MATCHING.replay(Warehouse(spark, output_dir), data_dir))
 
 
 def stream_incident_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep live totals of incidents, injuries and damage while reports are revised and withdrawn."""
-    warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, total_severities, "incident_feed")
-    return warehouse.read(TOTALS_TABLE)
+    """Keep live totals of incidents, injuries and damage as reports are revised or withdrawn."""
+    return severity_totals(SEVERITY_TOTALS.replay(Warehouse(spark, output_dir), data_dir))

@@ -5,20 +5,23 @@ messages. State that must therefore be kept for good lives in RocksDB or in part
 never on the heap.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from haulsight.operators.skew import hot_keys
 from haulsight.schemas import TABLE_COLUMNS, ddl
-from haulsight.session import materialise, temporary_steps
-from haulsight.sources.files import SharedPath
-from haulsight.sources.replay import DEFAULT_LOADS, cut_into_loads
-from haulsight.sources.tables import conform, read_table
+from haulsight.session import materialise, shuffle_partitions, temporary_steps
+from haulsight.sources.replay import DEFAULT_LOADS, cut_into_loads, deliver_load
+from haulsight.sources.tables import conform, read_sources, read_table
 from haulsight.sources.warehouse import Warehouse
 
+BATCH_BYTES_PER_PARTITION = 32 * 1024 * 1024
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,10 +30,30 @@ STATE_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, inbox: str, feed: str, **options: str) -> DataFrame:
-    """The Parquet files that appear anywhere below `inbox`, as a stream with the feed's schema."""
-    reader = spark.readStream.schema(ddl(TABLE_COLUMNS[feed]))
-    return conform(reader.options(recursiveFileLookup=True, **options).parquet(inbox), feed)
+def read_feed(
+    spark: SparkSession, inbox: str, feed: str, thin_copies: bool = True, **options: str
+) -> DataFrame:
+    """The Parquet files that appear anywhere below `inbox`, as a stream with the feed's schema.
+
+    A backlog is worked off in micro-batches of bounded size. `thin_copies` guards against a sender
+    that repeats one message without end; it may be switched at any restart.
+    """
+    limit = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": limit, **options}
+    messages = spark.readStream.schema(ddl(TABLE_COLUMNS[feed])).options(**options).parquet(inbox)
+    if thin_copies and "message_id" in messages.columns:
+        messages = _without_nearby_copies(messages)
+    return conform(messages, feed)
+
+
+def _without_nearby_copies(messages: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch: a stream's `dropDuplicates` would shuffle them all."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["message_id"], return_index=True)[1])
+
+    return messages.mapInArrow(thin, messages.schema)
 
 
 def once_each(messages: DataFrame) -> DataFrame:
@@ -90,25 +113,39 @@ def for_each_batch(
     return StreamJob(warehouse, name, stream.writeStream.outputMode(output_mode).foreachBatch(run))
 
 
-def replay(
-    warehouse: Warehouse,
-    data_dir: str,
-    job: Callable[..., StreamJob],
-    *feeds: str,
-    loads: int = DEFAULT_LOADS,
-    **static,
-) -> None:
-    """Backfill `job` from recorded feeds: deliver a load, catch up, stop, and so on to the end.
-
-    `job` is called with the warehouse, a stream for each feed, and the `static` arguments.
+@dataclass(frozen=True)
+class Stream:
+    """A streaming job and its inputs.
+
+    `build` takes the warehouse, a stream for each of the `feeds`, and the `static` tables by name.
     """
-    spark = warehouse.spark
-    inboxes = {feed: warehouse.path(f"inbox/{job.__name__}/{feed}") for feed in feeds}
-    recorded = {feed: cut_into_loads(read_table(spark, data_dir, feed), loads) for feed in feeds}
-    for load in range(loads):
-        for feed, inbox in inboxes.items():
-            SharedPath(spark, inbox).make_folder()
-            delivered = len(SharedPath(spark, f"{inbox}/*").matches())
-            SharedPath(spark, recorded[feed][load]).move_to(f"{inbox}/{delivered}")
-        streams = (read_feed(spark, inbox, feed) for feed, inbox in inboxes.items())
-        job(warehouse, *streams, **static).catch_up()
+
+    build: Callable[..., StreamJob]
+    feeds: Sequence[str]
+    static: Sequence[str] = ()
+
+    def prepare(self, warehouse: Warehouse, feeds: Iterable[DataFrame], data_dir: str) -> StreamJob:
+        """The job over the given streams, with its static tables read from the data folder."""
+        static = {table: read_table(warehouse.spark, data_dir, table) for table in self.static}
+        return self.build(warehouse, *feeds, **static)
+
+    def replay(self, warehouse: Warehouse, data_dir: str, loads: int = DEFAULT_LOADS) -> Warehouse:
+        """Backfill from recorded feeds: deliver a load, catch up, stop, and so on to the end.
+
+        A backfill happens once per warehouse; calling it again only finishes one that stopped.
+        """
+        spark = warehouse.spark
+        recorded = read_sources(spark, data_dir, *self.feeds)
+        inboxes = {feed: warehouse.path(f"inbox/{self.build.__name__}/{feed}") for feed in recorded}
+        flooded = {
+            feed: "message_id" in rows.columns and bool(hot_keys(rows, "message_id"))
+            for feed, rows in recorded.items()
+        }
+        for feed, rows in recorded.items():
+            cut_into_loads(rows, f"{inboxes[feed]}_loads", loads)
+        for load in range(loads):
+            for inbox in inboxes.values():
+                deliver_load(spark, f"{inbox}_loads", load, inbox)
+            streams = (read_feed(spark, inboxes[feed], feed, flooded[feed]) for feed in recorded)
+            self.prepare(warehouse, streams, data_dir).catch_up()
+        return warehouse

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from haulsight.functions.dates import MONTH_COLUMNS, week_of, with_month
 from haulsight.operators.joins import lookup_join
 from haulsight.operators.ordered import sort_groups
-from haulsight.session import materialise
+from haulsight.session import materialise, materialise_with
 from haulsight.sources.revisions import RevisableTable
-from haulsight.sources.tables import read_table
 from haulsight.sources.warehouse import Warehouse
-from haulsight.streaming.runner import StreamJob, for_each_batch, once_each, replay
+from haulsight.streaming.runner import Stream, StreamJob, for_each_batch, once_each
 
 WINDOW_TABLE = "speeding_windows"
 VIOLATION_TABLE = "speeding_violations"
@@ -42,11 +41,12 @@ def watch_windows(warehouse: Warehouse, messages: DataFrame, drivers: DataFrame)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         counts = with_month(count_windows(batch, drivers), "window_start")
-        counts = materialise(counts.selectExpr("*", f"{batch_id}L as last_batch"))
+        counts, folders = materialise_with(
+            counts.selectExpr("*", f"{batch_id}L as last_batch"), F.collect_set(table.folder)
+        )
         if not table.exists():
             table.create_if_missing(counts)
             return
-        folders = table.folders_of(counts)
         stored = table.read(folders)
         if stored.where(f"last_batch = {batch_id}").isEmpty():
             keys = ("window_start", "window_end", "region", *MONTH_COLUMNS)
@@ -97,22 +97,13 @@ def raise_alerts(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
             stored = table.read().where(F.date_add("week", 7) >= F.lit(since))
             folders = table.folders_of(stored.where(redone))
             violations = batch.unionByName(stored.select(*batch.columns)).groupBy(*keys)
-            violations = violations.agg(F.expr("min(violated_at) as violated_at"))
+            violations = materialise(violations.agg(F.expr("min(violated_at) as violated_at")))
         placed = {"is_alert": F.col("violations_7d") >= ALERT_AT, "week": week_of("violated_at")}
         table.rewrite(count_recent(violations).withColumns(placed).where(redone), folders)
 
     return for_each_batch(warehouse, VIOLATION_TABLE, first_reports, recount, "update")
 
 
-def stream_speeding_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Watch the share of trip reports with speeding in sliding windows, per region."""
-    warehouse, drivers = Warehouse(spark, output_dir), read_table(spark, data_dir, "drivers")
-    replay(warehouse, data_dir, watch_windows, "trip_feed", drivers=drivers)
-    return speeding_windows(warehouse)
-
-
 def speeding_windows(warehouse: Warehouse) -> DataFrame:
     """The stored windows, with the share of violations among the messages that carry a flag."""
     return warehouse.read(WINDOW_TABLE).selectExpr(
@@ -125,15 +116,24 @@ def speeding_windows(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def stream_speeding_alerts(
+def speeding_alerts(warehouse: Warehouse) -> DataFrame:
+    """The stored alerts."""
+    return warehouse.read(VIOLATION_TABLE).where("is_alert").drop("is_alert", "week")
+
+
+WINDOWS = Stream(watch_windows, ["trip_feed"], static=["drivers"])
+ALERTS = Stream(raise_alerts, ["trip_feed"])
+
+
+def stream_speeding_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert whenever a driver's speeding is the third or later within seven days."""
-    warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, raise_alerts, "trip_feed")
-    return speeding_alerts(warehouse)
+    """Watch the share of trip reports with speeding in sliding windows, per region."""
+    return speeding_windows(WINDOWS.replay(Warehouse(spark, output_dir), data_dir))
 
 
-def speeding_alerts(warehouse: Warehouse) -> DataFrame:
-    """The stored alerts."""
-    return warehouse.read(VIOLATION_TABLE).where("is_alert").drop("is_alert", "week")
+def stream_speeding_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Raise an alert whenever a driver's speeding is the third or later within seven days."""
+    return speeding_alerts(ALERTS.replay(Warehouse(spark, output_dir), data_dir))

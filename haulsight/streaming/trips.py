@@ -9,9 +9,8 @@ from haulsight.plans.transform import JOIN_KEYS, analytical_rows, join_sources,
 from haulsight.quality.cleaning import flag_trip_faults
 from haulsight.schemas import TABLE_COLUMNS, ddl
 from haulsight.sources.revisions import RunningTotals, sum_by
-from haulsight.sources.tables import Sources, read_sources
 from haulsight.sources.warehouse import Warehouse, with_folder_values
-from haulsight.streaming.runner import StreamJob, for_each_batch, once_each, replay
+from haulsight.streaming.runner import Stream, StreamJob, for_each_batch, once_each
 
 LANDED_TABLE = "landed_trips"
 FAULT_COUNT_TABLE = "daily_trip_faults"
@@ -33,13 +32,15 @@ def landed_trips(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(schema).parquet(warehouse.path(LANDED_TABLE))
 
 
-def monitor_quality(warehouse: Warehouse, messages: DataFrame, static: Sources) -> StreamJob:
+def monitor_quality(
+    warehouse: Warehouse, messages: DataFrame, drivers: DataFrame, vehicles: DataFrame
+) -> StreamJob:
     """Set faulty messages aside with their faults, and keep counts per day of recording."""
     totals = RunningTotals(warehouse, FAULT_COUNT_TABLE, sum_by("recorded_on"))
     faulty = "(null_value or out_of_range or unknown_driver or unknown_vehicle)"
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        flagged = flag_trip_faults(batch, static["drivers"], static["vehicles"])
+        flagged = flag_trip_faults(batch, drivers, vehicles)
         warehouse.append_batch(QUARANTINE_TABLE, flagged.where(faulty), batch_id)
         counts = flagged.selectExpr(
             "date(recorded_at) as recorded_on",
@@ -55,7 +56,12 @@ def monitor_quality(warehouse: Warehouse, messages: DataFrame, static: Sources)
     return for_each_batch(warehouse, FAULT_COUNT_TABLE, once_each(messages), check)
 
 
-def score_arrivals(warehouse: Warehouse, messages: DataFrame, static: Sources) -> StreamJob:
+def daily_faults(warehouse: Warehouse) -> DataFrame:
+    """The stored counts of `monitor_quality`."""
+    return warehouse.read(FAULT_COUNT_TABLE)
+
+
+def score_arrivals(warehouse: Warehouse, messages: DataFrame, **static: DataFrame) -> StreamJob:
     """Append each message's twelve scores, once per match with driver, vehicle and conditions."""
     columns = ("message_id", "trip_id", "driver_id", "vehicle_id", *RISK_COLUMNS)
 
@@ -66,7 +72,12 @@ def score_arrivals(warehouse: Warehouse, messages: DataFrame, static: Sources) -
     return for_each_batch(warehouse, SCORED_TABLE, once_each(messages), score)
 
 
-def rank_live(warehouse: Warehouse, trips: DataFrame, static: Sources) -> StreamJob:
+def scored_messages(warehouse: Warehouse) -> DataFrame:
+    """The stored rows of `score_arrivals`."""
+    return warehouse.read(SCORED_TABLE).drop("batch_id")
+
+
+def rank_live(warehouse: Warehouse, trips: DataFrame, **static: DataFrame) -> StreamJob:
     """Keep the factor ranking current. Of earlier trips, only 24 rows of moments are kept."""
     moments = RunningTotals(warehouse, RANKING_TABLE, merge_moments)
 
@@ -77,39 +88,40 @@ def rank_live(warehouse: Warehouse, trips: DataFrame, static: Sources) -> Stream
     return for_each_batch(warehouse, RANKING_TABLE, trips, rank)
 
 
+def live_ranking(warehouse: Warehouse) -> DataFrame:
+    """The stored ranking of `rank_live`, which is one file in rank order."""
+    return warehouse.read(RANKING_TABLE)
+
+
+LANDING = Stream(land_trips, ["trip_feed"])
+QUALITY_MONITOR = Stream(monitor_quality, ["trip_feed"], static=["drivers", "vehicles"])
+SCORING = Stream(score_arrivals, ["trip_feed"], static=["drivers", "vehicles", "environment"])
+LIVE_RANKING = Stream(rank_live, ["trips"], static=list(JOIN_KEYS))
+
+
 def stream_land_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Land the trip feed in a table by year and month, each message once, across a restart."""
-    warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, land_trips, "trip_feed")
-    return landed_trips(warehouse)
+    return landed_trips(LANDING.replay(Warehouse(spark, output_dir), data_dir))
 
 
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the null, range and reference checks on arriving trips; return the daily counts."""
-    warehouse = Warehouse(spark, output_dir)
-    static = read_sources(spark, data_dir, "drivers", "vehicles")
-    replay(warehouse, data_dir, monitor_quality, "trip_feed", static=static)
-    return warehouse.read(FAULT_COUNT_TABLE).orderBy("recorded_on")
+    return daily_faults(QUALITY_MONITOR.replay(Warehouse(spark, output_dir), data_dir))
 
 
 def stream_score_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Enrich each arriving trip with its driver, vehicle and conditions, and score it."""
-    warehouse = Warehouse(spark, output_dir)
-    static = read_sources(spark, data_dir, "drivers", "vehicles", "environment")
-    replay(warehouse, data_dir, score_arrivals, "trip_feed", static=static)
-    return warehouse.read(SCORED_TABLE).drop("batch_id")
+    return scored_messages(SCORING.replay(Warehouse(spark, output_dir), data_dir))
 
 
 def stream_factor_ranking(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the ranking of risk factors current while trips arrive, without rereading any."""
-    warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, rank_live, "trips", static=read_sources(spark, data_dir, *JOIN_KEYS))
-    return warehouse.read(RANKING_TABLE).orderBy("rank")
+    return live_ranking(LIVE_RANKING.replay(Warehouse(spark, output_dir), data_dir))

@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from haulsight.operators import skew
 from haulsight.sources.warehouse import Warehouse
 from tests.awkward_fleet import awkward_fleet
-from tests.support import settings, write_tables
+from tests.support import routes_of_large_inputs, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -65,14 +64,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send a few rows down the routes of large inputs: salts, cut groups and no broadcasts."""
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 1)
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+def as_if_large(spark):
+    with routes_of_large_inputs(spark):
         yield

@@ -1,16 +1,21 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from haulsight.operators import skew
 from haulsight.plain_sql import plain_sql
 from haulsight.schemas import TABLE_COLUMNS, ddl
 
@@ -107,6 +112,45 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(rows_of(rows) if isinstance(rows, DataFrame) else rows)
 
 
+def run_all(spark: SparkSession, work: Callable, names: Iterable[str]) -> dict[str, Future]:
+    """Run `work` for each name side by side. A failure surfaces only in its own future."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+class Stop(Exception):
+    """Stands for the loss of the application at some point of a job."""
+
+
+def stop_once_after(table: str) -> Callable[[str], None]:
+    """An `after_write` hook that stops the job the first time that it has written `table`."""
+    pending = [table]
+
+    def hook(written: str) -> None:
+        if written in pending:
+            raise Stop(pending.pop())
+
+    return hook
+
+
+@contextmanager
+def routes_of_large_inputs(spark: SparkSession) -> Iterator[None]:
+    """Treat a few rows like many: salt hot keys, cut groups into blocks, broadcast nothing."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    limits = {"SMALL_INPUT_BYTES": 0, "SAMPLE_FRACTION": 1.0, "MIN_ROWS_PER_SALT": 1}
+    with settings(spark, large), mock.patch.multiple(skew, **limits):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}
