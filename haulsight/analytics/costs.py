@@ -57,8 +57,9 @@ def costliest_per_month(
 ) -> DataFrame:
     """The `count` distinct incidents with the highest valid cost in each month of their trips."""
     candidates = incidents.where(f"incident_type is not null and {HAS_VALID_COST}").distinct()
-    dates = trips.groupBy("trip_id").agg(F.expr("min(trip_date) as trip_date"))
-    dated = lookup_join(candidates, dates.where("trip_date is not null"), "trip_id", "inner")
+    dates = trips.where("trip_date is not null").groupBy("trip_id")
+    dates = dates.agg(F.expr("min(trip_date) as trip_date"))
+    dated = lookup_join(candidates, dates, "trip_id", "inner", keys_like=incidents)
     order = [F.desc("damage_cost_usd"), F.asc_nulls_last("incident_id"), "trip_id", "incident_type"]
     return top_per_group(with_month(dated), MONTH_COLUMNS, order, count).selectExpr(
         *MONTH_COLUMNS,

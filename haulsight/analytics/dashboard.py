@@ -9,7 +9,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.functions.numeric import percent, round_half_even
+from haulsight.functions.numeric import percent_sql, rounded_sql
 from haulsight.functions.scores import CATEGORY_POINTS
 from haulsight.operators.ordered import sort_groups
 from haulsight.operators.reshape import grand_total
@@ -19,6 +19,7 @@ from haulsight.sources.warehouse import Warehouse
 
 ELEVATED_RATE = 0.15
 HEATMAP_PAGE_WIDTH = 1000
+RATE_IN_PERCENT = f"{percent_sql('incident_rows', 'row_count', 2)} as incident_rate_pct"
 TIMES_OF_DAY = tuple(CATEGORY_POINTS["time_of_day"])
 
 SUMMARY_ITEMS = (
@@ -89,12 +90,12 @@ def summarise_weather(rows: DataFrame) -> DataFrame:
     """Trips, incidents, mean damage and rate per weather. Costs without a type count as well."""
     return (
         rates_by(rows, "weather_condition", mean_cost="coalesce(avg(damage_cost_usd), 0)")
-        .select(
+        .selectExpr(
             "weather_condition",
-            F.expr("row_count as total_trips"),
-            F.expr("incident_rows as total_incidents"),
-            round_half_even(F.col("mean_cost"), 2).alias("avg_damage_cost"),
-            percent("incident_rows", "row_count", 2).alias("incident_rate_pct"),
+            "row_count as total_trips",
+            "incident_rows as total_incidents",
+            f"{rounded_sql('mean_cost', 2)} as avg_damage_cost",
+            RATE_IN_PERCENT,
         )
         .orderBy(F.desc("incident_rate_pct"), "weather_condition")
     )
@@ -105,11 +106,8 @@ def summarise_time_and_road(rows: DataFrame) -> DataFrame:
     keys = ("time_of_day", "road_type")
     return (
         rates_by(rows, *keys)
-        .select(
-            *keys,
-            F.expr("row_count as total_trips"),
-            F.expr("incident_rows as total_incidents"),
-            percent("incident_rows", "row_count", 2).alias("incident_rate_pct"),
+        .selectExpr(
+            *keys, "row_count as total_trips", "incident_rows as total_incidents", RATE_IN_PERCENT
         )
         .orderBy(F.desc("incident_rate_pct"), *keys)
     )
@@ -165,9 +163,11 @@ def widen_heatmap(cells: DataFrame, page_width: int = HEATMAP_PAGE_WIDTH) -> Dat
 def share_severities(rows: DataFrame) -> DataFrame:
     """Incidents per severity, commonest first, with each one's percentage of those graded."""
     counts = count_incidents_by(rows, "severity")
-    graded = grand_total(counts, "sum(incident_count)")
-    shares = counts.withColumn("share_pct", percent("incident_count", graded, 1))
-    return shares.orderBy(F.desc("incident_count"), "severity")
+    return (
+        counts.withColumn("graded", grand_total(counts, "sum(incident_count)"))
+        .selectExpr(*counts.columns, f"{percent_sql('incident_count', 'graded', 1)} as share_pct")
+        .orderBy(F.desc("incident_count"), "severity")
+    )
 
 
 def incident_rows(rows: DataFrame) -> DataFrame:
@@ -202,15 +202,12 @@ def headline_figures(rows: DataFrame) -> DataFrame:
         ("High Severity Incidents", "high_severity", "number"),
         ("Speed Violation Rate", "speeding_pct", "percent"),
     )
-    figures = [
-        F.struct(
-            F.lit(caption).alias("metric"),
-            round_half_even(F.col(total), 2 if style == "percent" else 0).alias("value"),
-            F.lit(style).alias("format"),
-        )
+    figures = ", ".join(
+        f"'{caption}', {rounded_sql(total, 2 if style == 'percent' else 0)}, '{style}'"
         for caption, total, style in tiles
-    ]
-    return fleet_totals(rows).select(F.inline(F.array(*figures)))
+    )
+    stacked = f"stack({len(tiles)}, {figures}) as (metric, value, format)"
+    return fleet_totals(rows).selectExpr(stacked)
 
 
 def weather_incident_rate(spark: SparkSession, data_dir: str) -> DataFrame:

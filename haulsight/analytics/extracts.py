@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.analytics.outcomes import with_outcomes
+from haulsight.analytics.outcomes import distinct_trips
 from haulsight.functions.dates import MONTH_COLUMNS, month_label, with_month
 from haulsight.operators.joins import lookup_join
 from haulsight.operators.ordered import sort_groups
@@ -37,12 +37,6 @@ def estimate_periods(sketches: DataFrame) -> DataFrame:
     )
 
 
-def distinct_trips(trips: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Each non-null trip id once, with its earliest `trip_date` and its outcome."""
-    identified = trips.where("trip_id is not null").groupBy("trip_id")
-    return with_outcomes(identified.agg(F.expr("min(trip_date) as trip_date")), incidents)
-
-
 def draw_sample(units: DataFrame, one_in: int = KEEP_ONE_IN, seed: int = 0) -> DataFrame:
     """Keep all trips with an incident and one in `one_in` of each month's others, with weights.
 

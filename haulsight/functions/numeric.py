@@ -6,19 +6,18 @@ from pyspark.sql import functions as F
 from haulsight.schemas import VALID_RANGES
 
 
-def round_half_even(value: Column, places: int) -> Column:
-    """Scale the double by a power of ten, take the nearest integer (ties to even), scale back.
+def rounded_sql(value: str, places: int) -> str:
+    """SQL that scales a double by a power of ten, rounds it with ties to even, and scales back.
 
     Spark's `round` and `bround` work on the decimal text of a double, so they turn 0.575 into
     0.58. This form sees that the double lies just below 0.575, as NumPy does, and gives 0.57.
     """
-    scale = 10**places
-    return F.rint(value * scale) / scale
+    return f"rint(({value}) * {10**places}) / {10**places}"
 
 
-def percent(part: Column | str, whole: Column | str, places: int) -> Column:
-    """`part` as a rounded percentage of `whole`; null when `whole` is zero."""
-    return round_half_even(F.try_divide(part, whole) * 100, places)
+def percent_sql(part: str, whole: str, places: int) -> str:
+    """SQL for `part` as a rounded percentage of `whole`; null when `whole` is zero."""
+    return rounded_sql(f"try_divide({part}, {whole}) * 100", places)
 
 
 def finite_sql(column: str) -> str:

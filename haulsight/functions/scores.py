@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from haulsight.functions.numeric import rounded_sql
 from haulsight.functions.sql_text import literal
 
 # Hand-set points per category, matched by exact text.
@@ -35,7 +36,7 @@ def clamped(value: str) -> str:
 
 def inverted(value: str) -> str:
     """SQL that turns a higher-is-better measure into a risk, to two places with ties to even."""
-    return f"rint((10 - {value}) * 100) / 100"
+    return rounded_sql(f"10 - {value}", 2)
 
 
 def by_category(column: str, points: Mapping[str, int] | None = None) -> str:

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.functions.dates import MONTH_COLUMNS, month_label, with_month
-from haulsight.operators.joins import drop_matches, keep_matches
+from haulsight.operators.joins import drop_matches, fetch_matches
 from haulsight.operators.reshape import latest_messages
-from haulsight.plans.transform import ANALYTICAL_TABLE, analytical_rows, sources_for
+from haulsight.plans.transform import (
+    ANALYTICAL_TABLE,
+    analytical_rows,
+    sources_for,
+    store_analytical,
+)
 from haulsight.session import materialise, materialise_with, temporary_steps
 from haulsight.sources.revisions import RevisableTable
 from haulsight.sources.tables import Sources, conform, read_sources, read_table
@@ -22,7 +27,8 @@ def refresh_trips(table: RevisableTable, sources: Sources, changed: DataFrame) -
     with temporary_steps(changed.sparkSession):
         dated, entered = materialise_with(with_month(changed), F.collect_set(table.folder))
         changed = dated.drop(*MONTH_COLUMNS)
-        folders = table.folders_of(keep_matches(table.read(), changed, "trip_id")).union(entered)
+        places = table.read().select("trip_id", *MONTH_COLUMNS)
+        folders = table.folders_of(fetch_matches(places, changed, "trip_id")).union(entered)
         kept = drop_matches(table.read(folders), changed, "trip_id")
         table.rewrite(kept.unionByName(analytical_rows(sources_for(changed, sources))), folders)
     table.warehouse.register(table.name, table.partition_by)
@@ -35,7 +41,8 @@ def refresh_changed_months(
     """Rewrite only the months that the trip feed touches; compare each month before and after."""
     sources = read_sources(spark, data_dir)
     table = RevisableTable(Warehouse(spark, output_dir), ANALYTICAL_TABLE, MONTH_COLUMNS)
-    table.create_if_missing(analytical_rows(sources))
+    if not table.exists():
+        store_analytical(table.warehouse, sources)
 
     def count_months(*counts: str) -> DataFrame:
         months = table.read().groupBy(*MONTH_COLUMNS).agg(*map(F.expr, counts))

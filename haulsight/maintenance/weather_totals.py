@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.numeric import finite_sql
 from haulsight.maintenance.merged_table import Changes, MergedTable, not_withdrawn
-from haulsight.operators.joins import drop_matches, keep_matches, lookup_join
+from haulsight.operators.joins import drop_matches, fetch_matches, lookup_join
 from haulsight.plans.transform import join_sources, sources_for
 from haulsight.session import materialise, temporary_steps
 from haulsight.sources.revisions import RunningTotals, sum_by
@@ -65,7 +65,7 @@ class WeatherTotals:
         added = not_withdrawn(changes.winners)
         moved = added.unionByName(not_withdrawn(changes.replaced))
         affected = materialise(moved.select("trip_id").distinct())
-        before = materialise(keep_matches(self.incidents.current(), affected, "trip_id"))
+        before = fetch_matches(self.incidents.current(), affected, "trip_id")
         after = drop_matches(before, changes.winners, "incident_id").unionByName(added)
         signed = before.selectExpr("*", "-1 as sign")
         signed = signed.unionByName(after.selectExpr("*", "1 as sign"))
@@ -75,11 +75,11 @@ class WeatherTotals:
             F.expr(f"{rows_gained} as total_trips"),
             *(F.expr(f"sum(sign * {sql}) as {name}") for name, sql in MEASURES.items()),
         )
-        trips = materialise(keep_matches(self.sources["trips"], affected, "trip_id"))
+        trips = fetch_matches(self.sources["trips"], affected, "trip_id")
         others = {table: self.sources[table] for table in ("drivers", "vehicles", "environment")}
         joined = join_sources(sources_for(trips, others)).where("weather_condition is not null")
         weather = joined.select("trip_id", "weather_condition")
-        return lookup_join(weather, per_trip, "trip_id", "inner").drop("trip_id")
+        return lookup_join(weather, per_trip, "trip_id", "inner", keys_like=trips).drop("trip_id")
 
     def _publish(self) -> DataFrame:
         totals = self.totals.after(self.incidents.table.revision()).selectExpr(

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from haulsight.operators.joins import lookup_join
 from haulsight.session import materialise, materialise_with
 
+# Under one hash a hub first takes on its least neighbour's, and next draws in all the others.
+STEPS_PER_HASH = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` linked to another by an edge (`a`, `b`) with its `component`'s least node.
@@ -18,11 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = _store_simplified(edges)
     while remaining:
         choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) as (node, choice)")
-        leader = F.expr(f"min_by(choice, xxhash64({len(steps)}, choice)) as leader")
+        seed = len(steps) // STEPS_PER_HASH
+        leader = F.expr(f"min_by(choice, xxhash64({seed}, choice)) as leader")
         leaders = materialise(choices.groupBy("node").agg(leader))
-        for end in ("a", "b"):
-            edges = _follow(edges, end, leaders)
-        edges, remaining = _store_simplified(edges)
+        moved = _follow(_follow(edges, "a", leaders), "b", leaders, keys_like=edges)
+        edges, remaining = _store_simplified(moved)
         steps.append(leaders)
 
     # Composed from the last and smallest step backwards, so the large ones are joined only once.
@@ -39,7 +42,9 @@ def _store_simplified(edges: DataFrame) -> tuple[DataFrame, int]:
     return materialise_with(ordered.distinct(), F.count("*"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(
+    rows: DataFrame, column: str, leaders: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Replace the node in `column` by its leader, if it has one."""
-    moved = lookup_join(rows, leaders.toDF(column, "_next"), column)
+    moved = lookup_join(rows, leaders.toDF(column, "_next"), column, keys_like=keys_like)
     return moved.withColumn(column, F.coalesce("_next", column)).drop("_next")

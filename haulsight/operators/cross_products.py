@@ -1,58 +1,76 @@
-"""Sums of products of every two columns, for correlation matrices and least squares."""
+"""Sums of products of every two columns, for correlation matrices and least squares.
 
-from collections.abc import Sequence
+Thirteen columns need more sums than Spark generates code for, so each task reduces its rows with
+a few matrix products instead, and Spark adds up the tasks' results.
+"""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.functions.numeric import finite_sql
 from haulsight.sources.tables import small_table
 
+PARTS = ("n", "ab", "a", "b", "aa", "bb", "low_a", "low_b", "high_a", "high_b")
+
+
+def _reduce_partitions(values: DataFrame) -> DataFrame:
+    """Per task and `pair` of columns, the `PARTS` over the rows where both values are finite."""
+    width, names = len(values.columns), ["pair", *PARTS]
+
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, ab, a, aa = np.zeros((4, width, width))
+        low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+        for batch in batches:
+            x = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            finite = np.isfinite(x)
+            zeroed, present = np.where(finite, x, 0), finite.astype(float)
+            n += present @ present.T
+            ab += zeroed @ zeroed.T
+            a += zeroed @ present.T
+            aa += zeroed**2 @ present.T
+            # The extremes only tell whether a column varies, so they are left once it has.
+            for i, j in np.argwhere(low >= high):
+                both = x[i, finite[i] & finite[j]]
+                low[i, j], high[i, j] = both.min(initial=low[i, j]), both.max(initial=high[i, j])
+        parts = (n, ab, a, a.T, aa, aa.T, low, low.T, high, high.T)
+        yield pa.record_batch([np.arange(n.size), *(part.ravel() for part in parts)], names)
+
+    schema = ", ".join(["pair bigint", *(f"{part} double" for part in PARTS)])
+    return values.mapInArrow(reduce_partition, schema)
+
 
 def pairwise_scatter(rows: DataFrame, columns: Sequence[str], centre: float = 0) -> DataFrame:
     """For each ordered pair of columns, its scatter over the rows where both values are finite.
 
     Gives `column_a`, `column_b`, `pair_rows`, and the sums of centred products `ab`, `aa`, `bb`;
     the last two are exactly 0 for a constant column. Subtracting a `centre` near the usual values
-    keeps the sums accurate. Rows are grouped by which of their values are present, so one pass
-    with one sum per pair is enough, and the pairs are put together from those few groups.
+    keeps the sums accurate.
     """
-    slots = range(len(columns))
-    values = rows.selectExpr(*(f"{finite_sql(columns[i])} - {centre} as x{i}" for i in slots))
-    present = " + ".join(f"if(x{i} is null, 0, {1 << i}L)" for i in slots)
-
-    def per_column(aggregate: str) -> str:
-        return f"array({', '.join(f'{aggregate}(x{i})' for i in slots)})"
-
-    # Spark computes equal aggregates once, so the mirrored half of the products costs nothing.
-    products = ", ".join(f"sum(x{min(a, b)} * x{max(a, b)})" for a in slots for b in slots)
-    patterns = values.groupBy(F.expr(f"{present} as present")).agg(
-        F.expr("count(*) as n"),
-        F.expr(f"{per_column('sum')} as sums"),
-        F.expr(f"{per_column('min')} as lows"),
-        F.expr(f"{per_column('max')} as highs"),
-        F.expr(f"array({products}) as products"),
-    )
 
-    def scatter(a: str, b: str) -> str:
-        raw = f"sum(products[{a} * {len(columns)} + {b}])"
-        return f"{raw} - sum(sums[{a}]) * sum(sums[{b}]) / sum(n)"
+    def scatter(x: str, y: str) -> str:
+        return f"sum({x}{y}) - sum({x}) * sum({y}) / sum(n)"
+
+    def spread(x: str) -> str:
+        return f"if(min(low_{x}) < max(high_{x}), {scatter(x, x)}, 0)"
 
-    held = f"filter(sequence(0, {len(columns) - 1}), i -> getbit(present, i) = 1)"
+    values = rows.selectExpr(*(f"double({column}) - {centre} as {column}" for column in columns))
     pairs = (
-        patterns.selectExpr("*", f"explode({held}) as a")
-        .selectExpr("*", f"explode({held}) as b")
-        .groupBy("a", "b")
+        _reduce_partitions(values)
+        .where("n > 0")
+        .groupBy("pair")
         .agg(
-            F.expr("sum(n) as pair_rows"),
+            F.expr("sum(bigint(n)) as pair_rows"),
             F.expr(f"{scatter('a', 'b')} as ab"),
-            F.expr(f"if(min(lows[a]) < max(highs[a]), {scatter('a', 'a')}, 0) as aa"),
-            F.expr(f"if(min(lows[b]) < max(highs[b]), {scatter('b', 'b')}, 0) as bb"),
+            F.expr(f"{spread('a')} as aa"),
+            F.expr(f"{spread('b')} as bb"),
         )
     )
     names = small_table(
         rows.sparkSession,
-        [(a, b, columns[a], columns[b]) for a in slots for b in slots],
-        "a int, b int, column_a string, column_b string",
+        [(pair, *names) for pair, names in enumerate((a, b) for a in columns for b in columns)],
+        "pair bigint, column_a string, column_b string",
     )
-    return names.join(pairs, ["a", "b"], "left").drop("a", "b").fillna(0, "pair_rows")
+    return names.join(pairs, "pair", "left").drop("pair").fillna(0, "pair_rows")

@@ -16,7 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.operators.skew import HotKeys, fits_broadcast, hot_keys, reads_little
-from haulsight.session import run_together
+from haulsight.schemas import IDS_PER_RUN
+from haulsight.session import materialise, run_together
+
+MAX_ID_RANGES = 32
 
 
 def plain_join(
@@ -74,7 +77,9 @@ def matching_join(
     """
     sampled = [left if keys_like is None else keys_like]
     sampled += [other.where(f"{key} is not null") for other in others]
-    found = run_together(left.sparkSession, lambda rows: hot_keys(rows, key), sampled)
+    found = []
+    if not all(map(reads_little, sampled)):
+        found = run_together(left.sparkSession, lambda rows: hot_keys(rows, key), sampled)
     spread_in = {value: side for side, hot in enumerate(found) for value in hot}
     if not spread_in:
         for other in others:
@@ -114,6 +119,24 @@ def keep_matches(
     return lookup_join(rows, known.distinct(), key, "inner", keys_like=keys_like)
 
 
+def fetch_matches(table: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """`keep_matches` for a large stored table and a `few` stored rows, such as a micro-batch.
+
+    The table is also filtered by the ranges in which the ids lie, so that its scan skips the row
+    groups outside them. What is fetched from a large table is stored, and is cheap to use again.
+    """
+    if reads_little(table):
+        return keep_matches(table, few, key)
+    if dict(few.dtypes)[key] == "bigint":
+        ids, bounds = few.where(f"{key} is not null"), (F.min(key), F.max(key))
+        runs = ids.groupBy(F.expr(f"{key} div {IDS_PER_RUN} as run")).agg(*bounds).drop("run")
+        if len(ranges := runs.take(MAX_ID_RANGES + 1)) > MAX_ID_RANGES:
+            ranges = ids.agg(*bounds).collect()
+        tests = (f"{key} >= {low} and {key} <= {high}" for low, high in ranges)
+        table = table.where(" or ".join(tests) or "false")
+    return materialise(keep_matches(table, few, key))
+
+
 def drop_matches(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose key is null or does not occur in `other`: an anti join."""
     known = other.select(key)

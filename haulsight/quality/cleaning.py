@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.operators.joins import drop_matches, flag_matches, keep_matches
+from haulsight.operators.joins import (
+    drop_matches,
+    flag_matches,
+    lookup_join,
+    matching_join,
+    plain_join,
+)
+from haulsight.plans.transform import score_joined
 from haulsight.schemas import SOURCE_COLUMNS, VALID_RANGES, key_of
-from haulsight.sources.tables import Sources, read_sources
+from haulsight.session import materialise, run_together
+from haulsight.sources.tables import Sources, read_sources, session_of
 from haulsight.sources.warehouse import Warehouse
 
 TRIP_FAULTS = ("null_value", "duplicate_id", "out_of_range", "unknown_driver", "unknown_vehicle")
@@ -61,14 +69,22 @@ def clean_table(rows: DataFrame, source: str) -> DataFrame:
     )
 
 
-def clean_sources(sources: Sources) -> Sources:
-    """Each table cleaned, and only the trips whose driver, vehicle and conditions remain."""
+def clean_analytical_rows(sources: Sources) -> DataFrame:
+    """Analytical rows of the cleaned tables, for trips whose driver, vehicle and conditions remain.
+
+    Cleaning leaves every key unique, so only a trip's incidents can still multiply it.
+    """
     clean = {source: clean_table(rows, source) for source, rows in sources.items()}
-    trips = clean["trips"].join(clean["environment"].hint("merge"), "trip_id", "left_semi")
-    for register in ("drivers", "vehicles"):
-        key = key_of(register)
-        trips = keep_matches(trips, clean[register], key, keys_like=sources["trips"])
-    return {**clean, "trips": trips}
+    stored = ("drivers", "vehicles", "incidents")
+    # Stored, so that their sizes are known and sampling them doesn't clean them again.
+    drivers, vehicles, incidents = run_together(
+        session_of(sources), lambda source: materialise(clean[source]), stored
+    )
+    like = sources["trips"]
+    rows = plain_join(clean["trips"], clean["environment"].hint("merge"), ["trip_id"], "inner")
+    rows = matching_join(rows, [incidents.hint("merge")], "trip_id", keys_like=like)
+    rows = lookup_join(rows, drivers, "driver_id", "inner", keys_like=like)
+    return score_joined(lookup_join(rows, vehicles, "vehicle_id", "inner", keys_like=like))
 
 
 def quarantine_trips(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from haulsight.functions.categories import meant_sql
 from haulsight.functions.numeric import finite_sql
 from haulsight.functions.scores import CATEGORY_POINTS
+from haulsight.functions.sql_text import quoted
 from haulsight.operators.reshape import grand_total, union_all
 from haulsight.schemas import VALID_RANGES
 from haulsight.sources.tables import Sources, read_sources, session_of, small_table
@@ -27,45 +28,49 @@ def profile_columns(tables: Sources) -> DataFrame:
     Each column is scanned on its own, which costs nothing extra in Parquet, and all of them are
     counted per value in one shuffle.
     """
+    columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
+    names = small_table(
+        session_of(tables),
+        [
+            (slot, table, column, kind in ("bigint", "double") and not column.endswith("_id"))
+            for slot, (table, column, kind) in enumerate(columns)
+        ],
+        "slot int, table_name string, column_name string, is_measure boolean",
+    )
 
-    def values(table: str, column: str, kind: str) -> DataFrame:
-        as_whole = {"bigint": column, "boolean": column, "date": f"unix_date({column})"}
-        as_text = kind not in (*as_whole, "double")
+    def values(slot: int, table: str, column: str, kind: str) -> DataFrame:
+        value = quoted(column)
+        as_whole = {"bigint": value, "boolean": value, "date": f"unix_date({value})"}
         return tables[table].selectExpr(
-            f"'{table}' as table_name",
-            f"'{column}' as column_name",
-            f"{kind in ('bigint', 'double') and not column.endswith('_id')} as is_measure",
+            f"{slot} as slot",
             f"bigint({as_whole.get(kind, 'null')}) as whole",
-            f"double({column if kind == 'double' else 'null'}) as real",
-            f"string({column if as_text else 'null'}) as text",
+            f"double({value if kind == 'double' else 'null'}) as real",
+            f"string({'null' if kind in (*as_whole, 'double') else value}) as text",
         )
 
-    cells = union_all(values(table, *column) for table in tables for column in tables[table].dtypes)
-    counts = cells.groupBy(*cells.columns).count()
-    return (
-        counts.selectExpr(
-            "*",
-            "whole is null and real is null and text is null as is_null",
-            "if(is_measure, coalesce(real, double(whole)), null) as number",
-        )
-        .groupBy("table_name", "column_name")
+    profiles = (
+        union_all(values(slot, *column) for slot, column in enumerate(columns))
+        .groupBy("slot", "whole", "real", "text")
+        .count()
+        .selectExpr("*", "coalesce(real, double(whole)) as number")
+        .groupBy("slot")
         .agg(
             F.expr("sum(count) as row_count"),
-            F.expr("sum(if(is_null, count, 0)) as null_count"),
-            F.expr("count_if(not is_null) as distinct_count"),
-            F.expr("min(number) as min_value"),
-            F.expr("max(number) as max_value"),
-            F.expr("sum(number * count) / sum(if(number is null, null, count)) as mean_value"),
+            F.expr("sum(if(number is null and text is null, count, 0)) as null_count"),
+            F.expr("count(number) + count(text) as distinct_count"),
+            F.expr("min(number) as min"),
+            F.expr("max(number) as max"),
+            F.expr("sum(number * count) / sum(if(number is null, null, count)) as mean"),
             F.expr("max(length(text)) as max_length"),
         )
-        .join(_column_names(tables), ["table_name", "column_name"], "right")
-        .fillna(0, ["row_count", "null_count", "distinct_count"])
     )
-
-
-def _column_names(tables: Sources) -> DataFrame:
-    names = [(table, column) for table, rows in tables.items() for column in rows.columns]
-    return small_table(session_of(tables), names, "table_name string, column_name string")
+    return names.join(profiles, "slot", "left").selectExpr(
+        "table_name",
+        "column_name",
+        *(f"coalesce({kind}_count, 0) as {kind}_count" for kind in ("row", "null", "distinct")),
+        *(f"if(is_measure, {kind}, null) as {kind}_value" for kind in ("min", "max", "mean")),
+        "max_length",
+    )
 
 
 def spot_check_nulls(tables: Sources, rows_to_check: int = SPOT_CHECK_ROWS) -> DataFrame:

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.operators.joins import lookup_join
+from haulsight.operators.joins import keep_matches
 from haulsight.operators.reshape import union_all
 from haulsight.operators.rules import InRange, NotNull, RefersTo, Rule, Unique, evaluate_rules
-from haulsight.plans.transform import JOIN_KEYS
+from haulsight.plans.transform import JOIN_KEYS, join_sources
 from haulsight.schemas import FOREIGN_KEYS, VALID_RANGES, key_of
-from haulsight.sources.tables import Sources, read_sources
+from haulsight.session import materialise, run_together
+from haulsight.sources.tables import Sources, read_sources, session_of
 
 # An example of a user's rule list. It still names a column and a table that the feed lacks,
 # which shows how a stale rule fails alone.
@@ -27,25 +28,30 @@ TRIP_FEED_RULES = (
 
 
 def find_duplicate_keys(sources: Sources) -> DataFrame:
-    """Each repeated non-null key: a 'repeat' if its rows are all equal, else a 'conflict'."""
+    """Each repeated non-null key: a 'repeat' if its rows are all equal, else a 'conflict'.
 
-    def repeated(table: str, rows: DataFrame) -> DataFrame:
+    The keys are counted first, so that only the rows of repeated keys are compared in full.
+    """
+
+    def repeated(table: str) -> DataFrame:
+        rows, key = sources[table], key_of(table)
+        keys = materialise(rows.groupBy(key).count().where("count > 1").select(key))
         return (
-            rows.groupBy(*rows.columns)
+            keep_matches(rows, keys, key)
+            .groupBy(*rows.columns)
             .count()
-            .groupBy(key_of(table))
+            .groupBy(key)
             .agg(F.expr("sum(count) as row_count"), F.expr("count(*) as distinct_rows"))
-            .where(f"{key_of(table)} is not null and row_count > 1")
             .selectExpr(
                 f"'{table}' as table_name",
-                f"{key_of(table)} as key_value",
+                f"{key} as key_value",
                 "row_count",
                 "distinct_rows",
                 "if(distinct_rows = 1, 'repeat', 'conflict') as kind",
             )
         )
 
-    return union_all(repeated(table, rows) for table, rows in sources.items())
+    return union_all(run_together(session_of(sources), repeated, sources))
 
 
 def find_range_violations(sources: Sources) -> DataFrame:
@@ -90,11 +96,14 @@ def audit_joins(sources: Sources) -> DataFrame:
     A trip enters a step once for each combination of its earlier matches, so it is enough to
     know how many matches it has in each table.
     """
-    trips = rows = sources["trips"]
+    counts = {
+        table: sources[table].groupBy(key).agg(F.count("*").alias(table))
+        for table, key in JOIN_KEYS.items()
+    }
+    stored = run_together(session_of(sources), materialise, counts.values())
+    rows = join_sources({"trips": sources["trips"], **dict(zip(counts, stored, strict=True))})
     steps, copies = [], "1L"
-    for step, (table, key) in enumerate(JOIN_KEYS.items(), start=1):
-        counts = sources[table].groupBy(key).agg(F.count("*").alias(table))
-        rows = lookup_join(rows, counts, key, keys_like=trips)
+    for step, table in enumerate(JOIN_KEYS, start=1):
         matches = f"coalesce({table}, 0)"
         steps.append(
             f"""named_struct(

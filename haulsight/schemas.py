@@ -90,6 +90,10 @@ FOREIGN_KEYS = (
     ("incidents", "trip_id", "trips"),
 )
 
+# Ids are mostly handed out in order, so rows of about one time lie in few runs of this length.
+# That makes merges and lookups fast; no result depends on it.
+IDS_PER_RUN = 1 << 20
+
 # Incident grades, mildest first.
 SEVERITIES = ("Low", "Medium", "High")
 

@@ -6,8 +6,9 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.schemas import IDS_PER_RUN
 from haulsight.sources.files import SharedPath
-from haulsight.sources.warehouse import Warehouse, folder_name, folder_writer, with_folder_values
+from haulsight.sources.warehouse import Warehouse, folder_name, folder_writer
 
 
 class RevisableTable:
@@ -88,8 +89,7 @@ class RevisableTable:
         for folder in emptied:
             nothing = rows.limit(0).drop(*self.partition_by)
             nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
-        # The staged files are balanced already, so they are copied without another shuffle.
-        writer = with_folder_values(rows, self.partition_by).write.partitionBy(*self.partition_by)
+        writer = folder_writer(rows, self.partition_by, balanced=True)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         self._marker(revision, "_done").create()
 
@@ -129,9 +129,9 @@ def sum_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return combine
 
 
-def id_bucket(key: str, ids_per_run: int = 1 << 20, buckets: int = 1024) -> Column:
+def id_bucket(key: str, buckets: int = 1024) -> Column:
     """A partition value that deals runs of consecutive ids out to a fixed number of buckets.
 
     Changes mostly concern recent ids, so they touch few buckets, whereas a hash would touch all.
     """
-    return F.expr(f"int(pmod({key} div {ids_per_run}, {buckets}))")
+    return F.expr(f"int(pmod({key} div {IDS_PER_RUN}, {buckets}))")

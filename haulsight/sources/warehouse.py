@@ -40,15 +40,20 @@ def folder_name(partition_by: Sequence[str]) -> Column:
     return F.expr(f"concat_ws('/', {levels})")
 
 
-def folder_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def folder_writer(
+    rows: DataFrame, partition_by: Sequence[str], balanced: bool = False
+) -> DataFrameWriter:
     """A Parquet writer that makes files of even size in each partition folder.
 
-    The rebalance lets Spark split a huge partition over many tasks and combine small ones.
+    Unless the rows are `balanced` already, a rebalance lets Spark split a huge partition over many
+    tasks and combine small ones.
     """
     if not partition_by:
         return rows.write
-    balanced = with_folder_values(rows.hint("rebalance", *partition_by), partition_by)
-    return balanced.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+    if not balanced:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = with_folder_values(rows, partition_by).write.partitionBy(*partition_by)
+    return writer.option("partitionOverwriteMode", "static")
 
 
 class Warehouse:
@@ -90,9 +95,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), balanced: bool = False
+    ) -> DataFrame:
         """Create the table or replace it wholly, columns included, and return it as stored."""
-        folder_writer(rows, partition_by).parquet(self.path(name), mode="overwrite")
+        folder_writer(rows, partition_by, balanced).parquet(self.path(name), mode="overwrite")
         self._finish(name, rows.schema)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
@@ -102,9 +109,12 @@ class Warehouse:
         self.register(name, partition_by)
         return stored
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], balanced: bool = False
+    ) -> None:
         """Replace the partitions that occur in `rows`; the table's other partitions survive."""
-        writer = folder_writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = folder_writer(rows, partition_by, balanced)
+        writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), mode="overwrite")
         self._finish(name, rows.schema)
 

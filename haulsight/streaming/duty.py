@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.dates import week_of
 from haulsight.operators.joins import lookup_join
-from haulsight.session import materialise_with
+from haulsight.session import materialise, materialise_with
 from haulsight.sources.revisions import RevisableTable
 from haulsight.sources.warehouse import Warehouse
 from haulsight.streaming.runner import Stream, StreamJob, for_each_batch, once_each
@@ -69,7 +69,7 @@ def _redraw_sessions(table: RevisableTable, reports: DataFrame, batch: DataFrame
     recent = reports.where(f"week >= date'{read_from}'")
     reread = lookup_join(recent, reach, "driver_id", "inner", condition="recorded_at >= since")
     closed = marked.where(~reopened).drop("since")
-    table.rewrite(closed.unionByName(form_sessions(reread)), folders)
+    table.rewrite(closed.unionByName(form_sessions(materialise(reread))), folders)
 
 
 def track_sessions(warehouse: Warehouse, messages: DataFrame) -> StreamJob:

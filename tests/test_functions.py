@@ -7,11 +7,10 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from haulsight.functions import csv_fields
 from haulsight.functions.categories import meant_sql
-from haulsight.functions.numeric import percent, round_half_even
+from haulsight.functions.numeric import percent_sql, rounded_sql
 from haulsight.functions.scores import by_category, clamped, inverted
 from haulsight.functions.sql_text import literal, quoted
 from haulsight.sources.tables import small_table
@@ -19,9 +18,8 @@ from tests.support import INFINITY, settings
 
 
 def evaluate(spark, expression, values, kind="string"):
-    column = F.expr(expression) if isinstance(expression, str) else expression
     rows = small_table(spark, [(value,) for value in values], f"x {kind}")
-    return [row[0] for row in rows.select(column).collect()]
+    return [row[0] for row in rows.selectExpr(expression).collect()]
 
 
 @pytest.fixture(params=["true", "false"])
@@ -32,13 +30,13 @@ def either_ansi_mode(spark, request):
 
 def test_rounding_agrees_with_numpy(spark):
     values = [0.125, 0.545, 0.575, 1.015, -2.675, *(n / 1000 for n in range(5, 3000, 10))]
-    rounded = evaluate(spark, round_half_even(F.col("x"), 2), values, "double")
+    rounded = evaluate(spark, rounded_sql("x", 2), values, "double")
     assert rounded[:4] == [0.12, 0.55, 0.57, 1.01]
     assert rounded == np.round(values, 2).tolist()
 
 
 def test_a_percentage_of_nothing_is_null(spark, either_ansi_mode):
-    assert evaluate(spark, percent(F.lit(1), "x", 1), [16, 0, None], "int") == [6.2, None, None]
+    assert evaluate(spark, percent_sql("1", "x", 1), [16, 0, None], "int") == [6.2, None, None]
 
 
 def test_clamping_and_inverting_keep_null(spark):
@@ -88,7 +86,8 @@ def test_a_very_long_line_splits_whole(spark):
 
 
 def test_whole_numbers_are_exact(spark, either_ansi_mode):
-    mantissas = ["25", "25.", "25.0", "2.5", ".5", "0", "0.000", "1200", "007", "92233720368547758.07"]
+    mantissas = ["25", "25.", "25.0", "2.5", ".5", "0", "0.000", "1200", "007"]
+    mantissas += ["92233720368547758.07"]
     mantissas += ["9223372036854775807", "9223372036854775808", "9007199254740993.0"]
     mantissas += ["25." + "0" * 40, "25." + "0" * 40 + "1", "0." + "0" * 40 + "1"]
     exponents = ["", "e0", "E1", "e+2", "e-2", "e-3", "e41", "e400", "e-400"]
