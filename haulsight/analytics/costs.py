@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulsight.functions.dates import MONTH_COLUMNS, with_month
 from haulsight.functions.numeric import finite_sql, valid_sql
 from haulsight.operators.joins import lookup_join
-from haulsight.operators.ordered import sort_groups
+from haulsight.operators.ordered import along_groups
 from haulsight.operators.reshape import top_per_group
 from haulsight.plans.transform import read_analytical
 from haulsight.sources.tables import read_table
@@ -38,9 +38,7 @@ def cost_percentiles(rows: DataFrame) -> DataFrame:
         return f"{lower} + ({upper} - {lower}) * ({weight}) as p{percent}"
 
     return (
-        sort_groups(counts, keys, ["cost"])
-        .accumulate("n")
-        .rows()
+        along_groups(counts, keys, ["cost"], sums=["n"])
         .groupBy(*keys)
         .agg(
             F.expr("sum(n) as cost_count"),
@@ -80,16 +78,14 @@ def concentrate_costs(rows: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) as incident_rows"),
             F.expr("sum(cast(rint(damage_cost_usd * 100) as decimal(18, 0))) as cents"),
-            F.expr("-cents as thrift"),
         )
-        .selectExpr("*", "1 as drivers")
     )
-    running = sort_groups(per_driver, [], ["thrift", "driver_id"]).accumulate("cents", "drivers")
-    return running.rows().selectExpr(
+    running = along_groups(per_driver, [], ["-cents", "driver_id"], numbered=True, sums=["cents"])
+    return running.selectExpr(
         "driver_id",
         "incident_rows",
         "cast(cents * 0.01 as decimal(20, 2)) as damage_cost",
-        "drivers_so_far as position",
+        "position",
         "cast(cents_so_far * 0.01 as decimal(20, 2)) as cumulative_cost",
         "try_divide(double(cents_so_far), double(cents_total)) as cumulative_share",
     )

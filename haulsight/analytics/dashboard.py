@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.numeric import percent_sql, rounded_sql
 from haulsight.functions.scores import CATEGORY_POINTS
-from haulsight.operators.ordered import sort_groups
+from haulsight.operators.ordered import along_groups
 from haulsight.operators.reshape import grand_total
 from haulsight.plans.transform import read_analytical
 from haulsight.session import materialise_with
@@ -120,7 +120,7 @@ def heatmap_cells(rows: DataFrame) -> DataFrame:
         F.expr(f"collect_set(if(time_of_day in {TIMES_OF_DAY}, time_of_day, null))"),
     )
     times = F.lit([time for time in TIMES_OF_DAY if time in seen]).cast("array<string>")
-    roads = sort_groups(rates.select("road_type").distinct(), [], ["road_type"]).number().rows()
+    roads = along_groups(rates.select("road_type").distinct(), [], ["road_type"], numbered=True)
     return (
         roads.select("*", F.posexplode(times).alias("row_index", "time_of_day"))
         .join(rates, ["time_of_day", "road_type"], "left")

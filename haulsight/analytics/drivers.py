@@ -12,7 +12,7 @@ from haulsight.analytics.outcomes import read_outcomes
 from haulsight.functions.dates import week_of
 from haulsight.functions.numeric import valid_sql
 from haulsight.operators.joins import lookup_join
-from haulsight.operators.ordered import sort_groups
+from haulsight.operators.ordered import along_groups
 from haulsight.plans.transform import read_analytical
 from haulsight.session import materialise
 from haulsight.sources.tables import read_table
@@ -42,10 +42,10 @@ def score_drivers(trips: DataFrame) -> DataFrame:
             F.expr("sum(damage_cost) as damage_cost"),
         )
     )
-    rates = cards.groupBy("incident_rate").count().selectExpr("*", "-incident_rate as safety")
-    ranks = sort_groups(rates, [], ["safety"]).accumulate("count").rows()
+    rates = cards.groupBy("incident_rate").count()
+    ranks = along_groups(rates, [], ["-incident_rate"], sums=["count"])
     ranks = ranks.selectExpr("incident_rate", "count_so_far - count + 1 as rate_rank")
-    return lookup_join(cards, ranks, "incident_rate", "inner")
+    return lookup_join(cards, materialise(ranks), "incident_rate", "inner")
 
 
 def compare_with_expectation(rows: DataFrame) -> DataFrame:

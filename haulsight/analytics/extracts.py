@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulsight.analytics.outcomes import distinct_trips
 from haulsight.functions.dates import MONTH_COLUMNS, month_label, with_month
 from haulsight.operators.joins import lookup_join
-from haulsight.operators.ordered import sort_groups
+from haulsight.operators.ordered import along_groups
 from haulsight.sources.tables import read_table
 from haulsight.sources.warehouse import Warehouse
 
@@ -51,13 +51,12 @@ def draw_sample(units: DataFrame, one_in: int = KEEP_ONE_IN, seed: int = 0) -> D
         "trip_date",
         F.expr(f"xxhash64({seed}, trip_id) as lot"),
     )
-    numbered = sort_groups(lined_up, ["period", "had_incident"], ["trip_date", "lot", "trip_id"])
+    order = ["trip_date", "lot", "trip_id"]
     keep = f"if(had_incident = 1, group_size, (group_size + {one_in - 1}) div {one_in})"
     # Decimal, because position times the number to keep can pass 64 bits.
     progress = f"cast(position as decimal(16, 0)) * keep + xxhash64({seed}, period)"
     return (
-        numbered.number()
-        .rows()
+        along_groups(lined_up, ["period", "had_incident"], order, numbered=True)
         .selectExpr("*", f"{keep} as keep")
         .where(f"pmod({progress}, group_size) < keep")
         .selectExpr("trip_id", "period", "had_incident", "group_size / keep as weight")

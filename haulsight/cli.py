@@ -15,6 +15,7 @@ from haulsight.plans.run import run_stages
 from haulsight.plans.transform import count_month_folders, transform
 from haulsight.plans.validate import ValidationFailed, validate
 from haulsight.session import build_session, temporary_steps
+from haulsight.sources.tables import sources_as_found
 from haulsight.sources.warehouse import MissingTableError, Warehouse
 from haulsight.streaming import duty, incidents, register, speeding, trips
 from haulsight.streaming.files import watch_raw_folder
@@ -75,13 +76,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_batch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Do the work of a batch command and return the rows to show."""
+    spark = warehouse.spark
     match args.command:
         case "run":
             return run_stages(warehouse, args.raw, args.strict, resume=not args.fresh)
         case "ingest":
             return (ingest_snapshots if args.snapshots else ingest)(warehouse, args.raw)
         case "validate":
-            return validate(warehouse, staged_sources(warehouse), args.strict)
+            return validate(warehouse, sources_as_found(spark, warehouse.root), args.strict)
         case "transform":
             return count_month_folders(transform(warehouse, staged_sources(warehouse)))
         case "analyse":
@@ -92,8 +94,8 @@ def run_batch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
             return export_query(warehouse, args.query, args.name)
     job = JOBS[args.job]
     if stores_tables(job):
-        return job(warehouse.spark, args.data, output_dir=warehouse.root)
-    return warehouse.replace(args.job, job(warehouse.spark, args.data))
+        return job(spark, args.data, output_dir=warehouse.root)
+    return warehouse.replace(args.job, job(spark, args.data))
 
 
 def prepare_stream(warehouse: Warehouse, args: argparse.Namespace) -> StreamJob:

@@ -46,6 +46,11 @@ def by_category(column: str, points: Mapping[str, int] | None = None) -> str:
     return f"case {column} {cases} else {MID_SCALE} end"
 
 
+def by_flag(column: str, *, if_true: int, if_false: int, if_missing: int) -> str:
+    """SQL that scores a flag."""
+    return f"if({column} is null, {if_missing}, if({column}, {if_true}, {if_false}))"
+
+
 # A missing flag scores like a true one: cargo is presumed compliant and speeding is presumed.
 RISK_FACTORS = (
     RiskFactor(
@@ -57,11 +62,19 @@ RISK_FACTORS = (
     RiskFactor("risk_fatigue", "Fatigue Score", "fatigue_score"),
     RiskFactor("risk_vehicle_age", "Vehicle Age", clamped("vehicle_age / 2")),
     RiskFactor("risk_maintenance", "Maintenance", inverted("maintenance_score")),
-    RiskFactor("risk_cargo", "Cargo Compliance", "if(not cargo_weight_compliance, 8, 0)"),
+    RiskFactor(
+        "risk_cargo",
+        "Cargo Compliance",
+        by_flag("cargo_weight_compliance", if_true=0, if_false=8, if_missing=0),
+    ),
     RiskFactor("risk_weather", "Weather Condition", by_category("weather_condition")),
     RiskFactor("risk_road_type", "Road Type", by_category("road_type")),
     RiskFactor("risk_visibility", "Visibility", inverted("visibility_score")),
-    RiskFactor("risk_speed", "Speed Violation", "if(not speed_violation, 1, 9)"),
+    RiskFactor(
+        "risk_speed",
+        "Speed Violation",
+        by_flag("speed_violation", if_true=9, if_false=1, if_missing=9),
+    ),
     RiskFactor("risk_route", "Route Risk Rating", "route_risk_rating"),
     RiskFactor("risk_time_of_day", "Time of Day", by_category("time_of_day")),
 )

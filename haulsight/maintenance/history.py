@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulsight.operators.joins import drop_matches, keep_matches, lookup_join
-from haulsight.operators.ordered import sort_groups
+from haulsight.operators.ordered import along_groups
 from haulsight.operators.reshape import latest_messages
 from haulsight.schemas import SOURCE_COLUMNS
 from haulsight.session import scratch_folder, temporary_steps
@@ -27,24 +27,16 @@ def validity_periods(messages: DataFrame) -> DataFrame:
     states = latest_messages(messages, "driver_id", "recorded_at").selectExpr(
         "driver_id", "recorded_at as valid_from", f"struct({', '.join(TRACKED_COLUMNS)}) as state"
     )
-    versions = (
-        sort_groups(states, ["driver_id"], ["valid_from"])
-        .lag("state", "previous")
-        .where("state is distinct from previous")
-        .stored()
-    )
-    return (
-        versions.number("version")
-        .lead("valid_from", "valid_to")
-        .rows()
-        .selectExpr(
-            "driver_id",
-            "int(version) as version",
-            "valid_from",
-            "valid_to",
-            "valid_to is null as is_current",
-            "state.*",
-        )
+    in_time = (["driver_id"], ["valid_from"])
+    compared = along_groups(states, *in_time, previous=["state"])
+    versions = compared.where("state is distinct from previous_state").drop("previous_state")
+    return along_groups(versions, *in_time, numbered=True, following=["valid_from"]).selectExpr(
+        "driver_id",
+        "int(position) as version",
+        "valid_from",
+        "following_valid_from as valid_to",
+        "valid_to is null as is_current",
+        "state.*",
     )
 
 

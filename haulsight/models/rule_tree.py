@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from haulsight.analytics.score_quality import value_counts
 from haulsight.models.score_models import fully_scored
-from haulsight.operators.ordered import sort_groups
+from haulsight.operators.ordered import along_groups
 from haulsight.operators.reshape import first_per_group
 from haulsight.plans.transform import read_analytical
 from haulsight.session import materialise, materialise_with, temporary_steps
@@ -21,6 +21,7 @@ ROOT = "T"
 DEPTH = 3
 MIN_CHILD_PERCENT = 1
 TIED_GAIN = 1e-12
+COUNTS = ("row_count", "incident_rows")
 
 
 def path_column(splits: Mapping[str, Row], path: str = ROOT) -> Column:
@@ -34,10 +35,9 @@ def path_column(splits: Mapping[str, Row], path: str = ROOT) -> Column:
 
 def best_splits(rows: DataFrame, min_child_rows: int) -> list[Row]:
     """For each `path`, the allowed split that lowers Gini impurity most, if any does."""
-    running = sort_groups(value_counts(rows, "path"), ["path", "risk_column"], ["score"])
+    counts = value_counts(rows, "path")
     candidates = materialise(
-        running.accumulate("row_count", "incident_rows")
-        .rows()
+        along_groups(counts, ["path", "risk_column"], ["score"], sums=COUNTS)
         .selectExpr(
             "path",
             "risk_column",

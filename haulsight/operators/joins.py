@@ -15,11 +15,12 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.operators.skew import HotKeys, fits_broadcast, hot_keys, reads_little
-from haulsight.schemas import IDS_PER_RUN
-from haulsight.session import materialise, run_together
+from haulsight.operators.skew import HotKeys, fits_broadcast, hot_join_keys, hot_keys, reads_little
+from haulsight.schemas import FOREIGN_KEYS, IDS_PER_RUN
+from haulsight.session import materialise
 
 MAX_ID_RANGES = 32
+REFERENCE_COLUMNS = {column for _, column, _ in FOREIGN_KEYS}
 
 
 def plain_join(
@@ -69,18 +70,15 @@ def salted_join(
 
 
 def matching_join(
-    left: DataFrame, others: Sequence[DataFrame], key: str, *, keys_like: DataFrame | None = None
+    left: DataFrame, others: Sequence[DataFrame], key: str, hot: Sequence[HotKeys] | None = None
 ) -> DataFrame:
     """Left joins that share one shuffle, on a `key` that may repeat without limit in any table.
 
-    A hot value is spread in one of the tables where it is hot, and copied in all the rest.
+    A hot value is spread in one of the tables where it is hot, and copied in all the rest. `hot`
+    may be passed from `hot_join_keys` of the same `others`, with a cheaper stand-in for `left`.
     """
-    sampled = [left if keys_like is None else keys_like]
-    sampled += [other.where(f"{key} is not null") for other in others]
-    found = []
-    if not all(map(reads_little, sampled)):
-        found = run_together(left.sparkSession, lambda rows: hot_keys(rows, key), sampled)
-    spread_in = {value: side for side, hot in enumerate(found) for value in hot}
+    found = hot or hot_join_keys(left, others, key)
+    spread_in = {value: side for side, values in enumerate(found) for value in values}
     if not spread_in:
         for other in others:
             left = plain_join(left, other, [key], "left")
@@ -162,12 +160,12 @@ def _salt_count(key: str, hot: HotKeys) -> Column:
 def _with_salt(rows: DataFrame, key: str, spread: HotKeys, copy: HotKeys) -> DataFrame:
     """Add `_salt`: one value for the rows of a key to `spread`, every value for one to `copy`.
 
-    A row's salt comes from the number of its input partition. That tells exact copies apart, and
-    a retried task assigns it again in the same way.
+    A row's salt is a hash of its references and of the number of its input partition. That tells
+    even exact copies apart, and unlike a random salt it is the same when a lost task is run again.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _salt_count(key, spread))
-    copy = {value: salts for value, salts in copy.items() if value is not None}
-    if not copy:
-        return salted
-    last = F.col("_salt") + _salt_count(key, copy) - 1
-    return salted.withColumn("_salt", F.explode(F.sequence("_salt", last)))
+    references = [column for column in rows.columns if column in REFERENCE_COLUMNS]
+    lot = F.xxhash64(F.spark_partition_id(), *references) if spread else F.lit(0)
+    salted = rows.withColumn("_salt", F.pmod(lot, _salt_count(key, spread)).cast("int"))
+    copies = _salt_count(key, {value: salts for value, salts in copy.items() if value is not None})
+    # Exploded even without copies: Spark would drop a plain constant from the keys of the join.
+    return salted.withColumn("_salt", F.explode(F.sequence("_salt", F.col("_salt") + copies - 1)))

@@ -1,4 +1,4 @@
-"""Running totals and neighbours within sorted groups of any size.
+"""Positions, running totals and neighbours within sorted groups of any size.
 
 A window puts each group through one task. Here the rows are instead cut into blocks of similar
 size by range partitioning, windows run inside the blocks, and a summary per block carries the
@@ -7,108 +7,90 @@ partition are ever broadcast, however many rows and groups there are.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.session import materialise, materialise_with
+from haulsight.session import materialise_with
 
+BEFORE = "rows between unbounded preceding and 1 preceding"
+SO_FAR = "rows between unbounded preceding and current row"
+WHOLE = "rows between unbounded preceding and unbounded following"
 
-@dataclass(frozen=True)
-class SortedGroups:
-    """Rows in blocks, made by `sort_groups`. Each method returns them with columns added."""
 
-    blocks: DataFrame
-    keys: Sequence[str]
-    order: Sequence[str]
-    has_cuts: bool
+class Carry(NamedTuple):
+    """What a block learns of its group: a window `function` of each block's SQL `summary`."""
 
-    def rows(self) -> DataFrame:
-        return self.blocks.drop("_block")
+    summary: str
+    function: str
+    frame: str = ""
 
-    def where(self, condition: Column | str) -> "SortedGroups":
-        return replace(self, blocks=self.blocks.where(condition))
 
-    def stored(self) -> "SortedGroups":
-        """Write the rows out, so that further steps, which read them twice, don't redo these."""
-        return replace(self, blocks=materialise(self.blocks))
+def along_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    numbered: bool = False,
+    sums: Sequence[str] = (),
+    previous: Sequence[str] = (),
+    following: Sequence[str] = (),
+) -> DataFrame:
+    """Sort each group of `keys`, which may be empty, ascending by the SQL `order`; add columns.
 
-    def accumulate(self, *columns: str) -> "SortedGroups":
-        """Add `<column>_so_far`, the sum up to and including each row, and `<column>_total`.
+    `numbered` adds each row's `position`, from 1, and the `group_size`. A column in `sums`, which
+    must hold no nulls, gets `<column>_so_far` and `<column>_total`. One in `previous` or
+    `following` gets `previous_<column>` or `following_<column>` from the neighbouring row.
 
-        The columns must not hold nulls.
-        """
-        earlier = self._across_blocks().rowsBetween(Window.unboundedPreceding, -1)
-        everywhere = Window.partitionBy(*self.keys)
-        carried = {}
-        for column in columns:
-            carried[f"_earlier_{column}"] = F.sum(column).over(earlier)
-            carried[f"_all_{column}"] = F.sum(column).over(everywhere)
-        blocks = self._carry({column: F.sum(column) for column in columns}, carried)
-
-        so_far = self._in_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = self._in_block().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sums = {}
-        for column in columns:
-            offset = F.coalesce(f"_earlier_{column}", F.lit(0))
-            sums[f"{column}_so_far"] = offset + F.sum(column).over(so_far)
-            sums[f"{column}_total"] = F.coalesce(f"_all_{column}", F.sum(column).over(whole))
-        return replace(self, blocks=blocks.withColumns(sums).drop(*carried))
-
-    def number(self, position: str = "position", size: str = "group_size") -> "SortedGroups":
-        """Add each row's position in its group, from 1, and the size of the group."""
-        counted = replace(self, blocks=self.blocks.withColumn("_one", F.lit(1))).accumulate("_one")
-        names = {"_one_so_far": position, "_one_total": size}
-        return replace(self, blocks=counted.blocks.withColumnsRenamed(names).drop("_one"))
-
-    def lag(self, column: str, name: str) -> "SortedGroups":
-        """Add the value that `column` has in the group's previous row."""
-        return self._shift(column, name, F.lag, F.max_by)
-
-    def lead(self, column: str, name: str) -> "SortedGroups":
-        """Add the value that `column` has in the group's next row."""
-        return self._shift(column, name, F.lead, F.min_by)
-
-    def _shift(self, column: str, name: str, neighbour, at_edge) -> "SortedGroups":
-        blocks = self._carry(
-            {column: at_edge(column, F.struct(*self.order))},
-            {"_beyond": neighbour(column).over(self._across_blocks())},
-        )
-        has_neighbour = neighbour("_block").over(self._in_block()).isNotNull()
-        value = F.when(has_neighbour, neighbour(column).over(self._in_block()))
-        shifted = blocks.withColumn(name, value.otherwise(F.col("_beyond")))
-        return replace(self, blocks=shifted.drop("_beyond"))
-
-    def _carry(self, summary: dict[str, Column], carried: dict[str, Column]) -> DataFrame:
-        """Summarise each block and hand `carried` to the rows of groups that span several."""
-        if not self.has_cuts:
-            return self.blocks.withColumns(dict.fromkeys(carried, F.lit(None)))
-        place = F.struct(*self.keys, "_block")
-        block_count = F.count("*").over(Window.partitionBy(*self.keys))
-        summaries = (
-            self.blocks.groupBy(*self.keys, "_block")
-            .agg(*(value.alias(name) for name, value in summary.items()))
-            .withColumns({**carried, "_block_count": block_count})
-            .where("_block_count > 1")
-            .select(place.alias("_place"), *carried)
-        )
-        joined = self.blocks.join(F.broadcast(summaries), place == F.col("_place"), "left")
-        return joined.drop("_place")
-
-    def _in_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
-
-    def _across_blocks(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy("_block")
-
-
-def sort_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SortedGroups:
-    """Sort `rows` ascending by `order` within each group of `keys`, which may be empty.
-
-    `order` should tell the rows of a group apart, because equal rows share a block. The blocks
-    are written out once, so that every later step sees the same cuts.
+    `order` should tell the rows of a group apart, because equal rows share a block.
     """
-    blocks = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
-    blocks, has_cuts = materialise_with(blocks, F.expr("min(_block) < max(_block)"))
-    return SortedGroups(blocks, keys, order, bool(has_cuts))
+    sequence = ", ".join(order)
+    block = f"partition by {', '.join([*keys, '_block'])} order by {sequence}"
+    totals = [("1", "position", "group_size")] if numbered else []
+    totals += [(column, f"{column}_so_far", f"{column}_total") for column in sums]
+    carries, added = {}, {}
+    for value, so_far, total in totals:
+        carries[f"_{so_far}"] = Carry(f"sum({value})", "sum", BEFORE)
+        carries[f"_{total}"] = Carry(f"sum({value})", "sum", WHOLE)
+        added[so_far] = f"coalesce(_{so_far}, 0) + sum({value}) over ({block} {SO_FAR})"
+        added[total] = f"coalesce(_{total}, sum({value}) over ({block} {WHOLE}))"
+    shifts = [(column, f"previous_{column}", "lag", "max_by") for column in previous]
+    shifts += [(column, f"following_{column}", "lead", "min_by") for column in following]
+    for column, name, shift, at_edge in shifts:
+        carries[f"_{name}"] = Carry(f"{at_edge}({column}, struct({sequence}))", shift)
+        at_cut = f"{shift}(_block) over ({block}) is null"
+        added[name] = f"if({at_cut}, _{name}, {shift}({column}) over ({block}))"
+
+    # The blocks are written out once, so that the summaries and the windows see the same cuts.
+    cut = rows.repartitionByRange(*map(F.expr, [*keys, *order]))
+    cut = cut.withColumn("_block", F.spark_partition_id())
+    blocks, last = materialise_with(cut, F.max("_block"))
+    if last:
+        blocks = _carry_over_cuts(blocks, last + 1, keys, carries)
+    else:
+        blocks = blocks.selectExpr("*", *(f"null as {name}" for name in carries))
+    return blocks.selectExpr(*rows.columns, *(f"{sql} as {name}" for name, sql in added.items()))
+
+
+def _carry_over_cuts(
+    blocks: DataFrame, count: int, keys: Sequence[str], carries: dict[str, Carry]
+) -> DataFrame:
+    """Put each block in a partition of its own, with the carries for groups that span several."""
+    group = f"partition by {', '.join(keys)} order by _block" if keys else "order by _block"
+    place = f"struct({', '.join([*keys, '_block'])})"
+    summaries = (
+        blocks.groupBy(*keys, "_block")
+        .agg(*(F.expr(f"{carry.summary} as {name}") for name, carry in carries.items()))
+        .selectExpr(
+            f"{place} as _place",
+            f"count(*) over ({group} {WHOLE}) as _spanned",
+            *(
+                f"{carry.function}({name}) over ({group} {carry.frame}) as {name}"
+                for name, carry in carries.items()
+            ),
+        )
+        .where("_spanned > 1")
+    )
+    spread = blocks.repartitionById(count, "_block")
+    return spread.join(F.broadcast(summaries), F.expr(f"{place} = _place"), "left")

@@ -1,15 +1,19 @@
 """Judging inputs before a join: which are small, and which keys are too frequent for one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.operators.reshape import grand_total
-from haulsight.session import shuffle_partitions
+from haulsight.session import run_together, shuffle_partitions
 
 # Inputs below this size cannot overload a task, so they are not worth sampling.
 SMALL_INPUT_BYTES = 16 * 1024 * 1024
-MIN_ROWS_PER_SALT = 100_000
+MIN_HOT_KEY_ROWS = 200_000
 SAMPLE_FRACTION = 0.001
+# Salts are hashed to partitions, so each must be small for their collisions to even out.
+SALTS_PER_PARTITION = 16
 
 # Hot values of a key, null included, each with the number of salts to spread its rows over.
 HotKeys = dict[object, int]
@@ -31,12 +35,20 @@ def reads_little(rows: DataFrame) -> bool:
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The values of `key` that, by a sample of that column, would overfill a shuffle partition.
 
-    There are thus fewer of them than partitions. Each gets a salt per half partition it fills.
+    There are thus fewer of them than partitions. Each gets salts in proportion to its rows.
     """
     if reads_little(rows):
         return {}
     counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
     per_partition = grand_total(counts, "sum(count)") / shuffle_partitions(rows.sparkSession)
-    per_salt = F.greatest(per_partition / 2, F.lit(MIN_ROWS_PER_SALT * SAMPLE_FRACTION))
-    salts = counts.select(key, F.ceil(F.col("count") / per_salt).alias("salts"))
-    return dict(salts.where("salts > 2").collect())
+    hot = counts.where(f"count > {MIN_HOT_KEY_ROWS * SAMPLE_FRACTION}")
+    hot = hot.select(key, (F.col("count") / per_partition).alias("filled")).where("filled > 1")
+    return {value: round(filled) * SALTS_PER_PARTITION for value, filled in hot.collect()}
+
+
+def hot_join_keys(left: DataFrame, others: Sequence[DataFrame], key: str) -> list[HotKeys]:
+    """The `hot_keys` of each side of some left joins. Nulls on the right never reach a join."""
+    sides = [left, *(other.where(f"{key} is not null") for other in others)]
+    if all(map(reads_little, sides)):
+        return [{} for _ in sides]
+    return run_together(left.sparkSession, lambda rows: hot_keys(rows, key), sides)

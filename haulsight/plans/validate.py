@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulsight.operators.rules import InRange, NotNull, RefersTo, Rule, Unique, evaluate_rules
 from haulsight.schemas import FOREIGN_KEYS, SOURCE_COLUMNS, VALID_RANGES, key_of, staged_name
-from haulsight.sources.tables import Sources, read_sources, session_of, small_table
+from haulsight.sources.tables import Sources, session_of, small_table, sources_as_found
 from haulsight.sources.warehouse import Warehouse
 
 REPORT_TABLE = "validation_report"
@@ -36,31 +36,35 @@ class ValidationFailed(RuntimeError):
     """Checks failed while the gate was strict."""
 
 
-def _check_name(rule: Rule) -> str:
+def _check_names(rule: Rule) -> tuple[str, str]:
+    """The name of a rule's check, and the name under which it fails if it cannot be evaluated."""
     table = staged_name(rule.table)
+    column = f"{table}.{rule.column}"
     match rule:
         case NotNull():
-            return f"{table}.{rule.column}: null values"
+            return f"{column}: null values", f"{column}: null check"
         case Unique():
-            return f"{table}: duplicate {rule.column}s"
+            return f"{table}: duplicate {rule.column}s", f"{column}: duplicate check"
         case InRange():
-            return f"{table}.{rule.column}: range [{rule.low}, {rule.high}]"
+            return f"{column}: range [{rule.low}, {rule.high}]", f"{column}: range check"
         case RefersTo():
-            return f"{table}.{rule.column} → {staged_name(rule.parent_table)}"
+            parent = staged_name(rule.parent_table)
+            return f"{column} → {parent}", f"{table} → {parent}"
 
 
 def check_sources(sources: Sources) -> DataFrame:
     """The report: `check`, `status` and `detail` for nulls, duplicates, ranges and references.
 
-    A table has a row for each column with nulls, or one row saying that it has none.
+    A table has a row for each column with nulls, or one row saying that it has none. A check that
+    cannot be evaluated, for want of its table or column, fails alone with the error as detail.
     """
     wording = small_table(
         session_of(sources),
         [
-            (rule_no, type(rule).__name__, staged_name(rule.table), _check_name(rule))
+            (rule_no, type(rule).__name__, staged_name(rule.table), *_check_names(rule))
             for rule_no, rule in enumerate(SOURCE_RULES, start=1)
         ],
-        "rule_no int, kind string, table_name string, name string",
+        "rule_no int, kind string, table_name string, name string, error_name string",
     )
     # Failures sort first, so the leading null check of a table passes only if all of them do.
     leads = "row_number() over (partition by kind, table_name order by passed, rule_no) = 1"
@@ -72,7 +76,9 @@ def check_sources(sources: Sources) -> DataFrame:
         .where("kind != 'NotNull' or not passed or leads")
         .orderBy("rule_no")
         .selectExpr(
-            "if(kind = 'NotNull' and passed, table_name || ': no nulls', name) as check",
+            "case when error is not null then error_name"
+            " when kind = 'NotNull' and passed then table_name || ': no nulls'"
+            " else name end as check",
             "if(passed, 'PASS', 'FAIL') as status",
             f"if(passed, '', coalesce(error, {DETAIL_SQL})) as detail",
         )
@@ -104,12 +110,12 @@ def validate_sources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check whole tables for nulls, duplicate keys, values out of range and broken references."""
-    return validate(Warehouse(spark, output_dir), read_sources(spark, data_dir))
+    return validate(Warehouse(spark, output_dir), sources_as_found(spark, data_dir))
 
 
 def validation_gate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Sum up the validation report in one row that says whether it is safe to go on."""
-    sources = read_sources(spark, data_dir)
+    sources = sources_as_found(spark, data_dir)
     return summarise_report(validate(Warehouse(spark, output_dir), sources, strict))

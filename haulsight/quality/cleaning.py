@@ -10,6 +10,7 @@ from haulsight.operators.joins import (
     matching_join,
     plain_join,
 )
+from haulsight.operators.skew import hot_join_keys
 from haulsight.plans.transform import score_joined
 from haulsight.schemas import SOURCE_COLUMNS, VALID_RANGES, key_of
 from haulsight.session import materialise, run_together
@@ -82,7 +83,8 @@ def clean_analytical_rows(sources: Sources) -> DataFrame:
     )
     like = sources["trips"]
     rows = plain_join(clean["trips"], clean["environment"].hint("merge"), ["trip_id"], "inner")
-    rows = matching_join(rows, [incidents.hint("merge")], "trip_id", keys_like=like)
+    hot = hot_join_keys(like, [incidents], "trip_id")
+    rows = matching_join(rows, [incidents.hint("merge")], "trip_id", hot)
     rows = lookup_join(rows, drivers, "driver_id", "inner", keys_like=like)
     return score_joined(lookup_join(rows, vehicles, "vehicle_id", "inner", keys_like=like))
 

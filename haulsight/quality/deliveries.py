@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulsight.functions import csv_fields
 from haulsight.operators.joins import lookup_join
-from haulsight.operators.ordered import sort_groups
+from haulsight.operators.ordered import along_groups
 from haulsight.plans.ingest import QUARANTINE_TABLE
 from haulsight.schemas import SOURCE_COLUMNS
 from haulsight.session import materialise
@@ -45,18 +45,14 @@ def find_rejected_lines(lines: DataFrame) -> DataFrame:
 
 def compare_headers(lines: DataFrame) -> DataFrame:
     """For each delivered file, how its header differs from the required one and from the last."""
-    files = sort_groups(archived_headers(lines), ["source"], ["delivery_id"])
-    return (
-        files.lag("names", "previous_names")
-        .rows()
-        .selectExpr(
-            "delivery_id",
-            "source || '.csv' as file_name",
-            "array_join(missing, ',') as missing_columns",
-            "array_join(array_sort(array_except(names, required)), ',') as extra_columns",
-            "array_intersect(names, required) != array_intersect(required, names) as reordered",
-            "names != previous_names as changed",
-        )
+    files = along_groups(archived_headers(lines), ["source"], ["delivery_id"], previous=["names"])
+    return files.selectExpr(
+        "delivery_id",
+        "source || '.csv' as file_name",
+        "array_join(missing, ',') as missing_columns",
+        "array_join(array_sort(array_except(names, required)), ',') as extra_columns",
+        "array_intersect(names, required) != array_intersect(required, names) as reordered",
+        "names != previous_names as changed",
     )
 
 

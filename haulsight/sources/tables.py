@@ -31,16 +31,32 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*(column(name, kind) for name, kind in TABLE_COLUMNS[table].items()))
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan `<data_dir>/<table>.parquet`, which may be a file or a folder of files.
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """`<data_dir>/<table>.parquet`, which may be a file or a folder of files.
 
-    The output folder of a load serves as a data folder too: its staged tables are then read.
+    The output folder of a load serves as a data folder too: its staged tables are then meant.
     """
     path = f"{data_dir}/{table}.parquet"
     stored = f"{data_dir}/{staged_name(table) if table in SOURCE_COLUMNS else table}"
-    if SharedPath(spark, f"{stored}/{SCHEMA_FILE}").exists():
-        path = path if SharedPath(spark, path).exists() else stored
-    return conform(spark.read.schema(ddl(TABLE_COLUMNS[table])).parquet(path), table)
+    if SharedPath(spark, path).exists():
+        return path
+    return stored if SharedPath(spark, f"{stored}/{SCHEMA_FILE}").exists() else path
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Scan a table of a data folder, with its declared columns."""
+    reader = spark.read.schema(ddl(TABLE_COLUMNS[table]))
+    return conform(reader.parquet(table_path(spark, data_dir, table)), table)
+
+
+def sources_as_found(spark: SparkSession, data_dir: str) -> Sources:
+    """Those of the five sources that a data folder has, with whatever columns they have."""
+    paths = {source: table_path(spark, data_dir, source) for source in SOURCE_COLUMNS}
+    return {
+        source: spark.read.parquet(path)
+        for source, path in paths.items()
+        if SharedPath(spark, path).exists()
+    }
 
 
 def read_sources(spark: SparkSession, data_dir: str, *tables: str) -> Sources:

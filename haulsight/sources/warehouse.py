@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
-from threading import Lock
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from haulsight.sources.files import SharedPath
 from haulsight.sources.tables import SCHEMA_FILE
 
 # The catalog cannot replace a Parquet table in one step, so threads take turns.
-_catalog_lock = Lock()
+_catalog_lock = RLock()
 
 
 class MissingTableError(LookupError):
@@ -75,6 +75,9 @@ class Warehouse:
         self.after_write = after_write
 
     def path(self, name: str) -> str:
+        """The folder of a table. It lies strictly below the root, since writing replaces it."""
+        if {"", ".", ".."} & set(name.split("/")):
+            raise ValueError(f"{name!r} does not name a folder inside the warehouse")
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
@@ -120,6 +123,8 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to the table, creating it if need be."""
+        # Marked first: the table is valid while empty, and rows must never lie in an unmarked one.
+        self._mark(name, rows.schema)
         folder_writer(rows, partition_by).parquet(self.path(name), mode="append")
         self._finish(name, rows.schema)
 
@@ -134,7 +139,7 @@ class Warehouse:
     def register(self, name: str, partition_by: Sequence[str] = ()) -> None:
         """Make the table known to SQL by its name: an external table of the current database."""
         spark, catalog = self.spark, self.spark.catalog
-        table = f"{quoted(catalog.currentDatabase())}.{quoted(name)}"
+        table = self._catalog_name(name)
         columns = self.schema(name).toNullable().toDDL()
         layout = f"partitioned by ({', '.join(partition_by)})" if partition_by else ""
         with _catalog_lock:
@@ -149,12 +154,24 @@ class Warehouse:
             if partition_by:
                 catalog.recoverPartitions(table)
 
+    def by_name(self, name: str) -> DataFrame:
+        """`register` an unpartitioned table and read it through the catalog, as SQL users do."""
+        with _catalog_lock:
+            self.register(name)
+            return self.spark.table(self._catalog_name(name))
+
+    def _catalog_name(self, name: str) -> str:
+        return f"{quoted(self.spark.catalog.currentDatabase())}.{quoted(name)}"
+
     def _schema_file(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path(name)}/{SCHEMA_FILE}")
 
-    def _finish(self, name: str, schema: StructType) -> None:
+    def _mark(self, name: str, schema: StructType) -> None:
         schema_file = self._schema_file(name)
         if not schema_file.exists():
             schema_file.create(schema.json())
+
+    def _finish(self, name: str, schema: StructType) -> None:
+        self._mark(name, schema)
         if self.after_write:
             self.after_write(name)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.dates import MONTH_COLUMNS, week_of, with_month
 from haulsight.operators.joins import lookup_join
-from haulsight.operators.ordered import sort_groups
+from haulsight.operators.ordered import along_groups
 from haulsight.session import materialise, materialise_with
 from haulsight.sources.revisions import RevisableTable
 from haulsight.sources.warehouse import Warehouse
@@ -71,7 +71,7 @@ def count_recent(violations: DataFrame) -> DataFrame:
         .groupBy("driver_id", "violated_at")
         .agg(F.expr("sum(move) as move"))
     )
-    running = sort_groups(moves, ["driver_id"], ["violated_at"]).accumulate("move").rows()
+    running = along_groups(moves, ["driver_id"], ["violated_at"], sums=["move"])
     counts = running.selectExpr("driver_id", "violated_at", "move_so_far as violations_7d")
     return lookup_join(violations, counts, ["violated_at", "driver_id"], "inner")
 

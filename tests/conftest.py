@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         # On a few rows the JVM's optimising compiler costs more time than it saves.
         .config(
             "spark.driver.extraJavaOptions",
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            " -XX:+UseParallelGC -XX:+UseTransparentHugePages",
         )
         # A zone with daylight saving time shows up any result that depends on the zone.
         .config("spark.sql.session.timeZone", "America/Santiago")

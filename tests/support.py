@@ -146,7 +146,7 @@ def routes_of_large_inputs(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    limits = {"SMALL_INPUT_BYTES": 0, "SAMPLE_FRACTION": 1.0, "MIN_ROWS_PER_SALT": 1}
+    limits = {"SMALL_INPUT_BYTES": 0, "SAMPLE_FRACTION": 1.0, "MIN_HOT_KEY_ROWS": 2}
     with settings(spark, large), mock.patch.multiple(skew, **limits):
         yield
 

@@ -6,10 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulsight.operators.components import connected_components
-from haulsight.operators.joins import drop_matches, keep_matches, lookup_join, matching_join
-from haulsight.operators.ordered import sort_groups
-from haulsight.operators.skew import hot_keys
-from haulsight.plans.transform import analytical_rows
+from haulsight.operators.joins import (
+    drop_matches,
+    fetch_matches,
+    keep_matches,
+    lookup_join,
+    matching_join,
+)
+from haulsight.operators.ordered import along_groups
+from haulsight.operators.skew import SALTS_PER_PARTITION, hot_keys
+from haulsight.plans.transform import analytical_rows, join_sources
 from haulsight.sources.tables import read_sources, small_table
 from tests.support import bag, rows_of
 
@@ -30,7 +36,7 @@ def largest_share(rows):
 
 @pytest.mark.parametrize(("key", "value"), [("-5", -5), ("null", None)])
 def test_a_hot_key_gets_salts_in_proportion(spark, key, value):
-    assert hot_keys(keyed(spark, "a", 3000, key), "k") == {value: 6}
+    assert hot_keys(keyed(spark, "a", 3000, key), "k") == {value: 3 * SALTS_PER_PARTITION}
 
 
 @pytest.mark.parametrize("hot", ["5", "-5", "null"])
@@ -55,6 +61,23 @@ def test_a_hot_key_on_the_right_is_spread_too(spark):
     assert largest_share(matching_join(left, [right], "k")) < 1 / 3
 
 
+def test_a_trip_with_countless_incidents_does_not_overload_its_driver(spark):
+    trips = spark.range(700).selectExpr("id as trip_id", "id as driver_id")
+    sources = {
+        "trips": trips,
+        "drivers": trips.select("driver_id"),
+        "incidents": keyed(spark, "incident_id", 6000, "5").withColumnRenamed("k", "trip_id"),
+    }
+    assert largest_share(join_sources(sources)) < 1 / 3
+
+
+@pytest.mark.parametrize("wanted", [0, 3, 200])
+def test_fetching_by_few_or_many_id_ranges_loses_no_row(spark, wanted):
+    table = spark.range(-300, 300).selectExpr("nullif(id * 700000, 0) as k", "id as a")
+    few = spark.range(wanted).selectExpr("nullif((id * 3 - 3) * 700000, 0) as k")
+    assert bag(fetch_matches(table, few, "k")) == bag(table.join(few, "k", "left_semi"))
+
+
 def test_ids_may_be_text(spark, awkward_dir):
     def with_text_ids(rows):
         ids = [name for name in rows.columns if name.endswith("_id")]
@@ -68,15 +91,15 @@ def test_ids_may_be_text(spark, awkward_dir):
 @pytest.mark.parametrize("keys", [[], ["k"]])
 def test_sorted_groups_equal_windows(spark, keys):
     rows = keyed(spark, "at", 3000, "null").selectExpr("*", "at % 5 as n", "nullif(at % 4, 0) as v")
-    groups = sort_groups(rows, keys, ["at"])
-    assert groups.blocks.groupBy("_block").count().agg(F.max("count")).first()[0] < 600
-    result = groups.accumulate("n").stored().number().lag("v", "before").lead("v", "after")
+    added = {"numbered": True, "sums": ["n"], "previous": ["v"], "following": ["v"]}
+    result = along_groups(rows, keys, ["-at"], **added)
+    assert largest_share(result.where("position > 0")) < 1 / 5
     whole = "partition by k" if keys else ""
-    in_order = f"over ({whole} order by at)"
-    assert bag(result.rows()) == bag(
+    in_order = f"over ({whole} order by at desc)"
+    assert bag(result) == bag(
         rows.selectExpr(
             "*",
-            *(f"sum({value}) {over}" for value in "n1" for over in (in_order, f"over ({whole})")),
+            *(f"sum({value}) {over}" for value in "1n" for over in (in_order, f"over ({whole})")),
             f"lag(v) {in_order}",
             f"lead(v) {in_order}",
         )

@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from contextlib import nullcontext
 
 import pytest
 
@@ -9,7 +10,7 @@ from haulsight.analytics.ranking import ranked_risk_factors
 from haulsight.plans.transform import read_analytical, store_analytical
 from haulsight.plans.validate import check_sources
 from haulsight.sources.tables import read_sources
-from tests.support import plan_of, settings
+from tests.support import plan_of, routes_of_large_inputs, settings
 
 
 def operators(rows, name):
@@ -39,8 +40,11 @@ def test_headline_jobs_scan_each_source_once_and_stay_in_the_jvm(spark, small_di
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(rows))
 
 
-def test_only_the_columns_in_use_are_read(spark, small_dir):
-    schemas = re.findall(r"ReadSchema: (.*)", plan_of(weather_incident_rate(spark, small_dir)))
+@pytest.mark.parametrize("routes", [nullcontext, routes_of_large_inputs])
+def test_only_the_columns_in_use_are_read(spark, awkward_dir, routes):
+    with routes(spark):
+        plan = plan_of(weather_incident_rate(spark, awkward_dir))
+    schemas = re.findall(r"ReadSchema: (.*)", plan)
     columns = set(re.findall(r"(\w+):", " ".join(schemas)))
     assert columns == {"trip_id", "driver_id", "vehicle_id", "weather_condition", "incident_type"}
 
@@ -50,10 +54,11 @@ def test_the_incident_filter_reaches_the_scan(spark, small_dir):
     assert re.search(r"PushedFilters: .*IsNotNull\(incident_type\)", plan)
 
 
-def test_one_month_is_read_without_the_others(spark, warehouse, small_dir):
+def test_the_stored_table_is_read_by_month_and_not_joined_again(spark, warehouse, small_dir):
     stored = store_analytical(warehouse, read_sources(spark, small_dir))
     plan = plan_of(stored.where("year = 2024 and month = 3"))
     assert re.search(r"PartitionFilters: .*year#\d+ = 2024.*month#\d+ = 3", plan)
+    assert "Join" not in plan_of(kpi_summary(spark, warehouse.root))
 
 
 def test_validation_shares_scans_and_joins_no_source(spark, small_dir):

@@ -1,5 +1,5 @@
 from haulsight.operators.rules import InRange, NotNull, RefersTo, Unique
-from haulsight.plans.validate import check_sources
+from haulsight.plans.validate import check_sources, validate_sources
 from haulsight.quality.cleaning import quarantine_trips
 from haulsight.quality.repair import repair_sources
 from haulsight.quality.violations import check_rules, range_violations
@@ -51,11 +51,16 @@ def test_wording_of_large_counts_and_a_late_null(spark):
     assert report["stg_trips: no nulls"] == ("PASS", "")
 
 
-def test_a_missing_table_fails_only_its_own_checks(spark):
-    report = report_on(spark, trips=[], drivers=[], environment=[], incidents=[])
-    failed = {check: detail for check, (status, detail) in report.items() if status == "FAIL"}
-    assert set(failed.values()) == {"Unknown table vehicles"}
-    assert set(failed) == {check for check in report if "stg_vehicles" in check}
+def test_a_missing_table_or_column_fails_only_its_own_checks(spark, tmp_path):
+    for source in ("trips", "drivers", "environment", "incidents"):
+        rows = frame(spark, source, []).drop("distance_km")
+        rows.write.parquet(f"{tmp_path}/{source}.parquet")
+    report = validate_sources(spark, str(tmp_path)).collect()
+    failed = {check: detail for check, status, detail in report if status == "FAIL"}
+    for check in ("stg_trips.distance_km: null check", "stg_trips.distance_km: range check"):
+        assert failed.pop(check) == "Table trips has no column distance_km"
+    assert failed["stg_trips → stg_vehicles"] == "Unknown table vehicles"
+    assert set(failed) == {row.check for row in report if "stg_vehicles" in row.check}
 
 
 def test_passed_and_quarantined_trips_together_are_the_trips(spark, warehouse, awkward_dir):

@@ -26,6 +26,12 @@ def test_a_failed_write_leaves_no_finished_table(spark, warehouse):
         warehouse.read("numbers")
 
 
+@pytest.mark.parametrize("name", ["", "..", "exports/", "exports/../..", "/elsewhere"])
+def test_a_name_cannot_lead_out_of_its_folder(warehouse, name):
+    with pytest.raises(ValueError, match="inside the warehouse"):
+        warehouse.path(name)
+
+
 def test_months_that_are_not_written_survive(spark, warehouse):
     warehouse.replace_partitions("t", dated(spark, (1, 2024, 1), (2, 2024, 2)), MONTHS)
     warehouse.replace_partitions("t", dated(spark, (3, 2024, 1), (4, None, None)), MONTHS)
@@ -71,6 +77,17 @@ def test_another_csv_reader_gets_every_text_back(spark, tmp_path):
     assert bag(records) == bag((text or "", number) for text, number in rows)
 
 
+def test_an_export_without_rows_has_its_header(spark, tmp_path):
+    assert export_csv(dated(spark), str(tmp_path)).count() == 0
+    assert [path.read_text() for path in tmp_path.glob("*.csv")] == ["id,year,month\n"]
+
+
+def test_exported_times_keep_their_microseconds(spark, tmp_path):
+    moment = "'2026-01-31 23:59:59.000001'"
+    rows = spark.sql(f"select timestamp {moment} as zoned, timestamp_ntz {moment} as plain")
+    assert rows_of(export_csv(rows, str(tmp_path))) == rows_of(rows)
+
+
 def test_a_lone_null_is_still_a_record(spark, tmp_path):
     back = export_csv(small_table(spark, [("a",), (None,)], "text string"), str(tmp_path), True)
     assert rows_of(back) == [("a",), (None,)]
