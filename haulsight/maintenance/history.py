@@ -7,7 +7,7 @@ from haulsight.operators.joins import drop_matches, keep_matches, lookup_join
 from haulsight.operators.ordered import along_groups
 from haulsight.operators.reshape import latest_messages
 from haulsight.schemas import SOURCE_COLUMNS
-from haulsight.session import scratch_folder, temporary_steps
+from haulsight.session import temporary_folder, temporary_steps
 from haulsight.sources.replay import cut_into_loads
 from haulsight.sources.revisions import RevisableTable, id_bucket
 from haulsight.sources.tables import read_table
@@ -98,8 +98,9 @@ def attach_reported_fatigue(trips: DataFrame, updates: DataFrame) -> DataFrame:
 def driver_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Feed the recorded driver updates, load by load, into a table of validity periods."""
     warehouse, updates = Warehouse(spark, output_dir), read_table(spark, data_dir, "driver_updates")
-    for load in cut_into_loads(updates, scratch_folder(spark, "loads")):
-        history = update_history(warehouse, spark.read.schema(updates.schema).parquet(load))
+    with temporary_steps(spark):
+        for load in cut_into_loads(updates, temporary_folder(spark, "loads")):
+            history = update_history(warehouse, spark.read.schema(updates.schema).parquet(load))
     return history
 
 

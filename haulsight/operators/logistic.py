@@ -64,6 +64,7 @@ def fit_logistic(
     best = np.zeros((len(base_rates), len(ridge)))
     best[:, 0] = [np.log(rate / (1 - rate)) for rate in base_rates]
     best_loss, step = np.full(len(best), np.inf), np.zeros_like(best)
+    curvature = np.zeros_like(best)
     for _ in range(MAX_PASSES):
         trial = best + step
         loss, gradient, hessian = _derivatives(data, trial)
@@ -74,6 +75,9 @@ def fit_logistic(
         step /= 2
         step[better] = -np.linalg.solve(hessian[better] + np.diag(ridge), slope)[:, :, 0]
         best[better], best_loss[better] = trial[better], loss[better]
-        if better.all() and np.abs(step).max() < FINAL_STEP:
+        # A huge outlier keeps steps tiny far from the minimum, but its curvature keeps changing.
+        curvature, earlier = hessian.diagonal(axis1=1, axis2=2), curvature
+        settled = better.all() and np.allclose(curvature, earlier, rtol=0.1)
+        if settled and np.abs(step).max() < FINAL_STEP:
             return best + step
     raise ArithmeticError(f"The logistic regression did not converge in {MAX_PASSES} passes")

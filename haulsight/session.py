@@ -23,7 +23,7 @@ LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# The folders that `materialise` has made inside the innermost `temporary_steps` block.
+# The temporary folders made inside the innermost `temporary_steps` block.
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 
@@ -55,6 +55,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/haulsight/{context.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A `scratch_folder` that goes at the end of the enclosing `temporary_steps` block, if any."""
+    path = scratch_folder(spark, label)
+    _temporary_folders.get([]).append(path)
+    return path
+
+
 def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into shared scratch space and return a scan of the result.
 
@@ -62,24 +69,23 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     learns the true size of the result. The scan belongs to `spark`, if that is given.
     """
     spark = spark or rows.sparkSession
-    path = scratch_folder(spark, "step")
+    path = temporary_folder(spark, "step")
     rows.write.parquet(path, mode="errorifexists")
-    _temporary_folders.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialise_with(rows: DataFrame, *aggregates: Column) -> tuple:
     """The materialised rows, followed by aggregates over them that are taken during the write."""
     observation = Observation()
-    named = {f"aggregate_{i}": aggregate for i, aggregate in enumerate(aggregates)}
-    stored = materialise(rows.observe(observation, *(named[name].alias(name) for name in named)))
+    named = (aggregate.alias(f"aggregate_{i}") for i, aggregate in enumerate(aggregates))
+    stored = materialise(rows.observe(observation, *named))
     values = observation.get
-    return stored, *(values[name] for name in named)
+    return stored, *(values[f"aggregate_{i}"] for i in range(len(aggregates)))
 
 
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, the folders that `materialise` created inside it.
+    """Remove, at the end of the block, the temporary folders that were made inside it.
 
     For jobs that store their results, above all streams, which would otherwise fill the scratch
     space. Nothing materialised in the block can be read after it.

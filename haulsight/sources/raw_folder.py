@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.schemas import SOURCE_COLUMNS
-from haulsight.session import scratch_folder
+from haulsight.session import temporary_folder
 from haulsight.sources.files import SharedPath
 from haulsight.sources.tables import read_table, small_table
 
@@ -74,16 +74,17 @@ def list_deliveries(spark: SparkSession, raw_dir: str) -> Deliveries:
 
 
 def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every `line` of the files, which are read in splits, with its `file` and its place there.
+    """Every `line` of some files of one raw folder, with its `file` and its place there.
 
-    `part` and `offset` name the split, and `row` counts up by one along it.
+    Files are read in splits. `part` and `offset` name the split, and `row` counts up along it.
     """
     if not paths:
         schema = "file string, part string, offset bigint, row bigint, line string"
         return small_table(spark, [], schema)
-    path_end = "substring_index(_metadata.file_path, '/', -3)"
+    # The same as matching `FILE_IN_PATH`, at a fraction of the cost per line.
+    stem = f"substring_index(_metadata.file_path || '/', '.csv/', {paths[0].count('.csv/') + 1})"
     return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
-        f"regexp_extract({path_end}, r'{FILE_IN_PATH}', 1) as file",
+        f"substring_index({stem}, '/', -2) || '.csv' as file",
         "_metadata.file_name as part",
         "_metadata.file_block_start as offset",
         "monotonically_increasing_id() as row",
@@ -106,8 +107,8 @@ def unpack_lines(lines: DataFrame, raw_dir: str) -> None:
 def restore_raw_folder(spark: SparkSession, data_dir: str, only: str | None = None) -> str:
     """Unpack the data folder's archive of delivered lines, or `only` one source's files.
 
-    Returns the path of the new raw folder.
+    Returns the path of the new, temporary raw folder.
     """
-    raw_dir, lines = scratch_folder(spark, "raw"), read_table(spark, data_dir, "csv_lines")
+    raw_dir, lines = temporary_folder(spark, "raw"), read_table(spark, data_dir, "csv_lines")
     unpack_lines(lines.where(F.col("file_name") == f"{only}.csv") if only else lines, raw_dir)
     return raw_dir

@@ -121,7 +121,7 @@ class Maker:
         return '"{}"'.format(text.replace('"', '""')) if '"' in text or self.often(0.1) else text
 
     def csv_lines(self) -> list[list]:
-        rows = [[11, "readme.txt", 1, "A delivery without any source"], [12, "drivers.csv", 1, ""]]
+        rows = [[11, "Übersicht/*.txt", 1, "No source in this one"], [12, "drivers.csv", 1, ""]]
         for delivery_id in (3, 4, 9, 10, 100):
             for source in SOURCE_COLUMNS:
                 name = f"{source}.csv" if self.often(0.85) else f"{source.title()}.CSV"

@@ -8,6 +8,7 @@ from haulsight.functions.scores import RISK_COLUMNS
 from haulsight.jobs import JOBS
 from haulsight.models import score_models
 from haulsight.models.rates import LEVELS, fit_relativities
+from haulsight.operators.logistic import fit_logistic
 from haulsight.plans.transform import read_analytical
 from haulsight.sources.tables import small_table
 from tests.support import rows_of, run_all, stated
@@ -65,6 +66,16 @@ def test_the_odds_are_where_the_penalised_loss_is_flat(result, scored):
     assert set(odds.training_rows) == {len(scored)}
 
 
+@pytest.mark.parametrize("outlier", [1e4, 1e9])
+def test_an_outlier_that_fits_the_trend_changes_nothing(spark, outlier):
+    rows = [(float(n % 10), int(n * 7 % 13 < n % 10)) for n in range(300)]
+    fits = [
+        fit_logistic(small_table(spark, some, "x double, y int"), ["x"], "y", [0.3])[0]
+        for some in (rows, [*rows, (outlier, 1)])
+    ]
+    assert fits[1] == pytest.approx(fits[0])
+
+
 def test_the_stored_model_scores_rows(spark, warehouse, awkward_dir, scored):
     score_models.incident_model_odds(spark, awkward_dir, warehouse.root)
     rows = score_models.fully_scored(read_analytical(spark, awkward_dir))
