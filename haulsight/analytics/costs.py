@@ -8,7 +8,7 @@ from haulsight.functions.numeric import finite_sql, valid_sql
 from haulsight.operators.joins import lookup_join
 from haulsight.operators.ordered import along_groups
 from haulsight.operators.reshape import top_per_group
-from haulsight.plans.transform import read_analytical
+from haulsight.plans.transform import read_trip_facts
 from haulsight.sources.tables import read_table
 
 PERCENTILES = (25, 50, 75, 95)
@@ -93,7 +93,7 @@ def concentrate_costs(rows: DataFrame) -> DataFrame:
 
 def damage_cost_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact distribution of damage costs for each incident type and severity."""
-    return cost_percentiles(read_analytical(spark, data_dir))
+    return cost_percentiles(read_trip_facts(spark, data_dir))
 
 
 def costliest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +105,4 @@ def costliest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all drivers by their damage, to show how few of them account for most of the cost."""
-    return concentrate_costs(read_analytical(spark, data_dir))
+    return concentrate_costs(read_trip_facts(spark, data_dir))

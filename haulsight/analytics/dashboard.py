@@ -13,7 +13,7 @@ from haulsight.functions.numeric import percent_sql, rounded_sql
 from haulsight.functions.scores import CATEGORY_POINTS
 from haulsight.operators.ordered import along_groups
 from haulsight.operators.reshape import grand_total
-from haulsight.plans.transform import read_analytical
+from haulsight.plans.transform import read_analytical, read_trip_facts
 from haulsight.session import materialise_with
 from haulsight.sources.warehouse import Warehouse
 
@@ -212,17 +212,17 @@ def headline_figures(rows: DataFrame) -> DataFrame:
 
 def weather_incident_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the incident rate in each weather condition and mark the elevated ones."""
-    return rate_weather(read_analytical(spark, data_dir))
+    return rate_weather(read_trip_facts(spark, data_dir))
 
 
 def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give trips, incidents, mean damage and incident rate per weather condition."""
-    return summarise_weather(read_analytical(spark, data_dir))
+    return summarise_weather(read_trip_facts(spark, data_dir))
 
 
 def time_road_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give trips, incidents and incident rate per time of day and road type."""
-    return summarise_time_and_road(read_analytical(spark, data_dir))
+    return summarise_time_and_road(read_trip_facts(spark, data_dir))
 
 
 def incident_heatmap(
@@ -230,19 +230,19 @@ def incident_heatmap(
 ) -> DataFrame:
     """Give the incident rate of every time of day on every road type, also as a wide table."""
     warehouse = Warehouse(spark, output_dir)
-    cells = warehouse.replace("incident_heatmap", heatmap_cells(read_analytical(spark, data_dir)))
+    cells = warehouse.replace("incident_heatmap", heatmap_cells(read_trip_facts(spark, data_dir)))
     warehouse.replace("incident_heatmap_wide", widen_heatmap(cells))
     return cells.orderBy("row_position", "column_position")
 
 
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count incidents by severity and give each severity's share."""
-    return share_severities(read_analytical(spark, data_dir))
+    return share_severities(read_trip_facts(spark, data_dir))
 
 
 def incident_type_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count incidents by type, commonest first."""
-    counts = count_incidents_by(read_analytical(spark, data_dir), "incident_type")
+    counts = count_incidents_by(read_trip_facts(spark, data_dir), "incident_type")
     return counts.orderBy(F.desc("incident_count"), "incident_type")
 
 
@@ -253,9 +253,9 @@ def incident_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give trips, incidents, their rate, damage and injuries in one unrounded row."""
-    return fleet_totals(read_analytical(spark, data_dir)).select(*SUMMARY_ITEMS)
+    return fleet_totals(read_trip_facts(spark, data_dir)).select(*SUMMARY_ITEMS)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the dashboard's eight headline figures."""
-    return headline_figures(read_analytical(spark, data_dir))
+    return headline_figures(read_trip_facts(spark, data_dir))

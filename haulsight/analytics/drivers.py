@@ -13,7 +13,7 @@ from haulsight.functions.dates import week_of
 from haulsight.functions.numeric import valid_sql
 from haulsight.operators.joins import lookup_join
 from haulsight.operators.ordered import along_groups
-from haulsight.plans.transform import read_analytical
+from haulsight.plans.transform import read_trip_facts
 from haulsight.session import materialise
 from haulsight.sources.tables import read_table
 
@@ -150,7 +150,7 @@ def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_observed_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each driver's incidents with those expected from their weather, roads and hours."""
-    return compare_with_expectation(read_analytical(spark, data_dir))
+    return compare_with_expectation(read_trip_facts(spark, data_dir))
 
 
 def driver_rolling_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

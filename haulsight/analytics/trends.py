@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from haulsight.analytics.conditions import CONDITION_COLUMNS, INCIDENT_COST_SQL
 from haulsight.analytics.dashboard import rates_by
 from haulsight.functions.dates import MONTH_COLUMNS
-from haulsight.plans.transform import read_analytical
+from haulsight.plans.transform import read_analytical, read_trip_facts
 
 SPIKE_BASELINE_DAYS = 28
 SPIKE_MIN_BASELINE_ROWS = 100
@@ -92,12 +92,12 @@ def find_spikes(rows: DataFrame, z_limit: float = SPIKE_Z_LIMIT) -> DataFrame:
 
 def monthly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track rate and damage against the month before, the year before and a rolling quarter."""
-    return monthly_trend(read_analytical(spark, data_dir))
+    return monthly_trend(read_trip_facts(spark, data_dir))
 
 
 def rate_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each month's rate moved because conditions changed or because driving did."""
-    return break_down_changes(read_analytical(spark, data_dir))
+    return break_down_changes(read_trip_facts(spark, data_dir))
 
 
 def incident_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulsight.functions.numeric import finite_sql
 from haulsight.maintenance.merged_table import Changes, MergedTable, not_withdrawn
 from haulsight.operators.joins import drop_matches, fetch_matches, lookup_join
-from haulsight.plans.transform import join_sources, sources_for
+from haulsight.plans.transform import join_without_registers, sources_for
 from haulsight.session import materialise, temporary_steps
 from haulsight.sources.revisions import RunningTotals, sum_by
 from haulsight.sources.tables import Sources, read_sources, read_table
@@ -44,7 +44,7 @@ class WeatherTotals:
     def start(self) -> DataFrame:
         """Compute the totals in full unless they are stored already, and return them."""
         if not self.incidents.table.exists():
-            joined = join_sources(self.sources).where("weather_condition is not null")
+            joined = join_without_registers(self.sources).where("weather_condition is not null")
             measures = (f"{sql} as {name}" for name, sql in MEASURES.items())
             self.totals.advance(
                 0, joined.selectExpr("weather_condition", "1 as total_trips", *measures)
@@ -77,8 +77,8 @@ class WeatherTotals:
         )
         trips = fetch_matches(self.sources["trips"], affected, "trip_id")
         others = {table: self.sources[table] for table in ("drivers", "vehicles", "environment")}
-        joined = join_sources(sources_for(trips, others)).where("weather_condition is not null")
-        weather = joined.select("trip_id", "weather_condition")
+        joined = join_without_registers(sources_for(trips, others))
+        weather = joined.select("trip_id", "weather_condition").dropna()
         return lookup_join(weather, per_trip, "trip_id", "inner", keys_like=trips).drop("trip_id")
 
     def _publish(self) -> DataFrame:

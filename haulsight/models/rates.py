@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from haulsight.analytics.dashboard import rates_by
 from haulsight.functions.scores import CATEGORY_POINTS
 from haulsight.operators.reshape import grand_total
-from haulsight.plans.transform import read_analytical
+from haulsight.plans.transform import read_analytical, read_trip_facts
 from haulsight.session import materialise
 from haulsight.sources.tables import small_table
 
@@ -141,7 +141,7 @@ def forecast_regions(
 
 def condition_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit joint multipliers for weather, road and time of day, to check the hand-set scores."""
-    return fit_relativities(read_analytical(spark, data_dir))
+    return fit_relativities(read_trip_facts(spark, data_dir))
 
 
 def incident_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.functions.dates import week_of
-from haulsight.operators.joins import lookup_join
+from haulsight.operators.joins import fetch_matches, lookup_join
+from haulsight.operators.reshape import first_per_group
 from haulsight.session import materialise, materialise_with
 from haulsight.sources.revisions import RevisableTable
 from haulsight.sources.warehouse import Warehouse
@@ -16,67 +17,110 @@ REST_HOURS = 8
 REST = f"interval {REST_HOURS} hours"
 
 
-def form_sessions(reports: DataFrame) -> DataFrame:
-    """Group each driver's reports into sessions that end at a gap of more than `REST_HOURS`.
+def _as_spans(reports: DataFrame) -> DataFrame:
+    return reports.selectExpr(
+        "driver_id",
+        "recorded_at as first_report",
+        "recorded_at as last_report",
+        "1 as messages",
+        "int(speed_violation is true) as violations",
+        "0 as trip_count",
+        "trip_id",
+    )
+
 
+def merge_spans(spans: DataFrame) -> DataFrame:
+    """Merge each driver's spans into sessions that end at a gap of more than `REST_HOURS`.
+
+    A span is a report or a stored session. Its trips are given as a `trip_id` or a `trip_count`.
     No such gap fits inside a slot of that length, so gaps are sought between a driver's slots.
     There are three a day even for a shared account whose session never ends.
     """
     slot = ["driver_id", "day", "third"]
-    slotted = reports.selectExpr(
-        "*", "date(recorded_at) as day", f"hour(recorded_at) div {REST_HOURS} as third"
+    slotted = spans.selectExpr(
+        "*", "date(first_report) as day", f"hour(first_report) div {REST_HOURS} as third"
     )
-    in_order = "over (partition by driver_id order by earliest)"
-    continues = f"earliest <= lag(latest) {in_order} + {REST}"
+    in_order = "partition by driver_id order by earliest"
+    reached = f"max(latest) over ({in_order} rows between unbounded preceding and 1 preceding)"
     starts = (
         slotted.groupBy(*slot)
-        .agg(F.expr("min(recorded_at) as earliest"), F.expr("max(recorded_at) as latest"))
-        .selectExpr("*", f"if({continues}, null, earliest) as start")
-        .selectExpr(*slot, f"max(start) {in_order} as first_report")
+        .agg(F.expr("min(first_report) as earliest"), F.expr("max(last_report) as latest"))
+        .selectExpr("*", f"if(earliest <= {reached} + {REST}, null, earliest) as opens")
+        .selectExpr(*slot, f"max(opens) over ({in_order}) as start")
     )
     return (
         lookup_join(slotted, starts, slot, "inner")
-        .groupBy("driver_id", "first_report")
+        .groupBy("driver_id", F.expr("start as first_report"))
         .agg(
-            F.expr("max(recorded_at) as last_report"),
-            F.expr("count(*) as messages"),
-            F.expr("count(distinct trip_id) as trip_count"),
-            F.expr("count_if(speed_violation) as violations"),
+            F.expr("max(last_report) as last_report"),
+            F.expr("sum(messages) as messages"),
+            F.expr("sum(trip_count) + count(distinct trip_id) as trip_count"),
+            F.expr("sum(violations) as violations"),
         )
-        .withColumn("week", week_of("last_report"))
     )
 
 
-def _redraw_sessions(table: RevisableTable, reports: DataFrame, batch: DataFrame) -> None:
-    """Reopen the sessions of the batch's drivers from their earliest new report on."""
-    first_week = F.min(week_of("since"))
-    news, changed_from = materialise_with(
-        batch.groupBy("driver_id").agg(F.expr(f"min(recorded_at) - {REST} as since")), first_week
+def _spans_to_merge(carried: DataFrame, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The `carried` sessions as wholes, and the `fresh` reports one by one.
+
+    Where a fresh report's trip is in a carried session already, it moves from that session's
+    count into a span of its own, so that it is counted once.
+    """
+    known_trips = lookup_join(
+        fetch_matches(earlier, fresh, "trip_id"),
+        carried,
+        "driver_id",
+        "inner",
+        condition="recorded_at between first_report and last_report",
+    )
+    named = known_trips.select("driver_id", "first_report", "last_report", "trip_id").distinct()
+    return (
+        _as_spans(fresh)
+        .unionByName(carried.drop("week", "last_batch"), allowMissingColumns=True)
+        .unionByName(named.selectExpr("*", "0 as messages", "0 as violations", "-1 as trip_count"))
     )
-    if changed_from is None:
+
+
+def _stamped(sessions: DataFrame, batch_id: int) -> DataFrame:
+    stamps = {"last_batch": F.expr(f"{batch_id}L"), "week": week_of("last_report")}
+    return sessions.withColumns(stamps)
+
+
+def _extend_sessions(
+    table: RevisableTable, earlier: DataFrame, batch: DataFrame, batch_id: int
+) -> None:
+    """Reopen each driver's sessions from their earliest new report on.
+
+    The first of these is carried over as a whole, however long it is. Only the reports after it
+    are read again, so the work follows the lateness of the batch and not the length of history.
+    """
+    news, first_week = materialise_with(
+        batch.groupBy("driver_id").agg(F.expr(f"min(recorded_at) - {REST} as since")),
+        F.min(week_of("since")),
+    )
+    if first_week is None:
         return
-    folders = {folder for folder in table.folders() if folder >= f"week={changed_from}"}
+    folders = {folder for folder in table.folders() if folder >= f"week={first_week}"}
     marked = lookup_join(table.read(folders), news, "driver_id")
     reopened = F.expr("coalesce(last_report >= since, false)")
-    reach, read_from = materialise_with(
-        marked.where(reopened)
-        .selectExpr("driver_id", "first_report as recorded_at")
-        .unionByName(batch.select("driver_id", "recorded_at"))
-        .groupBy("driver_id")
-        .agg(F.expr("min(recorded_at) as since")),
-        first_week,
+    carried, last_batch = materialise_with(
+        first_per_group(marked.where(reopened).drop("since"), ["driver_id"], ["first_report"]),
+        F.max("last_batch"),
     )
-    recent = reports.where(f"week >= date'{read_from}'")
-    reread = lookup_join(recent, reach, "driver_id", "inner", condition="recorded_at >= since")
-    closed = marked.where(~reopened).drop("since")
-    table.rewrite(closed.unionByName(form_sessions(materialise(reread))), folders)
+    if last_batch == batch_id:
+        return
+    recent, after = earlier.where(f"week >= date'{first_week}'"), "recorded_at > last_report"
+    reread = lookup_join(recent, carried.drop("week"), "driver_id", "inner", condition=after)
+    fresh = materialise(batch.unionByName(reread.select(*batch.columns)))
+    sessions = _stamped(merge_spans(_spans_to_merge(carried, earlier, fresh)), batch_id)
+    table.rewrite(marked.where(~reopened).drop("since").unionByName(sessions), folders)
 
 
 def track_sessions(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
     """Keep a table of sessions, by the week in which they end, that late reports can still change.
 
-    Spark's session windows need a watermark or a full rewrite on every batch. Here a batch
-    rereads only the reports of the sessions that it may extend or join.
+    Spark's session windows need a watermark or a full rewrite on every batch. Here a session
+    records the last batch that changed it, by which a repeated batch is recognised.
     """
     table = RevisableTable(warehouse, SESSION_TABLE, ["week"])
     current = "driver_id is not null and datediff(date(recorded_at), trip_date) in (0, 1)"
@@ -89,16 +133,17 @@ def track_sessions(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
     def extend(batch: DataFrame, batch_id: int) -> None:
         warehouse.append_batch(REPORT_TABLE, batch, batch_id, ["week"])
         if table.exists():
-            _redraw_sessions(table, warehouse.read(REPORT_TABLE), batch)
+            earlier = warehouse.read(REPORT_TABLE).where(f"batch_id < {batch_id}")
+            _extend_sessions(table, earlier, batch, batch_id)
         else:
-            table.create_if_missing(form_sessions(batch))
+            table.create_if_missing(_stamped(merge_spans(_as_spans(batch)), batch_id))
 
     return for_each_batch(warehouse, SESSION_TABLE, stream, extend)
 
 
 def duty_sessions(warehouse: Warehouse) -> DataFrame:
     """The stored sessions, the unfinished ones included."""
-    return warehouse.read(SESSION_TABLE).drop("week")
+    return warehouse.read(SESSION_TABLE).drop("week", "last_batch")
 
 
 SESSIONS = Stream(track_sessions, ["trip_feed"])

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             " -XX:+UseParallelGC -XX:+UseTransparentHugePages",
         )
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # A zone with daylight saving time shows up any result that depends on the zone.
         .config("spark.sql.session.timeZone", "America/Santiago")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))

@@ -7,10 +7,10 @@ import pytest
 
 from haulsight.analytics.dashboard import incident_detail, kpi_summary, weather_incident_rate
 from haulsight.analytics.ranking import ranked_risk_factors
-from haulsight.plans.transform import read_analytical, store_analytical
+from haulsight.plans.transform import read_analytical, read_trip_facts, store_analytical
 from haulsight.plans.validate import check_sources
 from haulsight.sources.tables import read_sources
-from tests.support import plan_of, routes_of_large_inputs, settings
+from tests.support import plan_of, routes_of_large_inputs, settings, write_tables
 
 
 def operators(rows, name):
@@ -28,6 +28,13 @@ def test_large_registers_are_not_broadcast(spark, small_dir):
         assert "Broadcast" not in plan_of(read_analytical(spark, small_dir))
 
 
+def test_a_large_register_that_only_multiplies_rows_costs_no_shuffle(spark, tmp_path):
+    drivers = [{"driver_id": number * 7919} for number in [*range(50_000), 1]]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        rows = read_trip_facts(spark, write_tables(tmp_path, drivers=drivers))
+        assert operators(rows, "BroadcastHashJoin") == 2
+
+
 def test_salted_joins_by_trip_still_share_their_shuffle(spark, awkward_dir, as_if_large):
     plan = plan_of(read_analytical(spark, awkward_dir))
     assert len(re.findall(r"hashpartitioning\(\w*trip_id#\w+, \w*_salt", plan)) == 3

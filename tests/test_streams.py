@@ -87,6 +87,8 @@ def test_a_late_report_joins_two_stored_sessions(warehouse, deliver):
     assert sessions() == [(date(2026, 1, 4), 1, 1), (date(2026, 1, 5), 1, 1)]
     deliver("driver_sessions", (8, 2), (0, 1))
     assert sessions() == [(date(2026, 1, 5), 3, 2)]
+    deliver("driver_sessions", (-8, 2), (15, 3), (25, 1))
+    assert sessions() == [(date(2026, 1, 5), 5, 3), (date(2026, 1, 5), 1, 1)]
 
 
 def test_late_reports_complete_and_take_back_an_alert(warehouse, deliver):
