@@ -8,7 +8,7 @@ from haulsight.functions.numeric import finite_sql, valid_sql
 from haulsight.operators.joins import lookup_join
 from haulsight.operators.ordered import along_groups
 from haulsight.operators.reshape import top_per_group
-from haulsight.plans.transform import read_trip_facts
+from haulsight.plans.analytical import read_trip_facts
 from haulsight.sources.tables import read_table
 
 PERCENTILES = (25, 50, 75, 95)

@@ -13,7 +13,7 @@ from haulsight.functions.numeric import percent_sql, rounded_sql
 from haulsight.functions.scores import CATEGORY_POINTS
 from haulsight.operators.ordered import along_groups
 from haulsight.operators.reshape import grand_total
-from haulsight.plans.transform import read_analytical, read_trip_facts
+from haulsight.plans.analytical import read_analytical, read_trip_facts
 from haulsight.session import materialise_with
 from haulsight.sources.warehouse import Warehouse
 

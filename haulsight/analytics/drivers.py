@@ -13,7 +13,7 @@ from haulsight.functions.dates import week_of
 from haulsight.functions.numeric import valid_sql
 from haulsight.operators.joins import lookup_join
 from haulsight.operators.ordered import along_groups
-from haulsight.plans.transform import read_trip_facts
+from haulsight.plans.analytical import read_trip_facts
 from haulsight.session import materialise
 from haulsight.sources.tables import read_table
 

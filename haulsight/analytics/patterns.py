@@ -11,8 +11,8 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.plans.transform import read_analytical
-from haulsight.session import materialise, materialise_with, shuffle_partitions
+from haulsight.plans.analytical import read_analytical
+from haulsight.session import materialise_with
 
 COLUMNS = (
     "cargo_weight_compliance",
@@ -28,6 +28,7 @@ COLUMNS = (
 MIN_SUPPORT_PERCENT = 2
 SLOT_BITS = 6
 COLUMNS_PER_PASS = 3
+PROFILES_PER_TASK = 30_000
 SUMS = ("sum(row_count) as row_count", "sum(incident_rows) as incident_rows")
 
 
@@ -90,9 +91,11 @@ def mine_conditions(rows: DataFrame) -> DataFrame:
     )
     support = max(1, -(-all_incidents * MIN_SUPPORT_PERCENT // 100))
     values = _frequent_values(profiles, support)
-    packed = materialise(profiles.groupBy(_pack(values).alias("profile")).agg(*map(F.expr, SUMS)))
-    # Few bytes but much work per row, so the profiles are spread over all partitions.
-    packed = packed.repartition(shuffle_partitions(rows.sparkSession), "profile")
+    packed, profile_count = materialise_with(
+        profiles.groupBy(_pack(values).alias("profile")).agg(*map(F.expr, SUMS)), F.count("*")
+    )
+    # Few bytes but much work per row, so the profiles are spread by their number and not size.
+    packed = packed.repartition(1 + profile_count // PROFILES_PER_TASK, "profile")
 
     frequent: list[int] = []
     for settled in range(0, len(COLUMNS), COLUMNS_PER_PASS):

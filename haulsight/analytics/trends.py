@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from haulsight.analytics.conditions import CONDITION_COLUMNS, INCIDENT_COST_SQL
 from haulsight.analytics.dashboard import rates_by
 from haulsight.functions.dates import MONTH_COLUMNS
-from haulsight.plans.transform import read_analytical, read_trip_facts
+from haulsight.plans.analytical import read_analytical, read_trip_facts
 
 SPIKE_BASELINE_DAYS = 28
 SPIKE_MIN_BASELINE_ROWS = 100

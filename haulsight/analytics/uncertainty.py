@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from haulsight.analytics.ranking import TOP_FACTORS
 from haulsight.functions.numeric import finite_sql
 from haulsight.functions.scores import MID_SCALE, RISK_COLUMNS
-from haulsight.plans.transform import read_analytical
+from haulsight.plans.analytical import read_analytical
 from haulsight.sources.tables import small_table
 
 BUCKETS = 1024

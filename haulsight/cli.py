@@ -99,6 +99,7 @@ def run_batch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def prepare_stream(warehouse: Warehouse, args: argparse.Namespace) -> StreamJob:
+    """The stream of a `watch` or `follow` command, ready to start."""
     if args.command == "watch":
         return watch_raw_folder(warehouse, args.raw)
     spark, stream = warehouse.spark, STREAMS[args.stream]
@@ -107,6 +108,7 @@ def prepare_stream(warehouse: Warehouse, args: argparse.Namespace) -> StreamJob:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command and return its exit status."""
     args = build_parser().parse_args(argv)
     if args.command == "jobs":
         for topic, jobs in TOPICS.items():

@@ -6,12 +6,8 @@ from pyspark.sql import functions as F
 from haulsight.functions.dates import MONTH_COLUMNS, month_label, with_month
 from haulsight.operators.joins import drop_matches, fetch_matches
 from haulsight.operators.reshape import latest_messages
-from haulsight.plans.transform import (
-    ANALYTICAL_TABLE,
-    analytical_rows,
-    sources_for,
-    store_analytical,
-)
+from haulsight.plans.analytical import ANALYTICAL_TABLE, analytical_rows, sources_for
+from haulsight.plans.transform import store_analytical
 from haulsight.session import materialise, materialise_with, temporary_steps
 from haulsight.sources.revisions import RevisableTable
 from haulsight.sources.tables import Sources, conform, read_sources, read_table

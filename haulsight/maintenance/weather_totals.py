@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulsight.functions.numeric import finite_sql
 from haulsight.maintenance.merged_table import Changes, MergedTable, not_withdrawn
 from haulsight.operators.joins import drop_matches, fetch_matches, lookup_join
-from haulsight.plans.transform import join_without_registers, sources_for
+from haulsight.plans.analytical import join_without_registers, sources_for
 from haulsight.session import materialise, temporary_steps
 from haulsight.sources.revisions import RunningTotals, sum_by
 from haulsight.sources.tables import Sources, read_sources, read_table

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from haulsight.analytics.dashboard import rates_by
 from haulsight.functions.scores import CATEGORY_POINTS
 from haulsight.operators.reshape import grand_total
-from haulsight.plans.transform import read_analytical, read_trip_facts
+from haulsight.plans.analytical import read_analytical, read_trip_facts
 from haulsight.session import materialise
 from haulsight.sources.tables import small_table
 

@@ -13,7 +13,7 @@ from haulsight.analytics.score_quality import value_counts
 from haulsight.models.score_models import fully_scored
 from haulsight.operators.ordered import along_groups
 from haulsight.operators.reshape import first_per_group
-from haulsight.plans.transform import read_analytical
+from haulsight.plans.analytical import read_analytical
 from haulsight.session import materialise, materialise_with, temporary_steps
 from haulsight.sources.tables import small_table
 

@@ -13,7 +13,7 @@ from haulsight.functions.numeric import all_finite
 from haulsight.functions.scores import MID_SCALE, RISK_COLUMNS
 from haulsight.operators.cross_products import pairwise_scatter
 from haulsight.operators.logistic import fit_logistic
-from haulsight.plans.transform import read_analytical
+from haulsight.plans.analytical import read_analytical
 from haulsight.session import materialise, temporary_steps
 from haulsight.sources.tables import small_table
 from haulsight.sources.warehouse import Warehouse

@@ -12,7 +12,8 @@ from haulsight.analytics.dashboard import (
 )
 from haulsight.analytics.ranking import TOP_FACTORS, present_ranking, rank_factors
 from haulsight.operators.reshape import union_all
-from haulsight.plans.transform import ANALYTICAL_TABLE, store_analytical
+from haulsight.plans.analytical import ANALYTICAL_TABLE
+from haulsight.plans.transform import store_analytical
 from haulsight.session import materialise, temporary_steps
 from haulsight.sources.tables import read_sources
 from haulsight.sources.warehouse import Warehouse

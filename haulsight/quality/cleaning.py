@@ -11,7 +11,7 @@ from haulsight.operators.joins import (
     plain_join,
 )
 from haulsight.operators.skew import hot_join_keys
-from haulsight.plans.transform import score_joined
+from haulsight.plans.analytical import score_joined
 from haulsight.schemas import SOURCE_COLUMNS, VALID_RANGES, key_of
 from haulsight.session import materialise, run_together
 from haulsight.sources.tables import Sources, read_sources, session_of

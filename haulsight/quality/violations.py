@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulsight.operators.joins import keep_matches
 from haulsight.operators.reshape import union_all
 from haulsight.operators.rules import InRange, NotNull, RefersTo, Rule, Unique, evaluate_rules
-from haulsight.plans.transform import JOIN_KEYS, join_sources
+from haulsight.plans.analytical import JOIN_KEYS, join_sources
 from haulsight.schemas import FOREIGN_KEYS, VALID_RANGES, key_of
 from haulsight.session import materialise, run_together
 from haulsight.sources.tables import Sources, read_sources, session_of

@@ -36,6 +36,11 @@ def build_session() -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine, in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -48,7 +53,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="haulsight-"))
         root = context.getCheckpointDir()

@@ -8,7 +8,7 @@ from haulsight.operators.reshape import for_each, union_all
 from haulsight.plans.ingest import LOG_COLUMNS, audit_entries
 from haulsight.schemas import SOURCE_COLUMNS, ddl, key_of, staged_name
 from haulsight.session import run_together
-from haulsight.sources.csv_load import load_files
+from haulsight.sources.csv_load import FILE, load_files
 from haulsight.sources.files import SharedPath
 from haulsight.sources.raw_folder import (
     DELIVERY_IN_FILE,
@@ -18,7 +18,7 @@ from haulsight.sources.raw_folder import (
 )
 from haulsight.sources.tables import small_table
 from haulsight.sources.warehouse import Warehouse
-from haulsight.streaming.runner import StreamJob, for_each_batch
+from haulsight.streaming.runner import EVERY_FILE, StreamJob, for_each_batch
 
 LOG_TABLE = "arrival_log"
 QUARANTINE_TABLE = "arrival_quarantine"
@@ -33,19 +33,18 @@ def _with_extras_in_map(records: DataFrame, source: str) -> DataFrame:
 
 
 def arriving_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """A stream of the `delivery_id`, `source` and `path` of each file in a numbered delivery."""
+    """A stream of the `delivery_id`, `source` and `path` of delivered files, once per part."""
     listed = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(raw_dir, recursiveFileLookup=True, maxFileAge="36500d")
+        .load(raw_dir, **EVERY_FILE)
         .selectExpr(
             f"regexp_extract(path, r'{FILE_IN_PATH}', 1) as file",
             f"regexp_replace(path, r'{FILE_IN_PATH}', '$1') as path",
         )
         .where(f"file rlike r'{DELIVERY_IN_FILE}'")
     )
-    files = with_identity(listed).where(F.col("source").isin(*SOURCE_COLUMNS))
-    return files.dropDuplicates(["file"]).drop("file")
+    return with_identity(listed).where(F.col("source").isin(*SOURCE_COLUMNS)).drop("file")
 
 
 def watch_raw_folder(warehouse: Warehouse, raw_dir: str) -> StreamJob:
@@ -58,7 +57,8 @@ def watch_raw_folder(warehouse: Warehouse, raw_dir: str) -> StreamJob:
     spark = warehouse.spark
 
     def stage_files(batch: DataFrame, batch_id: int) -> None:
-        files = sorted(batch.collect())
+        earlier = _arrival_log(warehouse).where(f"batch_id < {batch_id}")
+        files = sorted(batch.distinct().join(earlier, list(FILE), "left_anti").collect())
         if not files:
             return
         load = load_files(spark, [file.path for file in files])
@@ -66,8 +66,8 @@ def watch_raw_folder(warehouse: Warehouse, raw_dir: str) -> StreamJob:
         for source in {file.source for file in files}:
             tables[staged_name(source)] = _with_extras_in_map(load.records(source), source)
         run_together(spark, lambda table: warehouse.append_batch(*table, batch_id), tables.items())
-        logged = _arrival_log(warehouse).where(f"batch_id < {batch_id}").count() if batch_id else 0
-        entries = audit_entries(load, [(f.delivery_id, f.source, True) for f in files], logged)
+        expected = [(file.delivery_id, file.source, True) for file in files]
+        entries = audit_entries(load, expected, earlier.count())
         warehouse.append_batch(LOG_TABLE, entries.repartition(1), batch_id)
 
     return for_each_batch(warehouse, "raw_folder", arriving_files(spark, raw_dir), stage_files)

@@ -8,6 +8,7 @@ never on the heap.
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haulsight.operators.skew import hot_keys
 from haulsight.schemas import TABLE_COLUMNS, ddl
-from haulsight.session import materialise, shuffle_partitions, temporary_steps
+from haulsight.session import is_local, materialise, shuffle_partitions, temporary_steps
 from haulsight.sources.replay import DEFAULT_LOADS, cut_into_loads, deliver_load
 from haulsight.sources.tables import conform, read_sources, read_table
 from haulsight.sources.warehouse import Warehouse
 
 BATCH_BYTES_PER_PARTITION = 32 * 1024 * 1024
+# By default a file source ignores files that are a week older than the newest one it has seen.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,6 +32,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings belong to the whole session, so streams start one at a time.
+_start_lock = Lock()
+
 
 def read_feed(
     spark: SparkSession, inbox: str, feed: str, thin_copies: bool = True, **options: str
@@ -38,8 +44,10 @@ def read_feed(
     A backlog is worked off in micro-batches of bounded size. `thin_copies` guards against a sender
     that repeats one message without end; it may be switched at any restart.
     """
-    limit = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": limit, **options}
+    options = {**EVERY_FILE, **options}
+    if "maxFilesPerTrigger" not in options:
+        limit = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+        options.setdefault("maxBytesPerTrigger", str(limit))
     messages = spark.readStream.schema(ddl(TABLE_COLUMNS[feed])).options(**options).parquet(inbox)
     if thin_copies and "message_id" in messages.columns:
         messages = _without_nearby_copies(messages)
@@ -83,9 +91,13 @@ class StreamJob:
     writer: DataStreamWriter
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start or resume, with a trigger such as `processingTime="1 minute"`."""
-        progress = self.warehouse.path(f"_progress/{self.name}")
-        with _defaults(self.warehouse.spark, STATE_SETTINGS):
+        """Start or resume, with a trigger such as `processingTime="1 minute"`.
+
+        The state has `spark.sql.shuffle.partitions` parts, locally one per core by default.
+        """
+        spark, progress = self.warehouse.spark, self.warehouse.path(f"_progress/{self.name}")
+        per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with _start_lock, _defaults(spark, STATE_SETTINGS | (per_core if is_local(spark) else {})):
             return self.writer.trigger(**trigger).start(checkpointLocation=progress)
 
     def catch_up(self) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulsight.functions.dates import MONTH_COLUMNS, with_month
 from haulsight.functions.scores import RISK_COLUMNS, with_scores
 from haulsight.operators.correlation import merge_moments, rank_scores, score_moments
-from haulsight.plans.transform import JOIN_KEYS, analytical_rows, join_sources, sources_for
+from haulsight.plans.analytical import JOIN_KEYS, analytical_rows, join_sources, sources_for
 from haulsight.quality.cleaning import flag_trip_faults
 from haulsight.schemas import TABLE_COLUMNS, ddl
 from haulsight.sources.revisions import RunningTotals, sum_by

@@ -7,7 +7,7 @@ import pytest
 
 from haulsight.analytics.extracts import approx_active_fleet, dashboard_sample
 from haulsight.analytics.uncertainty import SCORES, bootstrap_correlations
-from haulsight.plans.transform import read_analytical
+from haulsight.plans.analytical import read_analytical
 from haulsight.quality.profile import approx_measure_quantiles
 from haulsight.schemas import VALID_RANGES
 from tests.support import bag, duck, routes_of_large_inputs, stated

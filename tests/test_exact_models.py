@@ -9,7 +9,7 @@ from haulsight.jobs import JOBS
 from haulsight.models import score_models
 from haulsight.models.rates import LEVELS, fit_relativities
 from haulsight.operators.logistic import fit_logistic
-from haulsight.plans.transform import read_analytical
+from haulsight.plans.analytical import read_analytical
 from haulsight.sources.tables import small_table
 from tests.support import rows_of, run_all, stated
 

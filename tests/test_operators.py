@@ -15,7 +15,7 @@ from haulsight.operators.joins import (
 )
 from haulsight.operators.ordered import along_groups
 from haulsight.operators.skew import SALTS_PER_PARTITION, hot_keys
-from haulsight.plans.transform import analytical_rows, join_sources
+from haulsight.plans.analytical import analytical_rows, join_sources
 from haulsight.sources.tables import read_sources, small_table
 from tests.support import bag, rows_of
 

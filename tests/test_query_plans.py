@@ -7,7 +7,8 @@ import pytest
 
 from haulsight.analytics.dashboard import incident_detail, kpi_summary, weather_incident_rate
 from haulsight.analytics.ranking import ranked_risk_factors
-from haulsight.plans.transform import read_analytical, read_trip_facts, store_analytical
+from haulsight.plans.analytical import read_analytical, read_trip_facts
+from haulsight.plans.transform import store_analytical
 from haulsight.plans.validate import check_sources
 from haulsight.sources.tables import read_sources
 from tests.support import plan_of, routes_of_large_inputs, settings, write_tables

@@ -1,7 +1,7 @@
 import pytest
 
 from haulsight.cli import main
-from haulsight.plans.run import run_stages
+from haulsight.plans.run import open_run, run_stages
 from haulsight.sources.warehouse import Warehouse
 from tests.five_trips import FILES
 from tests.support import Stop, assert_same_table, local, run_all, stop_once_after, write_files
@@ -49,6 +49,7 @@ def test_a_strict_run_stores_the_report_and_ends_there(warehouse, raw, capsys):
     assert "11 of 25 checks failed" in capsys.readouterr().err
     assert warehouse.has("validation_report")
     assert not local(warehouse.path("risk_analytical")).exists()
+    assert not open_run(warehouse, raw).has_finished("ingest")
 
 
 def test_an_export_without_the_table_writes_nothing(warehouse, capsys):

@@ -1,5 +1,6 @@
 """Streams give the same tables however the feed is cut, and after a stop inside a batch."""
 
+import os
 import shutil
 from datetime import date, datetime, timedelta
 
@@ -71,7 +72,11 @@ def deliver(warehouse, tmp_path, empty_dir):
 
     def deliver(stream, *reports):
         rows = arrow_table("trip_feed", [report(*values) for values in reports])
-        pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        path = inbox / f"{len(list(inbox.iterdir()))}.parquet"
+        pq.write_table(rows, path)
+        if path.stem != "0":
+            # Late files were written long before they are moved in.
+            os.utime(path, (1e9, 1e9))
         places = ["--inbox", str(inbox.parent), "--data", empty_dir, "--output", warehouse.root]
         assert main(["follow", stream, *places]) == 0
 
