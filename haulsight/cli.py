@@ -15,6 +15,7 @@ from haulsight.plans.run import run_stages
 from haulsight.plans.transform import count_month_folders, transform
 from haulsight.plans.validate import ValidationFailed, validate
 from haulsight.session import build_session, temporary_steps
+from haulsight.sources.csv_records import Notation
 from haulsight.sources.tables import sources_as_found
 from haulsight.sources.warehouse import MissingTableError, Warehouse
 from haulsight.streaming import duty, incidents, register, speeding, trips
@@ -39,6 +40,8 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder of Parquet tables, or the output of a load"},
     "--inbox": {"required": True, "help": "folder with a subfolder of Parquet files per feed"},
     "--output": {"required": True, "help": "folder of the stored tables"},
+    "--text-ids": {"action": "store_true", "help": "ids are text, such as T-0042"},
+    "--date-format": {"help": "Spark pattern of the dates, if it is not yyyy-MM-dd"},
     "--strict": {"action": "store_true", "help": "stop if a check fails"},
     "--fresh": {"action": "store_true", "help": "start over and don't resume a stopped run"},
     "--snapshots": {"action": "store_true", "help": "load only each source's newest file"},
@@ -49,9 +52,10 @@ OPTIONS = {
     "job": {"choices": JOBS, "metavar": "job", "help": "one of those that 'jobs' lists"},
     "stream": {"choices": STREAMS},
 }
+RAW_FILES = ("--raw", "--text-ids", "--date-format")
 COMMANDS = {
-    "run": ("ingest, validate, transform and analyse", "--raw", "--strict", "--fresh", "--show"),
-    "ingest": ("load CSV files into the staged tables", "--raw", "--snapshots", "--show"),
+    "run": ("ingest, validate, transform and analyse", *RAW_FILES, "--strict", "--fresh", "--show"),
+    "ingest": ("load CSV files into the staged tables", *RAW_FILES, "--snapshots", "--show"),
     "validate": ("check the staged tables", "--strict", "--show"),
     "transform": ("build the analytical table", "--show"),
     "analyse": ("rank the risk factors and store the report", "--show"),
@@ -74,14 +78,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _raw(args: argparse.Namespace) -> tuple[str, Notation]:
+    return args.raw, Notation(args.text_ids, args.date_format)
+
+
 def run_batch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Do the work of a batch command and return the rows to show."""
     spark = warehouse.spark
     match args.command:
         case "run":
-            return run_stages(warehouse, args.raw, args.strict, resume=not args.fresh)
+            return run_stages(warehouse, *_raw(args), strict=args.strict, resume=not args.fresh)
         case "ingest":
-            return (ingest_snapshots if args.snapshots else ingest)(warehouse, args.raw)
+            return (ingest_snapshots if args.snapshots else ingest)(warehouse, *_raw(args))
         case "validate":
             return validate(warehouse, sources_as_found(spark, warehouse.root), args.strict)
         case "transform":

@@ -5,6 +5,8 @@ one spelling of null. A load that must account for every line needs the opposite
 Each function takes SQL for a string and returns SQL.
 """
 
+from haulsight.functions.sql_text import literal
+
 # Spellings of a missing value in spreadsheet and database exports.
 NULL_TOKENS = (
     "",
@@ -56,8 +58,13 @@ def unless_missing(text: str) -> str:
     return f"if({text} in ({tokens}), null, {text})"
 
 
-def typed(text: str, kind: str) -> str:
-    """The text as a value of the Spark type `kind`; null if it is not one."""
+def typed(text: str, kind: str, date_format: str | None = None) -> str:
+    """The text as a value of the Spark type `kind`; null if it is not one.
+
+    Dates are written yyyy-MM-dd, unless `date_format` gives another Spark datetime pattern.
+    """
+    if kind == "date" and date_format:
+        return f"try_to_date({text}, {literal(date_format)})"
     return {
         "string": text,
         "double": f"if({text} rlike r'{NUMERAL}', try_cast({text} as double), null)",

@@ -123,6 +123,6 @@ def explain_incident_model(
         explained = with_top_factors(explain_trips(warehouse, read_sources(spark, data_dir)))
         trips = warehouse.replace("trip_explanations", explained)
     overall = warehouse.replace("factor_importance", with_top_factors(overall_importance(trips)))
-    return overall.selectExpr("'overall' as scope", "bigint(null) as trip_id", "*").unionByName(
+    return overall.selectExpr("'overall' as scope", "null as trip_id", "*").unionByName(
         trips.selectExpr("'trip' as scope", "*")
     )

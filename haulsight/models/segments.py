@@ -13,7 +13,7 @@ from haulsight.sources.warehouse import Warehouse
 HABITS = ("mean_km", "night_share", "speeding_share")
 SEGMENTS = 4
 SEEDS = (1, 2, 3)
-DRIVERS_PER_TASK = 250_000
+DRIVERS_PER_TASK = 20_000
 
 
 def driving_habits(trips: DataFrame) -> DataFrame:

@@ -11,12 +11,12 @@ from haulsight.schemas import SOURCE_COLUMNS
 from haulsight.session import materialise
 from haulsight.sources.csv_load import FILE
 from haulsight.sources.csv_records import (
-    REQUIRED_FIELDS,
     as_rejects,
     first_lines,
     lay_out,
     parse_lines,
     read_headers,
+    required_fields,
 )
 from haulsight.sources.tables import read_table
 from haulsight.sources.warehouse import Warehouse
@@ -38,7 +38,7 @@ def archived_headers(lines: DataFrame) -> DataFrame:
 def find_rejected_lines(lines: DataFrame) -> DataFrame:
     """Every archived line that cannot be loaded, with its place and the reason."""
     # Stored first, so that Spark sees how small the headers are and leaves the lines in place.
-    layouts = lay_out(materialise(archived_headers(lines)), REQUIRED_FIELDS)
+    layouts = lay_out(materialise(archived_headers(lines)), required_fields())
     parsed = parse_lines(source_lines(lines).where("line != ''"), layouts, FILE)
     return as_rejects(parsed.where("line_no > header_place.line_no"))
 

@@ -15,14 +15,16 @@ from haulsight.functions.sql_text import quoted
 from haulsight.operators.joins import lookup_join
 from haulsight.session import materialise, materialise_with
 from haulsight.sources.csv_records import (
-    REQUIRED_FIELDS,
+    USUAL_NOTATION,
     Field,
+    Notation,
     as_rejects,
     delivered_fields,
     first_lines,
     lay_out,
     parse_lines,
     read_headers,
+    required_fields,
 )
 from haulsight.sources.raw_folder import scan_lines, with_identity
 
@@ -32,15 +34,20 @@ SPLIT = (*FILE, "part", "offset")
 
 @dataclass(frozen=True)
 class Load:
-    """The parsed data `lines` of some files, their `headers`, and the fields `delivered`."""
+    """The parsed data `lines` of some files, their `headers`, and the fields `delivered`.
+
+    All sources are parsed into the same few columns, such as `bigint_0` and `string_2`. `slots`
+    has each field's number among its source's fields of that kind.
+    """
 
     lines: DataFrame
     headers: DataFrame
     delivered: Mapping[str, Sequence[Field]]
+    slots: Mapping[str, Mapping[Field, int]]
 
     def records(self, source: str) -> DataFrame:
         """A source's accepted lines: `delivery_id`, the required columns and any extra ones."""
-        slots = _slots(source, self.delivered[source])
+        slots = self.slots[source]
         accepted = self.lines.where(f"source = '{source}' and reason is null")
         return accepted.selectExpr(
             "delivery_id", *(f"{f.kind}_{slot} as {quoted(f.column)}" for f, slot in slots.items())
@@ -60,22 +67,24 @@ class Load:
         return headers.join(counts, list(FILE), "left")
 
 
-def load_files(spark: SparkSession, paths: Sequence[str]) -> Load:
+def load_files(
+    spark: SparkSession, paths: Sequence[str], notation: Notation = USUAL_NOTATION
+) -> Load:
     """Parse files of the raw folder, of any of the five sources, each by its own header."""
     lines = scan_lines(spark, paths)
     headers, variants = materialise_with(
         read_headers(with_identity(first_lines(lines, ["file"], ["part", "offset", "row"]))),
         F.expr("collect_set(struct(source, names))"),
     )
-    delivered = {
-        source: delivered_fields(source, [names for owner, names in variants if owner == source])
-        for source in REQUIRED_FIELDS
-    }
-    slots = {source: _slots(source, fields) for source, fields in delivered.items()}
+    delivered, slots = {}, {}
+    for source, required in required_fields(notation).items():
+        own = [names for owner, names in variants if owner == source]
+        delivered[source] = delivered_fields(required, own)
+        slots[source] = _number_by_kind([*required, *delivered[source]])
     used = sorted({(field.kind, slot) for own in slots.values() for field, slot in own.items()})
     layouts = lay_out(headers, {source: list(own) for source, own in slots.items()})
     parsed = materialise(
-        parse_lines(lines, layouts, ["file"]).selectExpr(
+        parse_lines(lines, layouts, ["file"], notation.date_format).selectExpr(
             *SPLIT,
             "row",
             "case line when '' then 'blank' when header then 'header' else 'data' end as looks",
@@ -89,16 +98,12 @@ def load_files(spark: SparkSession, paths: Sequence[str]) -> Load:
     plain = "looks = 'data' and reason is null"
     others = _number_data_lines(parsed.where(f"looks != 'blank' and not ({plain})"), parsed)
     data = parsed.where(plain).unionByName(materialise(others), allowMissingColumns=True)
-    return Load(data, headers, delivered)
+    return Load(data, headers, delivered, slots)
 
 
-def _slots(source: str, delivered: Sequence[Field]) -> dict[Field, int]:
-    """A source's required and extra fields, each with its number among those of its kind.
-
-    All sources are parsed into the same few columns, such as `bigint_0` and `string_2`.
-    """
+def _number_by_kind(fields: Sequence[Field]) -> dict[Field, int]:
     slots, taken = {}, Counter()
-    for field in dict.fromkeys([*REQUIRED_FIELDS[source], *delivered]):
+    for field in dict.fromkeys(fields):
         slots[field] = taken[field.kind]
         taken[field.kind] += 1
     return slots

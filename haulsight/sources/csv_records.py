@@ -29,20 +29,37 @@ class Field(NamedTuple):
     kind: str
 
 
-REQUIRED_FIELDS = {
-    source: [Field(name, 1, name, kind) for name, kind in columns.items()]
-    for source, columns in SOURCE_COLUMNS.items()
-}
+class Notation(NamedTuple):
+    """How a sender writes ids and dates, if not as whole numbers and as yyyy-MM-dd."""
 
+    text_ids: bool = False
+    date_format: str | None = None
 
-def delivered_fields(source: str, headers: Iterable[Sequence[str]]) -> list[Field]:
+
+USUAL_NOTATION = Notation()
+
+
+def required_fields(notation: Notation = USUAL_NOTATION) -> dict[str, list[Field]]:
+    """The fields that each source's files should have."""
+
+    def field(name: str, kind: str) -> Field:
+        as_text = notation.text_ids and name.endswith("_id")
+        return Field(name, 1, name, "string" if as_text else kind)
+
+    return {
+        source: [field(name, kind) for name, kind in columns.items()]
+        for source, columns in SOURCE_COLUMNS.items()
+    }
+
+
+def delivered_fields(expected: Sequence[Field], headers: Iterable[Sequence[str]]) -> list[Field]:
     """The fields that any of a source's headers has, in the order in which they first appear.
 
-    Fields beyond the required ones load as text, under a column name that Spark and Parquet
+    Fields beyond the `expected` ones load as text, under a column name that Spark and Parquet
     accept and that differs from every other by more than its case.
     """
-    required = {(field.name, 1): field for field in REQUIRED_FIELDS[source]}
-    fields, taken = {}, {"delivery_id", *SOURCE_COLUMNS[source]}
+    required = {(field.name, 1): field for field in expected}
+    fields, taken = {}, {"delivery_id", *(field.column for field in expected)}
     for names in sorted(headers):
         seen = Counter()
         for name in names:
@@ -106,7 +123,9 @@ def lay_out(headers: DataFrame, fields: Mapping[str, Sequence[Field]]) -> DataFr
     )
 
 
-def parse_lines(lines: DataFrame, layouts: DataFrame, file: Sequence[str]) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, layouts: DataFrame, file: Sequence[str], date_format: str | None = None
+) -> DataFrame:
     """Join each line to its file's layout and read its fields into arrays `<kind>_values`.
 
     A line that cannot be loaded also gets a `reason`, and perhaps a `bad_column` and `bad_value`.
@@ -114,7 +133,8 @@ def parse_lines(lines: DataFrame, layouts: DataFrame, file: Sequence[str]) -> Da
     split = f"transform({csv_fields.split_fields('line')}, t -> {csv_fields.unless_missing('t')})"
     text = "get(texts, f.position)"
     values = (
-        f"transform({kind}_fields, f -> {csv_fields.typed(text, kind)}) as {kind}_values"
+        f"transform({kind}_fields, f -> {csv_fields.typed(text, kind, date_format)})"
+        f" as {kind}_values"
         for kind in KINDS
     )
     unreadable = ", ".join(

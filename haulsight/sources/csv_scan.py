@@ -30,9 +30,7 @@ def scan_csv(
         kinds.update(zip(untyped, inferred.first(), strict=True))
 
     def column(name: str, text: str) -> str:
-        value = csv_fields.typed(text, kinds[name])
-        if date_format and kinds[name] == "date" and name not in untyped:
-            value = f"try_to_date({text}, {literal(date_format)})"
+        value = csv_fields.typed(text, kinds[name], None if name in untyped else date_format)
         complaint = literal(f"Column {name} holds a value that is no {kinds[name]}: ")
         checked = f"coalesce({value}, raise_error({complaint} || {text}))"
         return f"if({text} is null, null, {checked}) as {quoted(name)}"

@@ -44,9 +44,11 @@ def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan a table of a data folder, with its declared columns."""
-    reader = spark.read.schema(ddl(TABLE_COLUMNS[table]))
-    return conform(reader.parquet(table_path(spark, data_dir, table)), table)
+    """Scan a table of a data folder, with its declared columns. A staged one keeps its types."""
+    path, reader = table_path(spark, data_dir, table), spark.read
+    if path.endswith(".parquet"):
+        reader = reader.schema(ddl(TABLE_COLUMNS[table]))
+    return conform(reader.parquet(path), table)
 
 
 def sources_as_found(spark: SparkSession, data_dir: str) -> Sources:

@@ -1,10 +1,19 @@
 import pytest
 
+from haulsight.analytics.drivers import driver_scorecard
 from haulsight.cli import main
 from haulsight.plans.run import open_run, run_stages
 from haulsight.sources.warehouse import Warehouse
 from tests.five_trips import FILES
-from tests.support import Stop, assert_same_table, local, run_all, stop_once_after, write_files
+from tests.support import (
+    Stop,
+    assert_same_table,
+    local,
+    rows_of,
+    run_all,
+    stop_once_after,
+    write_files,
+)
 
 STOPS = ("stg_drivers", "ingestion_log", "risk_analytical", "risk_correlations")
 
@@ -52,6 +61,21 @@ def test_a_strict_run_stores_the_report_and_ends_there(warehouse, raw, capsys):
     assert not open_run(warehouse, raw).has_finished("ingest")
 
 
+def test_a_run_on_text_ids_and_dates_with_times(spark, warehouse, tmp_path):
+    files = {
+        "trips.csv": "trip_id,driver_id,trip_date\nT1,007,31.01.2024 23:30\nT2,7,\n",
+        "drivers.csv": "driver_id,driver_age\n007,20\n",
+        "incidents.csv": "incident_id,trip_id,incident_type\nI1,T1,Rollover\n",
+    }
+    places = ["--raw", write_files(tmp_path / "raw", files), "--output", warehouse.root]
+    assert main(["run", *places, "--text-ids", "--date-format", "dd.MM.yyyy HH:mm"]) == 0
+    columns = ["trip_id", "month", "risk_driver_age", "had_incident"]
+    rows = warehouse.read("risk_analytical").select(columns)
+    assert sorted(rows_of(rows)) == [("T1", 1, 8, 1), ("T2", None, 3, 0)]
+    ranks = driver_scorecard(spark, warehouse.root).select("driver_id", "rate_rank")
+    assert sorted(rows_of(ranks)) == [("007", 1), ("7", 2)]
+
+
 def test_an_export_without_the_table_writes_nothing(warehouse, capsys):
     assert main(["export", "--output", warehouse.root]) == 1
     assert "no finished table risk_analytical" in capsys.readouterr().err
