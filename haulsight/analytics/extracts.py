@@ -7,6 +7,7 @@ from haulsight.analytics.outcomes import distinct_trips
 from haulsight.functions.dates import MONTH_COLUMNS, month_label, with_month
 from haulsight.operators.joins import lookup_join
 from haulsight.operators.ordered import along_groups
+from haulsight.operators.reshape import for_sketching
 from haulsight.session import temporary_steps
 from haulsight.sources.tables import read_table
 from haulsight.sources.warehouse import Warehouse
@@ -20,7 +21,7 @@ KEEP_ONE_IN = 10
 def sketch_months(trips: DataFrame) -> DataFrame:
     """Each month's row count and HyperLogLog sketches of its trips, drivers and vehicles."""
     sketches = (f"hll_sketch_agg({what}_id, {SKETCH_LOG_SIZE}) as {what}s" for what in SKETCHED)
-    months = with_month(trips).groupBy(*MONTH_COLUMNS)
+    months = with_month(for_sketching(trips)).groupBy(*MONTH_COLUMNS)
     return months.agg(F.expr("count(*) as row_count"), *map(F.expr, sketches))
 
 

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.functions.sql_text import quoted
+from haulsight.operators.skew import reads_little
 from haulsight.session import materialise_with
 
 BEFORE = "rows between unbounded preceding and 1 preceding"
@@ -94,3 +96,19 @@ def _carry_over_cuts(
     )
     spread = blocks.repartitionById(count, "_block")
     return spread.join(F.broadcast(summaries), F.expr(f"{place} = _place"), "left")
+
+
+def first_rows(rows: DataFrame, count: int) -> DataFrame:
+    """The first `count` rows in the order of all columns, with nulls last.
+
+    A plain limit sends `count` rows from every input partition to one task. So the first column
+    is dealt into `count` lanes beforehand: the first rows cannot lie beyond the largest of the
+    lanes' minima, and a filter on that also lets the scan skip nearly all row groups.
+    """
+    if not reads_little(rows):
+        lead = F.col(quoted(rows.columns[0]))
+        lanes = rows.groupBy(F.pmod(F.xxhash64(lead), F.lit(count))).agg(F.min(lead).alias("low"))
+        filled, bound = lanes.selectExpr("count(low)", "max(low)").first()
+        if filled == count:
+            rows = rows.where(lead <= bound)
+    return rows.orderBy(*(F.asc_nulls_last(quoted(name)) for name in rows.columns)).limit(count)

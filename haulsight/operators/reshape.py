@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from haulsight.sources.tables import Sources, small_table
 
+MAX_SKETCHES = 8192
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
@@ -53,6 +55,11 @@ def latest_messages(messages: DataFrame, *keys: str) -> DataFrame:
     return first_per_group(addressed, keys, [F.desc("recorded_at"), F.desc("message_id")])
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """A scan in at most `MAX_SKETCHES` tasks, because one task merges all of their sketches."""
+    return rows.coalesce(MAX_SKETCHES)
+
+
 def grand_total(rows: DataFrame, aggregate: str) -> Column:
     """A SQL aggregate over all of `rows` as a scalar subquery, usable beside any single row."""
     return rows.selectExpr(aggregate).scalar()

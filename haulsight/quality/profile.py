@@ -7,7 +7,8 @@ from haulsight.functions.categories import meant_sql
 from haulsight.functions.numeric import finite_sql
 from haulsight.functions.scores import CATEGORY_POINTS
 from haulsight.functions.sql_text import quoted
-from haulsight.operators.reshape import grand_total, union_all
+from haulsight.operators.ordered import first_rows
+from haulsight.operators.reshape import for_sketching, grand_total, union_all
 from haulsight.schemas import VALID_RANGES
 from haulsight.sources.tables import Sources, read_sources, session_of, small_table
 
@@ -77,7 +78,7 @@ def spot_check_nulls(tables: Sources, rows_to_check: int = SPOT_CHECK_ROWS) -> D
     """Count nulls among each table's first rows, in the order of all its columns."""
 
     def check(table: str, rows: DataFrame) -> DataFrame:
-        first = rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(rows_to_check)
+        first = first_rows(rows, rows_to_check)
         nulls = ", ".join(f"'{column}', count(*) - count({column})" for column in rows.columns)
         counted = first.selectExpr("count(*) as rows_checked", f"map({nulls}) as nulls")
         return counted.selectExpr("*", "explode(nulls) as (column_name, null_count)").selectExpr(
@@ -96,7 +97,7 @@ def estimate_quantiles(sources: Sources) -> DataFrame:
     fractions = ", ".join(f"{percent / 100}d" for percent in PERCENTS)
     percents = ", ".join(map(str, PERCENTS))
     sketches = union_all(
-        sources[table].selectExpr(
+        for_sketching(sources[table]).selectExpr(
             f"'{column}' as column_name",
             f"count({finite_sql(column)}) as value_count",
             f"percentile_approx({finite_sql(column)}, array({fractions}), {QUANTILE_ACCURACY})"

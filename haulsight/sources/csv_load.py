@@ -72,9 +72,9 @@ def load_files(
 ) -> Load:
     """Parse files of the raw folder, of any of the five sources, each by its own header."""
     lines = scan_lines(spark, paths)
+    files = first_lines(lines, ["file"], ["part", "offset", "row"]).drop("header_place")
     headers, variants = materialise_with(
-        read_headers(with_identity(first_lines(lines, ["file"], ["part", "offset", "row"]))),
-        F.expr("collect_set(struct(source, names))"),
+        read_headers(with_identity(files)), F.expr("collect_set(struct(source, names))")
     )
     delivered, slots = {}, {}
     for source, required in required_fields(notation).items():

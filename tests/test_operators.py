@@ -13,7 +13,7 @@ from haulsight.operators.joins import (
     lookup_join,
     matching_join,
 )
-from haulsight.operators.ordered import along_groups
+from haulsight.operators.ordered import along_groups, first_rows
 from haulsight.operators.skew import SALTS_PER_PARTITION, hot_keys
 from haulsight.plans.analytical import analytical_rows, join_sources
 from haulsight.sources.tables import read_sources, small_table
@@ -106,6 +106,14 @@ def test_sorted_groups_equal_windows(spark, keys):
     )
 
 
+@pytest.mark.parametrize("count", [1, 20, 2500, 4000])
+@pytest.mark.parametrize("hot", ["0", "null"])
+def test_first_rows_equal_a_full_sort(spark, hot, count):
+    rows = keyed(spark, "a", 3000, hot)
+    in_order = sorted(rows_of(rows), key=lambda row: (row[0] is None, row[0] or 0, row[1]))
+    assert rows_of(first_rows(rows, count)) == in_order[:count]
+
+
 def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
     pick = random.Random(0).randrange
     edges = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(100, 200)]
