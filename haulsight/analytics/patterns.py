@@ -28,7 +28,7 @@ COLUMNS = (
 MIN_SUPPORT_PERCENT = 2
 SLOT_BITS = 6
 COLUMNS_PER_PASS = 3
-PROFILES_PER_TASK = 30_000
+PROFILES_PER_TASK = 15_000
 SUMS = ("sum(row_count) as row_count", "sum(incident_rows) as incident_rows")
 
 
@@ -37,6 +37,7 @@ def _slot_mask(slot: int) -> str:
 
 
 def _frequent_values(profiles: DataFrame, support: int) -> dict[str, list[str]]:
+    """Each column's values that at least `support` incident rows hold."""
     counts = profiles.unpivot("incident_rows", list(COLUMNS), "column", "value")
     counts = counts.groupBy("column", "value").agg(F.expr("sum(incident_rows) as hits"))
     found = counts.where(f"value is not null and hits >= {support}").collect()
@@ -44,6 +45,7 @@ def _frequent_values(profiles: DataFrame, support: int) -> dict[str, list[str]]:
 
 
 def _pack(values: Mapping[str, Sequence[str]]) -> Column:
+    """The set of frequent `values` that a row holds, as one integer."""
     packed = F.lit(0).cast("bigint")
     for slot, column in enumerate(COLUMNS):
         number = F.array_position(F.lit(values[column]).cast("array<string>"), F.col(column))
@@ -52,6 +54,7 @@ def _pack(values: Mapping[str, Sequence[str]]) -> Column:
 
 
 def _unpack(values: Mapping[str, Sequence[str]]) -> Column:
+    """The packed set in `held` as an array of texts such as 'region=North'."""
     conditions = [
         F.get(
             F.lit([f"{column}={value}" for value in values[column]]).cast("array<string>"),

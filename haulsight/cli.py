@@ -61,7 +61,7 @@ COMMANDS = {
     "analyse": ("rank the risk factors and store the report", "--show"),
     "export": ("write the dashboard's CSV files", "--show"),
     "sql": ("export a query's result as CSV", "query", "--name", "--show"),
-    "job": ("run one job and store its result", "job", "--data", "--show"),
+    "job": ("run one job and store its tables or its result", "job", "--data", "--show"),
     "follow": ("run a stream over arriving messages", "stream", "--inbox", "--data", "--every"),
     "watch": ("stage CSV files as they arrive", "--raw", "--every"),
 }

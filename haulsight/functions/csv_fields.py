@@ -38,6 +38,8 @@ FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 NUMERAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 PLAIN_WHOLE_NUMBER = r"\A[+-]?+\d++(?:\.0*+)?+\z"
+TRUE_FLAG = r"(?i)\A(?:1|true)\z"
+FALSE_FLAG = r"(?i)\A(?:0|false)\z"
 ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
@@ -71,8 +73,8 @@ def typed(text: str, kind: str, date_format: str | None = None) -> str:
         "bigint": _whole_number(text),
         "date": f"if({text} rlike r'{ISO_DATE}', try_cast({text} as date), null)",
         "boolean": f"""case
-            when lower({text}) in ('1', 'true') then true
-            when lower({text}) in ('0', 'false') then false
+            when {text} rlike r'{TRUE_FLAG}' then true
+            when {text} rlike r'{FALSE_FLAG}' then false
         end""",
     }[kind]
 

@@ -33,6 +33,7 @@ class Pairings:
         self.pairs = pairs.selectExpr("*", f"hits - n * {self.mean}d as excess")
 
     def beside(self, members: DataFrame, key: str) -> DataFrame:
+        """Each pair with the columns of its driver or vehicle in `members`."""
         return salted_join(self.pairs, members, [key], "inner", self.hot[key])
 
     def spread_over_drivers(self, pairs: DataFrame, amount: str) -> DataFrame:

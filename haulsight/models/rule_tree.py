@@ -51,6 +51,7 @@ def best_splits(rows: DataFrame, min_child_rows: int) -> list[Row]:
         )
         .where(f"least(left_rows, right_rows) >= {min_child_rows}")
     )
+    # One row per node of this level, so a handful at most.
     best_per_node = candidates.groupBy("path").agg(F.expr("max(gain) as best"))
     tied = candidates.join(F.broadcast(best_per_node), "path").where(
         f"best > {TIED_GAIN} and gain >= best - {TIED_GAIN}"

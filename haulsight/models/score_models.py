@@ -106,6 +106,7 @@ def backtest_quarters(rows: DataFrame, min_rows: int = MIN_ROWS_PER_OUTCOME) ->
     schema = "quarter_start date, training_rows bigint, w array<double>"
     logit = " + ".join(f"w[{i}] * {value}" for i, value in enumerate(["1", *RISK_COLUMNS]))
     log_loss = "greatest(logit, 0) - had_incident * logit + log1p(exp(-abs(logit)))"
+    # One model per calendar quarter is broadcast.
     return (
         dated.join(F.broadcast(small_table(rows.sparkSession, models, schema)), "quarter_start")
         .selectExpr("*", f"{logit} as logit", "1 / (1 + exp(-logit)) as probability")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from haulsight.schemas import IDS_PER_RUN
 from haulsight.sources.files import SharedPath
+from haulsight.sources.tables import small_table
 from haulsight.sources.warehouse import Warehouse, folder_name, folder_writer
 
 
@@ -34,10 +35,15 @@ class RevisableTable:
             self.warehouse.replace(self.name, rows, self.partition_by)
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The table, or just the given folders of it."""
-        self.revision()
-        rows = self.warehouse.read(self.name)
-        return rows if folders is None else rows.where(self.folder.isin(list(folders)))
+        """The table, or just the given folders of it; the files of others are not even listed."""
+        stored = self.folders()
+        if folders is None:
+            return self.warehouse.read(self.name)
+        spark, schema = self.warehouse.spark, self.warehouse.schema(self.name)
+        paths = [f"{self.path}/{folder}" for folder in sorted(stored.intersection(folders))]
+        if not paths:
+            return small_table(spark, [], schema.toDDL())
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def folders_of(self, rows: DataFrame) -> set[str]:
         """The folders, such as `year=2024/month=03`, in which the given rows belong."""
