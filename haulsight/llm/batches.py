@@ -53,6 +53,10 @@ def lists_of(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
+def rows_of(matrix: np.ndarray) -> pa.ListArray:
+    return lists_of(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
 def chunk_bounds(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Cut a sequence of items into ranges that exceed `limit` by less than their last item."""
     starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // limit))
