@@ -11,7 +11,14 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.llm.batches import chunk_bounds, lists_of, owners_of, run_starts, text_chunks
+from haulsight.llm.batches import (
+    chunk_bounds,
+    lists_of,
+    offsets_of,
+    owners_of,
+    run_starts,
+    text_chunks,
+)
 from haulsight.llm.corpus import id_type, read_corpus, valid_text
 from haulsight.llm.piece_table import SPACE, PieceEncoder, Vocabulary
 
@@ -131,11 +138,19 @@ class Codec:
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids, counts = lists.flatten().to_numpy().copy(), lists.value_lengths().to_numpy()
-        visible = np.flatnonzero(self._visible[ids])
+        is_visible, offsets = self._visible[ids], offsets_of(counts)
+        visible = np.flatnonzero(is_visible)
         ids[visible[run_starts(owners_of(counts)[visible])]] += len(self._visible)
-        joined = pc.binary_join(lists_of(self._surfaces.take(ids), counts), b"")
-        try:
-            return joined.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (data.decode(errors="surrogateescape") for data in joined.to_pylist())
-            return pa.array([BROKEN_BYTE.sub("�", text) for text in escaped], pa.string())
+        # Bytes on two sides of a control id do not form a character.
+        cuts = np.union1d(offsets, np.flatnonzero(~is_visible))
+        stretches = pc.binary_join(lists_of(self._surfaces.take(ids), np.diff(cuts)), b"")
+        return pc.binary_join(lists_of(_as_text(stretches), np.diff(cuts.searchsorted(offsets))), "")
+
+
+def _as_text(stretches: pa.Array) -> pa.Array:
+    """Read bytes as UTF-8, with one U+FFFD for each byte that is not part of a character."""
+    try:
+        return stretches.cast(pa.string())
+    except pa.ArrowInvalid:
+        escaped = (data.decode(errors="surrogateescape") for data in stretches.to_pylist())
+        return pa.array([BROKEN_BYTE.sub("\ufffd", text) for text in escaped], pa.string())
