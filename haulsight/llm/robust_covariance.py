@@ -1,8 +1,10 @@
 """Minimum-covariance-determinant estimates for any number of groups of any size.
 
-The estimate is found by concentration steps (Rousseeuw and Van Driessen, 1999) from a
-deterministic start: keep the points closest to the present estimate, and estimate again from
-them. A step is one aggregation over all points, which sums moments by group and by narrow ring of
+The estimate is found by concentration steps (Rousseeuw and Van Driessen, 1999): keep the points
+closest to the present estimate, and estimate again from them. Every group does so from two starts,
+its medians and its plain covariance, and takes the result with the smaller determinant.
+
+A step is one aggregation over all points, which sums moments by group and by narrow ring of
 distance. No group is sorted or gathered; only its few hundred rings ever meet.
 """
 
@@ -18,10 +20,11 @@ from pyspark.sql import functions as F
 from haulsight.llm.batches import offsets_of, rows_of
 from haulsight.llm.corpus import store
 from haulsight.operators.joins import lookup_join
+from haulsight.operators.reshape import first_per_group
 
 SUPPORT = 0.7
-# Every group is estimated as if it also had so many points of the whole table.
-PRIOR_POINTS = 20
+# A core of fewer points is filled up to this number from the core of the whole table.
+MIN_CORE_POINTS = 50
 MAX_STEPS = 20
 # The steps end when one lowers the mean log determinant by less than this.
 TOLERANCE = 0.01
@@ -36,21 +39,21 @@ def robust_distances(points: DataFrame, dimensions: int, support: float = SUPPOR
     closest `support` of a group's points. The identity matrix is added to each covariance, so that
     a coordinate that is mostly constant does no harm; scale coordinates so that 1 is a small step.
     """
-    quartiles = [F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75]) for i in range(dimensions)]
-    low, centre, high = np.array([q or [0.0] * 3 for q in points.agg(*quartiles).first()]).T
-    whitening = np.diag(1 / np.hypot(high - low, 1))[np.tril_indices(dimensions)]
-    start = {"centre": F.lit(centre.tolist()), "whitening": F.lit(whitening.tolist())}
 
-    measured, last = points.withColumns(start).withColumn("distance", _distance(dimensions)), math.inf
+    def measured_by(estimates: DataFrame) -> DataFrame:
+        shapes = estimates.select("grp", "start", "centre", "whitening")
+        beside = lookup_join(points, shapes, "grp", "inner")
+        return beside.withColumn("distance", _distance(dimensions)).drop("centre", "whitening")
+
+    estimates, last = _starts(points, dimensions), math.inf
     for _ in range(MAX_STEPS):
-        estimates = _concentrate(measured, dimensions, support)
-        fitted = lookup_join(points, estimates.drop("size", "log_determinant"), "grp", "inner")
-        measured = fitted.withColumn("distance", _distance(dimensions))
+        estimates = _concentrate(measured_by(estimates), dimensions, support)
         objective = estimates.selectExpr("sum(size * log_determinant) / sum(size)").first()[0]
         if objective is None or last - objective < TOLERANCE:
             break
         last = objective
-    return measured.drop("centre", "whitening")
+    best = first_per_group(estimates, ["grp"], ["log_determinant", "start"])
+    return measured_by(store(best)).drop("start")
 
 
 def chi_square_probability(value: float, degrees: int) -> float:
@@ -69,6 +72,26 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+def _starts(points: DataFrame, dimensions: int) -> DataFrame:
+    """Start 0 puts all points at distance 0, so all count; start 1 measures from the medians."""
+    axes = range(dimensions)
+    quartiles = (f"percentile_approx(vector[{i}], array(0.25, 0.5, 0.75), 100) q{i}" for i in axes)
+    whitening = (
+        f"start / hypot(q{i}[2] - q{i}[0], 1)" if i == j else "0d" for i in axes for j in axes[: i + 1]
+    )
+    return store(
+        points.groupBy("grp")
+        .agg(*map(F.expr, quartiles))
+        .selectExpr("*", "explode(array(0, 1)) as start")
+        .select(
+            "grp",
+            "start",
+            F.array(*(F.col(f"q{i}")[1] for i in axes)).alias("centre"),
+            F.array(*map(F.expr, whitening)).alias("whitening"),
+        )
+    )
+
+
 def _distance(dimensions: int) -> Column:
     """`whitening` is the lower triangle of the inverse of the covariance's Cholesky factor."""
     rows = (
@@ -86,13 +109,14 @@ def _concentrate(measured: DataFrame, dimensions: int, support: float) -> DataFr
     terms = ["1d", *(f"vector[{i}]" for i in range(dimensions)), *products]
     ring = f"least(floor(log2(1 + distance) * {RINGS_PER_DOUBLING}), {OUTERMOST_RING}) as ring"
     moments = F.array(*(F.expr(f"sum({term})") for term in terms)).alias("moments")
-    rings = store(measured.groupBy("grp", F.expr(ring)).agg(moments))
+    rings = store(measured.groupBy("grp", "start", F.expr(ring)).agg(moments))
 
     sums = F.array(*(F.sum(F.col("moments")[i]) for i in range(len(terms))))
-    pooled = np.array([row[1] for row in sorted(rings.groupBy("ring").agg(sums).collect())])
+    by_ring = rings.where("start = 1").groupBy("ring").agg(sums).collect()
+    pooled = np.array([ring_moments for _, ring_moments in sorted(by_ring)])
     ordered = F.sort_array(F.collect_list(F.struct("ring", "moments")))["moments"]
-    groups = rings.groupBy("grp").agg(F.flatten(ordered).alias("rings"))
-    columns = "grp long, size double, centre array<double>, whitening array<double>"
+    groups = rings.groupBy("grp", "start").agg(F.flatten(ordered).alias("rings"))
+    columns = "grp long, start int, size double, centre array<double>, whitening array<double>"
     # The core of a normal distribution has this share of the variance of the whole.
     edge = chi_square_quantile(support, dimensions)
     narrowing = chi_square_probability(edge, dimensions + 2) / support
@@ -121,7 +145,7 @@ def _estimate(
         counts = batch["rings"].value_lengths().to_numpy() // rings.shape[1]
         own = _core_moments(rings, counts, support)
         pooled = _core_moments(pooled_rings, np.array([len(pooled_rings)]), support)
-        moments = own + PRIOR_POINTS * pooled / pooled[0, 0]
+        moments = own + np.maximum(MIN_CORE_POINTS - own[:, :1], 0) * pooled / pooled[0, 0]
         means = moments[:, 1:] / moments[:, :1]
         centres = means[:, :dimensions]
         scatter = np.zeros((len(batch), dimensions, dimensions))
@@ -130,6 +154,7 @@ def _estimate(
         yield pa.record_batch(
             {
                 "grp": batch["grp"],
+                "start": batch["start"],
                 "size": own[:, 0] / support,
                 "centre": rows_of(centres),
                 "whitening": rows_of(np.linalg.inv(factors)[:, rows, columns]),
