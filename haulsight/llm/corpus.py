@@ -1,9 +1,12 @@
 """Reading documents, naming their rows, and storing the steps between two passes over them."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.session import materialise
+from haulsight.session import temporary_folder, temporary_steps
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -82,15 +85,31 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     return F.when(F.size(spans) > 0, F.array_join(kept, replacement)).otherwise(text)
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write `rows` to shared scratch space, free the shuffle files behind them and scan them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write `rows` to shared scratch space, free the shuffle files behind them and scan them.
+
+    This cuts the lineage, and unlike a cache it survives the loss of executors.
+    """
+    spark = rows.sparkSession
+    path, before = path or temporary_folder(spark, "step"), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialise(rows)
+        rows.write.parquet(path, mode="errorifexists")
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_alone(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame `store` its result and remove what it stored on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        path = temporary_folder(rows.sparkSession, "step")
+        with temporary_steps(rows.sparkSession):
+            return store(step(rows, *arguments, **options), path)
+
+    return run
 
 
 def text_lottery(seed: int = 0) -> Column:

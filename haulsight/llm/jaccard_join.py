@@ -19,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.llm.batches import (
@@ -37,6 +37,7 @@ from haulsight.llm.corpus import (
     read_corpus,
     row_schema,
     store,
+    stored_alone,
     unused_name,
 )
 from haulsight.llm.parity_sketch import ShingleSets, link_sets, signatures
@@ -90,6 +91,7 @@ def drop_near_duplicates(
     return kept.union(repeats.dropDuplicates(["doc_id", name]).drop(name))
 
 
+@stored_alone
 def _components(docs: DataFrame, width: int, threshold: float, block_bytes: int) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
@@ -132,6 +134,7 @@ def _suspects(rows: DataFrame) -> DataFrame:
     return store(compared.where("offered != coalesce(unshared, 0)").select("digest"))
 
 
+@stored_alone
 def _leader_groups(nodes: DataFrame, similarity: tuple[int, Fraction]) -> DataFrame:
     """Rows of `leader`, `node` and its `bytes`, such that any two similar nodes share a leader."""
     columns = "node long, bytes long, needed long, signatures array<long>"
@@ -153,7 +156,7 @@ def _leader_groups(nodes: DataFrame, similarity: tuple[int, Fraction]) -> DataFr
     leader = F.min(F.struct("unshared", "node"))["node"].alias("leader")
     leaders = offers.groupBy("signature").agg(leader, F.count("*").alias("offers"))
     followers = lookup_join(offers, store(leaders.where("offers > 1")), "signature", "inner")
-    return store(followers.where("node != leader").select("leader", "node", "bytes").distinct())
+    return followers.where("node != leader").select("leader", "node", "bytes").distinct()
 
 
 def _links(

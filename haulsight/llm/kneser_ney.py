@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from haulsight.llm.batches import lists_of, owners_of, ranges, text_chunks
 from haulsight.llm.bloom import distributed_bloom_filter, may_hold
-from haulsight.llm.corpus import store
+from haulsight.llm.corpus import store, stored_alone
 from haulsight.llm.hash_tables import MISSING, build_slots, look_up
 from haulsight.llm.vocabulary import most_frequent
 from haulsight.llm.words import START, Words, hash_windows
 from haulsight.operators.joins import lookup_join
+from haulsight.session import temporary_folder, temporary_steps
 
 ORDER = 3
 FREQUENT_NGRAMS = 1 << 20
@@ -51,6 +52,13 @@ def train_kneser_ney(texts: DataFrame, order: int = ORDER) -> KneserNeyModel:
     Tokens are the words between ASCII white space, with A to Z lowered, and one end. All unknown
     words count as one more word. Without any text, every token has the probability 1.
     """
+    path = temporary_folder(texts.sparkSession, "ngrams")
+    with temporary_steps(texts.sparkSession):
+        ngrams, log_unknown = _estimate(texts, order)
+        return KneserNeyModel(order, store(ngrams, path), log_unknown)
+
+
+def _estimate(texts: DataFrame, order: int) -> tuple[DataFrame, float]:
     columns = "n int, hash long, context long, suffix long, opens boolean, count long"
     seen = texts.select("text").mapInArrow(partial(_count_ngrams, order), columns)
     seen = store(seen.groupBy(*seen.columns[:-1]).agg(F.sum("count").alias("count")))
@@ -83,10 +91,10 @@ def train_kneser_ney(texts: DataFrame, order: int = ORDER) -> KneserNeyModel:
         lower = level.selectExpr("hash as suffix", "probability as lower")
 
     sums = F.sum("count").alias("count"), F.sum("weight").alias("weight")
-    ngrams = store(reduce(DataFrame.union, terms).groupBy("hash").agg(*sums))
-    return KneserNeyModel(order, ngrams, log_unknown)
+    return reduce(DataFrame.union, terms).groupBy("hash").agg(*sums), log_unknown
 
 
+@stored_alone
 def perplexities(
     texts: DataFrame, model: KneserNeyModel, frequent_ngrams: int = FREQUENT_NGRAMS
 ) -> DataFrame:
@@ -108,7 +116,7 @@ def perplexities(
     others = others.groupBy("serial").agg(F.sum("weight").alias("other_weights"))
     per_token = F.expr("(weights + coalesce(other_weights, 0)) / n_tokens") + model.log_unknown
     joined = scored.join(others, "serial", "left")
-    return store(joined.select(*carried.columns, "n_tokens", F.exp(-per_token).alias("perplexity")))
+    return joined.select(*carried.columns, "n_tokens", F.exp(-per_token).alias("perplexity"))
 
 
 def _adjusted_counts(seen: DataFrame, n: int, order: int) -> DataFrame:
