@@ -4,8 +4,6 @@ Each function of a DataFrame takes analytical rows, stored or not. Groups with a
 left out, and text compares exactly, so 'Rainy' and 'rainy' are two kinds of weather.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from haulsight.session import materialise_with
 from haulsight.sources.warehouse import Warehouse
 
 ELEVATED_RATE = 0.15
-HEATMAP_PAGE_WIDTH = 1000
 RATE_IN_PERCENT = f"{percent_sql('incident_rows', 'row_count', 2)} as incident_rate_pct"
 TIMES_OF_DAY = tuple(CATEGORY_POINTS["time_of_day"])
 
@@ -134,29 +131,19 @@ def heatmap_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def widen_heatmap(cells: DataFrame, page_width: int = HEATMAP_PAGE_WIDTH) -> DataFrame:
-    """The matrix with a column per road type, named by position and type, such as `c1_Coastal`.
+def widen_heatmap(cells: DataFrame) -> DataFrame:
+    """The matrix with one column per road type: `road_1` for `column_position` 1, and so on.
 
-    The position keeps apart road types that differ only in case or punctuation. A matrix wider
-    than `page_width` continues on further pages of rows, and its columns are only numbered.
+    Road types are free text, and some differ only in case, so they cannot name columns themselves.
     """
-    first_roads = cells.where(f"row_position = 1 and column_position <= {page_width + 1}")
-    roads = dict(first_roads.select("column_position", "road_type").collect())
-    labels = {place: f"c{place}_" + re.sub(r"\W", "_", road) for place, road in roads.items()}
-    if len(roads) > page_width:
-        labels = {place: f"c{place}" for place in range(1, page_width + 1)}
+    count = cells.selectExpr("coalesce(max(column_position), 0)").first()[0]
+    in_order = "sort_array(collect_list(struct(column_position, incident_rate))).incident_rate"
+    roads = (f"rates[{place}] as road_{place + 1}" for place in range(count))
     return (
-        cells.selectExpr(
-            "*",
-            f"(column_position - 1) div {page_width} + 1 as page",
-            f"(column_position - 1) % {page_width} + 1 as place",
-        )
-        .groupBy("page", "row_position", "time_of_day")
-        .pivot("place", sorted(labels) or [1])
-        .max("incident_rate")
-        .withColumnsRenamed({str(place): label for place, label in labels.items()})
-        .select("page", "row_position", "time_of_day", *(labels[place] for place in sorted(labels)))
-        .orderBy("page", "row_position")
+        cells.groupBy("row_position", "time_of_day")
+        .agg(F.expr(f"{in_order} as rates"))
+        .orderBy("row_position")
+        .selectExpr("row_position", "time_of_day", *roads)
     )
 
 

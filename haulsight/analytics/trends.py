@@ -12,7 +12,6 @@ from haulsight.functions.dates import MONTH_COLUMNS
 from haulsight.plans.analytical import read_analytical, read_trip_facts
 
 SPIKE_BASELINE_DAYS = 28
-SPIKE_MIN_BASELINE_ROWS = 100
 SPIKE_Z_LIMIT = 3
 
 
@@ -71,6 +70,8 @@ def find_spikes(rows: DataFrame, z_limit: float = SPIKE_Z_LIMIT) -> DataFrame:
     """Days on which a region's rate lies over `z_limit` standard errors above its last four weeks'.
 
     Rates are compared on the arcsine scale, where chance varies them alike however low they are.
+    A trip counts once, however many rows and reports it has. One without an id cannot be matched
+    to an incident and is left out. `usual_trips` tells on how many trips the usual rate rests.
     """
     before = (
         "over (partition by region order by unix_date(trip_date)"
@@ -78,15 +79,19 @@ def find_spikes(rows: DataFrame, z_limit: float = SPIKE_Z_LIMIT) -> DataFrame:
     )
     gap = "2 * (asin(sqrt(incident_rate)) - asin(sqrt(usual_rate)))"
     return (
-        rates_by(rows, "region", "trip_date")
+        rows.dropna(subset=["region", "trip_date", "trip_id"])
+        .groupBy("trip_id", "region", "trip_date")
+        .agg(F.expr("max(had_incident) as had_incident"))
+        .groupBy("region", "trip_date")
+        .agg(F.expr("count(*) as trip_count"), F.expr("sum(had_incident) as incident_trips"))
         .selectExpr(
             "*",
-            f"sum(incident_rows) {before} / sum(row_count) {before} as usual_rate",
-            f"sum(row_count) {before} as usual_rows",
+            "incident_trips / trip_count as incident_rate",
+            f"sum(incident_trips) {before} / sum(trip_count) {before} as usual_rate",
+            f"sum(trip_count) {before} as usual_trips",
         )
-        .selectExpr("*", f"{gap} / sqrt(1 / row_count + 1 / usual_rows) as z_score")
-        .where(f"usual_rows >= {SPIKE_MIN_BASELINE_ROWS} and z_score > {z_limit}")
-        .drop("usual_rows")
+        .selectExpr("*", f"{gap} / sqrt(1 / trip_count + 1 / usual_trips) as z_score")
+        .where(f"z_score > {z_limit}")
     )
 
 

@@ -6,68 +6,66 @@ as drawing rows, and thousands of resamples need only that small table of sums.
 """
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.analytics.ranking import TOP_FACTORS
 from haulsight.functions.numeric import finite_sql
-from haulsight.functions.scores import MID_SCALE, RISK_COLUMNS
+from haulsight.functions.scores import RISK_COLUMNS
 from haulsight.plans.analytical import read_analytical
+from haulsight.session import shuffle_partitions
 from haulsight.sources.tables import small_table
 
 BUCKETS = 1024
 RESAMPLES = 2000
 SCORES = sorted(RISK_COLUMNS)
-# What is summed per bucket and score, with x for the score and y for `had_incident`.
+# What is summed per bucket and score, with x for the centred score and y for `had_incident`.
 TERMS = ("1", "y", "x", "x * y", "x * x")
+# One task deals out at most so many copies of a row.
+COPIES_PER_RUN = 1 << 16
 
 
-def deal_into_buckets(rows: DataFrame) -> DataFrame:
-    """Add a pseudo-random `bucket` and a `weight`, whatever the order or partitioning of the rows.
+def _deal(runs: DataFrame) -> pd.DataFrame:
+    """Deal out a `run` of each row's copies, and take the scores' moments by bucket and outcome.
 
-    Equal rows are numbered and hashed with their number, so that they too fall independently. A
-    row with more copies than there are buckets goes to each bucket once, weighted by its expected
-    copies there, plus one standard deviation in half of the buckets and minus one in the others.
+    A copy's bucket is a hash of its row and its number. So copies too fall independently, and no
+    order or partitioning of the rows changes the result.
     """
     # The hash skips nulls, so each value is followed by whether it is one.
-    content = ", ".join(f"{column}, {column} is null" for column in rows.columns)
-    few, expected = f"count <= {BUCKETS}", f"count / {BUCKETS}"
-    half = f"bit_count((copy + {BUCKETS}) & (lot | 1)) % 2"
+    content = ", ".join(f"{column}, {column} is null" for column in ("trip_id", "y", *SCORES))
+    copies = f"sequence(run * {COPIES_PER_RUN}, least(count, (run + 1) * {COPIES_PER_RUN}) - 1)"
+    values = f"array({', '.join(map(finite_sql, SCORES))})"
+    moments = ("count(*) n", "avg(x) centre", "var_pop(x) variance", "min(x) low", "max(x) high")
     return (
-        rows.groupBy(*rows.columns)
-        .count()
-        .selectExpr("*", f"xxhash64({content}) as lot")
-        .selectExpr("*", f"explode(sequence(0, least(count, {BUCKETS}) - 1)) as copy")
-        .selectExpr(
-            *rows.columns,
-            f"if({few}, pmod(xxhash64(lot, copy), {BUCKETS}), copy) as bucket",
-            f"if({few}, 1, {expected} + (2 * ({half}) - 1) * sqrt({expected})) as weight",
-        )
+        runs.selectExpr("*", f"explode({copies}) as copy")
+        .selectExpr("*", f"pmod(xxhash64({content}, copy), {BUCKETS}) as bucket")
+        .selectExpr("bucket", "y", "count", f"posexplode({values}) as (slot, x)")
+        .where("x is not null")
+        .groupBy("bucket", "slot", "y")
+        .agg(*map(F.expr, moments), F.expr("max(count) as most_copies"))
+        .toArrow()
+        .to_pandas()
     )
 
 
 def _bucket_sums(rows: DataFrame) -> np.ndarray:
     """The sums of `TERMS` by bucket and score. Those of a constant score are left at zero."""
-    # With the trip id among the columns, equal rows are counted where the joins have put them.
-    dealt = deal_into_buckets(rows.selectExpr("trip_id", "had_incident as y", *SCORES))
-    values = ", ".join(f"{finite_sql(score)} - {MID_SCALE}" for score in SCORES)
-    names = [f"sum_{i}" for i in range(len(TERMS))]
-    table = (
-        dealt.selectExpr("bucket", "weight", "y", f"posexplode(array({values})) as (slot, x)")
-        .where("x is not null")
-        .groupBy("bucket", "slot")
-        .agg(
-            F.expr("min(x) as low"),
-            F.expr("max(x) as high"),
-            *(F.expr(f"sum(weight * {t}) as {name}") for t, name in zip(TERMS, names, strict=True)),
-        )
-        .toArrow()
-        .to_pandas()
-    )
+    # With the trip id among the columns, equal rows are counted where the last join has put them.
+    counted = rows.groupBy("trip_id", F.col("had_incident").alias("y"), *SCORES).count()
+    table = _deal(counted.selectExpr("*", "0L as run"))
+    if (table.most_copies > COPIES_PER_RUN).any():
+        runs = f"explode(sequence(1, (count - 1) div {COPIES_PER_RUN})) as run"
+        further = counted.where(f"count > {COPIES_PER_RUN}").selectExpr("*", runs)
+        tasks = shuffle_partitions(rows.sparkSession)
+        table = pd.concat([table, _deal(further.repartition(tasks))], ignore_index=True)
     per_score = table.groupby("slot")
     table = table[per_score.low.transform("min") < per_score.high.transform("max")]
+    n, y = table.n, table.y
+    x = table.centre - table.groupby("slot").centre.transform("median")
     sums = np.zeros((BUCKETS, len(SCORES), len(TERMS)))
-    sums[table.bucket, table.slot] = table[names]
+    terms = np.column_stack([n, n * y, n * x, n * x * y, n * (x * x + table.variance)])
+    np.add.at(sums, (table.bucket, table.slot), terms)
     return sums
 
 

@@ -23,7 +23,9 @@ LEVELS = {column: sorted(points, key=points.get) for column, points in CATEGORY_
 FORECAST_START = date(2025, 12, 1)
 FORECAST_DAYS = 28
 SHARE_HALF_LIFE_DAYS = 180
-MAX_NEWTON_STEPS = 60
+MAX_NEWTON_STEPS = 200
+# The forecast's multipliers are drawn towards 1 by one incident plus this share of all incidents.
+SHRINKAGE = 1e-5
 
 
 def fit_poisson(
@@ -32,6 +34,7 @@ def fit_poisson(
     """Log multipliers under which fitted and true counts agree in every column of the design.
 
     None if no finite solution exists, which shows in a fitted rate that sinks towards zero.
+    A fit that neither settles nor sinks raises an `ArithmeticError`.
     """
     logs = np.zeros(design.shape[1])
     for _ in range(MAX_NEWTON_STEPS):
@@ -43,7 +46,7 @@ def fit_poisson(
         logs += step / max(1, np.abs(step).max())
         if np.abs(step).max() < 1e-9:
             return logs
-    return None
+    raise ArithmeticError(f"The Poisson fit did not converge in {MAX_NEWTON_STEPS} steps")
 
 
 def _solve_relativities(cells: pd.DataFrame) -> tuple[float, dict] | None:
@@ -98,9 +101,12 @@ def _forecast_fleet(history: dict[date, int], start: date, days: int) -> list[fl
     calendar = [(d.weekday(), d.month, max((start - d).days - 1, 0) // 364) for d in past + ahead]
     design = pd.get_dummies(pd.DataFrame(calendar, dtype=str)).to_numpy(float)
     counts = np.array([history.get(day, 0) for day in past], float)
-    logs = fit_poisson(design[:-days], counts, np.full(len(past), counts.mean()), ridge=1)
-    factors = np.ones(days) if logs is None else np.exp(design[-days:] @ logs)
-    return (counts.mean() * factors).tolist()
+    # In units of the mean day, so that the fit is equally well conditioned for a fleet of any size.
+    ridge = 1 / counts.mean() + SHRINKAGE * len(past)
+    logs = fit_poisson(design[:-days], counts / counts.mean(), np.ones(len(past)), ridge)
+    if logs is None:
+        raise ArithmeticError("The calendar pattern of the incidents could not be fitted")
+    return (counts.mean() * np.exp(design[-days:] @ logs)).tolist()
 
 
 def forecast_regions(

@@ -106,16 +106,14 @@ def test_breakdowns_come_largest_first(rows):
 
 def test_wide_heatmap(rows):
     cells = dashboard.heatmap_cells(rows)
-    wide = dashboard.widen_heatmap(cells).drop("page", "row_position")
-    assert wide.columns == ["time_of_day", "c1_Highway", "c2_Mountain", "c3_Rural", "c4_Urban"]
+    wide = dashboard.widen_heatmap(cells).drop("row_position")
+    assert wide.columns == ["time_of_day", "road_1", "road_2", "road_3", "road_4"]
     assert rows_of(wide) == [
         ("Morning", 0, None, None, None),
         ("Afternoon", None, None, None, 0),
         ("Evening", None, None, 0, None),
         ("Night", None, 1, None, None),
     ]
-    paged = dashboard.widen_heatmap(cells, page_width=3).where("time_of_day = 'Afternoon'")
-    assert rows_of(paged.select("page", "c1")) == [(1, None), (2, 0)]
 
 
 def test_any_query_is_exported(built):
