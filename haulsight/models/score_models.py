@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulsight.functions.numeric import all_finite
-from haulsight.functions.scores import MID_SCALE, RISK_COLUMNS
+from haulsight.functions.scores import RISK_COLUMNS
 from haulsight.operators.cross_products import pairwise_scatter
 from haulsight.operators.logistic import fit_logistic
 from haulsight.plans.analytical import read_analytical
@@ -128,7 +128,7 @@ def select_stepwise(rows: DataFrame) -> DataFrame:
     One pass gives the scatter matrix. Choosing a score then just projects it out of the others.
     """
     names = [*sorted(RISK_COLUMNS), "had_incident"]
-    pairs = pairwise_scatter(fully_scored(rows), names, MID_SCALE).collect()
+    pairs = pairwise_scatter(fully_scored(rows), names).collect()
     scatter = np.zeros((len(names), len(names)))
     for pair in pairs:
         if pair.aa and pair.bb:

@@ -1,10 +1,13 @@
-"""Sums of products of every two columns, for correlation matrices and least squares.
+"""Sums of centred products of every two columns, for correlation matrices and least squares.
 
 Thirteen columns need more sums than Spark generates code for, so each task reduces its rows with
-a few matrix products instead, and Spark adds up the tasks' results.
+a few matrix products instead. Batches and tasks are merged by their counts, means and co-moments
+(Chan, Golub and LeVeque, 1979), which stays accurate however far the values lie from zero.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,59 +16,74 @@ from pyspark.sql import functions as F
 
 from haulsight.sources.tables import small_table
 
-PARTS = ("n", "ab", "a", "b", "aa", "bb", "low_a", "low_b", "high_a", "high_b")
+PARTS = ("n", "mean_a", "mean_b", "ab", "aa", "bb")
+# A pair is summed again on its own if centring cancels all but this share of a sum of squares.
+CANCELLED = 1e-3
 
 
 def _reduce_partitions(values: DataFrame) -> DataFrame:
     """Per task and `pair` of columns, the `PARTS` over the rows where both values are finite."""
-    width, names = len(values.columns), ["pair", *PARTS]
+    width = len(values.columns)
+
+    class Moments(NamedTuple):
+        """Entry [i, j] describes column i over the rows in which column j is finite too."""
+
+        n: np.ndarray
+        mean: np.ndarray
+        products: np.ndarray
+        squares: np.ndarray
+
+    def of_batch(batch: pa.RecordBatch) -> Moments:
+        x = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        finite = np.isfinite(x)
+        origin = np.take_along_axis(np.where(finite, x, 0), finite.argmax(axis=1)[:, None], axis=1)
+        shifted, present = np.where(finite, x - origin, 0), finite.astype(float)
+        n, sums, raw_squares = present @ present.T, shifted @ present.T, shifted**2 @ present.T
+        mean = sums / np.maximum(n, 1)
+        products, squares = shifted @ shifted.T - sums * mean.T, raw_squares - sums * mean
+        mean += origin
+        for i, j in np.argwhere(squares < CANCELLED * raw_squares):
+            pair = x[[i, j]][:, finite[i] & finite[j]]
+            a, b = pair - pair[:, :1]
+            mean[i, j], squares[i, j] = pair[0, 0] + a.mean(), a.var() * len(a)
+            products[i, j] = products[j, i] = (a - a.mean()) @ (b - b.mean())
+        return Moments(n, np.where(n > 0, mean, 0), products, squares)
+
+    def merge(left: Moments, right: Moments) -> Moments:
+        share, gap = right.n / np.maximum(left.n + right.n, 1), right.mean - left.mean
+        return Moments(
+            left.n + right.n,
+            left.mean + share * gap,
+            left.products + right.products + left.n * share * gap * gap.T,
+            left.squares + right.squares + left.n * share * gap * gap,
+        )
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, ab, a, aa = np.zeros((4, width, width))
-        low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
-        for batch in batches:
-            x = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            finite = np.isfinite(x)
-            zeroed, present = np.where(finite, x, 0), finite.astype(float)
-            n += present @ present.T
-            ab += zeroed @ zeroed.T
-            a += zeroed @ present.T
-            aa += zeroed**2 @ present.T
-            # The extremes only tell whether a column varies, so they are left once it has.
-            for i, j in np.argwhere(low >= high):
-                both = x[i, finite[i] & finite[j]]
-                low[i, j], high[i, j] = both.min(initial=low[i, j]), both.max(initial=high[i, j])
-        parts = (n, ab, a, a.T, aa, aa.T, low, low.T, high, high.T)
-        yield pa.record_batch([np.arange(n.size), *(part.ravel() for part in parts)], names)
+        nothing = Moments(*np.zeros((4, width, width)))
+        n, mean, products, squares = reduce(merge, map(of_batch, batches), nothing)
+        parts = (n, mean, mean.T, (products + products.T) / 2, squares, squares.T)
+        yield pa.record_batch([np.arange(n.size), *map(np.ravel, parts)], ["pair", *PARTS])
 
     schema = ", ".join(["pair bigint", *(f"{part} double" for part in PARTS)])
     return values.mapInArrow(reduce_partition, schema)
 
 
-def pairwise_scatter(rows: DataFrame, columns: Sequence[str], centre: float = 0) -> DataFrame:
+def pairwise_scatter(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each ordered pair of columns, its scatter over the rows where both values are finite.
 
     Gives `column_a`, `column_b`, `pair_rows`, and the sums of centred products `ab`, `aa`, `bb`;
-    the last two are exactly 0 for a constant column. Subtracting a `centre` near the usual values
-    keeps the sums accurate.
+    the last two are exactly 0 for a constant column.
     """
-
-    def scatter(x: str, y: str) -> str:
-        return f"sum({x}{y}) - sum({x}) * sum({y}) / sum(n)"
-
-    def spread(x: str) -> str:
-        return f"if(min(low_{x}) < max(high_{x}), {scatter(x, x)}, 0)"
-
-    values = rows.selectExpr(*(f"double({column}) - {centre} as {column}" for column in columns))
+    tasks = "over (partition by pair)"
     pairs = (
-        _reduce_partitions(values)
+        _reduce_partitions(rows.selectExpr(*(f"double({name}) as {name}" for name in columns)))
         .where("n > 0")
+        .selectExpr("*", *(f"mean_{x} - min(mean_{x}) {tasks} as lead_{x}" for x in "ab"))
+        .selectExpr("*", *(f"lead_{x} - sum(n * lead_{x}) {tasks} / sum(n) {tasks} {x}" for x in "ab"))
         .groupBy("pair")
         .agg(
             F.expr("sum(bigint(n)) as pair_rows"),
-            F.expr(f"{scatter('a', 'b')} as ab"),
-            F.expr(f"{spread('a')} as aa"),
-            F.expr(f"{spread('b')} as bb"),
+            *(F.expr(f"sum({x}{y} + n * ({x} * {y})) as {x}{y}") for x, y in ("ab", "aa", "bb")),
         )
     )
     names = small_table(
