@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.functions.numeric import finite_sql
+from haulsight.functions import exact_sums
 from haulsight.maintenance.merged_table import Changes, MergedTable, not_withdrawn
 from haulsight.operators.joins import drop_matches, fetch_matches, lookup_join
 from haulsight.plans.analytical import join_without_registers, sources_for
@@ -14,19 +14,14 @@ from haulsight.sources.warehouse import Warehouse
 
 TOTALS_TABLE = "weather_totals"
 
-# What one incident row adds to the totals. Infinite costs are counted and not summed, because
-# they could never be subtracted again.
-MEASURES = {
-    "total_incidents": "int(incident_type is not null)",
-    "cost_count": "int(damage_cost_usd is not null)",
-    "finite_cost": f"coalesce({finite_sql('damage_cost_usd')}, 0)",
-    "endless_costs": "int(damage_cost_usd <=> double('inf'))",
-    "endless_credits": "int(damage_cost_usd <=> double('-inf'))",
-}
-MEAN_COST_SQL = """coalesce(try_divide(
-    finite_cost
-        + if(endless_costs > 0, double('inf'), 0) + if(endless_credits > 0, double('-inf'), 0),
-    cost_count), 0)"""
+
+def _measures(sign: str) -> tuple[str, ...]:
+    """What one incident row adds to the totals, or with a `sign` of -1 takes from them."""
+    return (
+        f"{sign} * int(incident_type is not null) as total_incidents",
+        f"{sign} * int(damage_cost_usd is not null) as cost_count",
+        *exact_sums.split_sql("damage_cost_usd", sign),
+    )
 
 
 class WeatherTotals:
@@ -39,15 +34,16 @@ class WeatherTotals:
     def __init__(self, warehouse: Warehouse, sources: Sources):
         self.warehouse, self.sources = warehouse, sources
         self.incidents = MergedTable(warehouse, "weather_totals_incidents", "incidents")
-        self.totals = RunningTotals(warehouse, TOTALS_TABLE, sum_by("weather_condition"))
+        self.totals = RunningTotals(
+            warehouse, TOTALS_TABLE, sum_by("weather_condition", "magnitude")
+        )
 
     def start(self) -> DataFrame:
         """Compute the totals in full unless they are stored already, and return them."""
         if not self.incidents.table.exists():
             joined = join_without_registers(self.sources).where("weather_condition is not null")
-            measures = (f"{sql} as {name}" for name, sql in MEASURES.items())
             self.totals.advance(
-                0, joined.selectExpr("weather_condition", "1 as total_trips", *measures)
+                0, joined.selectExpr("weather_condition", "1 as total_trips", *_measures("1"))
             )
             self.incidents.start_from(self.sources["incidents"])
         return self._publish()
@@ -71,10 +67,10 @@ class WeatherTotals:
         signed = signed.unionByName(after.selectExpr("*", "1 as sign"))
         # A trip without incidents still has one joined row.
         rows_gained = "greatest(count_if(sign > 0), 1) - greatest(count_if(sign < 0), 1)"
-        per_trip = signed.groupBy("trip_id").agg(
-            F.expr(f"{rows_gained} as total_trips"),
-            *(F.expr(f"sum(sign * {sql}) as {name}") for name, sql in MEASURES.items()),
-        )
+        gained = signed.groupBy("trip_id").agg(F.expr(f"{rows_gained} as total_trips"))
+        moves = signed.selectExpr("trip_id", *_measures("sign"))
+        moves = moves.unionByName(gained, allowMissingColumns=True)
+        per_trip = sum_by("trip_id", "magnitude")(moves)
         trips = fetch_matches(self.sources["trips"], affected, "trip_id")
         others = {table: self.sources[table] for table in ("drivers", "vehicles", "environment")}
         joined = join_without_registers(sources_for(trips, others))
@@ -82,11 +78,12 @@ class WeatherTotals:
         return lookup_join(weather, per_trip, "trip_id", "inner", keys_like=trips).drop("trip_id")
 
     def _publish(self) -> DataFrame:
-        totals = self.totals.after(self.incidents.table.revision()).selectExpr(
-            "weather_condition",
-            "total_trips",
-            "total_incidents",
-            f"{MEAN_COST_SQL} as avg_damage_cost",
+        mean_cost = f"coalesce(try_divide({exact_sums.TOTAL_SQL}, sum(cost_count)), 0)"
+        parts = self.totals.after(self.incidents.table.revision())
+        totals = parts.groupBy("weather_condition").agg(
+            F.expr("sum(total_trips) as total_trips"),
+            F.expr("sum(total_incidents) as total_incidents"),
+            F.expr(f"{mean_cost} as avg_damage_cost"),
         )
         return self.warehouse.replace(TOTALS_TABLE, totals)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulsight.functions import exact_sums
 from haulsight.functions.dates import week_of
 from haulsight.functions.numeric import finite_sql
 from haulsight.maintenance.merged_table import MergedTable, not_withdrawn
@@ -97,14 +98,12 @@ def matched_reports(warehouse: Warehouse) -> DataFrame:
 
 def _contributions(incidents: DataFrame, sign: int) -> DataFrame:
     """What the open ones among the incidents add to, or with sign -1 take from, the totals."""
-    cost = finite_sql("damage_cost_usd")
     graded = not_withdrawn(incidents).where("incident_type is not null and severity is not null")
     return graded.selectExpr(
         "severity",
         f"{sign} as incident_count",
         f"if(injury_reported, {sign}, 0) as injuries",
-        f"if({cost} != 0, {sign}, 0) as costed",
-        f"coalesce({sign} * {cost}, 0) as damage_cost",
+        *exact_sums.split_sql(finite_sql("damage_cost_usd"), str(sign)),
     )
 
 
@@ -115,7 +114,7 @@ def total_severities(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
     two agree wherever the job stops.
     """
     incidents = MergedTable(warehouse, "reported_incidents", "incidents")
-    totals = RunningTotals(warehouse, TOTALS_TABLE, sum_by("severity"))
+    totals = RunningTotals(warehouse, TOTALS_TABLE, sum_by("severity", "magnitude"))
 
     def correct(batch: DataFrame, _: int) -> None:
         if not incidents.table.exists():
@@ -126,11 +125,13 @@ def total_severities(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
             moves = [_contributions(changes.winners, 1), _contributions(changes.replaced, -1)]
             totals.advance(incidents.table.revision() + 1, union_all(moves))
             incidents.apply(changes)
-        # Once every cost has been taken out again, what is left of the sum is float error.
-        cost = "if(costed > 0, damage_cost, 0) as damage_cost"
-        live = totals.after(incidents.table.revision()).where("incident_count > 0")
-        shown = live.selectExpr("severity", "incident_count", "injuries", cost)
-        warehouse.replace(TOTALS_TABLE, shown)
+        live = totals.after(incidents.table.revision()).groupBy("severity")
+        live = live.agg(
+            F.expr("sum(incident_count) as incident_count"),
+            F.expr("sum(injuries) as injuries"),
+            F.expr(f"{exact_sums.TOTAL_SQL} as damage_cost"),
+        )
+        warehouse.replace(TOTALS_TABLE, live.where("incident_count > 0"))
 
     return for_each_batch(warehouse, TOTALS_TABLE, messages, correct)
 
