@@ -13,6 +13,7 @@ from haulsight.functions.dates import week_of
 from haulsight.functions.numeric import valid_sql
 from haulsight.operators.joins import lookup_join
 from haulsight.operators.ordered import along_groups
+from haulsight.operators.reshape import first_per_group
 from haulsight.plans.analytical import read_trip_facts
 from haulsight.session import materialise
 from haulsight.sources.tables import read_table
@@ -125,14 +126,21 @@ def rate_along_runs(trips: DataFrame) -> DataFrame:
 
 
 def weeks_over_limits(trips: DataFrame) -> DataFrame:
-    """Each driver's weeks with more driving than `DRIVING_LIMITS` allow, and the `breaches`."""
+    """Each driver's weeks with more driving than `DRIVING_LIMITS` allow, and the `breaches`.
+
+    A trip that was sent several times counts once, with its longest valid duration. Trips without
+    an id are told apart by their other columns.
+    """
+    longest = F.expr(valid_sql("trips", "duration_min")).desc()
+    dated = trips.where("driver_id is not null and trip_date is not null")
+    dated = dated.withColumn("likeness", F.when(F.isnull("trip_id"), F.struct(*trips.columns)))
     two_weeks = "over (partition by driver_id order by unix_date(week_start) range 7 preceding)"
     breaches = ", ".join(
         f"if({minutes} > {hours} * 60, '{period}', null)"
         for period, (minutes, hours) in DRIVING_LIMITS.items()
     )
     return (
-        trips.where("driver_id is not null and trip_date is not null")
+        first_per_group(dated, ["trip_id", "likeness"], [longest, "trip_date", "driver_id"])
         .groupBy("driver_id", "trip_date")
         .agg(F.expr(f"{DRIVING_MINUTES_SQL} as minutes"))
         .groupBy("driver_id", week_of("trip_date").alias("week_start"))

@@ -6,9 +6,13 @@ from string import ascii_lowercase, ascii_uppercase
 from haulsight.functions.sql_text import literal
 
 
+def plain_spelling_sql(column: str) -> str:
+    """SQL for a text without its outer spaces, and with A to Z in lower case."""
+    # `lower` would also fold letters beyond ASCII, such as the Kelvin sign into k.
+    return f"translate(trim({column}), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def meant_sql(column: str, known: Iterable[str]) -> str:
     """SQL for the `known` value that a text equals but for outer spaces and ASCII case, or null."""
-    # `lower` would also fold letters beyond ASCII, such as the Kelvin sign into k.
-    plain = f"translate(trim({column}), '{ascii_uppercase}', '{ascii_lowercase}')"
     meanings = " ".join(f"when {literal(value.lower())} then {literal(value)}" for value in known)
-    return f"case {plain} {meanings} end"
+    return f"case {plain_spelling_sql(column)} {meanings} end"

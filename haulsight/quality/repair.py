@@ -1,18 +1,39 @@
 """Mend what can be mended without guessing, and keep the rest of each row."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haulsight.functions.categories import meant_sql
+from haulsight.functions.categories import meant_sql, plain_spelling_sql
 from haulsight.functions.numeric import valid_sql
 from haulsight.functions.scores import CATEGORY_POINTS
-from haulsight.operators.reshape import grand_total, union_all
+from haulsight.operators.joins import lookup_join
+from haulsight.operators.reshape import first_per_group, grand_total, union_all
 from haulsight.schemas import SEVERITIES, SOURCE_COLUMNS, VALID_RANGES
 from haulsight.session import run_together
 from haulsight.sources.tables import read_sources
 from haulsight.sources.warehouse import Warehouse
 
 REPAIRED_FOLDER = "repaired"
-KNOWN_VALUES = {**CATEGORY_POINTS, "severity": SEVERITIES}
+KNOWN_VALUES = {
+    **CATEGORY_POINTS,
+    "severity": SEVERITIES,
+    "license_class": ("A", "B", "C", "D"),
+    "road_condition": ("Dry", "Wet", "Icy", "Under Repair"),
+    "incident_type": ("Near Miss", "Breakdown", "Collision", "Cargo Spill", "Rollover"),
+}
+# Each haulier has its own values for these, so a value's commonest spelling is taken as right.
+OPEN_CATEGORIES = {"drivers": "region", "vehicles": "vehicle_type"}
+
+
+def _with_usual_spelling(rows: DataFrame, source: str) -> DataFrame:
+    """Add `usual_spelling` for the source's open category, if it has one."""
+    if source not in OPEN_CATEGORIES:
+        return rows
+    column = OPEN_CATEGORIES[source]
+    rows = rows.withColumn("plain", F.expr(plain_spelling_sql(column)))
+    spellings = rows.groupBy("plain", F.trim(column).alias("usual_spelling")).count()
+    usual = first_per_group(spellings, ["plain"], [F.desc("count"), "usual_spelling"])
+    return lookup_join(rows, usual.drop("count"), "plain")
 
 
 def _repairs(source: str) -> dict[str, tuple[str, str]]:
@@ -22,14 +43,16 @@ def _repairs(source: str) -> dict[str, tuple[str, str]]:
         if column in SOURCE_COLUMNS[source]:
             meant = f"coalesce({meant_sql(column, known)}, {column})"
             repairs[column] = ("respelled", f"if({column} in {tuple(known)}, {column}, {meant})")
+    if source in OPEN_CATEGORIES:
+        repairs[OPEN_CATEGORIES[source]] = ("respelled", "usual_spelling")
     return repairs
 
 
 def repair_table(rows: DataFrame, source: str) -> DataFrame:
-    """Respell known categories, clear measures that are out of range, and drop repeated rows."""
+    """Respell categories, clear measures that are out of range, and drop repeated rows."""
     mended = {column: sql for column, (_, sql) in _repairs(source).items()}
     columns = (f"{mended.get(column, column)} as {column}" for column in rows.columns)
-    return rows.selectExpr(*columns).distinct()
+    return _with_usual_spelling(rows, source).selectExpr(*columns).distinct()
 
 
 def count_repairs(before: DataFrame, after: DataFrame, source: str) -> DataFrame:
@@ -40,7 +63,8 @@ def count_repairs(before: DataFrame, after: DataFrame, source: str) -> DataFrame
     ]
     counts.append("struct(string(null), 'dropped', count(*))")
     return (
-        before.selectExpr(f"array({', '.join(counts)}) as counts")
+        _with_usual_spelling(before, source)
+        .selectExpr(f"array({', '.join(counts)}) as counts")
         .selectExpr("inline(counts) as (column_name, repair, counted)")
         .withColumn("kept", grand_total(after, "count(*)"))
         .selectExpr(

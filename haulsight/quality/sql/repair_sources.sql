@@ -3,14 +3,27 @@ WITH spellings(source, column_name, known) AS (VALUES
     ('trips', 'time_of_day', ['Morning', 'Afternoon', 'Evening', 'Night']),
     ('environment', 'weather_condition', ['Clear', 'Windy', 'Rainy', 'Foggy', 'Snowy', 'Stormy']),
     ('environment', 'road_type', ['Highway', 'Urban', 'Rural', 'Coastal', 'Mountain']),
-    ('incidents', 'severity', ['Low', 'Medium', 'High'])
+    ('incidents', 'severity', ['Low', 'Medium', 'High']),
+    ('drivers', 'license_class', ['A', 'B', 'C', 'D']),
+    ('environment', 'road_condition', ['Dry', 'Wet', 'Icy', 'Under Repair']),
+    ('incidents', 'incident_type',
+        ['Near Miss', 'Breakdown', 'Collision', 'Cargo Spill', 'Rollover']),
+    ('drivers', 'region', []),
+    ('vehicles', 'vehicle_type', [])
+), spelled AS (
+    SELECT *, trim(cell, ' ') AS trimmed,
+        translate(trimmed, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain,
+        count(*) OVER (PARTITION BY column_name, trimmed) AS uses
+    FROM source_cells
 ), mended AS (
     SELECT source, row_no, column_name, cell,
         CASE
             WHEN try_cast(cell AS DOUBLE) NOT BETWEEN low AND high THEN NULL
-            ELSE coalesce([v FOR v IN known IF lower(v) = lower(trim(cell, ' '))][1], cell)
+            WHEN known = []
+                THEN first(trimmed) OVER (PARTITION BY column_name, plain ORDER BY uses DESC, trimmed)
+            ELSE coalesce([v FOR v IN known IF lower(v) = plain][1], cell)
         END AS new_cell
-    FROM source_cells
+    FROM spelled
     LEFT JOIN valid_ranges USING (source, column_name)
     LEFT JOIN spellings USING (source, column_name)
 )
