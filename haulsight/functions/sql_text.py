@@ -6,6 +6,16 @@ def quoted(name: str) -> str:
     return "`{}`".format(name.replace("`", "``"))
 
 
+def free_name(wanted: str, taken: set[str]) -> str:
+    """`wanted`, with a number if it is among the lower-case names `taken`, which it then joins."""
+    name, number = wanted, 1
+    while name.lower() in taken:
+        number += 1
+        name = f"{wanted}_{number}"
+    taken.add(name.lower())
+    return name
+
+
 def literal(text: str) -> str:
     """Any text as a string. The dollar sign is escaped so that `${...}` is not expanded."""
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024"))

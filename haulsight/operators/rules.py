@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, NumericType
 
 from haulsight.functions.sql_text import quoted
 from haulsight.operators.reshape import union_all
-from haulsight.sources.tables import Sources, session_of, small_table
+from haulsight.sources.tables import FoundTables, Sources, Unreadable, session_of, small_table
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ class UnusableRule(ValueError):
     """A rule does not fit the tables it is given."""
 
 
-def evaluate_rules(tables: Sources, rules: Sequence[Rule]) -> DataFrame:
+def evaluate_rules(tables: FoundTables, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule, in one partition: `rule_no` from 1, `violations`, `table_rows`, `error`.
 
     A rule that cannot be evaluated gets an `error` and null counts, and the others still run.
@@ -84,15 +84,17 @@ def evaluate_rules(tables: Sources, rules: Sequence[Rule]) -> DataFrame:
     return union_all(results).repartition(1)
 
 
-def _type_of(tables: Sources, table: str, column: str) -> DataType:
+def _type_of(tables: FoundTables, table: str, column: str) -> DataType:
     if table not in tables:
         raise UnusableRule(f"Unknown table {table}")
+    if isinstance(tables[table], Unreadable):
+        raise UnusableRule(f"Table {table} cannot be read: {tables[table].error}")
     if column not in tables[table].columns:
         raise UnusableRule(f"Table {table} has no column {column}")
     return tables[table].schema[column].dataType
 
 
-def _ensure_usable(tables: Sources, rule: Rule) -> None:
+def _ensure_usable(tables: FoundTables, rule: Rule) -> None:
     kind = _type_of(tables, rule.table, rule.column)
     if isinstance(rule, InRange):
         if not isinstance(kind, NumericType):

@@ -3,24 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.analytics.dashboard import (
-    SUMMARY_ITEMS,
-    TIMES_OF_DAY,
-    count_incidents_by,
-    fleet_totals,
-    rates_by,
-)
+from haulsight.analytics.dashboard import TIMES_OF_DAY
 from haulsight.analytics.ranking import TOP_FACTORS, present_ranking, rank_factors
 from haulsight.operators.reshape import union_all
-from haulsight.plans.analytical import ANALYTICAL_TABLE
+from haulsight.plans.analytical import stored_analytical
 from haulsight.plans.transform import store_analytical
 from haulsight.session import materialise, temporary_steps
-from haulsight.sources.tables import read_sources
+from haulsight.sources.tables import read_sources, small_table
 from haulsight.sources.warehouse import Warehouse
 
 ANALYSIS_TABLE = "risk_analysis"
 RANKING_TABLE = "risk_correlations"
 
+CELL_KEYS = ("weather_condition", "time_of_day", "road_type", "severity", "incident_type")
+CELL_SUMS = (
+    "count(*) as n",
+    "sum(had_incident) as hits",
+    "count_if(had_incident = 1 and injury_reported) as injuries",
+    "count(if(had_incident = 1, damage_cost_usd, null)) as costed",
+    "sum(if(had_incident = 1, damage_cost_usd, null)) as cost",
+)
+# Each figure is a sum over the cells, divided by another one unless that is null.
+SUMMARY = {
+    "total_trips": ("n", "null"),
+    "total_incidents": ("hits", "null"),
+    "incident_rate_pct": ("100 * hits", "n"),
+    "avg_damage_cost": ("cost", "costed"),
+    "total_damage_cost": ("cost", "null"),
+    "injuries": ("injuries", "null"),
+}
+# For each section, its item, sub-item and those two sums.
+BREAKDOWNS = {
+    "weather": ("weather_condition", "''", "hits", "n"),
+    "heatmap": (f"if(time_of_day in {TIMES_OF_DAY}, time_of_day, null)", "road_type", "hits", "n"),
+    "severity": ("if(hits > 0, severity, null)", "''", "hits", "null"),
+    "incident_type": ("incident_type", "''", "hits", "null"),
+}
+
 
 def _section(name: str, rows: DataFrame, item: str, value: str, sub_item: str = "''") -> DataFrame:
     return rows.selectExpr(
@@ -31,31 +50,39 @@ def _section(name: str, rows: DataFrame, item: str, value: str, sub_item: str =
     )
 
 
+def _totals_and_breakdowns(rows: DataFrame) -> DataFrame:
+    """All of them from one scan, by way of a cell for each combination of their keys."""
+    cells = rows.groupBy(*CELL_KEYS).agg(*map(F.expr, CELL_SUMS))
+    # One empty cell gives a table without rows its totals.
+    nothing = [(*[None] * len(CELL_KEYS), *[0] * len(CELL_SUMS))]
+    cells = cells.union(small_table(rows.sparkSession, nothing, cells.schema.toDDL()))
+    figures = [("'summary'", f"'{item}'", "''", *sums) for item, sums in SUMMARY.items()]
+    figures += [(f"'{section}'", *parts) for section, parts in BREAKDOWNS.items()]
+    stacked = ", ".join("{}, {}, {}, double({}), double({})".format(*parts) for parts in figures)
+    value = "if(sum(whole) is null, sum(part), try_divide(sum(part), sum(whole))) as value"
+    return (
+        cells.selectExpr(f"stack({len(figures)}, {stacked}) (section, item, sub_item, part, whole)")
+        .dropna(subset=["item", "sub_item"])
+        .groupBy("section", "item", "sub_item")
+        .agg(F.expr(value))
+    )
+
+
 def report_figures(rows: DataFrame, ranking: DataFrame) -> DataFrame:
     """Every figure of the analysis, unrounded, as `section`, `item`, `sub_item` and `value`."""
-    totals = fleet_totals(rows).unpivot([], list(SUMMARY_ITEMS), "name", "total")
     top = ranking.where(f"rank <= {TOP_FACTORS}")
-    weather = rates_by(rows, "weather_condition")
-    usual_times = rows.where(F.col("time_of_day").isin(*TIMES_OF_DAY))
-    cells = rates_by(usual_times, "time_of_day", "road_type")
     return union_all(
         [
-            _section("summary", totals, "name", "total"),
+            _totals_and_breakdowns(rows),
             _section("correlation", ranking, "risk_column", "abs(correlation)"),
             _section("top_factor", top, "rank", "abs(correlation)", sub_item="risk_column"),
-            _section("weather", weather, "weather_condition", "incident_rate"),
-            _section("heatmap", cells, "time_of_day", "incident_rate", sub_item="road_type"),
-            *(
-                _section(key, count_incidents_by(rows, key), key, "incident_count")
-                for key in ("severity", "incident_type")
-            ),
         ]
     )
 
 
 def analyse(warehouse: Warehouse) -> DataFrame:
     """Store the factor ranking and the report, a folder per section, and return the report."""
-    rows = warehouse.read(ANALYTICAL_TABLE)
+    rows = stored_analytical(warehouse)
     with temporary_steps(warehouse.spark):
         ranking = materialise(rank_factors(rows))
         warehouse.publish(RANKING_TABLE, present_ranking(ranking.coalesce(1)))

@@ -12,9 +12,10 @@ from haulsight.functions.dates import MONTH_COLUMNS, with_month
 from haulsight.functions.scores import with_scores
 from haulsight.operators.joins import fetch_matches, keep_matches, matching_join, plain_join
 from haulsight.operators.skew import fits_broadcast, hot_join_keys
+from haulsight.schemas import SOURCE_COLUMNS, staged_name
 from haulsight.session import materialise
 from haulsight.sources.tables import Sources, read_sources
-from haulsight.sources.warehouse import Warehouse
+from haulsight.sources.warehouse import MissingTableError, Warehouse
 
 ANALYTICAL_TABLE = "risk_analytical"
 
@@ -31,18 +32,19 @@ def join_sources(sources: Sources, by_month: bool = False) -> DataFrame:
     """Trips left-joined to whichever of the other four sources are given. No trip is lost.
 
     The tables keyed by trip grow as fast as the trips, so they are never broadcast. A register is
-    broadcast only while it is small, and then last, so that its columns are not shuffled.
+    broadcast only while it is small, and then last, so that its columns are not shuffled. A large
+    one is joined first, while the rows are narrow, which also leaves the result partitioned by trip.
     `by_month` balances the rows for writing them into month folders.
     """
     trips = sources["trips"]
     steps = {table: key for table, key in JOIN_KEYS.items() if table in sources}
-    small, shuffled = [], {"trip_id": []}
+    small, shuffled = [], {}
     for table, key in steps.items():
         if key != "trip_id" and fits_broadcast(sources[table]):
             small.append(table)
         else:
             shuffled.setdefault(key, []).append(sources[table])
-    shuffled["trip_id"] = [other.hint("merge") for other in shuffled["trip_id"]]
+    shuffled["trip_id"] = [other.hint("merge") for other in shuffled.pop("trip_id", [])]
 
     rows = sampled = trips
     for key, others in shuffled.items():
@@ -88,13 +90,27 @@ def analytical_rows(sources: Sources, by_month: bool = False) -> DataFrame:
     return score_joined(join_sources(sources, by_month))
 
 
+def has_current_analytical(warehouse: Warehouse) -> bool:
+    """Whether an analytical table is stored that is no older than the staged tables beside it."""
+    return warehouse.is_current(ANALYTICAL_TABLE, *map(staged_name, SOURCE_COLUMNS))
+
+
+def stored_analytical(warehouse: Warehouse) -> DataFrame:
+    """The stored analytical table. Raises `MissingTableError` if it is absent or out of date."""
+    rows = warehouse.read(ANALYTICAL_TABLE)
+    if not has_current_analytical(warehouse):
+        raise MissingTableError(f"{ANALYTICAL_TABLE} is older than the last load; run transform")
+    return rows
+
+
 def read_analytical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytical rows of a data folder. Spark reads only the columns that a job uses.
 
-    If the folder is the output of a run, its stored table is read and nothing is joined again.
+    If the folder is the output of a run, its stored table is read and nothing is joined again,
+    unless newer files have been staged since.
     """
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.has(ANALYTICAL_TABLE):
+    if has_current_analytical(warehouse):
         return warehouse.read(ANALYTICAL_TABLE)
     return analytical_rows(read_sources(spark, data_dir))
 
@@ -118,6 +134,6 @@ def join_without_registers(sources: Sources) -> DataFrame:
 def read_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """`read_analytical` for jobs that need neither the scores nor a column of the registers."""
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.has(ANALYTICAL_TABLE):
+    if has_current_analytical(warehouse):
         return warehouse.read(ANALYTICAL_TABLE)
     return with_month(with_outcome(join_without_registers(read_sources(spark, data_dir))))

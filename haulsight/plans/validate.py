@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from haulsight.operators.rules import InRange, NotNull, RefersTo, Rule, Unique, evaluate_rules
 from haulsight.schemas import FOREIGN_KEYS, SOURCE_COLUMNS, VALID_RANGES, key_of, staged_name
-from haulsight.sources.tables import Sources, session_of, small_table, sources_as_found
+from haulsight.sources.tables import (
+    READ_ERRORS,
+    FoundTables,
+    proven_readable,
+    session_of,
+    small_table,
+    sources_as_found,
+)
 from haulsight.sources.warehouse import Warehouse
 
 REPORT_TABLE = "validation_report"
@@ -52,11 +59,11 @@ def _check_names(rule: Rule) -> tuple[str, str]:
             return f"{column} → {parent}", f"{table} → {parent}"
 
 
-def check_sources(sources: Sources) -> DataFrame:
+def check_sources(sources: FoundTables) -> DataFrame:
     """The report: `check`, `status` and `detail` for nulls, duplicates, ranges and references.
 
     A table has a row for each column with nulls, or one row saying that it has none. A check that
-    cannot be evaluated, for want of its table or column, fails alone with the error as detail.
+    cannot be evaluated, for want of a readable column, fails alone with the error as detail.
     """
     wording = small_table(
         session_of(sources),
@@ -95,9 +102,17 @@ def summarise_report(report: DataFrame) -> DataFrame:
     )
 
 
-def validate(warehouse: Warehouse, sources: Sources, strict: bool = False) -> DataFrame:
-    """Store the report and return it. Failed checks raise only if `strict`, after it is stored."""
-    report = warehouse.publish(REPORT_TABLE, check_sources(sources))
+def validate(warehouse: Warehouse, sources: FoundTables, strict: bool = False) -> DataFrame:
+    """Store the report and return it. Failed checks raise only if `strict`, after it is stored.
+
+    The checks share their scans. If one of those breaks off, each table is tried alone, and the
+    checks run again without the tables that cannot be read.
+    """
+    try:
+        report = warehouse.publish(REPORT_TABLE, check_sources(sources))
+    except READ_ERRORS:
+        tried = {name: proven_readable(table) for name, table in sources.items()}
+        report = warehouse.publish(REPORT_TABLE, check_sources(tried))
     if strict and not (verdict := summarise_report(report).first()).safe_to_proceed:
         raise ValidationFailed(
             f"{verdict.failed} of {verdict.total_checks} checks failed;"

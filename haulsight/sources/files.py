@@ -31,7 +31,16 @@ class SharedPath:
         """The paths that this one matches as a glob pattern."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path) or ()]
 
+    def sizes(self) -> list[int]:
+        """The bytes of each file that this path matches as a glob pattern."""
+        return [status.getLen() for status in self._fs.globStatus(self._path) or ()]
+
+    def modified_at(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def move_to(self, target: str) -> None:
+        """Rename this file or folder to a path that does not exist yet."""
+        self._fs.mkdirs(self._hadoop_path(target).getParent())
         if not self._fs.rename(self._path, self._hadoop_path(target)):
             raise OSError(f"Could not move {self._path.toString()} to {target}")
 

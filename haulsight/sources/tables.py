@@ -1,8 +1,11 @@
 """Typed scans of the Parquet tables in a data folder."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +17,23 @@ Sources = Mapping[str, DataFrame]
 
 # The file that marks a stored table as finished.
 SCHEMA_FILE = "_schema.json"
+# What Spark raises when it cannot open or scan a file.
+READ_ERRORS = (PySparkException, Py4JJavaError)
+
+
+class Unreadable(NamedTuple):
+    """Stands in for a table that exists but cannot be read."""
+
+    sparkSession: SparkSession
+    error: str
+
+    @classmethod
+    def because(cls, spark: SparkSession, error: Exception) -> "Unreadable":
+        text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+        return cls(spark, text.partition("\n")[0])
+
+
+FoundTables = Mapping[str, DataFrame | Unreadable]
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -51,14 +71,26 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(reader.parquet(path), table)
 
 
-def sources_as_found(spark: SparkSession, data_dir: str) -> Sources:
+def sources_as_found(spark: SparkSession, data_dir: str) -> FoundTables:
     """Those of the five sources that a data folder has, with whatever columns they have."""
-    paths = {source: table_path(spark, data_dir, source) for source in SOURCE_COLUMNS}
-    return {
-        source: spark.read.parquet(path)
-        for source, path in paths.items()
-        if SharedPath(spark, path).exists()
-    }
+    found = {}
+    for source in SOURCE_COLUMNS:
+        if SharedPath(spark, path := table_path(spark, data_dir, source)).exists():
+            try:
+                found[source] = spark.read.parquet(path)
+            except READ_ERRORS as error:
+                found[source] = Unreadable.because(spark, error)
+    return found
+
+
+def proven_readable(table: DataFrame | Unreadable) -> DataFrame | Unreadable:
+    """The table if all its values can be scanned, or else the reason why not."""
+    try:
+        if isinstance(table, DataFrame):
+            table.write.format("noop").mode("overwrite").save()
+    except READ_ERRORS as error:
+        return Unreadable.because(table.sparkSession, error)
+    return table
 
 
 def read_sources(spark: SparkSession, data_dir: str, *tables: str) -> Sources:
@@ -66,7 +98,7 @@ def read_sources(spark: SparkSession, data_dir: str, *tables: str) -> Sources:
     return {table: read_table(spark, data_dir, table) for table in tables or SOURCE_COLUMNS}
 
 
-def session_of(tables: Sources) -> SparkSession:
+def session_of(tables: FoundTables) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 
 

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from copy import copy
 from threading import RLock
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +16,9 @@ from haulsight.sources.tables import SCHEMA_FILE
 
 # The catalog cannot replace a Parquet table in one step, so threads take turns.
 _catalog_lock = RLock()
+_swap_lock = RLock()
+# Tables without an output folder are registered here, so that they take no real table's name.
+SCRATCH_DATABASE = "haulsight_scratch"
 
 
 class MissingTableError(LookupError):
@@ -61,6 +65,9 @@ class Warehouse:
 
     A table counts as finished once its `_schema.json` exists. That file is written after the rows,
     so half-written output is never read, and it lets a new session read a table without rows.
+    A replacement is written beside the table and then changes places with it, so a failed write
+    harms nothing. The replaced rows stay in `_spare/<name>` until the next replacement.
+
     `after_write` is called with a table's name after each finished write, to notify or to log.
     """
 
@@ -72,8 +79,21 @@ class Warehouse:
     ):
         self.spark = spark
         self.root = SharedPath(spark, root or scratch_folder(spark, "tables")).absolute()
+        self.is_scratch = root is None
         self.after_write = after_write
 
+    def notifying(self, after_write: Callable[[str], None]) -> "Warehouse":
+        """The same tables, with another `after_write`."""
+        twin = copy(self)
+        twin.after_write = after_write
+        return twin
+
+    def below(self, folder: str) -> "Warehouse":
+        """A warehouse like this one in one of its folders."""
+        twin = copy(self)
+        twin.root = self.path(folder)
+        return twin
+
     def path(self, name: str) -> str:
         """The folder of a table. It lies strictly below the root, since writing replaces it."""
         if {"", ".", ".."} & set(name.split("/")):
@@ -81,29 +101,50 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
-        return self._schema_file(name).exists()
+        if not self._schema_file(name).exists():
+            self._swap_in(name)
+            return self._schema_file(name).exists()
+        return True
+
+    def is_current(self, name: str, *inputs: str) -> bool:
+        """Whether the table exists, and none of the tables `inputs` has been written since."""
+        if not self.has(name):
+            return False
+        stored = [table for table in inputs if self.has(table)]
+        changes = [self._schema_file(table) for table in stored]
+        changes += [SharedPath(self.spark, self.path(table)) for table in stored]
+        return all(path.modified_at() <= self._schema_file(name).modified_at() for path in changes)
 
     def tables(self) -> list[str]:
         """The names of all finished tables."""
         return [path.split("/")[-2] for path in self._schema_file("*").matches()]
 
     def schema(self, name: str) -> StructType:
-        schema_file = self._schema_file(name)
-        if not schema_file.exists():
+        if not self.has(name):
             raise MissingTableError(
                 f"There is no finished table {name} in {self.root}; run the job that builds it"
             )
-        return StructType.fromJson(json.loads(schema_file.read_text()))
+        return StructType.fromJson(json.loads(self._schema_file(name).read_text()))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
     def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), balanced: bool = False
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        balanced: bool = False,
+        **options: object,
     ) -> DataFrame:
         """Create the table or replace it wholly, columns included, and return it as stored."""
-        folder_writer(rows, partition_by, balanced).parquet(self.path(name), mode="overwrite")
-        self._finish(name, rows.schema)
+        self._swap_in(name)
+        writer = folder_writer(rows, partition_by, balanced).options(**options)
+        writer.parquet(self.path(f"_spare/{name}"), mode="overwrite")
+        self._mark(f"_spare/{name}", rows.schema)
+        SharedPath(self.spark, self.path(f"_spare/{name}")).move_to(self.path(f"_next/{name}"))
+        self._swap_in(name)
+        self.finish(name, rows.schema)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -119,14 +160,14 @@ class Warehouse:
         writer = folder_writer(rows, partition_by, balanced)
         writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), mode="overwrite")
-        self._finish(name, rows.schema)
+        self.finish(name, rows.schema)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to the table, creating it if need be."""
         # Marked first: the table is valid while empty, and rows must never lie in an unmarked one.
         self._mark(name, rows.schema)
         folder_writer(rows, partition_by).parquet(self.path(name), mode="append")
-        self._finish(name, rows.schema)
+        self.finish(name, rows.schema)
 
     def append_batch(
         self, name: str, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()
@@ -134,15 +175,24 @@ class Warehouse:
         """Add a micro-batch's rows in a folder of their own, which a repeat of it overwrites."""
         folder = f"{self.path(name)}/batch_id={batch_id}"
         folder_writer(rows, partition_by).parquet(folder, mode="overwrite")
-        self._finish(name, StructType(list(rows.schema)).add("batch_id", "long"))
+        self.finish(name, StructType(list(rows.schema)).add("batch_id", "long"))
+
+    def finish(self, name: str, schema: StructType) -> None:
+        """Mark a table as readable after a write, and tell `after_write`."""
+        self._mark(name, schema)
+        if self.after_write:
+            self.after_write(name)
 
     def register(self, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Make the table known to SQL by its name: an external table of the current database."""
+        """Make the table known to SQL: an external one of the current or the scratch database."""
         spark, catalog = self.spark, self.spark.catalog
         table = self._catalog_name(name)
         columns = self.schema(name).toNullable().toDDL()
         layout = f"partitioned by ({', '.join(partition_by)})" if partition_by else ""
         with _catalog_lock:
+            if self.is_scratch and not catalog.databaseExists(SCRATCH_DATABASE):
+                folder = {"path": scratch_folder(spark, "database")}
+                spark.sql(f"create database {SCRATCH_DATABASE} location :path", folder)
             if catalog.tableExists(table):
                 if catalog.getTable(table).tableType != "EXTERNAL":
                     raise ValueError(f"{table} exists and is not external; it is left as it is")
@@ -161,7 +211,17 @@ class Warehouse:
             return self.spark.table(self._catalog_name(name))
 
     def _catalog_name(self, name: str) -> str:
-        return f"{quoted(self.spark.catalog.currentDatabase())}.{quoted(name)}"
+        database = SCRATCH_DATABASE if self.is_scratch else self.spark.catalog.currentDatabase()
+        return f"{quoted(database)}.{quoted(name)}"
+
+    def _swap_in(self, name: str) -> None:
+        """Let a finished replacement, if one is waiting, change places with the table."""
+        waiting = SharedPath(self.spark, self.path(f"_next/{name}"))
+        with _swap_lock:
+            if waiting.exists():
+                if (table := SharedPath(self.spark, self.path(name))).exists():
+                    table.move_to(self.path(f"_spare/{name}"))
+                waiting.move_to(self.path(name))
 
     def _schema_file(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path(name)}/{SCHEMA_FILE}")
@@ -170,8 +230,3 @@ class Warehouse:
         schema_file = self._schema_file(name)
         if not schema_file.exists():
             schema_file.create(schema.json())
-
-    def _finish(self, name: str, schema: StructType) -> None:
-        self._mark(name, schema)
-        if self.after_write:
-            self.after_write(name)
