@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulsight.operators.joins import drop_matches, keep_matches, lookup_join
+from haulsight.operators.joins import lookup_join
 from haulsight.operators.ordered import along_groups
 from haulsight.operators.reshape import latest_messages
 from haulsight.schemas import SOURCE_COLUMNS
-from haulsight.session import temporary_folder, temporary_steps
+from haulsight.session import materialise, materialise_with, temporary_folder, temporary_steps
+from haulsight.sources.journal import JournalledTable
 from haulsight.sources.replay import cut_into_loads
-from haulsight.sources.revisions import RevisableTable, id_bucket
 from haulsight.sources.tables import read_table
 from haulsight.sources.warehouse import Warehouse
 
@@ -40,26 +40,50 @@ def validity_periods(messages: DataFrame) -> DataFrame:
     )
 
 
+def stored_history(warehouse: Warehouse) -> JournalledTable:
+    """The table of periods. Each row has the `revision` of the table in which it was written."""
+    return JournalledTable(warehouse, HISTORY_TABLE, ["driver_id", "version"], ["revision"])
+
+
 def update_history(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
-    """Take in update messages, late ones too, and redraw the periods of the drivers they name.
+    """Take in update messages, late ones too, and redraw each driver's periods from their first.
 
-    Every message is kept, because one that changed nothing opens a version as soon as a late
-    message lands before it. Applying messages again leaves the history as it is.
+    Only the redrawn periods are written, to the table's journal. Every message is kept, because one
+    that changed nothing opens a version as soon as a late message lands before it. Applying
+    messages again leaves the history as it is.
     """
-    bucket = id_bucket("driver_id")
-    messages = messages.where("driver_id is not null").withColumn("bucket", bucket)
-    history = RevisableTable(warehouse, HISTORY_TABLE, ["bucket"])
-    folders = history.folders_of(messages)
-    warehouse.append(MESSAGE_TABLE, messages, ["bucket"])
-    archive = warehouse.read(MESSAGE_TABLE).where(history.folder.isin(list(folders)))
-    concerned = keep_matches(archive, messages, "driver_id")
+    history, month = stored_history(warehouse), F.trunc(F.to_date("recorded_at"), "MM")
+    messages = messages.where("driver_id is not null")
+    warehouse.append(MESSAGE_TABLE, messages.withColumn("month_start", month), ["month_start"])
     with temporary_steps(warehouse.spark):
-        periods = validity_periods(concerned).withColumn("bucket", bucket)
-        if history.exists():
-            others = drop_matches(history.read(folders), messages, "driver_id")
-            periods = periods.unionByName(others)
-        history.rewrite(periods, folders)
-    return history.read().drop("bucket")
+        archive = warehouse.read(MESSAGE_TABLE)
+        if history.table.exists():
+            _redraw_periods(history, archive, messages)
+        else:
+            history.start_from(validity_periods(archive).withColumn("revision", F.lit(0)))
+    return history.current().drop("revision")
+
+
+def _redraw_periods(history: JournalledTable, archive: DataFrame, messages: DataFrame) -> None:
+    """The period in force before a driver's news stands in for all their earlier messages."""
+    news = messages.groupBy("driver_id").agg(F.expr("min(recorded_at) as since"))
+    news, first_month = materialise_with(news, F.expr("trunc(date(min(since)), 'MM')"))
+    if first_month is None:
+        return
+    reaches = "valid_to is null or valid_to >= since"
+    reopened = materialise(lookup_join(history.current(), news, "driver_id", "inner", condition=reaches))
+    before = reopened.where("valid_from < since")
+    recent = archive.where(F.col("month_start") >= first_month)
+    later = lookup_join(recent, news, "driver_id", "inner", condition="recorded_at >= since")
+    stand_ins = before.selectExpr("driver_id", "valid_from as recorded_at", *TRACKED_COLUMNS)
+    periods = validity_periods(later.unionByName(stand_ins, allowMissingColumns=True))
+    offsets = before.selectExpr("driver_id", "version - 1 as earlier")
+    periods = lookup_join(periods, offsets, "driver_id", keys_like=recent)
+    periods = periods.withColumn("version", F.expr("version + coalesce(earlier, 0)"))
+    revision = F.lit(history.table.revision() + 1)
+    periods = materialise(periods.drop("earlier").withColumn("revision", revision))
+    gone = reopened.join(periods, ["driver_id", "version"], "left_anti")
+    history.record(periods, gone.drop("since").withColumn("revision", revision))
 
 
 def attach_reported_fatigue(trips: DataFrame, updates: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulsight.maintenance.merged_table import FEEDS, MergedTable
-from haulsight.schemas import SOURCE_COLUMNS
+from haulsight.maintenance.merged_table import MergedTable
+from haulsight.schemas import FEEDS, SOURCE_COLUMNS
 from haulsight.sources.tables import read_table
 from haulsight.sources.warehouse import Warehouse
 

@@ -5,18 +5,22 @@ billions of those, so they stay in tables throughout. Given the vehicle effects,
 a shrunken mean; that leaves a linear system in the vehicles, solved by conjugate gradients.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.analytics.outcomes import read_outcomes
-from haulsight.operators.joins import salted_join
-from haulsight.operators.skew import hot_keys
-from haulsight.session import materialise, materialise_with
+from haulsight.operators.joins import lookup_join, repeated_lookups
+from haulsight.session import materialise, materialise_with, temporary_folder
 
 PENALTY = 50
 TOLERANCE = 1e-9
 MAX_PASSES = 500
 
+# Gives each pair the columns of its driver, or of its vehicle, in a table of those.
+Lookup = Callable[[DataFrame], DataFrame]
+
 
 class Pairings:
     """Trips and incident trips per pair of driver and vehicle: all that the fit needs to know."""
@@ -29,23 +33,22 @@ class Pairings:
             .agg(F.expr("count(*) as n"), F.expr("sum(had_incident) as hits")),
             F.expr("coalesce(sum(hits) / sum(n), 0)"),
         )
-        self.hot = {key: hot_keys(pairs, key) for key in ("driver_id", "vehicle_id")}
         self.pairs = pairs.selectExpr("*", f"hits - n * {self.mean}d as excess")
 
-    def beside(self, members: DataFrame, key: str) -> DataFrame:
-        """Each pair with the columns of its driver or vehicle in `members`."""
-        return salted_join(self.pairs, members, [key], "inner", self.hot[key])
 
-    def spread_over_drivers(self, pairs: DataFrame, amount: str) -> DataFrame:
-        """Each pair with `taken`, its driver's shrunken mean per trip of the SQL `amount`."""
-        taken = F.expr(f"sum({amount}) / (sum(n) + {self.penalty}d) as taken")
-        return self.beside(pairs.groupBy("driver_id").agg(taken), "driver_id")
+def _solve_vehicle_effects(
+    data: Pairings, tolerance: float, with_drivers: Lookup, with_vehicles: Lookup
+) -> DataFrame:
+    """Conjugate gradients, scaled by each vehicle's weight. Two stored tables take turns."""
 
+    def spread_over_drivers(pairs: DataFrame, amount: str) -> DataFrame:
+        """Each pair with `taken`, its driver's shrunken mean per trip of the SQL `amount`."""
+        taken = F.expr(f"sum({amount}) / (sum(n) + {data.penalty}d) as taken")
+        return with_drivers(pairs.groupBy("driver_id").agg(taken))
 
-def _solve_vehicle_effects(data: Pairings, tolerance: float) -> DataFrame:
-    """Conjugate gradients, scaled by each vehicle's weight, with one stored table per pass."""
+    folders = [temporary_folder(data.pairs.sparkSession, "effects") for _ in range(2)]
     state = (
-        data.spread_over_drivers(data.pairs, "excess")
+        spread_over_drivers(data.pairs, "excess")
         .groupBy("vehicle_id")
         .agg(
             F.expr(f"sum(n) + {data.penalty}d as weight"),
@@ -53,10 +56,10 @@ def _solve_vehicle_effects(data: Pairings, tolerance: float) -> DataFrame:
         )
         .selectExpr("*", "0d as effect", "residual / weight as direction")
     )
-    state = materialise(state)
-    for _ in range(MAX_PASSES):
-        pushed = data.beside(state.select("vehicle_id", "direction"), "vehicle_id")
-        absorbed = data.spread_over_drivers(pushed, "n * direction").groupBy("vehicle_id")
+    state = materialise(state, path=folders[1])
+    for number in range(MAX_PASSES):
+        pushed = with_vehicles(state.select("vehicle_id", "direction"))
+        absorbed = spread_over_drivers(pushed, "n * direction").groupBy("vehicle_id")
         state, worst, size, curvature, overlap, image_size = materialise_with(
             state.join(absorbed.agg(F.expr("sum(n * taken) as absorbed")), "vehicle_id")
             .selectExpr("*", "weight * direction - absorbed as image")
@@ -66,6 +69,7 @@ def _solve_vehicle_effects(data: Pairings, tolerance: float) -> DataFrame:
             F.expr("sum(direction * image)"),
             F.expr("sum(residual * image / weight)"),
             F.expr("sum(image * image / weight)"),
+            path=folders[number % 2],
         )
         # Each diagonal entry exceeds the rest of its row by the penalty, which bounds the error.
         if worst <= tolerance * data.penalty:
@@ -90,7 +94,12 @@ def separate_effects(
     `penalty` acts like that many extra average trips each. No rate is off by over `tolerance`.
     """
     data = Pairings(trips, penalty)
-    pairs = data.beside(_solve_vehicle_effects(data, tolerance), "vehicle_id")
+    with (
+        repeated_lookups(data.pairs, "driver_id") as with_drivers,
+        repeated_lookups(data.pairs, "vehicle_id") as with_vehicles,
+    ):
+        effects = _solve_vehicle_effects(data, tolerance, with_drivers, with_vehicles)
+    pairs = lookup_join(data.pairs, effects, "vehicle_id", "inner")
 
     def members(kind: str, effect: str) -> DataFrame:
         keys = (F.lit(kind).alias("member_type"), F.col(f"{kind}_id").alias("member_id"))

@@ -10,16 +10,20 @@ Results have the left columns in their order, then the right ones without the ke
 match nothing.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import pairwise
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.operators.skew import HotKeys, fits_broadcast, hot_join_keys, hot_keys, reads_little
 from haulsight.schemas import FOREIGN_KEYS, IDS_PER_RUN
-from haulsight.session import materialise
+from haulsight.session import materialise, shuffle_partitions
 
 MAX_ID_RANGES = 32
+MAX_ID_RUNS = 1 << 16
 REFERENCE_COLUMNS = {column for _, column, _ in FOREIGN_KEYS}
 
 
@@ -50,18 +54,6 @@ def lookup_join(
     keys = [keys] if isinstance(keys, str) else list(keys)
     sampled = rows if keys_like is None else keys_like
     hot = {} if reads_little(sampled) or fits_broadcast(lookup) else hot_keys(sampled, keys[0])
-    return salted_join(rows, lookup, keys, how, hot, condition)
-
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    hot: HotKeys,
-    condition: str = "true",
-) -> DataFrame:
-    """A `lookup_join` whose hot values are known already, as in the passes of an iteration."""
     if hot:
         rows = _with_salt(rows, keys[0], spread=hot, copy={})
         lookup = _with_salt(lookup, keys[0], spread={}, copy=hot)
@@ -69,16 +61,44 @@ def salted_join(
     return plain_join(rows, lookup, keys, how, condition).drop("_salt")
 
 
+@contextmanager
+def repeated_lookups(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `lookup_join` of the same stored `rows` to one lookup after another.
+
+    The rows are salted, shuffled and sorted once and kept on the executors' disks until the block
+    ends. What a lost executor held is worked out again from the stored table.
+    """
+    if reads_little(rows):
+        yield lambda lookup: plain_join(rows, lookup, [key], "inner")
+        return
+    hot, keys = hot_keys(rows, key), [key, "_salt"]
+    placed = _with_salt(rows, key, hot, {}).repartition(shuffle_partitions(rows.sparkSession), *keys)
+    placed = placed.sortWithinPartitions(*keys).persist(StorageLevel.DISK_ONLY)
+
+    def join(lookup: DataFrame) -> DataFrame:
+        return plain_join(placed, _with_salt(lookup, key, {}, hot), keys, "inner").drop("_salt")
+
+    try:
+        # Spark learns how stored rows are partitioned only once it has computed them.
+        placed.count()
+        yield join
+    finally:
+        placed.unpersist()
+
+
 def matching_join(
     left: DataFrame, others: Sequence[DataFrame], key: str, hot: Sequence[HotKeys] | None = None
 ) -> DataFrame:
     """Left joins that share one shuffle, on a `key` that may repeat without limit in any table.
 
-    A hot value is spread in one of the tables where it is hot, and copied in all the rest. `hot`
+    A hot value is spread in the table that has most of its rows, and copied in all the rest. `hot`
     may be passed from `hot_join_keys` of the same `others`, with a cheaper stand-in for `left`.
     """
     found = hot or hot_join_keys(left, others, key)
-    spread_in = {value: side for side, values in enumerate(found) for value in values}
+    spread_in = {
+        value: max(range(len(found)), key=lambda side: found[side].get(value, 0))
+        for value in set().union(*found)
+    }
     if not spread_in:
         for other in others:
             left = plain_join(left, other, [key], "left")
@@ -126,11 +146,7 @@ def fetch_matches(table: DataFrame, few: DataFrame, key: str) -> DataFrame:
     if reads_little(table):
         return keep_matches(table, few, key)
     if dict(few.dtypes)[key] == "bigint":
-        ids, bounds = few.where(f"{key} is not null"), (F.min(key), F.max(key))
-        runs = ids.groupBy(F.expr(f"{key} div {IDS_PER_RUN} as run")).agg(*bounds).drop("run")
-        if len(ranges := runs.take(MAX_ID_RANGES + 1)) > MAX_ID_RANGES:
-            ranges = ids.agg(*bounds).collect()
-        tests = (f"{key} >= {low} and {key} <= {high}" for low, high in ranges)
+        tests = (f"{key} >= {low} and {key} <= {high}" for low, high in _id_ranges(few, key))
         table = table.where(" or ".join(tests) or "false")
     return materialise(keep_matches(table, few, key))
 
@@ -143,6 +159,19 @@ def drop_matches(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return flag_matches(rows, known, key, "_known").where("not _known").drop("_known")
 
 
+def _id_ranges(few: DataFrame, key: str) -> list[tuple[int, int]]:
+    """At most `MAX_ID_RANGES` inclusive ranges that hold all the ids and spare their widest gaps."""
+    run_length, ids = IDS_PER_RUN, few.where(f"{key} is not null")
+    while True:
+        runs = ids.groupBy(F.expr(f"{key} div {run_length} as run")).agg(F.min(key), F.max(key))
+        if len(bounds := sorted(runs.drop("run").take(MAX_ID_RUNS + 1))) <= MAX_ID_RUNS:
+            break
+        run_length <<= 10
+    by_gap = sorted(range(1, len(bounds)), key=lambda at: bounds[at - 1][1] - bounds[at][0])
+    cuts = [0, *sorted(by_gap[: MAX_ID_RANGES - 1]), len(bounds)] if bounds else []
+    return [(bounds[first][0], bounds[end - 1][1]) for first, end in pairwise(cuts)]
+
+
 def _is_among(key: str, values: Collection) -> Column:
     listed = F.col(key).isin([value for value in values if value is not None])
     return F.when(F.isnull(key), None in values).otherwise(listed)

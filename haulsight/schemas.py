@@ -50,18 +50,25 @@ SOURCE_COLUMNS = {
 
 # A feed message is a whole source record behind these two columns.
 MESSAGE_COLUMNS = {"message_id": "bigint", "recorded_at": "timestamp_ntz"}
+FEEDS = {"trips": "trip_feed", "incidents": "incident_feed", "drivers": "driver_updates"}
+# The gateway writes a receipt each time that a message comes in.
+RECEIPT_COLUMNS = {"message_id": "bigint", "arrived_at": "timestamp_ntz"}
+# An archive of delivered files has a row for each of their lines.
+LINE_COLUMNS = {
+    "delivery_id": "bigint",
+    "file_name": "string",
+    "line_no": "bigint",
+    "line": "string",
+}
 
 TABLE_COLUMNS = {
     **SOURCE_COLUMNS,
     "trip_feed": {**MESSAGE_COLUMNS, **SOURCE_COLUMNS["trips"]},
     "incident_feed": {**MESSAGE_COLUMNS, **SOURCE_COLUMNS["incidents"], "withdrawn": "boolean"},
     "driver_updates": {**MESSAGE_COLUMNS, **SOURCE_COLUMNS["drivers"]},
-    "csv_lines": {
-        "delivery_id": "bigint",
-        "file_name": "string",
-        "line_no": "bigint",
-        "line": "string",
-    },
+    **{f"{feed}_arrivals": RECEIPT_COLUMNS for feed in FEEDS.values()},
+    "csv_lines": LINE_COLUMNS,
+    "spreadsheet_lines": LINE_COLUMNS,
     "ingestion_log": {
         "log_id": "bigint",
         "source": "string",

@@ -69,23 +69,26 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialise(
+    rows: DataFrame, spark: SparkSession | None = None, *, path: str | None = None
+) -> DataFrame:
     """Compute `rows` once into shared scratch space and return a scan of the result.
 
     Unlike a cache this survives the loss of executors and cuts the lineage, and the optimizer
-    learns the true size of the result. The scan belongs to `spark`, if that is given.
+    learns the true size of the result. The scan belongs to `spark`, if that is given. An iteration
+    may pass the `path` of a `temporary_folder` of its own, to use that again and again.
     """
     spark = spark or rows.sparkSession
-    path = temporary_folder(spark, "step")
-    rows.write.parquet(path, mode="errorifexists")
+    path = path or temporary_folder(spark, "step")
+    rows.write.parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialise_with(rows: DataFrame, *aggregates: Column) -> tuple:
+def materialise_with(rows: DataFrame, *aggregates: Column, path: str | None = None) -> tuple:
     """The materialised rows, followed by aggregates over them that are taken during the write."""
     observation = Observation()
     named = (aggregate.alias(f"aggregate_{i}") for i, aggregate in enumerate(aggregates))
-    stored = materialise(rows.observe(observation, *named))
+    stored = materialise(rows.observe(observation, *named), path=path)
     values = observation.get
     return stored, *(values[f"aggregate_{i}"] for i in range(len(aggregates)))
 

@@ -17,7 +17,7 @@ class RevisableTable:
 
     Spark replaces partition folders one by one, so a stop in between could lose a folder or leave
     a moved row in two. The new rows are therefore staged first, and whoever opens the table next
-    finishes a rewrite that was staged but not marked done. There must be one writer at a time.
+    finishes a change that was staged but not marked done. There must be one writer at a time.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, partition_by: Sequence[str]):
@@ -54,28 +54,49 @@ class RevisableTable:
         self.revision()
         return self._folders_below(self.path)
 
+    def file_sizes(self, folder: str) -> list[int]:
+        """The bytes of each data file in one of the folders."""
+        return SharedPath(self.warehouse.spark, f"{self.path}/{folder}/*.parquet").sizes()
+
     def revision(self) -> int:
-        """How often the table has been rewritten, after finishing any stopped rewrite."""
+        """How often the table has been changed, after finishing any stopped change."""
+        return self._last_plan()["revision"]
+
+    def rewrite(self, rows: DataFrame, folders: Collection[str], balanced: bool = False) -> None:
+        """Make `rows` the whole content of their folders, and empty the rest of `folders`."""
+        if not self.exists():
+            self.create_if_missing(rows)
+            return
+        plan = self._stage_rows(rows, balanced)
+        filled = self._folders_below(self._stage(plan["revision"]))
+        self._commit(plan | {"emptied": sorted(self.folders().intersection(folders) - filled)})
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add all of `rows`, or after a stop none. The last `batch_id` is not added twice."""
+        self.create_if_missing(rows.limit(0))
+        if batch_id is None or batch_id != self._last_plan()["batch_id"]:
+            self._commit(self._stage_rows(rows) | {"emptied": None, "batch_id": batch_id})
+
+    def _last_plan(self) -> dict:
         plans = [self._marker(slot, "_plan.json") for slot in (0, 1)]
         staged = [json.loads(plan.read_text()) for plan in plans if plan.exists()]
         if not staged:
-            return 0
+            return {"revision": 0, "batch_id": None}
         latest = max(staged, key=lambda plan: plan["revision"])
         if not self._marker(latest["revision"], "_done").exists():
-            self._publish(**latest)
-        return latest["revision"]
+            self._publish(latest["revision"], latest["emptied"])
+        return latest
 
-    def rewrite(self, rows: DataFrame, folders: Collection[str]) -> None:
-        """Make `rows` the whole content of their folders, and empty the rest of `folders`."""
-        if not self.exists():
-            self.create_if_missing(rows)
-            return
-        revision = self.revision() + 1
-        stage = self._stage(revision)
-        folder_writer(rows, self.partition_by).parquet(stage, mode="overwrite")
-        plan = {"revision": revision, "emptied": sorted(set(folders) - self._folders_below(stage))}
-        self._marker(revision, "_plan.json").create(json.dumps(plan))
-        self._publish(**plan)
+    def _stage_rows(self, rows: DataFrame, balanced: bool = False) -> dict:
+        """Write the rows of the next revision beside the table, and return the start of its plan."""
+        last = self._last_plan()
+        writer = folder_writer(rows, self.partition_by, balanced)
+        writer.parquet(self._stage(last["revision"] + 1), mode="overwrite")
+        return last | {"revision": last["revision"] + 1}
+
+    def _commit(self, plan: dict) -> None:
+        self._marker(plan["revision"], "_plan.json").create(json.dumps(plan))
+        self._publish(plan["revision"], plan["emptied"])
 
     def _folders_below(self, root: str) -> set[str]:
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
@@ -89,7 +110,21 @@ class RevisableTable:
     def _marker(self, revision: int, name: str) -> SharedPath:
         return SharedPath(self.warehouse.spark, f"{self._stage(revision)}/{name}")
 
-    def _publish(self, revision: int, emptied: Sequence[str]) -> None:
+    def _publish(self, revision: int, emptied: Sequence[str] | None) -> None:
+        """Bring the staged rows into the table: beside its own if `emptied` is None."""
+        if emptied is None:
+            self._move_files(revision)
+        else:
+            self._replace_folders(revision, emptied)
+        self._marker(revision, "_done").create()
+
+    def _move_files(self, revision: int) -> None:
+        spark, stage = self.warehouse.spark, self._stage(revision)
+        for folder in self._folders_below(stage):
+            for file in SharedPath(spark, f"{stage}/{folder}/*.parquet").matches():
+                SharedPath(spark, file).move_to(f"{self.path}/{folder}/{file.rpartition('/')[2]}")
+
+    def _replace_folders(self, revision: int, emptied: Sequence[str]) -> None:
         reader = self.warehouse.spark.read.schema(self.warehouse.schema(self.name))
         rows = reader.parquet(self._stage(revision))
         for folder in emptied:
@@ -97,7 +132,6 @@ class RevisableTable:
             nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
         writer = folder_writer(rows, self.partition_by, balanced=True)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        self._marker(revision, "_done").create()
 
 
 class RunningTotals:

@@ -1,5 +1,7 @@
 """Duty periods: a driver's trip reports, as they arrive, grouped into spells without rest."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from haulsight.streaming.runner import Stream, StreamJob, for_each_batch, once_e
 
 REPORT_TABLE = "duty_reports"
 SESSION_TABLE = "duty_sessions"
+SESSION_KEY = ["driver_id", "first_report"]
 REST_HOURS = 8
 REST = f"interval {REST_HOURS} hours"
 
@@ -86,34 +89,50 @@ def _stamped(sessions: DataFrame, batch_id: int) -> DataFrame:
     return sessions.withColumns(stamps)
 
 
+def _touched_sessions(table: RevisableTable, batch: DataFrame) -> DataFrame:
+    """The stored sessions that lie within a rest of one of their driver's new reports."""
+    slots = batch.groupBy("driver_id", F.to_date("recorded_at"), F.expr(f"hour(recorded_at) div {REST_HOURS}"))
+    news, first_week = materialise_with(
+        slots.agg(
+            F.expr(f"min(recorded_at) - {REST} as since"),
+            F.expr(f"max(recorded_at) + {REST} as until"),
+        ).select("driver_id", "since", "until"),
+        F.min(week_of("since")),
+    )
+    later = table.read([folder for folder in table.folders() if folder >= f"week={first_week}"])
+    near = "last_report >= since and first_report <= until"
+    return lookup_join(later, news, "driver_id", "inner", condition=near).select(later.columns).distinct()
+
+
 def _extend_sessions(
     table: RevisableTable, earlier: DataFrame, batch: DataFrame, batch_id: int
 ) -> None:
-    """Reopen each driver's sessions from their earliest new report on.
+    """Reopen the sessions that the new reports touch, and rewrite only the weeks that change.
 
-    The first of these is carried over as a whole, however long it is. Only the reports after it
-    are read again, so the work follows the lateness of the batch and not the length of history.
+    A driver's first such session is carried over as a whole, however long it is. Only the reports
+    of their other ones are read again.
     """
-    news, first_week = materialise_with(
-        batch.groupBy("driver_id").agg(F.expr(f"min(recorded_at) - {REST} as since")),
-        F.min(week_of("since")),
-    )
-    if first_week is None:
-        return
-    folders = {folder for folder in table.folders() if folder >= f"week={first_week}"}
-    marked = lookup_join(table.read(folders), news, "driver_id")
-    reopened = F.expr("coalesce(last_report >= since, false)")
-    carried, last_batch = materialise_with(
-        first_per_group(marked.where(reopened).drop("since"), ["driver_id"], ["first_report"]),
+    touched, last_batch, spans = materialise_with(
+        _touched_sessions(table, batch),
         F.max("last_batch"),
+        F.collect_set(F.array(week_of("first_report"), "week")),
     )
     if last_batch == batch_id:
         return
-    recent, after = earlier.where(f"week >= date'{first_week}'"), "recorded_at > last_report"
-    reread = lookup_join(recent, carried.drop("week"), "driver_id", "inner", condition=after)
+    weeks = {a + timedelta(days) for a, b in spans for days in range(0, (b - a).days + 1, 7)}
+    reports = earlier.where(F.col("week").isin(list(weeks)))
+    carried = materialise(first_per_group(touched, ["driver_id"], ["first_report"]))
+    others = touched.join(carried, SESSION_KEY, "left_anti").drop("week")
+    within = "recorded_at between first_report and last_report"
+    reread = lookup_join(reports, others, "driver_id", "inner", condition=within)
     fresh = materialise(batch.unionByName(reread.select(*batch.columns)))
-    sessions = _stamped(merge_spans(_spans_to_merge(carried, earlier, fresh)), batch_id)
-    table.rewrite(marked.where(~reopened).drop("since").unionByName(sessions), folders)
+    sessions, entered = materialise_with(
+        _stamped(merge_spans(_spans_to_merge(carried, reports, fresh)), batch_id),
+        F.collect_set(table.folder),
+    )
+    folders = {f"week={week}" for _, week in spans}.union(entered)
+    kept = table.read(folders).join(touched, SESSION_KEY, "left_anti")
+    table.rewrite(kept.unionByName(sessions), folders)
 
 
 def track_sessions(warehouse: Warehouse, messages: DataFrame) -> StreamJob:

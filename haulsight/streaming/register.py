@@ -2,24 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulsight.maintenance.merged_table import MergedTable
+from haulsight.operators.reshape import latest_messages
 from haulsight.schemas import SOURCE_COLUMNS
+from haulsight.sources.journal import JournalledTable
+from haulsight.sources.tables import conform
 from haulsight.sources.warehouse import Warehouse
 from haulsight.streaming.runner import Stream, StreamJob, for_each_batch
 
 REGISTER_TABLE = "current_drivers"
 
 
+def _register(warehouse: Warehouse) -> JournalledTable:
+    return JournalledTable(warehouse, REGISTER_TABLE, ["driver_id"], ["recorded_at", "message_id"])
+
+
 def follow_register(warehouse: Warehouse, updates: DataFrame, drivers: DataFrame) -> StreamJob:
-    """Merge updates into a register that starts as `drivers`. An overtaken message is ignored."""
-    table = MergedTable(warehouse, REGISTER_TABLE, "drivers")
-    table.start_from(drivers)
-    return for_each_batch(warehouse, REGISTER_TABLE, updates, lambda batch, _: table.merge(batch))
+    """Merge updates into a register that starts as `drivers`. An overtaken message is ignored.
+
+    Reports come from all drivers at all times, so a batch only adds to the register's journal.
+    """
+    register = _register(warehouse)
+    register.start_from(conform(drivers, "driver_updates"))
+
+    def merge(batch: DataFrame, _: int) -> None:
+        register.record(latest_messages(batch, "driver_id"))
+
+    return for_each_batch(warehouse, REGISTER_TABLE, updates, merge)
 
 
 def current_register(warehouse: Warehouse) -> DataFrame:
     """The stored register; `updated_at` is null for rows that no message has replaced."""
-    register = warehouse.read(REGISTER_TABLE)
+    register = _register(warehouse).current()
     return register.selectExpr(*SOURCE_COLUMNS["drivers"], "recorded_at as updated_at")
 
 

@@ -148,7 +148,7 @@ class Stream:
         """
         spark = warehouse.spark
         recorded = read_sources(spark, data_dir, *self.feeds)
-        inboxes = {feed: warehouse.path(f"inbox/{self.build.__name__}/{feed}") for feed in recorded}
+        inboxes = self._inboxes(warehouse)
         flooded = {
             feed: "message_id" in rows.columns and bool(hot_keys(rows, "message_id"))
             for feed, rows in recorded.items()
@@ -161,3 +161,14 @@ class Stream:
             streams = (read_feed(spark, inboxes[feed], feed, flooded[feed]) for feed in recorded)
             self.prepare(warehouse, streams, data_dir).catch_up()
         return warehouse
+
+    def send_again(self, warehouse: Warehouse, data_dir: str) -> None:
+        """After a `replay`, deliver every recorded message once more, and catch up."""
+        spark, inboxes = warehouse.spark, self._inboxes(warehouse)
+        for feed, inbox in inboxes.items():
+            read_table(spark, data_dir, feed).write.parquet(f"{inbox}/again", mode="append")
+        streams = (read_feed(spark, inbox, feed) for feed, inbox in inboxes.items())
+        self.prepare(warehouse, streams, data_dir).catch_up()
+
+    def _inboxes(self, warehouse: Warehouse) -> dict[str, str]:
+        return {feed: warehouse.path(f"inbox/{self.build.__name__}/{feed}") for feed in self.feeds}

@@ -1,10 +1,12 @@
 """Watch speeding as trip reports arrive: its share per region, and repeat offenders."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.functions.dates import MONTH_COLUMNS, week_of, with_month
-from haulsight.operators.joins import lookup_join
+from haulsight.operators.joins import drop_matches, keep_matches, lookup_join
 from haulsight.operators.ordered import along_groups
 from haulsight.session import materialise, materialise_with
 from haulsight.sources.revisions import RevisableTable
@@ -18,7 +20,8 @@ ALERT_AT = 3
 
 def count_windows(messages: DataFrame, drivers: DataFrame) -> DataFrame:
     """Messages, speeding flags and violations per region and six-hour window, one every hour."""
-    regions = drivers.groupBy("driver_id").agg(F.expr("min(region) as region"))
+    reporting = keep_matches(drivers, messages, "driver_id")
+    regions = reporting.groupBy("driver_id").agg(F.expr("min(region) as region"))
     return (
         lookup_join(messages, regions.where("region is not null"), "driver_id", "inner")
         .groupBy(F.window("recorded_at", "6 hours", "1 hour"), "region")
@@ -76,30 +79,47 @@ def count_recent(violations: DataFrame) -> DataFrame:
     return lookup_join(violations, counts, ["violated_at", "driver_id"], "inner")
 
 
+def _shifted(weeks: list[date], *days: int) -> list[date]:
+    ordinals = {week.toordinal() + shift for week in weeks for shift in days}
+    return [date.fromordinal(day) for day in ordinals if 1 <= day <= date.max.toordinal()]
+
+
+def _alert_folders(weeks: list[date]) -> list[str]:
+    return [f"is_alert={flag}/week={week}" for flag in ("true", "false") for week in weeks]
+
+
 def raise_alerts(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
     """Keep a table of violations whose `is_alert=true` folder holds the alerts.
 
-    A late message can add a violation or move one back in time. Either only affects counts from
-    its own time on, so a batch redoes the weeks from its earliest violation.
+    A late message can add a violation or move one back in time. That changes counts for the
+    next seven days only, so a batch recounts just its own drivers, in the weeks in which one of its
+    violations has been reported and in the weeks after those.
     """
     table = RevisableTable(warehouse, VIOLATION_TABLE, ["is_alert", "week"])
     keys = ("driver_id", "trip_id")
     first_reports = (
         messages.where("speed_violation and driver_id is not null and trip_id is not null")
         .groupBy(*keys)
-        .agg(F.expr("min(recorded_at) as violated_at"))
+        .agg(
+            F.expr("min(recorded_at) as violated_at"),
+            F.collect_set(week_of("recorded_at")).alias("weeks"),
+        )
     )
 
     def recount(batch: DataFrame, _: int) -> None:
-        since = batch.select(F.min(week_of("violated_at"))).first()[0]
-        redone, violations, folders = F.col("week") >= F.lit(since), batch, set()
+        reported = [week for (week,) in batch.select(F.explode("weeks")).distinct().collect()]
+        redone, violations = _shifted(reported, 0, 7), batch.drop("weeks")
         if table.exists():
-            stored = table.read().where(F.date_add("week", 7) >= F.lit(since))
-            folders = table.folders_of(stored.where(redone))
-            violations = batch.unionByName(stored.select(*batch.columns)).groupBy(*keys)
+            nearby = table.read(_alert_folders(_shifted(reported, -7, 0, 7)))
+            known = keep_matches(nearby, batch, "driver_id").select(*violations.columns)
+            violations = violations.union(known).groupBy(*keys)
             violations = materialise(violations.agg(F.expr("min(violated_at) as violated_at")))
         placed = {"is_alert": F.col("violations_7d") >= ALERT_AT, "week": week_of("violated_at")}
-        table.rewrite(count_recent(violations).withColumns(placed).where(redone), folders)
+        rows = count_recent(violations).withColumns(placed).where(F.col("week").isin(redone))
+        if table.exists():
+            others = drop_matches(table.read(_alert_folders(redone)), batch, "driver_id")
+            rows = rows.unionByName(others)
+        table.rewrite(rows, _alert_folders(redone))
 
     return for_each_batch(warehouse, VIOLATION_TABLE, first_reports, recount, "update")
 

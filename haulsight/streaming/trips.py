@@ -1,5 +1,7 @@
 """Land, check, score and rank trips as they arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.functions.dates import MONTH_COLUMNS, with_month
@@ -7,9 +9,11 @@ from haulsight.functions.scores import RISK_COLUMNS, with_scores
 from haulsight.operators.correlation import merge_moments, rank_scores, score_moments
 from haulsight.plans.analytical import JOIN_KEYS, analytical_rows, join_sources, sources_for
 from haulsight.quality.cleaning import flag_trip_faults
-from haulsight.schemas import TABLE_COLUMNS, ddl
-from haulsight.sources.revisions import RunningTotals, sum_by
-from haulsight.sources.warehouse import Warehouse, with_folder_values
+from haulsight.session import materialise
+from haulsight.sources.revisions import RevisableTable, RunningTotals, sum_by
+from haulsight.sources.sorted_copy import SortedCopy
+from haulsight.sources.tables import Sources
+from haulsight.sources.warehouse import Warehouse
 from haulsight.streaming.runner import Stream, StreamJob, for_each_batch, once_each
 
 LANDED_TABLE = "landed_trips"
@@ -19,17 +23,19 @@ SCORED_TABLE = "scored_trip_messages"
 RANKING_TABLE = "live_factor_ranking"
 
 
+def landed_table(warehouse: Warehouse) -> RevisableTable:
+    return RevisableTable(warehouse, LANDED_TABLE, MONTH_COLUMNS)
+
+
 def land_trips(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
     """Append each message once to folders by the year and month of its trip."""
-    rows = with_folder_values(with_month(once_each(messages)), MONTH_COLUMNS)
-    writer = rows.writeStream.format("parquet").option("path", warehouse.path(LANDED_TABLE))
-    return StreamJob(warehouse, LANDED_TABLE, writer.partitionBy(*MONTH_COLUMNS))
+    rows = with_month(once_each(messages))
+    return for_each_batch(warehouse, LANDED_TABLE, rows, landed_table(warehouse).append)
 
 
 def landed_trips(warehouse: Warehouse) -> DataFrame:
-    """What `land_trips` has committed. The sink's own log hides the files of a stopped batch."""
-    schema = f"{ddl(TABLE_COLUMNS['trip_feed'])}, year int, month int"
-    return warehouse.spark.read.schema(schema).parquet(warehouse.path(LANDED_TABLE))
+    """The stored rows of `land_trips`."""
+    return landed_table(warehouse).read()
 
 
 def monitor_quality(
@@ -40,7 +46,7 @@ def monitor_quality(
     faulty = "(null_value or out_of_range or unknown_driver or unknown_vehicle)"
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        flagged = flag_trip_faults(batch, drivers, vehicles)
+        flagged = materialise(flag_trip_faults(batch, drivers, vehicles))
         warehouse.append_batch(QUARANTINE_TABLE, flagged.where(faulty), batch_id)
         counts = flagged.selectExpr(
             "date(recorded_at) as recorded_on",
@@ -61,12 +67,28 @@ def daily_faults(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(FAULT_COUNT_TABLE)
 
 
+def _sources_by_batch(warehouse: Warehouse, static: Sources) -> Callable[[DataFrame], Sources]:
+    """`sources_for` a batch, reading only those files of the large tables that have its trips."""
+    copies = {
+        table: SortedCopy(warehouse, table, rows, "trip_id")
+        for table, rows in static.items()
+        if JOIN_KEYS[table] == "trip_id"
+    }
+
+    def sources(batch: DataFrame) -> Sources:
+        nearby = {table: copy.near(batch) for table, copy in copies.items()}
+        return sources_for(batch, {**static, **nearby})
+
+    return sources
+
+
 def score_arrivals(warehouse: Warehouse, messages: DataFrame, **static: DataFrame) -> StreamJob:
     """Append each message's twelve scores, once per match with driver, vehicle and conditions."""
     columns = ("message_id", "trip_id", "driver_id", "vehicle_id", *RISK_COLUMNS)
+    sources = _sources_by_batch(warehouse, static)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        scored = with_scores(join_sources(sources_for(batch, static)))
+        scored = with_scores(join_sources(sources(batch)))
         warehouse.append_batch(SCORED_TABLE, scored.selectExpr(*columns), batch_id)
 
     return for_each_batch(warehouse, SCORED_TABLE, once_each(messages), score)
@@ -80,9 +102,10 @@ def scored_messages(warehouse: Warehouse) -> DataFrame:
 def rank_live(warehouse: Warehouse, trips: DataFrame, **static: DataFrame) -> StreamJob:
     """Keep the factor ranking current. Of earlier trips, only 24 rows of moments are kept."""
     moments = RunningTotals(warehouse, RANKING_TABLE, merge_moments)
+    sources = _sources_by_batch(warehouse, static)
 
     def rank(batch: DataFrame, batch_id: int) -> None:
-        arrived = score_moments(analytical_rows(sources_for(batch, static)))
+        arrived = score_moments(analytical_rows(sources(batch)))
         warehouse.replace(RANKING_TABLE, rank_scores(moments.advance(batch_id, arrived)))
 
     return for_each_batch(warehouse, RANKING_TABLE, trips, rank)

@@ -65,6 +65,11 @@ def local(path: str) -> Path:
     return Path(path.removeprefix("file:"))
 
 
+def data_files(folder: str) -> set[Path]:
+    """A table's Parquet files, without staged ones. Spark never gives two files one name."""
+    return {path for path in local(folder).rglob("*.parquet") if "_staged" not in path.parts}
+
+
 def duck(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

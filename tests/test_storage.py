@@ -18,12 +18,16 @@ def dated(spark, *rows):
     return small_table(spark, rows, "id int, year int, month int")
 
 
-def test_a_failed_write_leaves_no_finished_table(spark, warehouse):
-    warehouse.replace("numbers", spark.range(3))
+def test_a_failed_write_leaves_the_earlier_table_or_none(spark, warehouse):
+    failing = spark.range(5).where("assert_true(id < 4, 'lost') is null")
     with pytest.raises(Exception, match="lost"):
-        warehouse.replace("numbers", spark.range(3).where("assert_true(id < 2, 'lost') is null"))
+        warehouse.replace("numbers", failing)
     with pytest.raises(MissingTableError):
         warehouse.read("numbers")
+    warehouse.replace("numbers", spark.range(3))
+    with pytest.raises(Exception, match="lost"):
+        warehouse.replace("numbers", failing)
+    assert warehouse.read("numbers").count() == 3
 
 
 @pytest.mark.parametrize("name", ["", "..", "exports/", "exports/../..", "/elsewhere"])
