@@ -30,6 +30,8 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
+BYTE_ORDER_MARK = "\ufeff"
+
 # The types that a text can fail to be, narrowest first.
 CHECKED_KINDS = ("bigint", "double", "date", "boolean")
 

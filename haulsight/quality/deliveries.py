@@ -9,14 +9,13 @@ from haulsight.operators.ordered import along_groups
 from haulsight.plans.ingest import QUARANTINE_TABLE
 from haulsight.schemas import SOURCE_COLUMNS
 from haulsight.session import materialise
-from haulsight.sources.csv_load import FILE
 from haulsight.sources.csv_records import (
+    FILE,
     as_rejects,
-    first_lines,
+    first_records,
     lay_out,
-    parse_lines,
+    parse_records,
     read_headers,
-    required_fields,
 )
 from haulsight.sources.tables import read_table
 from haulsight.sources.warehouse import Warehouse
@@ -25,27 +24,37 @@ USUAL_LOAD_COUNT = 14
 
 
 def source_lines(lines: DataFrame) -> DataFrame:
-    """The archived lines of the files named exactly after a source, with that `source`."""
+    """The archived lines of the files named exactly after a source, with that `source`.
+
+    As on loading, a byte-order mark that starts a file is dropped.
+    """
+    marked = f"line_no = 1 and startswith(line, '{csv_fields.BYTE_ORDER_MARK}')"
     named = lines.where(F.col("file_name").isin([f"{source}.csv" for source in SOURCE_COLUMNS]))
-    return named.withColumn("source", F.substring_index("file_name", ".", 1)).drop("file_name")
+    return named.selectExpr(
+        "delivery_id",
+        "substring_index(file_name, '.', 1) as source",
+        "line_no",
+        f"if({marked}, substr(line, 2), line) as line",
+    )
 
 
 def archived_headers(lines: DataFrame) -> DataFrame:
     """The header of each source file in the archive, with its names."""
-    return read_headers(first_lines(source_lines(lines), FILE, ["line_no"]))
+    return read_headers(first_records(source_lines(lines)))
 
 
 def find_rejected_lines(lines: DataFrame) -> DataFrame:
     """Every archived line that cannot be loaded, with its place and the reason."""
-    # Stored first, so that Spark sees how small the headers are and leaves the lines in place.
-    layouts = lay_out(materialise(archived_headers(lines)), required_fields())
-    parsed = parse_lines(source_lines(lines).where("line != ''"), layouts, FILE)
-    return as_rejects(parsed.where("line_no > header_place.line_no"))
+    # Stored first, so that Spark sees how small the layouts are and leaves the lines in place.
+    layouts = materialise(lay_out(archived_headers(lines)))
+    parsed = parse_records(source_lines(lines).where("line != ''"), layouts, FILE)
+    return as_rejects(parsed.where("line_no > header_no"))
 
 
 def compare_headers(lines: DataFrame) -> DataFrame:
     """For each delivered file, how its header differs from the required one and from the last."""
-    files = along_groups(archived_headers(lines), ["source"], ["delivery_id"], previous=["names"])
+    files = materialise(archived_headers(lines))
+    files = along_groups(files, ["source"], ["delivery_id"], previous=["names"])
     return files.selectExpr(
         "delivery_id",
         "source || '.csv' as file_name",
@@ -57,36 +66,41 @@ def compare_headers(lines: DataFrame) -> DataFrame:
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
-    """For each column of each file that holds values, the narrowest type that all of them fit.
+    """For each column in each file's header, the narrowest type that all of its values fit.
 
-    Lines that cannot be matched to their header, for their quoting or length, are left out.
+    A column without values is a string. The counts `fits_<type>` show when a few stray values are
+    all that stands in the way of a type. Repeated headers are left out, and so are lines that
+    cannot be matched to their header, for their quoting or length.
     """
-    headers = materialise(archived_headers(lines).select(*FILE, "header_place", "names"))
-    below_header = "line_no > header_place.line_no"
+    headers = materialise(archived_headers(lines).select(*FILE, "names"))
     declared = " ".join(
         f"when source = '{source}' and column_name = '{name}' then '{kind}'"
         for source, columns in SOURCE_COLUMNS.items()
         for name, kind in columns.items()
     )
-    return (
-        lookup_join(source_lines(lines), headers, FILE, "inner", condition=below_header)
+    fits = {f"fits_{kind}": csv_fields.typed("text", kind) for kind in csv_fields.CHECKED_KINDS}
+    is_record = "size(fields) <= size(names) and fields != names"
+    counts = (
+        lookup_join(source_lines(lines), headers, FILE, "inner")
         .selectExpr(*FILE, "names", f"{csv_fields.split_fields('line')} as fields")
-        .selectExpr("*", "posexplode(if(size(fields) <= size(names), fields, null)) as (i, text)")
+        .selectExpr(*FILE, f"posexplode(if({is_record}, fields, null)) as (i, text)")
         .where(f"{csv_fields.unless_missing('text')} is not null")
-        .groupBy(*FILE, F.expr("i + 1 as position"), F.expr("names[i] as column_name"))
+        .groupBy(*FILE, "i")
         .agg(
             F.expr(f"{csv_fields.narrowest_kind('text')} as inferred_type"),
             F.expr("count(*) as value_count"),
+            *(F.expr(f"count({value}) as {name}") for name, value in fits.items()),
         )
-        .selectExpr(
-            "delivery_id",
-            "source || '.csv' as file_name",
-            "position",
-            "column_name",
-            f"case {declared} end as declared_type",
-            "inferred_type",
-            "value_count",
-        )
+    )
+    columns = headers.selectExpr(*FILE, "posexplode(names) as (i, column_name)")
+    return columns.join(counts, [*FILE, "i"], "left").selectExpr(
+        "delivery_id",
+        "source || '.csv' as file_name",
+        "i + 1 as position",
+        "column_name",
+        f"case {declared} end as declared_type",
+        "coalesce(inferred_type, 'string') as inferred_type",
+        *(f"coalesce({name}, 0) as {name}" for name in ("value_count", *fits)),
     )
 
 

@@ -1,120 +1,141 @@
-"""Load delivered CSV files: typed records per source, rejected lines, and counts per file.
+"""Load delivered CSV files: typed records per source, rejected ones, and counts per file.
 
-The files are scanned once for their headers and parsed once. Accepted lines are never shuffled;
-only the rejected ones, which need a line number, meet the line counts of their splits.
+Each file is opened for its header, and then read and parsed once. Accepted lines are never
+shuffled; only the rejected ones, which need a line number, meet the line counts of their splits.
 """
 
-from collections import Counter
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.functions.sql_text import quoted
+from haulsight.functions import csv_fields
+from haulsight.functions.sql_text import literal
 from haulsight.operators.joins import lookup_join
-from haulsight.session import materialise, materialise_with
+from haulsight.schemas import SOURCE_COLUMNS
+from haulsight.session import materialise
+from haulsight.sources.csv_multiline import assemble_records
 from haulsight.sources.csv_records import (
+    FILE,
     USUAL_NOTATION,
-    Field,
     Notation,
     as_rejects,
-    delivered_fields,
-    first_lines,
+    first_records,
     lay_out,
-    parse_lines,
+    parse_records,
     read_headers,
-    required_fields,
+    slots_of,
+)
+from haulsight.sources.raw_folder import (
+    EARLIER_SPLITS,
+    SPLIT,
+    first_lines,
+    scan_lines,
+    with_identity,
 )
-from haulsight.sources.raw_folder import scan_lines, with_identity
 
-FILE = ("delivery_id", "source")
-SPLIT = (*FILE, "part", "offset")
+MAX_EXTRA_COLUMNS = 5000
+FAULT_COLUMNS = ("reason", "bad_column", "bad_value")
 
 
 @dataclass(frozen=True)
 class Load:
-    """The parsed data `lines` of some files, their `headers`, and the fields `delivered`.
+    """The `parsed` data records of some files, and the `layouts` of their headers.
 
-    All sources are parsed into the same few columns, such as `bigint_0` and `string_2`. `slots`
-    has each field's number among its source's fields of that kind.
+    `extras` has, for each source, the column into which the extra field with each key is staged.
     """
 
-    lines: DataFrame
-    headers: DataFrame
-    delivered: Mapping[str, Sequence[Field]]
-    slots: Mapping[str, Mapping[Field, int]]
+    parsed: DataFrame
+    layouts: DataFrame
+    extras: Mapping[str, Mapping[str, str]]
+    notation: Notation
 
     def records(self, source: str) -> DataFrame:
-        """A source's accepted lines: `delivery_id`, the required columns and any extra ones."""
-        slots = self.slots[source]
-        accepted = self.lines.where(f"source = '{source}' and reason is null")
-        return accepted.selectExpr(
-            "delivery_id", *(f"{f.kind}_{slot} as {quoted(f.column)}" for f, slot in slots.items())
-        )
+        """A source's accepted records: `delivery_id`, the required columns and any extra ones.
+
+        The first extra column of each name has that name, as delivered, in its metadata `header`.
+        """
+        slots = slots_of(self.notation)[source]
+        columns = [F.expr(f"{slot} as {name}") for name, slot in slots.items()]
+        for key, column in self.extras[source].items():
+            namesakes, _, name = key.partition(":")
+            text = F.expr(csv_fields.unless_missing(f"extras[{literal(key)}]"))
+            columns.append(text.alias(column, metadata={"header": name} if namesakes == "0" else {}))
+        accepted = self.parsed.where(f"source = '{source}' and reason is null")
+        return accepted.select("delivery_id", *columns)
 
     def rejects(self) -> DataFrame:
-        """Every rejected line with its place and the reason."""
-        return as_rejects(self.lines)
+        """Every rejected record with its place and the reason, and each line of a failed file."""
+        return as_rejects(self.parsed)
 
     def files(self) -> DataFrame:
-        """Each file's `column_count`, `missing` names, `rows_ingested` and `rows_rejected`."""
-        counts = self.lines.groupBy(*FILE).agg(
-            F.expr("count_if(reason is null) as rows_ingested"),
-            F.expr("count(reason) as rows_rejected"),
+        """Each file's `column_count`, `missing` names, `rows_ingested` and `rows_rejected`.
+
+        A file has `failed`, and has no counts, if its records could not be told apart.
+        """
+        counts = self.parsed.groupBy(*FILE).agg(
+            F.expr("count_if(reason is null) as rows_ingested"), F.expr("count(reason) as rejects")
         )
-        headers = self.headers.selectExpr(*FILE, "bigint(size(names)) as column_count", "missing")
-        return headers.join(counts, list(FILE), "left")
+        return self.layouts.join(counts, list(FILE), "full").selectExpr(
+            *FILE,
+            "width is null as failed",
+            "bigint(width) as column_count",
+            "missing",
+            "rows_ingested",
+            "if(failed, 0, rejects) as rows_rejected",
+        )
+
+    def header_columns(self, source: str) -> list[str]:
+        """The columns of `records` that the one file of the source has, in the header's order."""
+        layout = self.layouts.where(f"source = '{source}'").first()
+        if layout is None:
+            return []
+        at = {layout[f"{slot}_at"]: name for name, slot in slots_of(self.notation)[source].items()}
+        at.update(zip(layout.extras_at, map(self.extras[source].get, layout.extra_keys)))
+        return [at[position] for position in range(layout.width)]
 
 
 def load_files(
     spark: SparkSession, paths: Sequence[str], notation: Notation = USUAL_NOTATION
 ) -> Load:
     """Parse files of the raw folder, of any of the five sources, each by its own header."""
-    lines = scan_lines(spark, paths)
-    files = first_lines(lines, ["file"], ["part", "offset", "row"]).drop("header_place")
-    headers, variants = materialise_with(
-        read_headers(with_identity(files)), F.expr("collect_set(struct(source, names))")
-    )
-    delivered, slots = {}, {}
-    for source, required in required_fields(notation).items():
-        own = [names for owner, names in variants if owner == source]
-        delivered[source] = delivered_fields(required, own)
-        slots[source] = _number_by_kind([*required, *delivered[source]])
-    used = sorted({(field.kind, slot) for own in slots.values() for field, slot in own.items()})
-    layouts = lay_out(headers, {source: list(own) for source, own in slots.items()})
-    parsed = materialise(
-        parse_lines(lines, layouts, ["file"], notation.date_format).selectExpr(
-            *SPLIT,
-            "row",
-            "case line when '' then 'blank' when header then 'header' else 'data' end as looks",
-            "if(reason is null, null, line) as line",
-            "reason",
-            "bad_column",
-            "bad_value",
-            *(f"get({kind}_values, {slot}) as {kind}_{slot}" for kind, slot in used),
-        )
-    )
+    parse = _parse_multi_line if notation.multi_line else _parse_line_by_line
+    parsed, layouts = parse(spark, paths, notation)
+    return Load(parsed, layouts, _name_extras(layouts), notation)
+
+
+def _kept_columns(notation: Notation) -> list[str]:
+    slots = {str(slot) for own in slots_of(notation).values() for slot in own.values()}
+    return [*FILE, *sorted(slots), "extras", "if(reason is null, null, line) line", *FAULT_COLUMNS]
+
+
+def _parse_line_by_line(
+    spark: SparkSession, paths: Sequence[str], notation: Notation
+) -> tuple[DataFrame, DataFrame]:
+    layouts = materialise(lay_out(read_headers(with_identity(first_lines(spark, paths))), notation), spark)
+    looks = "case line when '' then 'blank' when header then 'header' else 'data' end as looks"
+    parsed = parse_records(scan_lines(spark, paths), layouts, ["file"], notation)
+    parsed = materialise(parsed.selectExpr(*SPLIT, "row", looks, *_kept_columns(notation)))
     plain = "looks = 'data' and reason is null"
     others = _number_data_lines(parsed.where(f"looks != 'blank' and not ({plain})"), parsed)
-    data = parsed.where(plain).unionByName(materialise(others), allowMissingColumns=True)
-    return Load(data, headers, delivered, slots)
+    return parsed.where(plain).unionByName(materialise(others), allowMissingColumns=True), layouts
 
 
-def _number_by_kind(fields: Sequence[Field]) -> dict[Field, int]:
-    slots, taken = {}, Counter()
-    for field in dict.fromkeys(fields):
-        slots[field] = taken[field.kind]
-        taken[field.kind] += 1
-    return slots
+def _parse_multi_line(
+    spark: SparkSession, paths: Sequence[str], notation: Notation
+) -> tuple[DataFrame, DataFrame]:
+    whole, broken = map(with_identity, assemble_records(scan_lines(spark, paths)))
+    layouts = materialise(lay_out(read_headers(first_records(whole)), notation))
+    parsed = parse_records(whole.where("line != ''"), layouts, FILE, notation)
+    parsed = parsed.where("line_no > header_no").selectExpr("line_no", *_kept_columns(notation))
+    failed = broken.selectExpr(*FILE, "line_no", "line", "'broken_file' as reason")
+    return materialise(parsed.unionByName(failed, allowMissingColumns=True)), layouts
 
 
 def _number_data_lines(some_lines: DataFrame, all_lines: DataFrame) -> DataFrame:
     """Give some lines their `line_no`, and drop each file's header but not later copies of it."""
-    earlier_splits = (
-        f"over (partition by {', '.join(FILE)} order by part, offset"
-        " rows between unbounded preceding and 1 preceding)"
-    )
     splits = (
         all_lines.groupBy(*SPLIT)
         .agg(
@@ -124,9 +145,26 @@ def _number_data_lines(some_lines: DataFrame, all_lines: DataFrame) -> DataFrame
         )
         .selectExpr(
             *SPLIT,
-            f"coalesce(sum(lines) {earlier_splits}, 0) - first_row as shift",
-            f"if(count(alike) {earlier_splits} = 0, alike, null) as header_row",
+            f"coalesce(sum(lines) {EARLIER_SPLITS}, 0) - first_row as shift",
+            f"if(count(alike) {EARLIER_SPLITS} = 0, alike, null) as header_row",
         )
     )
     data = lookup_join(some_lines, splits, SPLIT, "inner", condition="not row <=> header_row")
     return data.selectExpr("* except (shift, header_row)", "row + shift + 1 as line_no")
+
+
+def _name_extras(layouts: DataFrame) -> dict[str, dict[str, str]]:
+    """Column names that Spark and Parquet accept, and that differ by more than their case."""
+    fields = layouts.selectExpr("source", "explode(extra_keys)").distinct()
+    found = sorted(fields.take(MAX_EXTRA_COLUMNS + 1))
+    if len(found) > MAX_EXTRA_COLUMNS:
+        raise ValueError(f"The headers name over {MAX_EXTRA_COLUMNS} different extra columns")
+    extras = {source: {} for source in SOURCE_COLUMNS}
+    taken = {source: {"delivery_id", *columns} for source, columns in SOURCE_COLUMNS.items()}
+    for source, key in found:
+        column = re.sub(r"\W", "_", key.partition(":")[2]) or "unnamed"
+        while column.lower() in taken[source]:
+            column += "_extra"
+        taken[source].add(column.lower())
+        extras[source][key] = column
+    return extras

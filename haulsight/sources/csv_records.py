@@ -1,12 +1,12 @@
-"""Read CSV lines by their file's header into typed values, or say why they cannot be read.
+"""Read CSV records by their file's header into typed values, or say why they cannot be read.
 
-Files of all sources, with missing, extra or reordered columns, go through one plan: each header
-becomes a layout of field positions, which is joined to the lines of its file.
+Files of all sources, with missing, extra or reordered columns, go through one plan of fixed size:
+each header becomes a layout of field positions, which is joined to the records of its file. The
+required fields are typed into slots that the sources share, such as `bigint_0` and `string_2`.
 """
 
-import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,73 +14,59 @@ from pyspark.sql import functions as F
 
 from haulsight.functions import csv_fields
 from haulsight.functions.sql_text import literal
-from haulsight.operators.joins import lookup_join
+from haulsight.operators.joins import lookup_join, plain_join
 from haulsight.schemas import SOURCE_COLUMNS
+from haulsight.session import materialise
 
-KINDS = (*csv_fields.CHECKED_KINDS, "string")
-
-
-class Field(NamedTuple):
-    """A header field, told from its namesakes by `occurrence`, and the column it loads into."""
-
-    name: str
-    occurrence: int
-    column: str
-    kind: str
+FILE = ("delivery_id", "source")
 
 
 class Notation(NamedTuple):
-    """How a sender writes ids and dates, if not as whole numbers and as yyyy-MM-dd."""
+    """How a sender's files depart from whole-number ids, yyyy-MM-dd and one record per line.
+
+    With `text_dates`, dates are staged as they are written, to be read once their layout is known.
+    """
 
     text_ids: bool = False
     date_format: str | None = None
+    multi_line: bool = False
+    text_dates: bool = False
 
 
 USUAL_NOTATION = Notation()
 
 
-def required_fields(notation: Notation = USUAL_NOTATION) -> dict[str, list[Field]]:
-    """The fields that each source's files should have."""
+class Slot(NamedTuple):
+    """The column into which a required field is parsed."""
 
-    def field(name: str, kind: str) -> Field:
-        as_text = notation.text_ids and name.endswith("_id")
-        return Field(name, 1, name, "string" if as_text else kind)
+    kind: str
+    number: int
 
-    return {
-        source: [field(name, kind) for name, kind in columns.items()]
-        for source, columns in SOURCE_COLUMNS.items()
-    }
+    def __str__(self) -> str:
+        return f"{self.kind}_{self.number}"
 
 
-def delivered_fields(expected: Sequence[Field], headers: Iterable[Sequence[str]]) -> list[Field]:
-    """The fields that any of a source's headers has, in the order in which they first appear.
+def slots_of(notation: Notation) -> dict[str, dict[str, Slot]]:
+    """For each source, the slot of each required field, in the table's order."""
+    slots = {source: {} for source in SOURCE_COLUMNS}
+    for source, columns in SOURCE_COLUMNS.items():
+        taken = Counter()
+        for name, kind in columns.items():
+            as_text = notation.text_dates if kind == "date" else notation.text_ids and "_id" in name
+            kind = "string" if as_text else kind
+            slots[source][name] = Slot(kind, taken[kind])
+            taken[kind] += 1
+    return slots
 
-    Fields beyond the `expected` ones load as text, under a column name that Spark and Parquet
-    accept and that differs from every other by more than its case.
-    """
-    required = {(field.name, 1): field for field in expected}
-    fields, taken = {}, {"delivery_id", *(field.column for field in expected)}
-    for names in sorted(headers):
-        seen = Counter()
-        for name in names:
-            seen[name] += 1
-            label = (name, seen[name])
-            if label in required:
-                fields[label] = required[label]
-            elif label not in fields:
-                column = re.sub(r"\W", "_", name) or "unnamed"
-                while column.lower() in taken:
-                    column += "_extra"
-                taken.add(column.lower())
-                fields[label] = Field(*label, column, "string")
-    return list(fields.values())
-
-
-def first_lines(lines: DataFrame, file: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each file's first non-empty line as `header`, and its `order` columns as `header_place`."""
-    first = f"min(if(line != '', struct(struct({', '.join(order)}) as place, line), null))"
-    firsts = lines.groupBy(*file).agg(F.expr(f"{first} as first"))
-    return firsts.selectExpr(*file, "first.place as header_place", "first.line as header")
+
+def first_records(records: DataFrame) -> DataFrame:
+    """Each file's first non-empty `line` as `header`, and its `line_no` as `header_no`."""
+    first = F.expr("min(if(line != '', line_no, null)) as line_no")
+    # Stored, so that Spark sees how few the files are and leaves the records in place.
+    files = materialise(records.groupBy(*FILE).agg(first))
+    found = plain_join(records.select(*FILE, "line_no", "line"), files, [*FILE, "line_no"], "inner")
+    both = found.unionByName(files.where("line_no is null"), allowMissingColumns=True)
+    return both.toDF(*FILE, "header_no", "header")
 
 
 def read_headers(files: DataFrame) -> DataFrame:
@@ -88,70 +74,75 @@ def read_headers(files: DataFrame) -> DataFrame:
 
     A file without a header, or with broken quoting in it, has no names.
     """
-    required = {source: map(literal, columns) for source, columns in SOURCE_COLUMNS.items()}
+    required = {
+        source: f"array({', '.join(map(literal, columns))})"
+        for source, columns in SOURCE_COLUMNS.items()
+    }
     return files.selectExpr(
         "*",
         f"coalesce({csv_fields.split_fields('header')}, array()) as names",
-        f"{_array_per_source(required)} as required",
+        f"{_per_source(required)} as required",
         "array_sort(array_except(required, names)) as missing",
     )
 
 
-def lay_out(headers: DataFrame, fields: Mapping[str, Sequence[Field]]) -> DataFrame:
-    """Add, for each kind of value, `<kind>_fields`: where a file's lines hold its source's fields.
+def lay_out(headers: DataFrame, notation: Notation = USUAL_NOTATION) -> DataFrame:
+    """Add to `read_headers` the `width` of a record, and where it holds each slot and extra field.
 
-    An entry has the field's `place` among the source's `fields`, its `name`, and its `position`
-    in the line, which is null if the header lacks it.
+    An extra field's key is its name behind the number of its earlier namesakes, as in `0:note`. A
+    header without any required name is most likely a record, so its fields are named by position.
     """
-    wanted = {
-        source: [
-            f"struct({place} as place, {literal(field.name)} as name,"
-            f" {field.occurrence} as occurrence, '{field.kind}' as kind)"
-            for place, field in enumerate(own)
-        ]
-        for source, own in fields.items()
-    }
-    namesakes = "filter(sequence(0, size(names)), i -> get(names, i) = f.name)"
-    entry = f"struct(f.place, f.name, get({namesakes}, f.occurrence - 1) as position)"
-    return headers.withColumn("wanted", F.expr(_array_per_source(wanted))).selectExpr(
-        "* except (names, required, missing, wanted)",
+    positions: dict[Slot, dict[str, str]] = {}
+    for source, slots in slots_of(notation).items():
+        for name, slot in slots.items():
+            positions.setdefault(slot, {})[source] = f"array_position(names, '{name}')"
+    namesakes = "size(filter(slice(names, 1, i), name -> name = names[i]))"
+    key = f"if(arrays_overlap(names, required), {namesakes} || ':' || names[i], '0:field_' || i)"
+    is_extra = "not array_contains(required, name) or array_position(names, name) <= i"
+    return headers.selectExpr(
+        "*",
         "size(names) as width",
-        *(
-            f"transform(filter(wanted, f -> f.kind = '{kind}'), f -> {entry}) as {kind}_fields"
-            for kind in KINDS
-        ),
-    )
+        *(f"int({_per_source(own)} - 1) as {slot}_at" for slot, own in positions.items()),
+        f"array_compact(transform(names, (name, i) -> if({is_extra}, i, null))) as extras_at",
+        f"transform(extras_at, i -> {key}) as extra_keys",
+    ).drop("names", "required")
 
 
-def parse_lines(
-    lines: DataFrame, layouts: DataFrame, file: Sequence[str], date_format: str | None = None
+def parse_records(
+    records: DataFrame, layouts: DataFrame, file: Sequence[str], notation: Notation = USUAL_NOTATION
 ) -> DataFrame:
-    """Join each line to its file's layout and read its fields into arrays `<kind>_values`.
+    """Join each record, in `line`, to its file's layout and read it into the slots and `extras`.
 
-    A line that cannot be loaded also gets a `reason`, and perhaps a `bad_column` and `bad_value`.
+    A record that cannot be loaded also gets a `reason`, and perhaps a `bad_column` and `bad_value`.
     """
-    split = f"transform({csv_fields.split_fields('line')}, t -> {csv_fields.unless_missing('t')})"
-    text = "get(texts, f.position)"
-    values = (
-        f"transform({kind}_fields, f -> {csv_fields.typed(text, kind, date_format)})"
-        f" as {kind}_values"
-        for kind in KINDS
-    )
-    unreadable = ", ".join(
-        f"filter({kind}_fields, (f, i) -> {kind}_values[i] is null and {text} is not null)"
-        for kind in csv_fields.CHECKED_KINDS
-    )
-    fault = """case
+    by_source = slots_of(notation)
+    slots = sorted({slot for own in by_source.values() for slot in own.values()})
+
+    def first_unreadable(own: Mapping[str, Slot]) -> str:
+        tests = (
+            f"when {slot} is null and {slot}_text is not null"
+            f" then array('unreadable_value', '{name}', {slot}_text)"
+            for name, slot in own.items()
+            if slot.kind != "string"
+        )
+        return f"case when false then null {' '.join(tests)} end"
+
+    fault = f"""case
         when texts is null then array('broken_quoting')
         when size(texts) > width then array('too_many_fields')
-        when bad is not null then array('unreadable_value', bad.name, texts[bad.position])
+        else {_per_source({source: first_unreadable(own) for source, own in by_source.items()})}
     end"""
+    extras = "map_from_arrays(extra_keys, transform(extras_at, i -> get(texts, i)))"
     return (
-        lookup_join(lines, layouts, file, "inner")
-        .selectExpr("*", f"{split} as texts")
-        .selectExpr("*", *values)
-        .selectExpr("*", f"array_min(concat({unreadable})) as bad")
-        # No filter can be pushed below a generator, where it would parse each line again.
+        lookup_join(records, layouts, file, "inner")
+        .selectExpr("*", f"{csv_fields.split_fields('line')} as texts")
+        .selectExpr("*", *(f"{csv_fields.unless_missing(f'get(texts, {s}_at)')} {s}_text" for s in slots))
+        .selectExpr(
+            "*",
+            *(f"{csv_fields.typed(f'{s}_text', s.kind, notation.date_format)} {s}" for s in slots),
+            f"if(size(extras_at) > 0, {extras}, null) as extras",
+        )
+        # No filter can be pushed below a generator, where it would parse each record again.
         .selectExpr("*", f"explode(array({fault})) as fault")
         .selectExpr(
             "*",
@@ -162,9 +153,9 @@ def parse_lines(
     )
 
 
-def as_rejects(lines: DataFrame) -> DataFrame:
-    """The rejected ones among parsed, numbered data lines, in the quarantine's columns."""
-    return lines.where("reason is not null").selectExpr(
+def as_rejects(records: DataFrame) -> DataFrame:
+    """The rejected ones among parsed, numbered data records, in the quarantine's columns."""
+    return records.where("reason is not null").selectExpr(
         "delivery_id",
         "source || '.csv' as file_name",
         "line_no",
@@ -175,6 +166,6 @@ def as_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
-def _array_per_source(elements: Mapping[str, Iterable[str]]) -> str:
-    cases = (f"when '{source}' then array({', '.join(own)})" for source, own in elements.items())
-    return f"case source {' '.join(cases)} end"
+def _per_source(values: Mapping[str, str]) -> str:
+    cases = " ".join(f"when '{source}' then {value}" for source, value in values.items())
+    return f"case source {cases} end"

@@ -7,9 +7,11 @@ may carry the `column=` prefix that Spark gives the folders it writes.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,18 @@ FILE_IN_PATH = r"([^/]*+/[^/]*\.csv)(?:/[^/]*+)?$"
 DELIVERY_IN_FILE = r"^(?:delivery_id=)?(-?\d+)(?:/|$)"
 SOURCE_IN_FILE = r"/(?:file_name=)?([^/]*)\.csv$"
 
+SPLIT = ("file", "part", "offset")
+EARLIER_SPLITS = (
+    "over (partition by file order by part, offset"
+    " rows between unbounded preceding and 1 preceding)"
+)
+# Under these settings no file is split, and no two files share a task.
+TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": str(1 << 40),
+    "spark.sql.files.openCostInBytes": str(1 << 40),
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -77,10 +91,11 @@ def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every `line` of some files of one raw folder, with its `file` and its place there.
 
     Files are read in splits. `part` and `offset` name the split, and `row` counts up along it.
+    A byte-order mark that starts a file is dropped. `raw_line` keeps a final carriage return.
     """
     if not paths:
         schema = "file string, part string, offset bigint, row bigint, line string"
-        return small_table(spark, [], schema)
+        return small_table(spark, [], f"{schema}, raw_line string")
     # The same as matching `FILE_IN_PATH`, at a fraction of the cost per line.
     stem = f"substring_index(_metadata.file_path || '/', '.csv/', {paths[0].count('.csv/') + 1})"
     return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
@@ -89,10 +104,34 @@ def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "_metadata.file_block_start as offset",
         "monotonically_increasing_id() as row",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) as line",
+        "value as raw_line",
     )
 
 
-def unpack_lines(lines: DataFrame, raw_dir: str) -> None:
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each `file` with its first non-empty line, if any, as `header`. The rest is not read.
+
+    A task per part stops at that line. The result belongs to a session of its own.
+    """
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | TASK_PER_FILE).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+
+    def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            filled = batch.filter(pc.not_equal(batch["line"], ""))
+            yield (filled or batch)[:1]
+            if filled:
+                # A worker that has seen the end of a short file can be used again.
+                next(batches, None)
+                return
+
+    lines = scan_lines(session, paths).select("file", "part", "line")
+    first = F.expr("min_by(line, if(line != '', part, null)) as header")
+    return lines.mapInArrow(peek, lines.schema).groupBy("file").agg(first)
+
+
+def unpack_lines(lines: DataFrame, raw_dir: str, line_end: str = "\r\n") -> None:
     """Restore archived lines (a `csv_lines` table) to a new raw folder, in parallel parts."""
     place = ("delivery_id", "file_name", "line_no")
     (
@@ -100,7 +139,7 @@ def unpack_lines(lines: DataFrame, raw_dir: str) -> None:
         .sortWithinPartitions(*place)
         .drop("line_no")
         .write.partitionBy("delivery_id", "file_name")
-        .text(raw_dir, lineSep="\r\n")
+        .text(raw_dir, lineSep=line_end)
     )
 
 

@@ -6,5 +6,8 @@ SELECT delivery_id, file_name, source, line_no, line,
         CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
         FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
     ] END AS fields
-FROM csv_lines JOIN source_names USING (file_name)
+FROM (
+    SELECT * REPLACE (if(line_no = 1 AND line[1] = chr(65279), line[2:], line) AS line) FROM csv_lines
+)
+JOIN source_names USING (file_name)
 WHERE line <> ''

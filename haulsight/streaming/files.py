@@ -8,7 +8,8 @@ from haulsight.operators.reshape import for_each, union_all
 from haulsight.plans.ingest import LOG_COLUMNS, audit_entries
 from haulsight.schemas import SOURCE_COLUMNS, ddl, key_of, staged_name
 from haulsight.session import run_together
-from haulsight.sources.csv_load import FILE, load_files
+from haulsight.sources.csv_load import load_files
+from haulsight.sources.csv_records import FILE
 from haulsight.sources.files import SharedPath
 from haulsight.sources.raw_folder import (
     DELIVERY_IN_FILE,
@@ -22,6 +23,7 @@ from haulsight.streaming.runner import EVERY_FILE, StreamJob, for_each_batch
 
 LOG_TABLE = "arrival_log"
 QUARANTINE_TABLE = "arrival_quarantine"
+FILES_PER_BATCH = 2000
 
 
 def _with_extras_in_map(records: DataFrame, source: str) -> DataFrame:
@@ -37,7 +39,7 @@ def arriving_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     listed = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(raw_dir, **EVERY_FILE)
+        .load(raw_dir, maxFilesPerTrigger=FILES_PER_BATCH, **EVERY_FILE)
         .selectExpr(
             f"regexp_extract(path, r'{FILE_IN_PATH}', 1) as file",
             f"regexp_replace(path, r'{FILE_IN_PATH}', '$1') as path",
