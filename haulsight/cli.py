@@ -8,15 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from haulsight.jobs import JOBS, TOPICS, purpose, stores_tables
+from haulsight.maintenance.compaction import compact
+from haulsight.maintenance.releases import current_figures, publish_version
 from haulsight.plans.analyse import analyse
 from haulsight.plans.export import export_dashboard, export_query
+from haulsight.plans.extra_columns import transform_with_extras
 from haulsight.plans.ingest import ingest, ingest_snapshots, staged_sources
 from haulsight.plans.run import run_stages
 from haulsight.plans.transform import count_month_folders, transform
 from haulsight.plans.validate import ValidationFailed, validate
 from haulsight.session import build_session, temporary_steps
 from haulsight.sources.csv_records import Notation
-from haulsight.sources.tables import sources_as_found
+from haulsight.sources.tables import read_sources, sources_as_found
+from haulsight.sources.versions import Versions
 from haulsight.sources.warehouse import MissingTableError, Warehouse
 from haulsight.streaming import duty, incidents, register, speeding, trips
 from haulsight.streaming.files import watch_raw_folder
@@ -42,6 +46,9 @@ OPTIONS = {
     "--output": {"required": True, "help": "folder of the stored tables"},
     "--text-ids": {"action": "store_true", "help": "ids are text, such as T-0042"},
     "--date-format": {"help": "Spark pattern of the dates, if it is not yyyy-MM-dd"},
+    "--multi-line": {"action": "store_true", "help": "quoted fields may hold line breaks"},
+    "--text-dates": {"action": "store_true", "help": "leave dates to 'transform --extras'"},
+    "--extras": {"action": "store_true", "help": "keep extra columns and infer their types"},
     "--strict": {"action": "store_true", "help": "stop if a check fails"},
     "--fresh": {"action": "store_true", "help": "start over and don't resume a stopped run"},
     "--snapshots": {"action": "store_true", "help": "load only each source's newest file"},
@@ -52,17 +59,20 @@ OPTIONS = {
     "job": {"choices": JOBS, "metavar": "job", "help": "one of those that 'jobs' lists"},
     "stream": {"choices": STREAMS},
 }
-RAW_FILES = ("--raw", "--text-ids", "--date-format")
+RAW_FILES = ("--raw", "--text-ids", "--date-format", "--multi-line")
 COMMANDS = {
     "run": ("ingest, validate, transform and analyse", *RAW_FILES, "--strict", "--fresh", "--show"),
-    "ingest": ("load CSV files into the staged tables", *RAW_FILES, "--snapshots", "--show"),
+    "ingest": ("stage CSV files", *RAW_FILES, "--text-dates", "--snapshots", "--show"),
     "validate": ("check the staged tables", "--strict", "--show"),
-    "transform": ("build the analytical table", "--show"),
+    "transform": ("build the analytical table", "--extras", "--show"),
     "analyse": ("rank the risk factors and store the report", "--show"),
     "export": ("write the dashboard's CSV files", "--show"),
     "sql": ("export a query's result as CSV", "query", "--name", "--show"),
     "job": ("run one job and store its tables or its result", "job", "--data", "--show"),
     "follow": ("run a stream over arriving messages", "stream", "--inbox", "--data", "--every"),
+    "compact": ("merge the small files of the landed trips", "--show"),
+    "publish": ("make a data folder's sources the current version", "--data", "--show"),
+    "take-back": ("make the version before it current again", "--show"),
     "watch": ("stage CSV files as they arrive", "--raw", "--every"),
 }
 
@@ -79,7 +89,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _raw(args: argparse.Namespace) -> tuple[str, Notation]:
-    return args.raw, Notation(args.text_ids, args.date_format)
+    given = {name: value for name, value in vars(args).items() if name in Notation._fields}
+    return args.raw, Notation(**given)
 
 
 def run_batch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -92,6 +103,8 @@ def run_batch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
             return (ingest_snapshots if args.snapshots else ingest)(warehouse, *_raw(args))
         case "validate":
             return validate(warehouse, sources_as_found(spark, warehouse.root), args.strict)
+        case "transform" if args.extras:
+            return transform_with_extras(warehouse)
         case "transform":
             return count_month_folders(transform(warehouse, staged_sources(warehouse)))
         case "analyse":
@@ -100,6 +113,15 @@ def run_batch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
             return export_dashboard(warehouse)
         case "sql":
             return export_query(warehouse, args.query, args.name)
+        case "compact":
+            compact(trips.landed_table(warehouse))
+            return count_month_folders(trips.landed_trips(warehouse))
+        case "publish":
+            publish_version(warehouse, read_sources(spark, args.data))
+            return current_figures(warehouse)
+        case "take-back":
+            Versions(warehouse).take_back()
+            return current_figures(warehouse)
     job = JOBS[args.job]
     if stores_tables(job):
         return job(spark, args.data, output_dir=warehouse.root)

@@ -23,7 +23,7 @@ from haulsight.analytics import (
     uncertainty,
     vehicles,
 )
-from haulsight.maintenance import history, merges, refresh, weather_totals
+from haulsight.maintenance import compaction, history, merges, refresh, releases, weather_totals
 from haulsight.models import (
     durations,
     effects,
@@ -34,8 +34,26 @@ from haulsight.models import (
     score_models,
     segments,
 )
-from haulsight.plans import analyse, export, ingest, run, transform, trip_level, validate
-from haulsight.quality import cleaning, deliveries, profile, reconciliation, repair, violations
+from haulsight.plans import (
+    analyse,
+    export,
+    extra_columns,
+    ingest,
+    run,
+    spreadsheets,
+    transform,
+    trip_level,
+    validate,
+)
+from haulsight.quality import (
+    cleaning,
+    deliveries,
+    lateness,
+    profile,
+    reconciliation,
+    repair,
+    violations,
+)
 from haulsight.streaming import duty, files, incidents, register, speeding, trips
 
 Job = Callable[..., DataFrame]
@@ -47,6 +65,9 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         ingest.ingest_sources,
         ingest.stage_trips_csv,
         ingest.replace_staged_tables,
+        spreadsheets.ingest_spreadsheet_exports,
+        spreadsheets.infer_trip_dates,
+        extra_columns.carry_extra_columns,
         validate.validate_sources,
         validate.validation_gate,
         transform.build_analytical_table,
@@ -63,6 +84,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         deliveries.schema_drift,
         deliveries.csv_column_types,
         deliveries.load_health_history,
+        lateness.feed_lateness,
         profile.column_profile,
         profile.null_spot_check,
         profile.approx_measure_quantiles,
@@ -83,6 +105,8 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         weather_totals.maintain_weather_summary,
         history.driver_history,
         history.fatigue_at_trip_start,
+        releases.publish_warehouse_version,
+        compaction.compact_landed_trips,
     ),
     "Dashboard": (
         dashboard.kpi_summary,

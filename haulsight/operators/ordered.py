@@ -36,14 +36,16 @@ def along_groups(
     *,
     numbered: bool = False,
     sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
 ) -> DataFrame:
     """Sort each group of `keys`, which may be empty, ascending by the SQL `order`; add columns.
 
     `numbered` adds each row's `position`, from 1, and the `group_size`. A column in `sums`, which
-    must hold no nulls, gets `<column>_so_far` and `<column>_total`. One in `previous` or
-    `following` gets `previous_<column>` or `following_<column>` from the neighbouring row.
+    must hold no nulls, gets `<column>_so_far` and `<column>_total`. One in `maxima` gets
+    `highest_<column>` up to the row. One in `previous` or `following` gets `previous_<column>` or
+    `following_<column>` from the neighbouring row.
 
     `order` should tell the rows of a group apart, because equal rows share a block.
     """
@@ -57,6 +59,10 @@ def along_groups(
         carries[f"_{total}"] = Carry(f"sum({value})", "sum", WHOLE)
         added[so_far] = f"coalesce(_{so_far}, 0) + sum({value}) over ({block} {SO_FAR})"
         added[total] = f"coalesce(_{total}, sum({value}) over ({block} {WHOLE}))"
+    for column in maxima:
+        name = f"highest_{column}"
+        carries[f"_{name}"] = Carry(f"max({column})", "max", BEFORE)
+        added[name] = f"greatest(_{name}, max({column}) over ({block} {SO_FAR}))"
     shifts = [(column, f"previous_{column}", "lag", "max_by") for column in previous]
     shifts += [(column, f"following_{column}", "lead", "min_by") for column in following]
     for column, name, shift, at_edge in shifts:

@@ -8,7 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from haulsight.functions.scores import CATEGORY_POINTS
-from haulsight.schemas import SEVERITIES, SOURCE_COLUMNS
+from haulsight.schemas import FEEDS, SEVERITIES, SOURCE_COLUMNS
 from tests.support import INFINITY, NAN
 
 BIG_ID = 2**53 + 1
@@ -129,14 +129,22 @@ class Maker:
                 rows += [[delivery_id, name, line_no, line] for line_no, line in lines]
         return self.random.sample(rows, len(rows))
 
+    def receipts(self, messages: list[list]) -> list[list]:
+        rows = [[-1, FEED_START]]
+        for message_id, moment, *_ in messages:
+            delay = timedelta(hours=self.random.choice([0, 0, 2, 48, -2]))
+            delay += timedelta(microseconds=self.random.choice([0, 0, 1, -1]))
+            rows += [[message_id, None if self.often(0.1) else moment + delay]] * self.often(0.9)
+        return self.with_copies(rows)
+
 
 def awkward_fleet(seed: int = 0) -> dict[str, list[list]]:
-    """The rows of all ten input tables."""
+    """The rows of the input tables."""
     make = Maker(seed)
     draw = make.random.choices
     trip_ids = [BIG_ID + number for number in range(650)]
     statuses = draw(["SUCCESS", "WARNING", "SKIPPED"], [3, 1, 2], k=80)
-    return {
+    tables = {
         "trips": make.table("trips", trip_ids[:600] + [RESENT_TRIP] * 150 + [None] * 150),
         "drivers": make.table("drivers", list(range(3, 50))),
         "vehicles": make.table("vehicles", list(range(2, 40))),
@@ -153,3 +161,4 @@ def awkward_fleet(seed: int = 0) -> dict[str, list[list]]:
             for n, status in enumerate(statuses)
         ],
     }
+    return tables | {f"{feed}_arrivals": make.receipts(tables[feed]) for feed in FEEDS.values()}
