@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 
 from haulsight.functions.scores import RISK_COLUMNS
-from haulsight.jobs import JOBS
+from haulsight.jobs import JOBS, stores_tables
 from haulsight.models.segments import HABITS, segment_drivers
 from haulsight.schemas import SEVERITIES
+from haulsight.sources.warehouse import Warehouse
 from tests.awkward_fleet import awkward_fleet
 from tests.support import assert_same_table, duck, frame, run_all, stated, write_tables
 
@@ -24,14 +25,23 @@ PREDICTIONS = {
 }
 
 
-def run_models(spark, data_dir):
-    done = run_all(spark, lambda name: JOBS[name](spark, data_dir).toArrow(), PREDICTIONS)
+def run_models(spark, data_dir, output_dir=None):
+    def run(name):
+        output = {"output_dir": output_dir} if stores_tables(JOBS[name]) else {}
+        return JOBS[name](spark, data_dir, **output).toArrow()
+
+    done = run_all(spark, run, PREDICTIONS)
     return lambda name: done[name].result()
 
 
 @pytest.fixture(scope="module")
-def learned(spark, medium_dir):
-    results = run_models(spark, medium_dir)
+def stored(spark):
+    return Warehouse(spark)
+
+
+@pytest.fixture(scope="module")
+def learned(spark, medium_dir, stored):
+    results = run_models(spark, medium_dir, stored.root)
     return lambda name: results(name).to_pandas()
 
 
@@ -73,6 +83,29 @@ def test_grades_beat_the_commonest_one(learned):
     assert set(test.known_severity[right]) == set(SEVERITIES)
 
 
+def test_the_stored_quality_tables_describe_the_predictions(learned, stored):
+    trips = learned("incident_probability").query("split == 'test'")
+    quality = stored.read("incident_probability_quality").where("predictor = 'probability'").first()
+    expected = auc(trips.probability, trips.had_incident), trips.probability.mean()
+    assert (quality.auc, quality.mean_score) == pytest.approx(expected, abs=1e-4)
+
+    costs = learned("damage_cost_model").query("split == 'test'")
+    error = (np.log1p(costs.predicted_cost) - np.log1p(costs.known_cost)).abs().mean()
+    assert tuple(stored.read("damage_cost_quality").first()) == pytest.approx((len(costs), error))
+
+    grades = learned("severity_classifier").query("split == 'test'")
+    confusion = grades.value_counts(["known_severity", "predicted_severity"]).to_dict()
+    assert {row[:2]: row[2] for row in stored.read("severity_confusion").collect()} == confusion
+
+
+def test_the_stored_scaling_standardises_the_habits(learned, stored):
+    drivers = learned("driver_segments")
+    assert {row[0]: row[1:] for row in stored.read("driver_segment_scaling").collect()} == {
+        habit: pytest.approx((drivers[habit].mean(), drivers[habit].std(ddof=0), len(drivers)))
+        for habit in HABITS
+    }
+
+
 def test_the_forecast_beats_last_week(learned, medium_dir):
     rows = learned("incident_forecast")
     assert ((rows.forecast - rows.actual) ** 2).sum() <= ((rows.baseline - rows.actual) ** 2).sum()
