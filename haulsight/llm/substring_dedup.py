@@ -6,8 +6,8 @@ times its size, so the suffixes are dealt out by content instead:
 1. A window's anchor is its substring with the least hash, so equal windows have equal anchors.
    Consecutive windows with one anchor form an excerpt. Where an anchor occurs just once, as most
    do, its windows are unique, and their text is never sent anywhere.
-2. Identical excerpts are folded into the earliest before the shuffle, since all their suffixes
-   would tie. This keeps large groups of copies out of any one task.
+2. Identical excerpts, known by 128 bits of anchor and fingerprint, are folded into the earliest,
+   since all their suffixes would tie. This keeps large groups of copies out of any one task.
 3. The excerpts of an anchor that still has too many are cut again with a longer anchor.
 4. Tasks sort the suffixes of whole anchors. Neighbours with a common prefix of `min_length`
    bytes are equal windows, and all but the earliest of them are repeats.
@@ -32,9 +32,17 @@ from haulsight.llm.batches import (
     true_runs,
     whole_groups,
 )
-from haulsight.llm.corpus import ROW, join_rows, keyed_texts, read_corpus, row_schema, store
+from haulsight.llm.corpus import (
+    ROW,
+    join_rows,
+    keyed_texts,
+    read_corpus,
+    row_schema,
+    store,
+    stored_alone,
+)
 from haulsight.llm.suffix_sort import common_prefixes, sort_suffixes
-from haulsight.llm.words import GOLDEN, LOW_BYTES, eight_bytes_at, join_lines, mix
+from haulsight.llm.words import GOLDEN, LOW_BYTES, eight_bytes_at, hash_ranges, join_lines, mix
 from haulsight.operators.joins import lookup_join
 
 MIN_LENGTH = 100
@@ -44,8 +52,9 @@ MAX_EXCERPT_WINDOWS = 1 << 10
 SLICE_WINDOWS = 1 << 15
 POSITION_BITS = np.uint64(0xFFFF)
 
-# A range of window starts; `recurs` tells that its anchor stands in it at several places.
-RANGE = ("start", "end", "anchor", "recurs")
+# A range of window starts in a document, found in its text from `origin` on. `recurs` tells that
+# the anchor stands in it at several places.
+RANGE_COLUMNS = "origin int, start int, end int, anchor long, fingerprint long, recurs boolean"
 OCCURRENCES = "sum(if(recurs, 2, 1)) as occurrences"
 
 
@@ -78,10 +87,9 @@ def remove_repeats(
     texts, signed, contested = whole.withColumn("start", F.lit(0)), [], []
     for anchor_length in sorted({(min_length + 2) // 3, (4 * min_length + 4) // 5, min_length}):
         shared = _shared_ranges(texts, min_length, anchor_length)
-        excerpts = _earliest_excerpts(texts, shared, min_length)
-        signed.append(_signed(shared.select(*ROW, F.inline("ranges")), +1))
-        signed.append(_signed(excerpts, -1))
-        rivals = _with_rivals(excerpts)
+        earliest = _earliest_ranges(shared)
+        signed += [_signed(shared, +1), _signed(earliest, -1)]
+        rivals = _rival_excerpts(earliest, texts, min_length)
         crowded = (F.col("anchor_bytes") > max_anchor_bytes) & F.lit(anchor_length < min_length)
         contested.append(rivals.where(~crowded))
         texts = rivals.where(crowded).select(*ROW, "text", "start")
@@ -95,7 +103,7 @@ def remove_repeats(
         .mapInArrow(partial(_find_repeats, min_length), row_schema(whole, "start int, end int"))
     )
     signed.append(_signed(repeats, +1))
-    spans = store(_removed_spans(reduce(DataFrame.union, signed), min_length))
+    spans = store(_removed_spans(signed, min_length))
     joined = join_rows(whole, spans).withColumn("spans", F.coalesce("spans", F.array()))
     removed = F.aggregate("spans", F.lit(0), lambda total, s: total + s["end"] - s["start"])
     return joined.select(
@@ -111,43 +119,47 @@ def _signed(windows: DataFrame, sign: int) -> DataFrame:
     return windows.select(*ROW, "start", "end", F.lit(sign).alias("sign"))
 
 
+@stored_alone
 def _shared_ranges(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
-    """For each text, known by its row and `origin`, the window `ranges` whose anchors recur."""
-    columns = row_schema(texts, "origin int, start int, end int, anchor long, recurs boolean")
-    found = store(texts.mapInArrow(partial(_find_anchors, min_length, anchor_length), columns))
+    """The ranges of windows whose anchor occurs more than once."""
+    find = partial(_find_anchors, min_length, anchor_length)
+    found = store(texts.mapInArrow(find, row_schema(texts, RANGE_COLUMNS)))
     occurrences = found.groupBy("anchor").agg(F.expr(OCCURRENCES))
     recurring = store(occurrences.where("occurrences > 1").select("anchor"))
-    shared = lookup_join(found, recurring, "anchor", "inner").groupBy(*ROW, "origin")
-    return store(shared.agg(F.collect_set(F.struct(*RANGE)).alias("ranges")))
-
-
-def _earliest_excerpts(texts: DataFrame, shared: DataFrame, min_length: int) -> DataFrame:
-    """Cut the ranges' bytes out of the texts, and keep the first occurrence of each excerpt."""
-    pieces = join_rows(texts.withColumnRenamed("start", "origin"), shared, "inner", "origin")
-    excerpt = F.expr(f"substr(text, start - origin + 1, end - start + {min_length - 1})")
-    return store(
-        pieces.select("*", F.inline("ranges"))
-        .select(*ROW, *RANGE, excerpt.alias("text"))
-        .groupBy("anchor", "text")
-        .agg(F.min(F.struct(*ROW, "start", "end", "recurs")).alias("first"))
-        .select("anchor", "text", "first.*")
-    )
+    return lookup_join(found, recurring, "anchor", "inner")
+
 
+def _earliest_ranges(shared: DataFrame) -> DataFrame:
+    first = F.min(F.struct(*ROW, "start", "end", "origin", "recurs")).alias("first")
+    return store(shared.groupBy("anchor", "fingerprint").agg(first).select("anchor", "first.*"))
 
-def _with_rivals(excerpts: DataFrame) -> DataFrame:
-    """The excerpts whose anchor still recurs after folding, with the `anchor_bytes` of them all."""
-    size = F.sum(F.length("text")).alias("anchor_bytes")
-    anchors = excerpts.groupBy("anchor").agg(size, F.expr(OCCURRENCES))
-    recurring = store(anchors.where("occurrences > 1").drop("occurrences"))
-    return store(lookup_join(excerpts, recurring, "anchor", "inner"))
+
+@stored_alone
+def _rival_excerpts(earliest: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
+    """The `text` of the ranges whose anchor still recurs, and the `anchor_bytes` of them all."""
+    size = F.col("end") - F.col("start") + min_length - 1
+    anchors = earliest.groupBy("anchor").agg(F.sum(size).alias("anchor_bytes"), F.expr(OCCURRENCES))
+    rivals = lookup_join(earliest, store(anchors.where("occurrences > 1")), "anchor", "inner")
+    wanted = F.collect_list(F.struct("start", "end", "anchor", "anchor_bytes")).alias("wanted")
+    by_text = rivals.groupBy(*ROW, "origin").agg(wanted)
+    excerpt = F.substr("text", F.col("start") - F.col("origin") + 1, size)
+    return (
+        join_rows(texts.withColumnRenamed("start", "origin"), by_text, "inner", "origin")
+        .select("*", F.inline("wanted"))
+        .select(*ROW, "start", "anchor", "anchor_bytes", excerpt.alias("text"))
+        .distinct()
+    )
 
 
-def _removed_spans(signed: DataFrame, min_length: int) -> DataFrame:
+def _removed_spans(reports: list[DataFrame], min_length: int) -> DataFrame:
     """Add up the signs along each document, and merge the bytes that the repeats cover."""
     along = Window.partitionBy(*ROW).orderBy("place")
+    numbered = (report.withColumn("report", F.lit(n)) for n, report in enumerate(reports))
     edges = (
-        signed.selectExpr(*ROW, "stack(2, start, sign, end, -sign) as (place, step)")
+        reduce(DataFrame.union, numbered)
         .repartition(*ROW)
+        .distinct()
+        .selectExpr(*ROW, "stack(2, start, sign, end, -sign) as (place, step)")
         .groupBy(*ROW, "place")
         .agg(F.sum("step").alias("step"))
         .where("step != 0")
@@ -199,6 +211,7 @@ def _find_anchors(
                 "start": (starts - offsets[owners] + origins).astype(np.int32),
                 "end": (ends - offsets[owners] + origins).astype(np.int32),
                 "anchor": anchors[first_move].view(np.int64),
+                "fingerprint": hash_ranges(data, starts, ends + min_length - 1).view(np.int64),
                 "recurs": np.searchsorted(moves, ends) - first_move > 1,
             }
         )
