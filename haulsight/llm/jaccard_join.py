@@ -35,12 +35,14 @@ from haulsight.llm.corpus import (
     is_row_of,
     keyed_texts,
     read_corpus,
+    row_key,
     row_schema,
     store,
     stored_alone,
     unused_name,
 )
 from haulsight.llm.parity_sketch import ShingleSets, link_sets, signatures
+from haulsight.llm.row_filters import drop_reported, may_be_reported
 from haulsight.operators.components import connected_components
 from haulsight.operators.joins import lookup_join
 
@@ -79,15 +81,13 @@ def drop_near_duplicates(
     Ties go by a hash of the text. Of exactly repeated rows one stays, whatever the text.
     """
     groups = _components(docs, width, threshold, block_bytes)
-    firsts = groups.where("doc_id <=> component_id and row_key = component_key")
-    firsts = store(firsts.groupBy(*ROW).count())
-    single, repeated = firsts.where("count = 1"), firsts.where("count > 1")
-    kept = docs.join(single, is_row_of(docs, single), "left_semi")
+    is_first = F.expr("doc_id <=> component_id and row_key = component_key as is_first")
+    surplus = store(groups.groupBy(*ROW, is_first).count().where("not is_first or count > 1"))
+    kept, repeated = drop_reported(docs, surplus), surplus.where("is_first")
     if repeated.isEmpty():
         return kept
-    repeats = docs.join(repeated, is_row_of(docs, repeated), "left_semi")
-    name = unused_name(docs, "whole_text")
-    repeats = repeats.withColumn(name, F.coalesce("text", F.lit("")))
+    name = unused_name(docs, "row_key")
+    repeats = docs.join(repeated, is_row_of(docs, repeated), "left_semi").withColumn(name, row_key(docs))
     return kept.union(repeats.dropDuplicates(["doc_id", name]).drop(name))
 
 
@@ -100,8 +100,10 @@ def _components(docs: DataFrame, width: int, threshold: float, block_bytes: int)
     columns = row_schema(texts, "digest binary, n_shingles long, signatures array<long>")
     rows = store(texts.mapInArrow(partial(_fullest_cells, *similarity), columns))
 
-    nodes = texts.join(_suspects(rows), "digest", "left_semi").select("digest", "text")
-    nodes = store(nodes.distinct().withColumn("node", F.monotonically_increasing_id()))
+    suspects = _suspects(rows)
+    likely = texts.where(may_be_reported(F.col("row_key"), suspects)).drop("doc_id")
+    nodes = likely.join(suspects, ["row_key", "digest"], "left_semi").distinct()
+    nodes = store(nodes.select("digest", "text", F.monotonically_increasing_id().alias("node")))
     links = _links(_leader_groups(nodes, similarity), nodes, similarity, block_bytes)
     labels = store(nodes.join(connected_components(links), "node").select("digest", "component"))
 
@@ -119,8 +121,9 @@ def _components(docs: DataFrame, width: int, threshold: float, block_bytes: int)
 
 
 def _suspects(rows: DataFrame) -> DataFrame:
-    """The digests of the texts that offer a cell that another text offers too."""
-    texts = rows.groupBy("digest").agg(F.max(F.size("signatures")).alias("offered"))
+    """The `digest` and one `row_key` of each text that offers a cell that another one offers."""
+    offered = F.max(F.size("signatures")).alias("offered")
+    texts = rows.groupBy("digest").agg(offered, F.min("row_key").alias("row_key"))
     text_hash = F.xxhash64("digest").alias("text_hash")
     unshared = (
         rows.select(text_hash, F.explode("signatures").alias("signature"))
@@ -131,7 +134,7 @@ def _suspects(rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("unshared"))
     )
     compared = texts.select("*", text_hash).join(unshared, "text_hash", "left")
-    return store(compared.where("offered != coalesce(unshared, 0)").select("digest"))
+    return store(compared.where("offered != coalesce(unshared, 0)").select("digest", "row_key"))
 
 
 @stored_alone

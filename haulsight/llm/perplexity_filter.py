@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.llm.corpus import ROW, is_row_of, keyed_texts, read_corpus, store, text_lottery
+from haulsight.llm.corpus import ROW, keyed_texts, read_corpus, store, text_lottery
 from haulsight.llm.kneser_ney import ORDER, perplexities, train_kneser_ney
+from haulsight.llm.row_filters import drop_reported
 from haulsight.operators.joins import lookup_join
 
 TRAINING_BYTES = 16 << 20
@@ -39,7 +40,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, **options) -> DataFram
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:
     """The rows that `classify_quality` keeps, with all their columns."""
     rejected = store(_verdicts(docs, trusted, **options).where("not kept").select(*ROW))
-    return docs.join(rejected, is_row_of(docs, rejected), "left_anti")
+    return drop_reported(docs, rejected)
 
 
 def _verdicts(

@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.llm.corpus import ROW, is_row_of, keyed_texts, read_corpus, store
+from haulsight.llm.corpus import ROW, keyed_texts, read_corpus, store
 from haulsight.llm.robust_covariance import chi_square_quantile, robust_distances
+from haulsight.llm.row_filters import drop_reported
 from haulsight.llm.text_statistics import text_statistics
 
 MIN_WORDS = 10
@@ -73,7 +74,7 @@ def apply_quality_rules(docs: DataFrame, false_alarm_rate: float = FALSE_ALARM_R
 def drop_outliers(docs: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -> DataFrame:
     """The rows that `apply_quality_rules` keeps, with all their columns."""
     rejected = store(_verdicts(docs, false_alarm_rate).where("not kept").select(*ROW))
-    return docs.join(rejected, is_row_of(docs, rejected), "left_anti")
+    return drop_reported(docs, rejected)
 
 
 def _verdicts(docs: DataFrame, false_alarm_rate: float) -> DataFrame:
