@@ -38,6 +38,7 @@ CHECKED_KINDS = ("bigint", "double", "date", "boolean")
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
+CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 NUMERAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 PLAIN_WHOLE_NUMBER = r"\A[+-]?+\d++(?:\.0*+)?+\z"
 TRUE_FLAG = r"(?i)\A(?:1|true)\z"
@@ -45,17 +46,24 @@ FALSE_FLAG = r"(?i)\A(?:0|false)\z"
 ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
-def split_fields(line: str) -> str:
-    """The fields of an RFC 4180 record without their quoting; null if the quoting is broken."""
-    inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+def raw_fields(line: str) -> str:
+    """The fields of an RFC 4180 record without their outer quotes; null if quoting is broken."""
     return f"""case
         when not contains({line}, '"') then split({line}, ',', -1)
-        when {line} rlike r'{RECORD}' then transform(
-            regexp_extract_all({line} || ',', r'({FIELD}),', 1),
-            field -> if(startswith(field, '"'), {inner}, field))
+        when {line} rlike r'{RECORD}' then regexp_extract_all({line} || ',', r'{CONTENT}', 1)
     end"""
 
 
+def unescaped(field: str) -> str:
+    """The text of one of the `raw_fields`, in which quotes are still doubled."""
+    return f"""replace({field}, '""', '"')"""
+
+
+def split_fields(line: str) -> str:
+    """All `raw_fields`, `unescaped`. Spark interprets this, so it is not meant for every line."""
+    return f"transform({raw_fields(line)}, field -> {unescaped('field')})"
+
+
 def unless_missing(text: str) -> str:
     """The text, or null if it spells a missing value."""
     tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)

@@ -1,8 +1,9 @@
 """Merge the many small files that a stream leaves in a table."""
 
 from collections.abc import Mapping
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.functions.dates import month_label
@@ -19,6 +20,10 @@ def sizes_by_folder(table: RevisableTable) -> Mapping[str, list[int]]:
     return {folder: table.file_sizes(folder) for folder in table.folders()}
 
 
+def _per_folder(table: RevisableTable, numbers: Mapping[str, int]) -> Column:
+    return F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))[table.folder]
+
+
 def compact(table: RevisableTable, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
     """Rewrite the folders whose files, but for one, average under half the target; return those.
 
@@ -32,13 +37,10 @@ def compact(table: RevisableTable, target_bytes: int = TARGET_FILE_BYTES) -> set
         for folder, sizes in sizes_by_folder(table).items()
         if len(sizes) > 1 + 2 * sum(sizes) / target_bytes
     }:
-        rows, first_file, files = table.read(crowded), 0, []
-        for folder, count in crowded.items():
-            files += [F.lit(folder), F.struct(F.lit(first_file).alias("first"), F.lit(count).alias("count"))]
-            first_file += count
-        own = F.create_map(*files)[table.folder]
-        file = own["first"] + F.pmod(F.hash(*rows.columns), own["count"])
-        table.rewrite(rows.repartitionById(first_file, file), crowded, balanced=True)
+        rows, first_files = table.read(crowded), accumulate(crowded.values(), initial=0)
+        first_file = _per_folder(table, dict(zip(crowded, first_files)))
+        file = first_file + F.pmod(F.hash(*rows.columns), _per_folder(table, crowded))
+        table.rewrite(rows.repartitionById(sum(crowded.values()), file), crowded, balanced=True)
         rewritten.update(crowded)
     return rewritten
 
@@ -56,7 +58,10 @@ def compact_landed_trips(
     compact(table, target_bytes)
     files = small_table(
         spark,
-        [(f, len(before[f]), len(sizes), sum(sizes)) for f, sizes in sizes_by_folder(table).items()],
+        [
+            (f, len(before[f]), len(sizes), sum(sizes))
+            for f, sizes in sizes_by_folder(table).items()
+        ],
         "folder string, files_before bigint, files_after bigint, bytes_after bigint",
     )
     LANDING.send_again(warehouse, data_dir)

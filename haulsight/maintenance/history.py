@@ -71,7 +71,9 @@ def _redraw_periods(history: JournalledTable, archive: DataFrame, messages: Data
     if first_month is None:
         return
     reaches = "valid_to is null or valid_to >= since"
-    reopened = materialise(lookup_join(history.current(), news, "driver_id", "inner", condition=reaches))
+    reopened = materialise(
+        lookup_join(history.current(), news, "driver_id", "inner", condition=reaches)
+    )
     before = reopened.where("valid_from < since")
     recent = archive.where(F.col("month_start") >= first_month)
     later = lookup_join(recent, news, "driver_id", "inner", condition="recorded_at >= since")

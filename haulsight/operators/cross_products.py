@@ -75,11 +75,12 @@ def pairwise_scatter(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     the last two are exactly 0 for a constant column.
     """
     tasks = "over (partition by pair)"
+    centred = (f"lead_{x} - sum(n * lead_{x}) {tasks} / sum(n) {tasks} as {x}" for x in "ab")
     pairs = (
         _reduce_partitions(rows.selectExpr(*(f"double({name}) as {name}" for name in columns)))
         .where("n > 0")
         .selectExpr("*", *(f"mean_{x} - min(mean_{x}) {tasks} as lead_{x}" for x in "ab"))
-        .selectExpr("*", *(f"lead_{x} - sum(n * lead_{x}) {tasks} / sum(n) {tasks} {x}" for x in "ab"))
+        .selectExpr("*", *centred)
         .groupBy("pair")
         .agg(
             F.expr("sum(bigint(n)) as pair_rows"),

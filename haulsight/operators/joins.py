@@ -71,8 +71,8 @@ def repeated_lookups(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
     if reads_little(rows):
         yield lambda lookup: plain_join(rows, lookup, [key], "inner")
         return
-    hot, keys = hot_keys(rows, key), [key, "_salt"]
-    placed = _with_salt(rows, key, hot, {}).repartition(shuffle_partitions(rows.sparkSession), *keys)
+    hot, keys, tasks = hot_keys(rows, key), [key, "_salt"], shuffle_partitions(rows.sparkSession)
+    placed = _with_salt(rows, key, hot, {}).repartition(tasks, *keys)
     placed = placed.sortWithinPartitions(*keys).persist(StorageLevel.DISK_ONLY)
 
     def join(lookup: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def drop_matches(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
 
 
 def _id_ranges(few: DataFrame, key: str) -> list[tuple[int, int]]:
-    """At most `MAX_ID_RANGES` inclusive ranges that hold all the ids and spare their widest gaps."""
+    """At most `MAX_ID_RANGES` inclusive ranges that hold all ids and spare their widest gaps."""
     run_length, ids = IDS_PER_RUN, few.where(f"{key} is not null")
     while True:
         runs = ids.groupBy(F.expr(f"{key} div {run_length} as run")).agg(F.min(key), F.max(key))

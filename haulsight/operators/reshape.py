@@ -49,6 +49,13 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1).drop("position")
 
 
+def first_of_each_partition(rows: DataFrame) -> DataFrame:
+    """The first half of a `limit(1)`: every task stops at its first row, and all those are kept."""
+    spark, plan = rows.sparkSession, rows.limit(1)._jdf.queryExecution().analyzed()
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, plan.child()), spark)
+
+
 def latest_messages(messages: DataFrame, *keys: str) -> DataFrame:
     """The last word on each non-null key: latest `recorded_at`, then highest `message_id`."""
     addressed = messages.where(" and ".join(f"{key} is not null" for key in keys))

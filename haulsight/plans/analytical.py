@@ -33,7 +33,7 @@ def join_sources(sources: Sources, by_month: bool = False) -> DataFrame:
 
     The tables keyed by trip grow as fast as the trips, so they are never broadcast. A register is
     broadcast only while it is small, and then last, so that its columns are not shuffled. A large
-    one is joined first, while the rows are narrow, which also leaves the result partitioned by trip.
+    one is joined first, while the rows are narrow, which also leaves them partitioned by trip.
     `by_month` balances the rows for writing them into month folders.
     """
     trips = sources["trips"]

@@ -42,7 +42,9 @@ def find_extras(warehouse: Warehouse) -> list[Extra]:
 
     def typed_fields(source: str) -> list[tuple]:
         staged = warehouse.read(staged_name(source))
-        fields = [f for f in staged.schema if f.metadata.get("header", "") not in ("", *COMPUTED_COLUMNS)]
+        fields = [
+            f for f in staged.schema if f.metadata.get("header", "") not in ("", *COMPUTED_COLUMNS)
+        ]
         kinds = [csv_fields.narrowest_kind(quoted(field.name)) for field in fields]
         return list(zip(fields, staged.selectExpr(*kinds).first())) if fields else []
 
@@ -77,10 +79,12 @@ def transform_with_extras(warehouse: Warehouse) -> DataFrame:
         return rows.drop("delivery_id", "layout", "trip_time")
 
     with temporary_steps(warehouse.spark):
-        rows = analytical_rows({source: prepared(source) for source in SOURCE_COLUMNS}, True)
+        rows = analytical_rows({name: prepared(name) for name in SOURCE_COLUMNS}, by_month=True)
         usual = [name for name in rows.columns if not name.startswith("extra_")]
         named = (F.col(f"extra_{number}").alias(x.stored) for number, x in enumerate(extras))
-        stored = warehouse.replace(ANALYTICAL_TABLE, rows.select(*usual, *named), MONTH_COLUMNS, True)
+        stored = warehouse.replace(
+            ANALYTICAL_TABLE, rows.select(*usual, *named), MONTH_COLUMNS, balanced=True
+        )
     warehouse.register(ANALYTICAL_TABLE, MONTH_COLUMNS)
     factors = (quoted(extra.stored) for extra in extras if extra.header.startswith("risk_"))
     warehouse.publish(FACTOR_TABLE, stored.select(*RISK_COLUMNS, *factors, "had_incident"))

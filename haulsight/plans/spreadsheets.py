@@ -35,7 +35,7 @@ def _moment_sql(text: str, layout: str) -> str:
 
 
 def with_trip_times(trips: DataFrame) -> DataFrame:
-    """Add each delivery's `layout`, the one that most of its `trip_date` texts fit, and `trip_time`.
+    """Add each delivery's `layout`, which most of its `trip_date` texts fit, and `trip_time`.
 
     A text is read in its delivery's layout only, since 3/4/2025 means another day in another one.
     """

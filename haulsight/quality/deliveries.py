@@ -47,8 +47,8 @@ def find_rejected_lines(lines: DataFrame) -> DataFrame:
     """Every archived line that cannot be loaded, with its place and the reason."""
     # Stored first, so that Spark sees how small the layouts are and leaves the lines in place.
     layouts = materialise(lay_out(archived_headers(lines)))
-    parsed = parse_records(source_lines(lines).where("line != ''"), layouts, FILE)
-    return as_rejects(parsed.where("line_no > header_no"))
+    data = lookup_join(source_lines(lines), layouts, FILE, "inner", condition="line_no > header_no")
+    return as_rejects(parse_records(data.where("line != ''"), ["line_no"]), layouts)
 
 
 def compare_headers(lines: DataFrame) -> DataFrame:

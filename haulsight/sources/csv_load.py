@@ -37,7 +37,7 @@ from haulsight.sources.raw_folder import (
 )
 
 MAX_EXTRA_COLUMNS = 5000
-FAULT_COLUMNS = ("reason", "bad_column", "bad_value")
+LOOKS_SQL = "case line when '' then 'blank' when header then 'header' else 'data' end as looks"
 
 
 @dataclass(frozen=True)
@@ -61,14 +61,18 @@ class Load:
         columns = [F.expr(f"{slot} as {name}") for name, slot in slots.items()]
         for key, column in self.extras[source].items():
             namesakes, _, name = key.partition(":")
-            text = F.expr(csv_fields.unless_missing(f"extras[{literal(key)}]"))
-            columns.append(text.alias(column, metadata={"header": name} if namesakes == "0" else {}))
+            text = F.expr(
+                csv_fields.unless_missing(csv_fields.unescaped(f"extras[{literal(key)}]"))
+            )
+            columns.append(
+                text.alias(column, metadata={"header": name} if namesakes == "0" else {})
+            )
         accepted = self.parsed.where(f"source = '{source}' and reason is null")
         return accepted.select("delivery_id", *columns)
 
     def rejects(self) -> DataFrame:
         """Every rejected record with its place and the reason, and each line of a failed file."""
-        return as_rejects(self.parsed)
+        return as_rejects(self.parsed, self.layouts, self.notation)
 
     def files(self) -> DataFrame:
         """Each file's `column_count`, `missing` names, `rows_ingested` and `rows_rejected`.
@@ -106,18 +110,13 @@ def load_files(
     return Load(parsed, layouts, _name_extras(layouts), notation)
 
 
-def _kept_columns(notation: Notation) -> list[str]:
-    slots = {str(slot) for own in slots_of(notation).values() for slot in own.values()}
-    return [*FILE, *sorted(slots), "extras", "if(reason is null, null, line) line", *FAULT_COLUMNS]
-
-
 def _parse_line_by_line(
     spark: SparkSession, paths: Sequence[str], notation: Notation
 ) -> tuple[DataFrame, DataFrame]:
-    layouts = materialise(lay_out(read_headers(with_identity(first_lines(spark, paths))), notation), spark)
-    looks = "case line when '' then 'blank' when header then 'header' else 'data' end as looks"
-    parsed = parse_records(scan_lines(spark, paths), layouts, ["file"], notation)
-    parsed = materialise(parsed.selectExpr(*SPLIT, "row", looks, *_kept_columns(notation)))
+    headers = read_headers(with_identity(first_lines(spark, paths)))
+    layouts = materialise(lay_out(headers, notation))
+    lines = lookup_join(scan_lines(spark, paths), layouts, "file", "inner")
+    parsed = materialise(parse_records(lines, [*SPLIT, "row", LOOKS_SQL], notation))
     plain = "looks = 'data' and reason is null"
     others = _number_data_lines(parsed.where(f"looks != 'blank' and not ({plain})"), parsed)
     return parsed.where(plain).unionByName(materialise(others), allowMissingColumns=True), layouts
@@ -128,8 +127,8 @@ def _parse_multi_line(
 ) -> tuple[DataFrame, DataFrame]:
     whole, broken = map(with_identity, assemble_records(scan_lines(spark, paths)))
     layouts = materialise(lay_out(read_headers(first_records(whole)), notation))
-    parsed = parse_records(whole.where("line != ''"), layouts, FILE, notation)
-    parsed = parsed.where("line_no > header_no").selectExpr("line_no", *_kept_columns(notation))
+    records = lookup_join(whole, layouts, FILE, "inner", condition="line_no > header_no")
+    parsed = parse_records(records.where("line != ''"), ["line_no"], notation)
     failed = broken.selectExpr(*FILE, "line_no", "line", "'broken_file' as reason")
     return materialise(parsed.unionByName(failed, allowMissingColumns=True)), layouts
 

@@ -105,64 +105,95 @@ def lay_out(headers: DataFrame, notation: Notation = USUAL_NOTATION) -> DataFram
         *(f"int({_per_source(own)} - 1) as {slot}_at" for slot, own in positions.items()),
         f"array_compact(transform(names, (name, i) -> if({is_extra}, i, null))) as extras_at",
         f"transform(extras_at, i -> {key}) as extra_keys",
+        f"transform(sequence(array_min(extras_at), array_max(extras_at)), i -> {key}) as run_keys",
     ).drop("names", "required")
 
 
 def parse_records(
-    records: DataFrame, layouts: DataFrame, file: Sequence[str], notation: Notation = USUAL_NOTATION
+    laid_out: DataFrame, carried: Sequence[str], notation: Notation = USUAL_NOTATION
 ) -> DataFrame:
-    """Join each record, in `line`, to its file's layout and read it into the slots and `extras`.
+    """Read each record, a `line` joined with its file's layout, into the slots and `extras`.
 
-    A record that cannot be loaded also gets a `reason`, and perhaps a `bad_column` and `bad_value`.
+    The result also has the `FILE` and the SQL columns `carried`. A record that cannot be loaded
+    gets a `reason` and keeps its `line`.
     """
-    by_source = slots_of(notation)
-    slots = sorted({slot for own in by_source.values() for slot in own.values()})
-
-    def first_unreadable(own: Mapping[str, Slot]) -> str:
-        tests = (
-            f"when {slot} is null and {slot}_text is not null"
-            f" then array('unreadable_value', '{name}', {slot}_text)"
-            for name, slot in own.items()
-            if slot.kind != "string"
-        )
-        return f"case when false then null {' '.join(tests)} end"
-
-    fault = f"""case
-        when texts is null then array('broken_quoting')
-        when size(texts) > width then array('too_many_fields')
-        else {_per_source({source: first_unreadable(own) for source, own in by_source.items()})}
-    end"""
-    extras = "map_from_arrays(extra_keys, transform(extras_at, i -> get(texts, i)))"
-    return (
-        lookup_join(records, layouts, file, "inner")
-        .selectExpr("*", f"{csv_fields.split_fields('line')} as texts")
-        .selectExpr("*", *(f"{csv_fields.unless_missing(f'get(texts, {s}_at)')} {s}_text" for s in slots))
+    slots = sorted({slot for own in slots_of(notation).values() for slot in own.values()})
+    late = [slot for slot in slots if slot.kind in ("bigint", "boolean")]
+    early = [slot for slot in slots if slot not in late]
+
+    def field(slot: Slot) -> str:
+        raw = f"get(texts, {slot}_at)"
+        return csv_fields.unescaped(raw) if slot.kind == "string" else raw
+
+    def typed(slot: Slot) -> str:
+        return f"{csv_fields.typed(f'{slot}_text', slot.kind, notation.date_format)} as {slot}"
+
+    def reason(earlier: str, some: Sequence[Slot]) -> str:
+        lost = [f"{s} is null and {s}_text is not null" for s in some if s.kind != "string"]
+        return f"coalesce({earlier}, if({' or '.join(lost) or 'false'}, 'unreadable_value', null))"
+
+    shape = "if(texts is null, 'broken_quoting', if(size(texts) > width, 'too_many_fields', null))"
+    # The run of fields from the first extra one to the last can be taken without a lambda.
+    run = "slice(texts, extras_at[0] + 1, size(run_keys))"
+    extras = f"map_from_arrays(slice(run_keys, 1, size({run})), {run})"
+    fields = (
+        laid_out.selectExpr("*", f"{csv_fields.raw_fields('line')} as texts")
+        .selectExpr("*", *(f"{field(slot)} as {slot}_field" for slot in slots))
+        .selectExpr("*", *(f"{csv_fields.unless_missing(f'{s}_field')} as {s}_text" for s in slots))
+        .selectExpr("*", *map(typed, early))
         .selectExpr(
-            "*",
-            *(f"{csv_fields.typed(f'{s}_text', s.kind, notation.date_format)} {s}" for s in slots),
+            *FILE,
+            *carried,
+            "line",
+            f"{reason(shape, early)} as fault",
             f"if(size(extras_at) > 0, {extras}, null) as extras",
+            *map(str, early),
+            *(f"{slot}_text" for slot in late),
         )
-        # No filter can be pushed below a generator, where it would parse each record again.
-        .selectExpr("*", f"explode(array({fault})) as fault")
+    )
+    return (
+        # A generator starts a new generated method; a single one would be too long to be compiled.
+        fields.selectExpr("inline(array(struct(*)))")
+        .selectExpr("*", *map(typed, late))
+        # No filter can be pushed below a generator, where it would type each field again.
+        .selectExpr("*", f"explode(array({reason('fault', late)})) as reason")
         .selectExpr(
-            "*",
-            "get(fault, 0) as reason",
-            "get(fault, 1) as bad_column",
-            "get(fault, 2) as bad_value",
+            *fields.columns[: len(FILE) + len(carried)],
+            *map(str, slots),
+            "extras",
+            "reason",
+            "if(reason is null, null, line) as line",
         )
     )
 
 
-def as_rejects(records: DataFrame) -> DataFrame:
-    """The rejected ones among parsed, numbered data records, in the quarantine's columns."""
-    return records.where("reason is not null").selectExpr(
-        "delivery_id",
-        "source || '.csv' as file_name",
-        "line_no",
-        "line",
-        "reason",
-        "bad_column",
-        "bad_value",
+def as_rejects(
+    parsed: DataFrame, layouts: DataFrame, notation: Notation = USUAL_NOTATION
+) -> DataFrame:
+    """The rejected ones among parsed, numbered records, each with its first unreadable field."""
+
+    def first_unreadable(slots: Mapping[str, Slot]) -> str:
+        tests = (
+            f"when {slot} is null and {csv_fields.unless_missing(f'get(texts, {slot}_at)')} is not"
+            f" null then array('{name}', texts[{slot}_at])"
+            for name, slot in slots.items()
+        )
+        return f"case {' '.join(tests)} end"
+
+    bad = _per_source({name: first_unreadable(own) for name, own in slots_of(notation).items()})
+    return (
+        lookup_join(parsed.where("reason is not null"), layouts, FILE)
+        .selectExpr("*", f"{csv_fields.split_fields('line')} as texts")
+        .selectExpr("*", f"if(reason = 'unreadable_value', {bad}, null) as bad")
+        .selectExpr(
+            "delivery_id",
+            "source || '.csv' as file_name",
+            "line_no",
+            "line",
+            "reason",
+            "bad[0] as bad_column",
+            "bad[1] as bad_value",
+        )
     )
 
 

@@ -23,7 +23,9 @@ class JournalledTable:
     bytes written follow the changes and not the size of the table. Changes have no null keys.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], version: Sequence[str]):
+    def __init__(
+        self, warehouse: Warehouse, name: str, keys: Sequence[str], version: Sequence[str]
+    ):
         self.table = RevisableTable(warehouse, name, ["settled"])
         self.keys, self.version = keys, version
 
@@ -32,7 +34,8 @@ class JournalledTable:
         self.table.create_if_missing(rows.selectExpr("*", "false as removed", "true as settled"))
 
     def current(self) -> DataFrame:
-        settled, journal, lead = self.table.read([SETTLED]), self.table.read([JOURNAL]), self.keys[0]
+        settled, journal = self.table.read([SETTLED]), self.table.read([JOURNAL])
+        lead = self.keys[0]
         contested = keep_matches(settled, journal, lead).unionByName(journal)
         newest = first_per_group(contested, self.keys, [F.desc(name) for name in self.version])
         rows = drop_matches(settled, journal, lead).unionByName(newest.where("not removed"))

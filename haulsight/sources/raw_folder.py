@@ -7,14 +7,13 @@ may carry the `column=` prefix that Spark gives the folders it writes.
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulsight.operators.reshape import first_of_each_partition
 from haulsight.schemas import SOURCE_COLUMNS
 from haulsight.session import temporary_folder
 from haulsight.sources.files import SharedPath
@@ -109,7 +108,7 @@ def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each `file` with its first non-empty line, if any, as `header`. The rest is not read.
+    """Each `file` that has a non-empty line, with the first as `header`. The rest is not read.
 
     A task per part stops at that line. The result belongs to a session of its own.
     """
@@ -117,18 +116,8 @@ def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     for key, value in (spark.conf.getAll | TASK_PER_FILE).items() - session.conf.getAll.items():
         session.conf.set(key, value)
 
-    def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            filled = batch.filter(pc.not_equal(batch["line"], ""))
-            yield (filled or batch)[:1]
-            if filled:
-                # A worker that has seen the end of a short file can be used again.
-                next(batches, None)
-                return
-
-    lines = scan_lines(session, paths).select("file", "part", "line")
-    first = F.expr("min_by(line, if(line != '', part, null)) as header")
-    return lines.mapInArrow(peek, lines.schema).groupBy("file").agg(first)
+    lines = scan_lines(session, paths).where("line != ''").select("file", "part", "line")
+    return first_of_each_partition(lines).groupBy("file").agg(F.expr("min_by(line, part) header"))
 
 
 def unpack_lines(lines: DataFrame, raw_dir: str, line_end: str = "\r\n") -> None:

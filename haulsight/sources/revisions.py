@@ -88,7 +88,7 @@ class RevisableTable:
         return latest
 
     def _stage_rows(self, rows: DataFrame, balanced: bool = False) -> dict:
-        """Write the rows of the next revision beside the table, and return the start of its plan."""
+        """Write the rows of the next revision beside the table, and begin its plan."""
         last = self._last_plan()
         writer = folder_writer(rows, self.partition_by, balanced)
         writer.parquet(self._stage(last["revision"] + 1), mode="overwrite")

@@ -27,10 +27,13 @@ class SortedCopy:
         files = "_metadata.file_path, _metadata.file_size, _metadata.file_modification_time"
         stamps = rows.selectExpr(f"xxhash64({files}) as stamp").distinct()
         stamp = stamps.selectExpr("coalesce(bit_xor(stamp), 0)").first()[0]
-        if not warehouse.is_current(index, copy) or warehouse.read(index).where(f"stamp = {stamp}").isEmpty():
+        is_indexed = warehouse.is_current(index, copy)
+        if not is_indexed or warehouse.read(index).where(f"stamp = {stamp}").isEmpty():
             ordered = rows.dropna(subset=key).repartitionByRange(key).sortWithinPartitions(key)
             stored = warehouse.replace(copy, ordered, maxRecordsPerFile=ROWS_PER_FILE)
-            by_file = stored.groupBy(F.expr("_metadata.file_name as file"), F.lit(stamp).alias("stamp"))
+            by_file = stored.groupBy(
+                F.expr("_metadata.file_name as file"), F.lit(stamp).alias("stamp")
+            )
             warehouse.replace(index, by_file.agg(F.min(key).alias("low"), F.max(key).alias("high")))
         self.folder = warehouse.path(copy)
         self.ranges = warehouse.read(index).orderBy("low", "high").toArrow()
@@ -49,5 +52,7 @@ class SortedCopy:
 
         wanted = few.select(self.key).dropna().mapInArrow(files_with_keys, "number long").distinct()
         names = self.ranges["file"].take(wanted.toArrow()["number"]).to_pylist()
+        if not names:
+            return self.rows.limit(0)
         reader = self.rows.sparkSession.read.schema(self.rows.schema)
-        return reader.parquet(*(f"{self.folder}/{name}" for name in names)) if names else self.rows.limit(0)
+        return reader.parquet(*(f"{self.folder}/{name}" for name in names))

@@ -91,7 +91,9 @@ def _stamped(sessions: DataFrame, batch_id: int) -> DataFrame:
 
 def _touched_sessions(table: RevisableTable, batch: DataFrame) -> DataFrame:
     """The stored sessions that lie within a rest of one of their driver's new reports."""
-    slots = batch.groupBy("driver_id", F.to_date("recorded_at"), F.expr(f"hour(recorded_at) div {REST_HOURS}"))
+    slots = batch.groupBy(
+        "driver_id", F.to_date("recorded_at"), F.expr(f"hour(recorded_at) div {REST_HOURS}")
+    )
     news, first_week = materialise_with(
         slots.agg(
             F.expr(f"min(recorded_at) - {REST} as since"),
@@ -101,7 +103,8 @@ def _touched_sessions(table: RevisableTable, batch: DataFrame) -> DataFrame:
     )
     later = table.read([folder for folder in table.folders() if folder >= f"week={first_week}"])
     near = "last_report >= since and first_report <= until"
-    return lookup_join(later, news, "driver_id", "inner", condition=near).select(later.columns).distinct()
+    touched = lookup_join(later, news, "driver_id", "inner", condition=near)
+    return touched.select(later.columns).distinct()
 
 
 def _extend_sessions(

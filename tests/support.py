@@ -123,9 +123,9 @@ def run_all(spark: SparkSession, work: Callable, names: Iterable[str]) -> dict[s
         return {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 

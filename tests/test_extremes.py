@@ -38,7 +38,9 @@ def test_a_failed_fit_is_no_forecast():
 
 def test_every_road_type_has_a_column_of_its_own(spark):
     rows = spark.range(1001).selectExpr(
-        "'Night' as time_of_day", "lpad(string(id), 4, '0') road_type", "int(id = 1000) had_incident"
+        "'Night' as time_of_day",
+        "lpad(string(id), 4, '0') road_type",
+        "int(id = 1000) had_incident",
     )
     wide = dashboard.widen_heatmap(dashboard.heatmap_cells(rows))
     assert rows_of(wide) == [(1, "Night", *[0] * 1000, 1)]
@@ -82,7 +84,9 @@ def test_copies_fall_into_the_same_buckets_however_many_tasks_deal_them(spark, d
 def test_any_term_can_be_taken_out_of_a_sum_again(spark):
     passing = [1e20, -1.7e308, 5e-324, 99_999_999.99, INFINITY, -INFINITY, 0.0, None]
     terms = [(1284.56, 1), (100.0, 1), *((value, sign) for value in passing for sign in (1, -1))]
-    split = small_table(spark, terms, "x double, sign int").selectExpr(*exact_sums.split_sql("x", "sign"))
+    split = small_table(spark, terms, "x double, sign int").selectExpr(
+        *exact_sums.split_sql("x", "sign")
+    )
     sums = split.groupBy("magnitude").sum("digits").toDF("magnitude", "digits")
     assert sums.selectExpr(exact_sums.TOTAL_SQL).first()[0] == 1384.56
 
@@ -101,14 +105,18 @@ def test_totals_recover_from_a_revised_absurd_cost(spark, tmp_path):
         incident_feed=[message(number, **values) for number, values in enumerate(reports, 1)],
     )
     assert rows_of(JOBS["stream_incident_totals"](spark, data_dir)) == [("Low", 2, 0, 1384.56)]
-    assert rows_of(JOBS["maintain_weather_summary"](spark, data_dir)) == [("Clear", 2, 2, 2, 692.28)]
+    assert rows_of(JOBS["maintain_weather_summary"](spark, data_dir)) == [
+        ("Clear", 2, 2, 2, 692.28)
+    ]
 
 
 def test_a_model_of_two_grades_can_score_after_an_observed_write(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         trips=[{"trip_id": n, "trip_date": date(2024, 1, 1)} for n in range(8)],
-        incidents=[(n, n, "Collision", ["Low", "Medium"][n % 2], n % 2 == 1, 9.0) for n in range(8)],
+        incidents=[
+            (n, n, "Collision", ["Low", "Medium"][n % 2], n % 2 == 1, 9.0) for n in range(8)
+        ],
     )
     JOBS["incident_heatmap"](spark, data_dir)
     graded = JOBS["severity_classifier"](spark, data_dir)
@@ -121,7 +129,10 @@ def test_a_model_of_two_grades_can_score_after_an_observed_write(spark, tmp_path
 def test_an_unreadable_table_fails_only_its_own_checks(spark, warehouse, tmp_path):
     data_dir = write_tables(tmp_path / "data", trips=[{"trip_id": 1}] * 2)
     # The first file of a table is met on opening it, a later one only during the scan.
-    write_files(local(data_dir), {"vehicles.parquet/0.parquet": "x" * 99, "incidents.parquet/9.parquet": "x" * 99})
+    write_files(
+        local(data_dir),
+        {"vehicles.parquet/0.parquet": "x" * 99, "incidents.parquet/9.parquet": "x" * 99},
+    )
     JOBS["validate_sources"](spark, data_dir, warehouse.root)
     report = {row.check: row[1:] for row in warehouse.read("validation_report").collect()}
     for check, (status, detail) in report.items():
@@ -152,7 +163,7 @@ def test_files_sent_without_a_header_share_their_columns(spark, tmp_path):
 
 
 def test_both_readers_drop_a_byte_order_mark(spark, tmp_path):
-    lines = [(1, "trips.csv", n, line) for n, line in enumerate(["﻿trip_id", "1", "x"], 1)]
+    lines = [(1, "trips.csv", n, line) for n, line in enumerate(["\ufefftrip_id", "1", "x"], 1)]
     data_dir = write_tables(tmp_path, csv_lines=lines)
     entry = JOBS["ingest_sources"](spark, data_dir).first()
     assert (entry.rows_ingested, entry.rows_rejected) == (1, 1)

@@ -30,7 +30,9 @@ def deliver(spark, warehouse, tmp_path):
     def deliver(stream, messages):
         rows = [{"message_id": next(numbers), **values} for values in messages]
         pq.write_table(arrow_table(stream.feeds[0], rows), inbox / f"{next(numbers)}.parquet")
-        stream.prepare(warehouse, [read_feed(spark, str(inbox), stream.feeds[0])], data_dir).catch_up()
+        stream.prepare(
+            warehouse, [read_feed(spark, str(inbox), stream.feeds[0])], data_dir
+        ).catch_up()
 
     return deliver
 
@@ -75,10 +77,13 @@ def test_a_few_updates_do_not_rewrite_the_register_but_many_do(warehouse, delive
 def test_an_update_writes_only_the_periods_that_it_changes(spark, warehouse):
     def update(*messages):
         rows = [
-            {"message_id": n, "recorded_at": datetime(2026, 1, day), **values} for n, day, values in messages
+            {"message_id": n, "recorded_at": datetime(2026, 1, day), **values}
+            for n, day, values in messages
         ]
         history = update_history(warehouse, frame(spark, "driver_updates", rows))
-        return sorted(rows_of(history.where("driver_id = 7").selectExpr("version", "day(valid_to)")))
+        return sorted(
+            rows_of(history.where("driver_id = 7").selectExpr("version", "day(valid_to)"))
+        )
 
     update(*((n, 1, values) for n, values in enumerate(DRIVERS)))
     before = data_files(warehouse.path("driver_history"))
@@ -91,11 +96,15 @@ def test_an_update_writes_only_the_periods_that_it_changes(spark, warehouse):
 
 def test_scattered_keys_are_fetched_from_their_own_files(spark, warehouse, tmp_path, as_if_large):
     ids = [n * 7 % 1000 * IDS_PER_RUN for n in range(1000)]
-    table = read_table(spark, write_tables(tmp_path, environment=[{"trip_id": n} for n in ids]), "environment")
+    table = read_table(
+        spark, write_tables(tmp_path, environment=[{"trip_id": n} for n in ids]), "environment"
+    )
     wanted = {n * IDS_PER_RUN for n in range(0, 1000, 25)}
     few = small_table(spark, [(n,) for n in (*wanted, None, -5)], "trip_id long")
     with mock.patch.object(sorted_copy, "ROWS_PER_FILE", 5):
-        read = {row.trip_id for row in SortedCopy(warehouse, "t", table, "trip_id").near(few).collect()}
+        read = {
+            row.trip_id for row in SortedCopy(warehouse, "t", table, "trip_id").near(few).collect()
+        }
     assert wanted <= read
     assert len(read) <= 5 * len(wanted)
     files = data_files(warehouse.path("_sorted"))

@@ -1,5 +1,6 @@
 """What the physical plans must look like for the jobs to scale."""
 
+import gzip
 import re
 from contextlib import nullcontext
 
@@ -10,8 +11,20 @@ from haulsight.analytics.ranking import ranked_risk_factors
 from haulsight.plans.analytical import read_analytical, read_trip_facts
 from haulsight.plans.transform import store_analytical
 from haulsight.plans.validate import check_sources
-from haulsight.sources.tables import read_sources
-from tests.support import plan_of, routes_of_large_inputs, settings, write_tables
+from haulsight.quality.deliveries import archived_headers
+from haulsight.session import materialise
+from haulsight.sources.csv_load import LOOKS_SQL
+from haulsight.sources.csv_records import lay_out, parse_records, read_headers
+from haulsight.sources.raw_folder import SPLIT, first_lines, scan_lines, with_identity
+from haulsight.sources.tables import read_sources, read_table
+from tests.support import (
+    plan_of,
+    routes_of_large_inputs,
+    rows_of,
+    settings,
+    write_files,
+    write_tables,
+)
 
 
 def operators(rows, name):
@@ -73,3 +86,30 @@ def test_validation_shares_scans_and_joins_no_source(spark, small_dir):
     report = check_sources(read_sources(spark, small_dir))
     assert operators(report, "Scan parquet") == 5 + 8
     assert "SortMergeJoin" not in plan_of(report)
+
+
+def test_large_registers_leave_the_rows_partitioned_by_trip(spark, small_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        rows = read_analytical(spark, small_dir)
+        assert operators(rows.distinct(), "Exchange") == operators(rows, "Exchange")
+
+
+def test_a_header_is_found_without_reading_or_sorting_the_lines(spark, small_dir, tmp_path):
+    # A compressed file that is cut off on purpose: reading it to the end would fail.
+    packed = gzip.compress("\n".join(["", "trip_id", *map(str, range(10**6))]).encode(), 1)
+    (tmp_path / "trips.csv").mkdir()
+    (tmp_path / "trips.csv/part.gz").write_bytes(packed[:-999])
+    assert rows_of(first_lines(spark, [f"{tmp_path}/trips.csv"]).select("header")) == [("trip_id",)]
+    assert "Sort" not in plan_of(archived_headers(read_table(spark, small_dir, "csv_lines")))
+
+
+def test_lines_are_parsed_in_one_stage_of_code_that_the_jvm_compiles(spark, tmp_path):
+    paths = [write_files(tmp_path, {"trips.csv": "trip_id,note\n1,x\n"}) + "/trips.csv"]
+    layouts = materialise(lay_out(read_headers(with_identity(first_lines(spark, paths)))))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        lines = scan_lines(spark, paths).join(layouts, "file")
+        parsed = parse_records(lines, [*SPLIT, "row", LOOKS_SQL])
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(parsed, "codegen"))
+    assert "lambda" not in plan_of(parsed)
+    assert len(sizes) == 2
+    assert max(map(int, sizes)) < 7500

@@ -70,7 +70,9 @@ def test_a_release_is_all_or_nothing_and_can_be_taken_back(spark, warehouse, tmp
     seen = {row[:2]: row[2:] for row in rows}
     assert len(seen) == len(rows) == 56
     for moment in ("initial", "after_failure", "published", "rolled_back"):
-        assert [seen[moment, item] for item in items] == (second if moment == "published" else first)
+        assert [seen[moment, item] for item in items] == (
+            second if moment == "published" else first
+        )
 
     versions = Versions(Warehouse(spark.newSession(), warehouse.root))
     with pytest.raises(MissingTableError, match="no earlier version"):
@@ -82,7 +84,9 @@ def test_a_release_is_all_or_nothing_and_can_be_taken_back(spark, warehouse, tmp
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
-def test_compaction_leaves_the_landed_rows_and_the_stream_as_they_are(spark, warehouse, request, folder):
+def test_compaction_leaves_the_landed_rows_and_the_stream_as_they_are(
+    spark, warehouse, request, folder
+):
     data_dir = request.getfixturevalue(folder)
     periods = JOBS["compact_landed_trips"](spark, data_dir, warehouse.root).collect()
     expected = stated(data_dir, "stream_land_trips")
@@ -98,7 +102,9 @@ def test_a_stopped_compaction_is_finished_and_spares_sound_folders(spark, wareho
     table = RevisableTable(warehouse, "t", ["year"])
     table.append(spark.range(1).selectExpr("id", "2024 as year"))
     for batch_id in (0, 1, 2, 3, 4, 5, 6, 6):
-        table.append(spark.range(1000).selectExpr(f"xxhash64(id, {batch_id}) id", "2025 year"), batch_id)
+        table.append(
+            spark.range(1000).selectExpr(f"xxhash64(id, {batch_id}) id", "2025 year"), batch_id
+        )
     rows, sound = bag(table.read()), data_files(warehouse.path("t/year=2024"))
     assert rows.total() == 7001
     with mock.patch.object(RevisableTable, "_publish", side_effect=Stop), pytest.raises(Stop):

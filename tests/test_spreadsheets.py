@@ -16,7 +16,7 @@ from tests.support import bag, duck, rows_of, run_all, settings, write_files, wr
 
 FILES = {
     (1, "trips.csv"): (
-        "﻿trip_id,driver_id,trip_date,risk_traffic,note,risk_speed,Trip_Id,,Unit No.\r\n"
+        "\ufefftrip_id,driver_id,trip_date,risk_traffic,note,risk_speed,Trip_Id,,Unit No.\r\n"
         '1,7,3/4/2025 6:05,2,"two\r\n\r\nlines",9,x,y,-0.0\r\n'
         "\r\n"
         "2,7,13/4/2025T23:59:59,2.5,NA,9,x,y,0.5\r\n"
@@ -56,7 +56,9 @@ def outcomes(spark, tmp_path_factory, small_dir, empty_dir):
         if case == "dates":
             return rows_of(JOBS["infer_trip_dates"](spark, data_dir))
         (job, *folders), warehouse = cases[case], Warehouse(spark)
-        return [rows_of(JOBS[job](spark, folder, warehouse.root)) for folder in folders][-1], warehouse
+        return [
+            rows_of(JOBS[job](spark, folder, warehouse.root)) for folder in folders
+        ][-1], warehouse
 
     return run_all(spark, run, [*cases, "dates"])
 
@@ -92,7 +94,7 @@ def test_the_sample_files_have_the_records_that_another_reader_finds(outcomes, s
     loaded = [row for row in outcomes["sample"].result()[0] if row[2] in ("SUCCESS", "WARNING")]
     assert loaded
     for delivery_id, source, _, accepted, rejected, *_ in loaded:
-        text = texts[delivery_id, f"{source}.csv"].removeprefix("﻿")
+        text = texts[delivery_id, f"{source}.csv"].removeprefix("\ufeff")
         assert accepted + rejected == sum(map(bool, csv.reader(io.StringIO(text, newline="")))) - 1
 
 
@@ -135,14 +137,20 @@ def test_records_stay_whole_across_splits_and_parts(spark, tmp_path, as_if_large
     records = [(n, "." + "".join(draw.choices(pieces, k=n % 12))) for n in range(150)]
     csv.writer(text).writerows([("driver_id", "region"), *records])
     lines = text.getvalue().split("\n")[:-1]
-    parts = {f"drivers.csv/{n:03}": "\n".join(lines[n : n + 90]) + "\n" for n in range(0, len(lines), 90)}
+    parts = {
+        f"drivers.csv/{n:03}": "\n".join(lines[n : n + 90]) + "\n" for n in range(0, len(lines), 90)
+    }
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        load = load_files(spark, [f"{write_files(tmp_path, parts)}/drivers.csv"], SPREADSHEET_NOTATION)
+        load = load_files(
+            spark, [f"{write_files(tmp_path, parts)}/drivers.csv"], SPREADSHEET_NOTATION
+        )
     assert bag(load.records("drivers").select("driver_id", "region")) == bag(records)
 
 
 def test_line_breaks_in_quotes_are_an_option_of_the_command(warehouse, tmp_path):
-    raw = write_files(tmp_path / "raw", {"environment.csv": 'trip_id,road_condition\n1,"Wet\nDry"\n'})
+    raw = write_files(
+        tmp_path / "raw", {"environment.csv": 'trip_id,road_condition\n1,"Wet\nDry"\n'}
+    )
     command = ["ingest", "--raw", raw, "--output", warehouse.root]
     assert main(command) == 0
     assert warehouse.read("csv_quarantine").count() == 2
