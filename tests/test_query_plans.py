@@ -26,6 +26,9 @@ from tests.support import (
     write_tables,
 )
 
+# HotSpot only interprets a method with more bytes than this.
+LONGEST_COMPILED_METHOD = 8000
+
 
 def operators(rows, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan_of(rows), re.MULTILINE))
@@ -112,4 +115,4 @@ def test_lines_are_parsed_in_one_stage_of_code_that_the_jvm_compiles(spark, tmp_
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(parsed, "codegen"))
     assert "lambda" not in plan_of(parsed)
     assert len(sizes) == 2
-    assert max(map(int, sizes)) < 7500
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
