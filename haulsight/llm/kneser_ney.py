@@ -29,6 +29,7 @@ from haulsight.llm.vocabulary import most_frequent
 from haulsight.llm.words import START, Words, hash_windows
 from haulsight.operators.joins import lookup_join
 from haulsight.session import temporary_folder, temporary_steps
+from haulsight.sources.tables import small_table
 
 ORDER = 3
 FREQUENT_NGRAMS = 1 << 20
@@ -54,44 +55,17 @@ def train_kneser_ney(texts: DataFrame, order: int = ORDER) -> KneserNeyModel:
     """
     path = temporary_folder(texts.sparkSession, "ngrams")
     with temporary_steps(texts.sparkSession):
-        ngrams, log_unknown = _estimate(texts, order)
-        return KneserNeyModel(order, store(ngrams, path), log_unknown)
-
-
-def _estimate(texts: DataFrame, order: int) -> tuple[DataFrame, float]:
-    columns = "n int, hash long, context long, suffix long, opens boolean, count long"
-    seen = texts.select("text").mapInArrow(partial(_count_ngrams, order), columns)
-    seen = store(seen.groupBy(*seen.columns[:-1]).agg(F.sum("count").alias("count")))
-    log_uniform = -math.log(seen.where("n = 1 and not opens").count() + 1)
-
-    log_unknown, lower, terms = log_uniform, None, []
-    for n in range(1, order + 1):
-        ngrams = store(_adjusted_counts(seen, n, order))
-        ngrams = ngrams.withColumn("discount", _discount(ngrams))
-        contexts = ngrams.groupBy("context").agg(
-            F.sum("adjusted").alias("total"), F.expr("sum(discount) / sum(adjusted) as backoff")
-        )
-        contexts = store(contexts)
-        ngrams = lookup_join(ngrams, contexts, "context", "inner")
-        if lower is None:
-            log_unknown += contexts.agg(F.sum(F.log("backoff"))).first()[0] or 0.0
-            ngrams = ngrams.withColumn("lower", F.exp(F.lit(log_uniform)))
-        else:
-            terms.append(contexts.selectExpr("context as hash", "0L as count", "ln(backoff) weight"))
-            ngrams = lookup_join(ngrams, lower, "suffix", "inner", keys_like=seen.where(f"n = {n}"))
-        level = store(
-            ngrams.selectExpr(
-                "hash",
-                "count",
-                "(adjusted - discount) / total + backoff * lower as probability",
-                "ln(probability / (backoff * lower)) as weight",
-            )
-        )
-        terms.append(level.drop("probability"))
-        lower = level.selectExpr("hash as suffix", "probability as lower")
-
-    sums = F.sum("count").alias("count"), F.sum("weight").alias("weight")
-    return reduce(DataFrame.union, terms).groupBy("hash").agg(*sums), log_unknown
+        texts = store(texts.select("text"))
+        unigrams = store(_adjusted_counts(texts, 1, order))
+        freed = F.sum(_discount(unigrams)) / F.sum("adjusted")
+        words, backoff = unigrams.agg(F.count("*"), F.coalesce(freed, F.lit(1.0))).first()
+        uniform = small_table(texts.sparkSession, [(0, 1 / (words + 1))], "hash long, probability double")
+        levels = [uniform]
+        for n in range(1, order + 1):
+            levels.append(_interpolate(texts, n, order, levels[-1]))
+        sums = F.sum("count").alias("count"), F.sum("weight").alias("weight")
+        ngrams = reduce(DataFrame.union, levels[1:]).groupBy("hash").agg(*sums)
+        return KneserNeyModel(order, store(ngrams, path), math.log(backoff / (words + 1)))
 
 
 @stored_alone
@@ -104,8 +78,8 @@ def perplexities(
     start = model.ngrams.where(F.col("hash") == START_HASH).toArrow()
     frequent = pa.concat_tables([frequent, start])
     hashes = frequent["hash"].to_numpy().view(np.uint64)
-    tables = hashes, build_slots(hashes), frequent["weight"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast((*tables, distributed_bloom_filter(model.ngrams)))
+    tables = hashes, frequent["weight"].to_numpy(), distributed_bloom_filter(model.ngrams)
+    shared = texts.sparkSession.sparkContext.broadcast(tables)
 
     carried = texts.drop("text")
     columns = f"{carried.schema.toDDL()}, n_tokens long, weights double, others array<long>"
@@ -119,13 +93,44 @@ def perplexities(
     return joined.select(*carried.columns, "n_tokens", F.exp(-per_token).alias("perplexity"))
 
 
-def _adjusted_counts(seen: DataFrame, n: int, order: int) -> DataFrame:
+@stored_alone
+def _interpolate(texts: DataFrame, n: int, order: int, shorter: DataFrame) -> DataFrame:
+    """The `probability` and a `weight` of each n-gram, and a `weight` of each of their contexts."""
+    shares = _discounted_shares(texts, n, order)
+    lower = shorter.dropna().selectExpr("hash as suffix", "probability as lower")
+    ngrams = lookup_join(shares.dropna(), lower, "suffix", "inner").selectExpr(
+        "hash",
+        "count",
+        "share + backoff * lower as probability",
+        "ln(probability / (backoff * lower)) as weight",
+    )
+    contexts = shares.where("share is null").selectExpr("hash", "0L as count", "ln(backoff) weight")
+    return ngrams.unionByName(contexts, allowMissingColumns=True)
+
+
+@stored_alone
+def _discounted_shares(texts: DataFrame, n: int, order: int) -> DataFrame:
+    """Each n-gram's own `share` of its context, and the `backoff` share; contexts have just that."""
+    ngrams = store(_adjusted_counts(texts, n, order))
+    ngrams = ngrams.withColumn("discount", _discount(ngrams))
+    sums = F.expr("sum(adjusted) as total"), F.expr("sum(discount) / sum(adjusted) as backoff")
+    contexts = store(ngrams.groupBy("context").agg(*sums))
+    shares = lookup_join(ngrams, contexts, "context", "inner").selectExpr(
+        "hash", "suffix", "count", "(adjusted - discount) / total as share", "backoff"
+    )
+    return shares.unionByName(contexts.selectExpr("context hash", "backoff"), allowMissingColumns=True)
+
+
+def _adjusted_counts(texts: DataFrame, n: int, order: int) -> DataFrame:
     """Below the highest order, an n-gram counts once for each word that it follows."""
-    ngrams = seen.where(f"n = {n} and not (n = 1 and opens)")
+    columns = "hash long, context long, suffix long, opens boolean, count long"
+    seen = texts.mapInArrow(partial(_count_ngrams, n), columns).where(F.col("hash") != START_HASH)
+    ngrams = seen.groupBy(*seen.columns[:-1]).agg(F.sum("count").alias("count"))
     if n == order:
         return ngrams.withColumn("adjusted", F.col("count"))
-    longer = seen.where(f"n = {n + 1}").groupBy(F.col("suffix").alias("hash"))
-    ngrams = ngrams.join(longer.agg(F.count("*").alias("follows")), "hash", "left")
+    longer = texts.mapInArrow(partial(_count_ngrams, n + 1), columns).groupBy("suffix")
+    follows = longer.agg(F.count_distinct("hash")).toDF("hash", "follows")
+    ngrams = ngrams.join(store(follows), "hash", "left")
     return ngrams.withColumn("adjusted", F.expr("if(opens, count, follows)")).drop("follows")
 
 
@@ -149,31 +154,29 @@ def _ngram_places(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, ...
         yield hash_windows(framed, n), ranges(offsets, counts), counts
 
 
-def _count_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An n-gram's `context` lacks its last word, its `suffix` the first; it `opens` a text or not."""
     for chunk in text_chunks(batches):
-        shorter = None
-        for n, (hashes, places, per_text) in enumerate(_ngram_places(chunk["text"], order), 1):
-            hashes = hashes.view(np.int64)
-            shorter = np.zeros(len(hashes) + 1, np.int64) if shorter is None else shorter
-            distinct, firsts, counts = np.unique(hashes[places], return_index=True, return_counts=True)
-            yield pa.record_batch(
-                {
-                    "n": np.full(len(distinct), n, np.int32),
-                    "hash": distinct,
-                    "context": shorter[places[firsts]],
-                    "suffix": shorter[places[firsts] + 1],
-                    "opens": ranges(0, per_text)[firsts] == 0,
-                    "count": counts,
-                }
-            )
-            shorter = hashes
+        *lower, (hashes, places, per_text) = _ngram_places(chunk["text"], n)
+        shorter = lower[-1][0].view(np.int64) if lower else np.zeros(len(hashes) + 1, np.int64)
+        distinct, firsts, counts = np.unique(hashes[places], return_index=True, return_counts=True)
+        yield pa.record_batch(
+            {
+                "hash": distinct.view(np.int64),
+                "context": shorter[places[firsts]],
+                "suffix": shorter[places[firsts] + 1],
+                "opens": ranges(0, per_text)[firsts] == 0,
+                "count": counts,
+            }
+        )
 
 
 def _score(
     order: int, shared: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The summed weights of each text's frequent n-grams, and the others that may have one."""
-    frequent, slots, weights, bloom = shared.value
+    frequent, weights, bloom = shared.value
+    slots = build_slots(frequent)
     for chunk in text_chunks(batches):
         levels = list(_ngram_places(chunk["text"], order))
         ngrams = np.concatenate([hashes[places] for hashes, places, _ in levels])
