@@ -62,6 +62,7 @@ def assign_shards(
             (F.octet_length(whole_text()).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
             F.crc32(whole_text().cast("binary")).alias("text_crc32"),
             F.monotonically_increasing_id().alias("serial"),
+            F.lit(0).alias("shard"),
             *(docs[name].alias(axis) for name, axis in zip(dimensions, axes)),
         )
     )
@@ -71,7 +72,7 @@ def assign_shards(
     shards = shards or max(math.ceil((total or 0) / target_bytes), 1)
 
     # A node is known by the first `shard` below it and by the number of its `leaves`.
-    points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
+    points = points.withColumn("leaves", F.lit(shards))
     ties = [*axes, "text_crc32", "doc_id", "serial"]
     for _ in range((shards - 1).bit_length()):
         points = store(_split_nodes(points, axes, widths, ties))
