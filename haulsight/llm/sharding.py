@@ -1,7 +1,7 @@
 """Shards of nearly equal bytes that keep similar metadata together: the leaves of a k-d tree.
 
-Only built-in Spark functions are used. The texts are read once and never shuffled. All nodes of
-a level are split together, at exact weighted medians that come from range-partitioned running
+Only built-in Spark functions are used. The tree is built from sizes and metadata alone. All nodes
+of a level are split together, at exact weighted medians that come from range-partitioned running
 sums, so neither a large node nor a frequent value passes through one task.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from haulsight.llm.corpus import read_corpus, store, whole_text
+from haulsight.llm.corpus import read_corpus, store, unused_name, whole_text
 from haulsight.operators.joins import lookup_join
 from haulsight.operators.ordered import along_groups
 
@@ -80,6 +80,20 @@ def assign_shards(
     return slots.selectExpr("doc_id", "size", "text_crc32", "shard", "position - 1 as slot")
 
 
+def write_shards(docs: DataFrame, path: str, **options) -> None:
+    """Write the rows, in slot order, to a new folder with a subfolder `shard=<number>` for each.
+
+    The `options` are those of `assign_shards`, and `doc_id` is no dimension here. If `docs` has a
+    column `shard` already, the subfolders' name gets an underscore more.
+    """
+    digest, shard = F.md5(F.to_json(F.struct("*"))), unused_name(docs, "shard")
+    places = store(assign_shards(docs.withColumn("doc_id", digest), **options))
+    rows = docs.select(digest.alias("doc_id"), F.struct("*").alias("row"))
+    placed = lookup_join(places, rows.dropDuplicates(["doc_id"]), "doc_id", "inner")
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.select("row.*", F.col("shard").alias(shard)).write.parquet(path, partitionBy=shard)
+
+
 def _extent(points: DataFrame, axis: str) -> Column:
     """An aggregate that tells how far some points spread along one axis."""
     if not isinstance(points.schema[axis].dataType, NumericType):

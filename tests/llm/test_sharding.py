@@ -3,8 +3,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from haulsight.llm.sharding import assign_shards, document_shards
-from tests.llm.texts import ODD_ROWS, documents, numbered, side_by_side
+from haulsight.llm.sharding import assign_shards, document_shards, write_shards
+from tests.llm.texts import ODD_ROWS, documents, numbered, plain_rows, side_by_side
 from tests.support import bag, routes_of_large_inputs
 
 # Sixteen cells of ten rows of 100 bytes: two languages, two sources and four lengths.
@@ -65,6 +65,13 @@ def test_the_sample_corpus_misses_the_target_by_less_than_a_document(sharded):
     assert all(abs(size - sizes.total() / 40) < largest for size in sizes.values())
 
 
+def test_written_shards_hold_every_row_as_it_was(spark, tmp_path):
+    write_shards(documents(spark, ODD_ROWS), str(tmp_path / "shards"), shards=2)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert {found.shard_ for found in written.collect()} == {0, 1}
+    assert bag(plain_rows(written.drop("shard_"))) == bag(ODD_ROWS)
+
+
 @pytest.mark.parametrize("options", [{}, {"shards": 0}, {"shards": 2, "target_bytes": 9}])
 def test_exactly_one_target_is_needed(spark, options):
     with pytest.raises(ValueError, match="either"):
