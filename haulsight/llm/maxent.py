@@ -80,10 +80,12 @@ def add_feature_counts(
     """
     for _, level, factor in _factors(weights, cell_mass, histories, cells):
         observed, expected = counts[0, level].ravel(), counts[1, level].ravel()
+        # `add.at` is ten times slower on values whose dtype object has been through a pickle.
+        probabilities = factor.probabilities.ravel().view(counts.dtype)
         for rows in factor.rows * OUTCOMES:
             np.add.at(observed, rows + factor.outcomes, observed.dtype.type(1))
             places = rows[:, None] + np.arange(OUTCOMES)
-            np.add.at(expected, places.ravel(), factor.probabilities.ravel())
+            np.add.at(expected, places.ravel(), probabilities)
 
 
 def _factors(
