@@ -30,19 +30,20 @@ def compact(table: RevisableTable, target_bytes: int = TARGET_FILE_BYTES) -> set
     The rows stay as they are, and so does what the table knows of its stream's batches. The stream
     must be paused meanwhile, since a table has one writer at a time.
     """
-    rewritten: set[str] = set()
-    # Small files shrink when they are merged, which can leave room for another pass.
+    planned: dict[str, int] = {}
+    # Small files shrink when they are merged, which can leave room for a pass with fewer still.
     while crowded := {
-        folder: sum(sizes) // target_bytes + 1
+        folder: files
         for folder, sizes in sizes_by_folder(table).items()
         if len(sizes) > 1 + 2 * sum(sizes) / target_bytes
+        and (files := sum(sizes) // target_bytes + 1) < planned.get(folder, len(sizes))
     }:
         rows, first_files = table.read(crowded), accumulate(crowded.values(), initial=0)
         first_file = _per_folder(table, dict(zip(crowded, first_files)))
         file = first_file + F.pmod(F.hash(*rows.columns), _per_folder(table, crowded))
         table.rewrite(rows.repartitionById(sum(crowded.values()), file), crowded, balanced=True)
-        rewritten.update(crowded)
-    return rewritten
+        planned.update(crowded)
+    return set(planned)
 
 
 def compact_landed_trips(

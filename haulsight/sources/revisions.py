@@ -95,8 +95,11 @@ class RevisableTable:
         return last | {"revision": last["revision"] + 1}
 
     def _commit(self, plan: dict) -> None:
+        """Publish the rows that have just been staged, and remove what is left of their copy."""
         self._marker(plan["revision"], "_plan.json").create(json.dumps(plan))
         self._publish(plan["revision"], plan["emptied"])
+        for folder in self._folders_below(stage := self._stage(plan["revision"])):
+            SharedPath(self.warehouse.spark, f"{stage}/{folder}").remove()
 
     def _folders_below(self, root: str) -> set[str]:
         pattern = "/".join(f"{column}=*" for column in self.partition_by)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from copy import copy
 from threading import RLock
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,7 +17,6 @@ from haulsight.sources.tables import SCHEMA_FILE
 
 # The catalog cannot replace a Parquet table in one step, so threads take turns.
 _catalog_lock = RLock()
-_swap_lock = RLock()
 # Tables without an output folder are registered here, so that they take no real table's name.
 SCRATCH_DATABASE = "haulsight_scratch"
 
@@ -101,10 +101,10 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
-        if not self._schema_file(name).exists():
-            self._swap_in(name)
-            return self._schema_file(name).exists()
-        return True
+        if self._schema_file(name).exists():
+            return True
+        self._fill_vacancy(name)
+        return self._schema_file(name).exists()
 
     def is_current(self, name: str, *inputs: str) -> bool:
         """Whether the table exists, and none of the tables `inputs` has been written since."""
@@ -112,7 +112,7 @@ class Warehouse:
             return False
         stored = [table for table in inputs if self.has(table)]
         changes = [self._schema_file(table) for table in stored]
-        changes += [SharedPath(self.spark, self.path(table)) for table in stored]
+        changes += map(self._folder, stored)
         return all(path.modified_at() <= self._schema_file(name).modified_at() for path in changes)
 
     def tables(self) -> list[str]:
@@ -142,7 +142,7 @@ class Warehouse:
         writer = folder_writer(rows, partition_by, balanced).options(**options)
         writer.parquet(self.path(f"_spare/{name}"), mode="overwrite")
         self._mark(f"_spare/{name}", rows.schema)
-        SharedPath(self.spark, self.path(f"_spare/{name}")).move_to(self.path(f"_next/{name}"))
+        self._folder(f"_spare/{name}").move_to(self.path(f"_next/{name}"))
         self._swap_in(name)
         self.finish(name, rows.schema)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
@@ -216,12 +216,23 @@ class Warehouse:
 
     def _swap_in(self, name: str) -> None:
         """Let a finished replacement, if one is waiting, change places with the table."""
-        waiting = SharedPath(self.spark, self.path(f"_next/{name}"))
-        with _swap_lock:
-            if waiting.exists():
-                if (table := SharedPath(self.spark, self.path(name))).exists():
-                    table.move_to(self.path(f"_spare/{name}"))
+        if self._folder(f"_next/{name}").exists():
+            if self._folder(name).exists():
+                self._folder(name).move_to(self.path(f"_spare/{name}"))
+            self._fill_vacancy(name)
+
+    def _fill_vacancy(self, name: str) -> None:
+        """The second half of a swap, which a reader may do too, and so be the first to do."""
+        waiting = self._folder(f"_next/{name}")
+        if waiting.exists() and not self._folder(name).exists():
+            try:
                 waiting.move_to(self.path(name))
+            except (OSError, Py4JJavaError):
+                if waiting.exists():
+                    raise
+
+    def _folder(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, self.path(name))
 
     def _schema_file(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path(name)}/{SCHEMA_FILE}")
