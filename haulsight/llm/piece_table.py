@@ -9,16 +9,17 @@ fills the table, and the ids are read from it backwards.
 import math
 import re
 from array import array
+from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache, partial
 from itertools import pairwise
 
 import ahocorasick
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-CACHED_WORDS = 1 << 18
-CACHED_PAIRS = 1 << 17
+# About how much memory the remembered words and pairs may take, and what one takes at least.
+MEMO_BYTES = 128 << 20
+ENTRY_BYTES = 150
 NEVER = -math.inf
 # In the table: the prefix is empty, or ends in a character that is spelled out in bytes.
 NO_PIECE = -1
@@ -36,41 +37,79 @@ class Vocabulary:
     end_id: int
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts text where no piece can lie across: before a run of spaces, and around one of letters.
+
+    The letters are the characters that are tied to "e" by standing together in pieces.
+    """
+    letters, apart = {"e"}, [set(piece) - {SPACE} for piece in pieces]
+    while tied := [characters for characters in apart if characters & letters]:
+        apart = [characters for characters in apart if not characters & letters]
+        letters.update(*tied)
+    listed = re.escape("".join(sorted(letters)))
+    return re.compile(f" *+(?:[{listed}]+|[^ {listed}]+)| +")
+
+
+class Memo(dict):
+    """A dictionary that computes and keeps the values that it lacks."""
+
+    def __init__(self, compute: Callable):
+        self.compute = compute
+
+    def __missing__(self, key: Hashable):
+        self[key] = value = self.compute(key)
+        return value
+
+
 class PieceEncoder:
-    """Encodes texts word by word, and remembers a bounded number of words and pairs."""
+    """Encodes texts word by word, and remembers words and pairs within a bound on memory."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
+        self._words_in = word_pattern(vocabulary.scores).findall
+        self._history = cache(self._merge_history)
+        self._word_ids = Memo(self._encode_word)
+        self._memos, self._memo_bytes = [self._word_ids], 0
         self._automaton = ahocorasick.Automaton()
         for piece_id, piece in vocabulary.pieces.items():
-            self._automaton.add_word(piece, (piece_id, len(piece)))
+            self._memos.append(may_follow := Memo(partial(self._stay_apart, right_id=piece_id)))
+            self._automaton.add_word(piece, (piece_id, len(piece), may_follow))
         self._automaton.make_automaton()
-        self._history = cache(self._merge_history)
-        self._compatible = lru_cache(CACHED_PAIRS)(self._stay_apart)
-        self._word_ids = lru_cache(CACHED_WORDS)(self._encode_word)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed as 32-bit integers."""
-        words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else ()
-        return b"".join(map(self._word_ids, words))
+        if self._memo_bytes > MEMO_BYTES:
+            self._forget()
+        words = self._words_in(" " + text.replace(SPACE, " ")) if text else ()
+        return b"".join(map(self._word_ids.__getitem__, words))
+
+    def close(self) -> None:
+        """Free the memory, which the garbage collector cannot reach through the automaton."""
+        self._forget()
+        self._automaton.clear()
+
+    def _forget(self) -> None:
+        self._memo_bytes = 0
+        for memo in self._memos:
+            memo.clear()
 
     def _encode_word(self, word: str) -> bytes:
-        last, compatible = [NO_PIECE] * (len(word) + 1), self._compatible
-        settled = -1
-        for end, (piece_id, length) in self._automaton.iter(word):
-            if end != settled and compatible(last[end + 1 - length], piece_id):
-                last[end + 1], settled = piece_id, end
-
-        ids, end, pieces = array("i"), len(word), self._vocabulary.pieces
-        while end:
-            if (piece_id := last[end]) == NO_PIECE:
-                end -= 1
-                ids.extend(self._vocabulary.byte_ids[byte] for byte in word[end].encode()[::-1])
+        self._memo_bytes += ENTRY_BYTES + 4 * len(word)
+        word = word.replace(" ", SPACE)
+        # Entries go by a prefix's last character; the spare one at -1 serves the empty prefix.
+        last, lengths = [NO_PIECE] * (len(word) + 1), [0] * len(word)
+        for end, (piece_id, length, may_follow) in self._automaton.iter(word):
+            if not lengths[end] and may_follow[last[end - length]]:
+                last[end], lengths[end] = piece_id, length
+
+        ids, end = [], len(word) - 1
+        while end >= 0:
+            if lengths[end]:
+                ids.append(last[end])
             else:
-                end -= len(pieces[piece_id])
-                ids.append(piece_id)
-        ids.reverse()
-        return ids.tobytes()
+                ids += [self._vocabulary.byte_ids[byte] for byte in word[end].encode()[::-1]]
+            end -= lengths[end] or 1
+        return array("i", ids[::-1]).tobytes()
 
     def _merge_history(self, piece_id: int) -> list[tuple[str, str, float]]:
         """How a piece grows from its characters; empty if merging them leads elsewhere.
@@ -92,6 +131,7 @@ class PieceEncoder:
 
         The best score goes first, and among equal scores the leftmost merge.
         """
+        self._memo_bytes += ENTRY_BYTES
         right = self._history(right_id)
         if left_id == NO_PIECE or not right:
             return bool(right)

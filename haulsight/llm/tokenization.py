@@ -3,6 +3,7 @@
 import os
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -50,11 +51,11 @@ def tokenize(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     texts = docs.select("doc_id", valid_text().alias("text"))
 
     def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(vocabulary)
-        for chunk in text_chunks(batches):
-            ids = codec.encode(chunk["text"], after=[vocabulary.end_id])
-            columns = {"doc_id": chunk["doc_id"], "ids": ids, "decoded": codec.decode(ids)}
-            yield pa.record_batch(columns)
+        with closing(Codec(vocabulary)) as codec:
+            for chunk in text_chunks(batches):
+                ids = codec.encode(chunk["text"], after=[vocabulary.end_id])
+                columns = {"doc_id": chunk["doc_id"], "ids": ids, "decoded": codec.decode(ids)}
+                yield pa.record_batch(columns)
 
     schema = f"doc_id {id_type(texts)}, ids array<int>, decoded string"
     encoded = texts.mapInArrow(round_trip, schema)
@@ -69,8 +70,8 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(vocabulary)
-        return (codec.encode(texts, before, after) for texts in batches)
+        with closing(Codec(vocabulary)) as codec:
+            yield from (codec.encode(texts, before, after) for texts in batches)
 
     return piece_ids(valid_text(text))
 
@@ -80,10 +81,10 @@ def decode(ids: str | Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decoded_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(vocabulary)
-        for lists in batches:
-            bounds = chunk_bounds(lists.value_lengths().to_numpy())
-            yield pa.concat_arrays([codec.decode(lists[start:end]) for start, end in bounds])
+        with closing(Codec(vocabulary)) as codec:
+            for lists in batches:
+                bounds = chunk_bounds(lists.value_lengths().to_numpy())
+                yield pa.concat_arrays([codec.decode(lists[start:end]) for start, end in bounds])
 
     return decoded_text(F.coalesce(F.array_compact(ids), F.array()))
 
@@ -105,11 +106,13 @@ def load_vocabulary(model_path: str) -> Vocabulary:
     surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
     scores = {piece: model.get_score(piece_id) for piece_id, piece in pieces.items()}
     vocabulary = Vocabulary(pieces, scores, byte_ids, surfaces, model.bos_id(), model.eos_id())
+    with closing(Codec(vocabulary)) as codec:
+        probed = codec.encode(pa.array([PROBE]))[0].as_py()
     if (
         not all(map(model.is_byte, byte_ids))
         or any(SPACE in piece.lstrip(SPACE) for piece in scores)
         or not scores.keys() >= set("".join(scores))
-        or Codec(vocabulary).encode(pa.array([PROBE])).to_pylist() != [model.encode(PROBE)]
+        or probed != model.encode(PROBE)
     ):
         raise ValueError(f"{model_path} is not a plain merge-type model with byte fallback")
     return vocabulary
@@ -128,6 +131,9 @@ class Codec:
         ]
         self._surfaces = pa.array(vocabulary.surfaces + opening, pa.binary())
 
+    def close(self) -> None:
+        self._encoder.close()
+
     def encode(
         self, texts: pa.Array, before: Sequence[int] = (), after: Sequence[int] = ()
     ) -> pa.ListArray:
