@@ -1,6 +1,7 @@
 """Reading documents, naming their rows, and storing the steps between two passes over them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,18 +86,28 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     return F.when(F.size(spans) > 0, F.array_join(kept, replacement)).otherwise(text)
 
 
-def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove a query's shuffle files as it ends, not at some later garbage collection."""
+    was_off = spark.conf.get(SHUFFLE_CLEANUP) != "true"
+    try:
+        if was_off:
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(SHUFFLE_CLEANUP, "false")
+
+
+def store(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` to shared scratch space, free the shuffle files behind them and scan them.
 
     This cuts the lineage, and unlike a cache it survives the loss of executors.
     """
     spark = rows.sparkSession
-    path, before = path or temporary_folder(spark, "step"), spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        rows.write.parquet(path, mode="errorifexists")
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+    path = path or temporary_folder(spark, "step")
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path, "errorifexists", list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,8 +5,8 @@ backoff are then collapsed into one `weight` (Heafield, Koehn and Lavie, 2012),
 
     log P(text) = tokens * log P(unknown word) + the weights of all n-grams that the text contains.
 
-Scoring is thus one join with the sharded table and a sum. Two broadcasts of bounded size lighten
-that join and change no result: the most frequent n-grams, which would be its hot keys, are looked
+Scoring is thus a join with each shard of the table and a sum. Two broadcasts of bounded size lighten
+the joins and change no result: the most frequent n-grams, which would be their hot keys, are looked
 up in the task, and a Bloom filter holds back most of those that the table lacks.
 """
 
@@ -33,6 +33,9 @@ from haulsight.sources.tables import small_table
 
 ORDER = 3
 FREQUENT_NGRAMS = 1 << 20
+# The shards are joined one after another, so only one's shuffle files are on disk at a time.
+SHARDS = 4
+SHARD_SQL = f"pmod(hash, {SHARDS})"
 # For counts of one, two and more, where the counts of counts give no valid discounts.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 START_HASH = int(hash_windows(np.array([START]), 1).view(np.int64)[0])
@@ -40,7 +43,7 @@ START_HASH = int(hash_windows(np.array([START]), 1).view(np.int64)[0])
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A stored table with the `hash`, `count` and `weight` of each n-gram; logs are natural."""
+    """A stored table of each n-gram's `hash`, `count`, `weight` and `shard`; logs are natural."""
 
     order: int
     ngrams: DataFrame
@@ -59,13 +62,14 @@ def train_kneser_ney(texts: DataFrame, order: int = ORDER) -> KneserNeyModel:
         unigrams = store(_adjusted_counts(texts, 1, order))
         freed = F.sum(_discount(unigrams)) / F.sum("adjusted")
         words, backoff = unigrams.agg(F.count("*"), F.coalesce(freed, F.lit(1.0))).first()
-        uniform = small_table(texts.sparkSession, [(0, 1 / (words + 1))], "hash long, probability double")
-        levels = [uniform]
+        uniform = 1 / (words + 1)
+        levels = [small_table(texts.sparkSession, [(0, uniform)], "hash long, probability double")]
         for n in range(1, order + 1):
             levels.append(_interpolate(texts, n, order, levels[-1]))
         sums = F.sum("count").alias("count"), F.sum("weight").alias("weight")
         ngrams = reduce(DataFrame.union, levels[1:]).groupBy("hash").agg(*sums)
-        return KneserNeyModel(order, store(ngrams, path), math.log(backoff / (words + 1)))
+        ngrams = store(ngrams.withColumn("shard", F.expr(SHARD_SQL)), path, partition_by=["shard"])
+        return KneserNeyModel(order, ngrams, math.log(backoff * uniform))
 
 
 @stored_alone
@@ -85,14 +89,21 @@ def perplexities(
     columns = f"{carried.schema.toDDL()}, n_tokens long, weights double, others array<long>"
     scored = texts.mapInArrow(partial(_score, model.order, shared), columns)
     scored = store(scored.withColumn("serial", F.monotonically_increasing_id()))
-    others = scored.select("serial", F.explode("others").alias("hash"))
-    others = lookup_join(others, model.ngrams.drop("count"), "hash", "inner")
-    others = others.groupBy("serial").agg(F.sum("weight").alias("other_weights"))
+    sums = reduce(DataFrame.union, (_shard_sums(scored, model, shard) for shard in range(SHARDS)))
+    others = sums.groupBy("serial").agg(F.sum("weight").alias("other_weights"))
     per_token = F.expr("(weights + coalesce(other_weights, 0)) / n_tokens") + model.log_unknown
     joined = scored.join(others, "serial", "left")
     return joined.select(*carried.columns, "n_tokens", F.exp(-per_token).alias("perplexity"))
 
 
+def _shard_sums(scored: DataFrame, model: KneserNeyModel, shard: int) -> DataFrame:
+    """For each text, the summed `weight` of those of its `others` that lie in one shard."""
+    wanted = scored.select("serial", F.explode("others").alias("hash"))
+    weights = model.ngrams.where(f"shard = {shard}").select("hash", "weight")
+    found = lookup_join(wanted.where(f"{SHARD_SQL} = {shard}"), weights, "hash", "inner")
+    return store(found.groupBy("serial").agg(F.sum("weight").alias("weight")))
+
+
 @stored_alone
 def _interpolate(texts: DataFrame, n: int, order: int, shorter: DataFrame) -> DataFrame:
     """The `probability` and a `weight` of each n-gram, and a `weight` of each of their contexts."""
