@@ -88,7 +88,7 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark remove a query's shuffle files as it ends, not at some later garbage collection."""
+    """Have Spark remove a query's shuffle files as it ends, not at a later garbage collection."""
     was_off = spark.conf.get(SHUFFLE_CLEANUP) != "true"
     try:
         if was_off:

@@ -65,8 +65,8 @@ FROM split LEFT JOIN hit_words USING (id) WHERE kind = 'document' GROUP BY id
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words and which items it shares with the benchmark."""
-    found = find_contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
-    return found.select(
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    return find_contamination(read_corpus(spark, data_dir), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -49,6 +49,7 @@ from haulsight.operators.joins import lookup_join
 BLOCK_BYTES = 1 << 20
 # What a member adds to a block besides its text, so that blocks of short texts stay small too.
 MEMBER_BYTES = 1 << 10
+ROOT_COLUMNS = "leader long, node long, bytes long, root long"
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +88,9 @@ def drop_near_duplicates(
     if repeated.isEmpty():
         return kept
     name = unused_name(docs, "row_key")
-    repeats = docs.join(repeated, is_row_of(docs, repeated), "left_semi").withColumn(name, row_key(docs))
-    return kept.union(repeats.dropDuplicates(["doc_id", name]).drop(name))
+    repeats = docs.join(repeated, is_row_of(docs, repeated), "left_semi")
+    once = repeats.withColumn(name, row_key(docs)).dropDuplicates(["doc_id", name])
+    return kept.union(once.drop(name))
 
 
 @stored_alone
@@ -106,11 +108,17 @@ def _components(docs: DataFrame, width: int, threshold: float, block_bytes: int)
     nodes = store(nodes.select("digest", "text", F.monotonically_increasing_id().alias("node")))
     links = _links(_leader_groups(nodes, similarity), nodes, similarity, block_bytes)
     labels = store(nodes.join(connected_components(links), "node").select("digest", "component"))
+    return _name_groups(rows.drop("signatures"), labels)
 
-    # Unlinked texts still form a group with their exact copies, unless they have no words.
+
+def _name_groups(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give each row the id and key of its group's first row, and the group's size.
+
+    A text without a `component` still forms a group with its exact copies, unless it has no words.
+    """
     alone = F.when(F.col("n_shingles") == 0, F.struct(*ROW))
     group = F.struct("component", F.when(F.col("component").isNull(), F.col("digest")), alone)
-    labelled = lookup_join(rows.drop("signatures"), labels, "digest")
+    labelled = lookup_join(rows, labels, "digest")
     labelled = store(labelled.select(*ROW, "n_shingles", F.md5(F.to_json(group)).alias("grp")))
     first = F.min(F.struct(F.col("doc_id").isNull(), *ROW)).alias("first")
     groups = labelled.groupBy("grp").agg(first, F.count("*").alias("component_size"))
@@ -148,13 +156,14 @@ def _leader_groups(nodes: DataFrame, similarity: tuple[int, Fraction]) -> DataFr
 
     # A set's unshared cells are its rarest. They count as offered, but can find no partner.
     rarest = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"]
-    ranked = lookup_join(cells, shared, "signature", "inner").groupBy("entry").agg(rarest.alias("rarest"))
+    counted = lookup_join(cells, shared, "signature", "inner")
     offers = store(
         entries.select("entry", "node", "bytes", "needed", F.size("signatures").alias("cells"))
-        .join(ranked, "entry")
+        .join(counted.groupBy("entry").agg(rarest.alias("rarest")), "entry")
         .withColumn("unshared", F.col("cells") - F.size("rarest"))
         .where("needed > unshared")
-        .selectExpr("node", "bytes", "unshared", "explode(slice(rarest, 1, needed - unshared)) signature")
+        .withColumn("signature", F.expr("explode(slice(rarest, 1, needed - unshared))"))
+        .select("node", "bytes", "unshared", "signature")
     )
     leader = F.min(F.struct("unshared", "node"))["node"].alias("leader")
     leaders = offers.groupBy("signature").agg(leader, F.count("*").alias("offers"))
@@ -176,23 +185,24 @@ def _links(
             lookup_join(tiles, nodes.select("node", "text"), "node", "inner", keys_like=members)
             .repartition("tile")
             .sortWithinPartitions("tile", "leader", "node")
-            .mapInArrow(partial(_verify, *similarity), "leader long, node long, bytes long, root long")
+            .mapInArrow(partial(_verify, *similarity), ROOT_COLUMNS)
         )
 
     groups = store(members.groupBy("leader").agg(blocks_for("true").alias("blocks")))
-    leaders = groups.selectExpr("leader", "leader as node", "explode(sequence(0, blocks - 1)) block")
+    every_block = "explode(sequence(0, blocks - 1)) as block"
+    leaders = groups.selectExpr("leader", "leader as node", every_block)
     followers = lookup_join(members, groups, "leader", "inner")
     followers = followers.selectExpr("leader", "node", "pmod(xxhash64(node), blocks) as block")
     roots = verify(leaders.union(followers).withColumn("joined", F.expr("node = leader")), "block")
 
     divided = roots.join(groups.where("blocks > 1"), "leader", "left_semi")
     divided = divided.withColumn("joined", F.expr("root = leader"))
-    sides = blocks_for("not joined").alias("loose_blocks"), blocks_for("joined").alias("joined_blocks")
-    unfinished = store(divided.groupBy("leader").agg(*sides).where("loose_blocks > 0"))
+    sides = blocks_for("not joined").alias("n_loose"), blocks_for("joined").alias("n_joined")
+    unfinished = store(divided.groupBy("leader").agg(*sides).where("n_loose > 0"))
     if not unfinished.isEmpty():
         # Loose blocks are numbered first. They meet all blocks, and joined blocks only them.
-        own = "if(joined, loose_blocks, 0) + pmod(hash(node), if(joined, joined_blocks, loose_blocks))"
-        other = "explode(sequence(0, loose_blocks + if(joined, 0, joined_blocks) - 1))"
+        own = "if(joined, n_loose, 0) + pmod(hash(node), if(joined, n_joined, n_loose))"
+        other = "explode(sequence(0, n_loose + if(joined, 0, n_joined) - 1))"
         placed = (
             lookup_join(divided, unfinished, "leader", "inner", keys_like=roots)
             .selectExpr("*", f"{own} as own", f"{other} as other")

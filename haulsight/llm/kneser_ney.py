@@ -5,9 +5,9 @@ backoff are then collapsed into one `weight` (Heafield, Koehn and Lavie, 2012),
 
     log P(text) = tokens * log P(unknown word) + the weights of all n-grams that the text contains.
 
-Scoring is thus a join with each shard of the table and a sum. Two broadcasts of bounded size lighten
-the joins and change no result: the most frequent n-grams, which would be their hot keys, are looked
-up in the task, and a Bloom filter holds back most of those that the table lacks.
+Scoring is thus a join with each shard of the table, and a sum. Two broadcasts of bounded size
+lighten the joins and change no result: the most frequent n-grams, which would be hot keys, are
+looked up in the task, and a Bloom filter holds back most of those that the table lacks.
 """
 
 import math
@@ -121,7 +121,7 @@ def _interpolate(texts: DataFrame, n: int, order: int, shorter: DataFrame) -> Da
 
 @stored_alone
 def _discounted_shares(texts: DataFrame, n: int, order: int) -> DataFrame:
-    """Each n-gram's own `share` of its context, and the `backoff` share; contexts have just that."""
+    """Each n-gram's own `share` of its context, and each n-gram's and context's `backoff` share."""
     ngrams = store(_adjusted_counts(texts, n, order))
     ngrams = ngrams.withColumn("discount", _discount(ngrams))
     sums = F.expr("sum(adjusted) as total"), F.expr("sum(discount) / sum(adjusted) as backoff")
@@ -129,7 +129,8 @@ def _discounted_shares(texts: DataFrame, n: int, order: int) -> DataFrame:
     shares = lookup_join(ngrams, contexts, "context", "inner").selectExpr(
         "hash", "suffix", "count", "(adjusted - discount) / total as share", "backoff"
     )
-    return shares.unionByName(contexts.selectExpr("context hash", "backoff"), allowMissingColumns=True)
+    backoffs = contexts.selectExpr("context as hash", "backoff")
+    return shares.unionByName(backoffs, allowMissingColumns=True)
 
 
 def _adjusted_counts(texts: DataFrame, n: int, order: int) -> DataFrame:
@@ -157,7 +158,7 @@ def _discount(ngrams: DataFrame) -> Column:
 
 
 def _ngram_places(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each n: hashes at all positions, the positions of the n-grams, and how many a text has."""
+    """For each n: hashes at all positions, the n-grams' positions, and how many each text has."""
     words = Words.of(texts)
     framed, offsets = words.framed(1, 1)
     for n in range(1, order + 1):
@@ -166,7 +167,7 @@ def _ngram_places(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, ...
 
 
 def _count_ngrams(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """An n-gram's `context` lacks its last word, its `suffix` the first; it `opens` a text or not."""
+    """An n-gram's `context` lacks its last word, and its `suffix` the first."""
     for chunk in text_chunks(batches):
         *lower, (hashes, places, per_text) = _ngram_places(chunk["text"], n)
         shorter = lower[-1][0].view(np.int64) if lower else np.zeros(len(hashes) + 1, np.int64)

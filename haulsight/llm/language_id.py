@@ -86,8 +86,8 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     likelihoods = _declaration_likelihoods(pages.sparkSession, declarations[1:], languages)
     declared = F.coalesce("declaration_odds", F.array_repeat(F.lit(1.0), len(languages)))
     fused = fused.join(F.broadcast(likelihoods), "declared_lang", "left")
-    fused = fused.withColumn("odds", _product(_product(F.col("text_odds"), F.col("prior")), declared))
-    return fused.select(
+    odds = _product(_product(F.col("text_odds"), F.col("prior")), declared)
+    return fused.withColumn("odds", odds).select(
         "page_id",
         _favoured("odds", languages).alias("lang"),
         (F.array_max("odds") / _total(F.col("odds"))).alias("confidence"),
@@ -106,7 +106,9 @@ def _votes_by_declaration(evidence: DataFrame, languages: list[str]) -> np.ndarr
     return votes
 
 
-def _declaration_likelihoods(spark: SparkSession, votes: np.ndarray, languages: list[str]) -> DataFrame:
+def _declaration_likelihoods(
+    spark: SparkSession, votes: np.ndarray, languages: list[str]
+) -> DataFrame:
     """P(declaration | language), which shows, say, that templates declare English for anything."""
     expected = PRIOR_TRUST * np.eye(len(languages)) + (1 - PRIOR_TRUST) / len(languages)
     weights = votes + PRIOR_PAGES * expected

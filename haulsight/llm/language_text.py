@@ -43,7 +43,8 @@ def train_text_model(
     `MAX_LANGUAGES` raise a `ValueError`.
     """
     labelled = labelled.select("lang", "text").where("lang is not null and text != ''")
-    sizes = dict(labelled.groupBy("lang").agg(F.sum(F.octet_length("text"))).take(MAX_LANGUAGES + 1))
+    by_language = labelled.groupBy("lang").agg(F.sum(F.octet_length("text")))
+    sizes = dict(by_language.take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labelled texts have more than {MAX_LANGUAGES} languages")
     languages = sorted(sizes)
@@ -51,7 +52,7 @@ def train_text_model(
     if languages:
         label = F.array_position(F.lit(languages), F.col("lang")) - 1
         shares = F.lit([bytes_per_language / sizes[language] for language in languages])
-        sample = labelled.select(label.alias("label"), "text").where(text_lottery() < shares[F.col("label")])
+        sample = labelled.where(text_lottery() < shares[label]).select(label.alias("label"), "text")
         tallies = sample.mapInArrow(_tally, "bucket long, label long, count long")
         totals = tallies.groupBy("bucket", "label").sum("count").toArrow()
         buckets, labels, values = (column.to_numpy() for column in totals.columns)
@@ -100,4 +101,6 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts[label] += np.bincount(buckets, minlength=1 << BUCKET_BITS)
     for label, tally in counts.items():
         seen = np.flatnonzero(tally)
-        yield pa.record_batch({"bucket": seen, "label": np.full_like(seen, label), "count": tally[seen]})
+        yield pa.record_batch(
+            {"bucket": seen, "label": np.full_like(seen, label), "count": tally[seen]}
+        )

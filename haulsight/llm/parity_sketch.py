@@ -31,7 +31,7 @@ class ShingleSets:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> "ShingleSets":
-        """Shingles have `width` words; a shorter text is one shingle, or none if it has no words."""
+        """Shingles have `width` words; a shorter text is one shingle, unless it has no words."""
         words = Words.of(texts)
         counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
         framed, offsets = words.framed(0, width - 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.llm.corpus import ROW, keyed_texts, read_corpus, store, text_lottery
+from haulsight.llm.corpus import ROW, keyed_texts, read_corpus, store, stored_alone, text_lottery
 from haulsight.llm.kneser_ney import ORDER, perplexities, train_kneser_ney
 from haulsight.llm.row_filters import drop_reported
 from haulsight.operators.joins import lookup_join
@@ -43,6 +43,7 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, **options) -> DataFram
     return drop_reported(docs, rejected)
 
 
+@stored_alone
 def _verdicts(
     docs: DataFrame,
     trusted: DataFrame,

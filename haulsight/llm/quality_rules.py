@@ -1,4 +1,4 @@
-"""Quality rules: two fixed ones, and one against texts unlike those of their language and source."""
+"""Two fixed quality rules, and one against texts unlike those of their language and source."""
 
 import math
 
@@ -10,8 +10,8 @@ from haulsight.llm.robust_covariance import chi_square_quantile, robust_distance
 from haulsight.llm.row_filters import drop_reported
 from haulsight.llm.text_statistics import text_statistics
 
-MIN_WORDS = 10
-MAX_REPEATED_PERCENT = 20
+TOO_SHORT = "n_words < 10"
+TOO_REPETITIVE = "100 * n_repeat_words > 20 * n_words"
 # The share of normally distributed vectors that the distance limit would reject.
 FALSE_ALARM_RATE = 1e-5
 
@@ -80,17 +80,13 @@ def drop_outliers(docs: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -
 def _verdicts(docs: DataFrame, false_alarm_rate: float) -> DataFrame:
     group = F.xxhash64(F.to_json(F.struct("lang", "source"))).alias("grp")
     counted = keyed_texts(docs, group).withColumn("counts", text_statistics(F.col("text")))
-    base_failed = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
+    scaled = (F.expr(f"{statistic} / {step}d") for statistic, step in STATISTICS.items())
     points = store(
         counted.select(*ROW, "grp", "counts.*")
-        .withColumn("base_failed", F.expr(base_failed))
-        .select(*ROW, "grp", *REPORTED, F.array(*map(F.expr, _scaled())).alias("vector"))
+        .withColumn("base_failed", F.expr(f"{TOO_SHORT} or {TOO_REPETITIVE}"))
+        .select(*ROW, "grp", *REPORTED, F.array(*scaled).alias("vector"))
     )
     limit = math.sqrt(chi_square_quantile(1 - false_alarm_rate, len(STATISTICS)))
     kept = ~F.col("base_failed") & (F.col("distance") <= limit)
     measured = robust_distances(points, len(STATISTICS))
     return measured.select(*ROW, *REPORTED, kept.alias("kept"), "distance")
-
-
-def _scaled() -> list[str]:
-    return [f"{statistic} / {step}d" for statistic, step in STATISTICS.items()]

@@ -77,7 +77,9 @@ def _starts(points: DataFrame, dimensions: int) -> DataFrame:
     axes = range(dimensions)
     quartiles = (f"percentile_approx(vector[{i}], array(0.25, 0.5, 0.75), 100) q{i}" for i in axes)
     whitening = (
-        f"start / hypot(q{i}[2] - q{i}[0], 1)" if i == j else "0d" for i in axes for j in axes[: i + 1]
+        f"start / hypot(q{i}[2] - q{i}[0], 1)" if i == j else "0d"
+        for i in axes
+        for j in axes[: i + 1]
     )
     return store(
         points.groupBy("grp")

@@ -73,12 +73,13 @@ PARTS = (*STRONG_PARTS, *WEAK_PARTS, SCOPE_BREAK)
 
 STRONG_FINDINGS_SQL = r"""
 WITH kinds(kind_order, kind, pattern, grp, shortest) AS (VALUES
-    (0, 'assign', '(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 2, 6),
+    (0, 'assign',
+        '(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 2, 6),
     (1, 'access', '(AKIA)([A-Z0-9]+)', 0, 20),
     (2, 'hex', '([0-9a-f])([0-9a-f]{23,})', 0, 24)
 ), texts AS (
-    SELECT doc_id, kinds.*, CASE kind WHEN 'assign' THEN
-        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') ELSE text END AS text
+    SELECT doc_id, kinds.*, if(kind <> 'assign', text,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS text
     FROM documents, kinds
 ), matches AS (
     SELECT doc_id, kind_order, kind, grp, shortest,
@@ -133,7 +134,9 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     return found.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, reach: int = REACH, placeholder: str = PLACEHOLDER
+) -> DataFrame:
     """`docs` with one `placeholder` for each stretch that `find_secrets` reports.
 
     All rows and columns stay, and a null text stays null.

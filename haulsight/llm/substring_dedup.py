@@ -199,7 +199,8 @@ def _find_anchors(
         cuts = np.sort(np.concatenate((moves[run_starts(anchors)], offsets, window_ends)))
         pieces = -(-np.diff(cuts) // MAX_EXCERPT_WINDOWS)
         starts = np.repeat(cuts[:-1], pieces) + MAX_EXCERPT_WINDOWS * ranges(0, pieces)
-        ends, owners = np.append(starts[1:], len(data)), np.searchsorted(offsets, starts, "right") - 1
+        ends = np.append(starts[1:], len(data))
+        owners = np.searchsorted(offsets, starts, "right") - 1
         inside = starts < window_ends[owners]
         starts, ends, owners = starts[inside], ends[inside], owners[inside]
         first_move = np.searchsorted(moves, starts, "right") - 1

@@ -150,7 +150,8 @@ class Codec:
         # Bytes on two sides of a control id do not form a character.
         cuts = np.union1d(offsets, np.flatnonzero(~is_visible))
         stretches = pc.binary_join(lists_of(self._surfaces.take(ids), np.diff(cuts)), b"")
-        return pc.binary_join(lists_of(_as_text(stretches), np.diff(cuts.searchsorted(offsets))), "")
+        per_text = np.diff(cuts.searchsorted(offsets))
+        return pc.binary_join(lists_of(_as_text(stretches), per_text), "")
 
 
 def _as_text(stretches: pa.Array) -> pa.Array:

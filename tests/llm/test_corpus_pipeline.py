@@ -31,7 +31,9 @@ def results(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     tables = {
         "documents": (ROWS, COLUMNS),
-        "labels": ([(r[0], 1) for r in CLEAN] + [(500, 0), (501, None)], "doc_id long, quality int"),
+        "labels": (
+            [(r[0], 1) for r in CLEAN] + [(500, 0), (501, None)], "doc_id long, quality int"
+        ),
         "benchmark": ([(1, prose(999, 12))], "item_id long, text string"),
     }
     for name, (rows, columns) in tables.items():
@@ -52,7 +54,9 @@ def results(spark, tmp_path_factory):
         "empty": lambda: stage_by_stage([]),
         "whole": lambda: corpus_pipeline.run(spark, str(folder)).collect(),
     }
-    return side_by_side(spark, cases | {name: alone(stage) for name, stage in corpus_pipeline.STAGES})
+    return side_by_side(
+        spark, cases | {name: alone(stage) for name, stage in corpus_pipeline.STAGES}
+    )
 
 
 def test_each_stage_deals_with_its_own_fault_and_leaves_the_rest(results):

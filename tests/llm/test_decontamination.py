@@ -42,7 +42,9 @@ def brute_force(text):
     words, hit, items = split(text), set(), set()
     for item_id, item in ITEMS:
         width = min(len(split(item)), 10)
-        windows = {tuple(split(item)[at : at + width]) for at in range(len(split(item)) - width + 1)}
+        windows = {
+            tuple(split(item)[at : at + width]) for at in range(len(split(item)) - width + 1)
+        }
         for at in range(len(words) - width + 1 if width else 0):
             if tuple(words[at : at + width]) in windows:
                 hit.update(range(at, at + width))

@@ -57,7 +57,7 @@ def components(rows, width, threshold):
     sets, members = [shingles(r[1], width) for r in rows], [{n} for n in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
-        if common and Fraction(common, len(sets[a]) + len(sets[b]) - common) >= Fraction(str(threshold)):
+        if common and common >= Fraction(str(threshold)) * (len(sets[a]) + len(sets[b]) - common):
             joined = members[a] | members[b]
             for member in joined:
                 members[member] = joined
@@ -65,16 +65,18 @@ def components(rows, width, threshold):
 
 
 def brute_force(rows, width, threshold):
-    return [
-        (doc_id, len(shingles(text, width)), min({rows[n][0] for n in group} - {None}, default=None), len(group))
-        for (doc_id, text, *_), group in zip(rows, components(rows, width, threshold))
-    ]
+    for (doc_id, text, *_), group in zip(rows, components(rows, width, threshold)):
+        least_id = min({rows[n][0] for n in group} - {None}, default=None)
+        yield doc_id, len(shingles(text, width)), least_id, len(group)
 
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.integers(1, 700), st.integers(0, 90), st.integers(0, 90), st.integers(0, 10**6))
 def test_two_sets_at_the_threshold_offer_a_common_cell(common, left, right, first):
-    texts = [counting(first, first + left + common), counting(first + left, first + left + common + right)]
+    texts = [
+        counting(first, first + left + common),
+        counting(first + left, first + left + common + right),
+    ]
     threshold = Fraction(common, left + common + right)
     offered = signatures(ShingleSets.of(pa.array(texts), 1), threshold, spare=False)
     owners = np.repeat(offered.owners, offered.counts)

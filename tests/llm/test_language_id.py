@@ -60,14 +60,17 @@ def test_every_row_gets_a_probability(found):
 
 
 def test_a_page_is_no_evidence_for_its_own_host(spark, model):
-    alone = identify_languages(pages(spark, [(1, "http://a.fr", prose(1, 50, "de"))]), model).first()
+    alone = identify_languages(
+        pages(spark, [(1, "http://a.fr", prose(1, 50, "de"))]), model
+    ).first()
     assert (alone.lang, alone.host_lang) == ("de", "fr")
 
 
 def test_empty_tables(spark, model):
     assert identify_languages(pages(spark, []), model).collect() == []
     untrained = train_text_model(documents(spark, []))
-    assert {r.lang for r in identify_languages(pages(spark, PAGES[-9:-2]), untrained).collect()} == {"und"}
+    answers = identify_languages(pages(spark, PAGES[-9:-2]), untrained).collect()
+    assert {r.lang for r in answers} == {"und"}
 
 
 def test_addresses_are_split_into_levels(spark):
@@ -86,7 +89,9 @@ def test_markup_gives_its_text_and_its_declaration(spark):
         ("<HTML xml:lang='PT-br'><script>a='</p>'</script>one<!-- no --> &amp; two<style>open",),
         ('<meta content="fr" http-equiv="Content-Language"><p lang="de">1 < 2',),
     ]
-    read = small_table(spark, html, "html string").select(visible_text(F.col("html")), declared_language(F.col("html")))
+    read = small_table(spark, html, "html string").select(
+        visible_text(F.col("html")), declared_language(F.col("html"))
+    )
     assert [(text.split(), lang) for text, lang in rows_of(read)] == [
         (["one", "two"], "pt"),
         (["1", "<", "2"], "fr"),

@@ -24,7 +24,10 @@ TRAINING = [prose(n, 200) for n in range(40)] + ["", "one", None]
 SCORED = [TRAINING[0], prose(77, 300), prose(78, 40, "de"), "", "one", "unheard", None]
 GOOD = [row(n, prose(n, 150, lang), lang) for n, lang in enumerate(["en", "en", "en", "de"] * 60)]
 # Deliberately corrupted texts, made up for the test.
-JUNK = [row(1000 + n, prose(n, 150, lang).replace(" ", "$$ "), lang) for n, lang in enumerate(["en", "de"])]
+JUNK = [
+    row(1000 + n, prose(n, 150, lang).replace(" ", "$$ "), lang)
+    for n, lang in enumerate(["en", "de"])
+]
 
 
 class TextbookModel:
@@ -32,7 +35,12 @@ class TextbookModel:
 
     def __init__(self, texts, order):
         framed = [[0, *words_of(text), 1] for text in texts]
-        raw = Counter(tuple(t[at : at + n]) for t in framed for n in range(1, order + 1) for at in range(len(t) - n + 1))
+        raw = Counter(
+            tuple(t[at : at + n])
+            for t in framed
+            for n in range(1, order + 1)
+            for at in range(len(t) - n + 1)
+        )
         del raw[(0,)]
         follows = Counter(gram[1:] for gram in raw)
         self.order, self.after, having = order, defaultdict(dict), Counter()
@@ -43,7 +51,11 @@ class TextbookModel:
         self.discounts = {}
         for n in range(1, order + 1):
             t = [having[n, k] for k in range(5)]
-            own = [k - (k + 1) * t[1] / (t[1] + 2 * t[2]) * t[k + 1] / t[k] for k in (1, 2, 3) if all(t[1:])]
+            own = [
+                k - (k + 1) * t[1] / (t[1] + 2 * t[2]) * t[k + 1] / t[k]
+                for k in (1, 2, 3)
+                if all(t[1:])
+            ]
             self.discounts[n] = [0, *(own if own and min(own) > 0 else FALLBACK_DISCOUNTS)]
 
     def probability(self, word, context):
@@ -68,7 +80,9 @@ def results(spark, medium_dir):
 
     def scores(order, frequent):
         model = train_kneser_ney(texts(TRAINING), order)
-        return [r.perplexity for r in sorted(perplexities(texts(SCORED), model, frequent).collect())]
+        return [
+            r.perplexity for r in sorted(perplexities(texts(SCORED), model, frequent).collect())
+        ]
 
     trusted = small_table(spark, [r[:1] for r in GOOD * 2] + [(None,), (9999,)], "doc_id long")
     corpus = documents(spark, GOOD + JUNK + ODD_ROWS)

@@ -50,14 +50,17 @@ def brute_force(text):
     repeated = {at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(5)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    duplicates = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, duplicates, len(repeated), failed
 
 
 @pytest.fixture(scope="module")
 def cloud():
     """Correlated points, a fifth of which lie off the diagonal but within both margins."""
     draw = np.random.default_rng(0)
-    return np.vstack([draw.multivariate_normal([0, 0], COVARIANCE, 4000), draw.normal([25, -25], 1, (1000, 2))])
+    return np.vstack(
+        [draw.multivariate_normal([0, 0], COVARIANCE, 4000), draw.normal([25, -25], 1, (1000, 2))]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +84,9 @@ def test_chi_square_quantiles_are_the_tabulated_ones():
 
 def test_outliers_that_mask_each_other_in_the_plain_covariance_are_found(results, cloud):
     def distances(centre, covariance):
-        return np.sqrt(np.einsum("ij,jk,ik->i", cloud - centre, np.linalg.inv(covariance), cloud - centre))
+        return np.sqrt(
+            np.einsum("ij,jk,ik->i", cloud - centre, np.linalg.inv(covariance), cloud - centre)
+        )
 
     found = np.array(results["cloud"].result())
     assert distances(cloud.mean(axis=0), np.cov(cloud.T))[4000:].max() < 3
@@ -104,6 +109,8 @@ def test_the_sample_corpus_agrees_with_sql_and_with_its_labels(results, medium_d
     found = results["sample"].result()
     assert_same_table(found.drop(["kept", "distance"]), duck(medium_dir, FIXED_RULES_SQL))
     labels = {r["doc_id"]: r["quality"] for r in duck(medium_dir, "from labels").to_pylist()}
-    outcomes = Counter((labels.get(r["doc_id"]), r["kept"]) for r in found.to_pylist() if not r["base_failed"])
+    outcomes = Counter(
+        (labels.get(r["doc_id"]), r["kept"]) for r in found.to_pylist() if not r["base_failed"]
+    )
     assert outcomes[1, False] < 0.01 * outcomes[1, True]
     assert outcomes[0, False] > 10 * outcomes[0, True]

@@ -73,7 +73,9 @@ WORKED_CASES = {
 @pytest.fixture(scope="module")
 def worked(spark):
     found = find_secrets(documents(spark, numbered(WORKED_CASES))).orderBy("doc_id").collect()
-    return {text: [(s.kind, s.start, s.end) for s in r.spans] for text, r in zip(WORKED_CASES, found)}
+    return {
+        text: [(s.kind, s.start, s.end) for s in r.spans] for text, r in zip(WORKED_CASES, found)
+    }
 
 
 @pytest.mark.parametrize("text", WORKED_CASES, ids=range(len(WORKED_CASES)))

@@ -43,7 +43,9 @@ def test_slots_count_from_zero_without_gaps(sharded, case):
 
 
 def test_each_level_splits_the_dimension_that_is_then_widest(sharded):
-    expected = {n: 4 * (lang == "b") + 2 * (source == "d") + (size > 1) for n, _, lang, source, size in GRID}
+    expected = {
+        n: 4 * (lang == "b") + 2 * (source == "d") + (size > 1) for n, _, lang, source, size in GRID
+    }
     assert {found.doc_id: found.shard for found in sharded["grid"].result()} == expected
 
 

@@ -56,7 +56,11 @@ def test_runs_and_glued_pieces_get_the_ids_of_the_library(codec, library, vocabu
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2), st.integers(0, 31_999), st.just(28705))))
+@given(
+    st.lists(
+        st.one_of(st.integers(0, 300), st.integers(0, 2), st.integers(0, 31_999), st.just(28705))
+    )
+)
 def test_any_ids_get_the_text_of_the_library(codec, library, ids):
     assert codec.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids)]
 

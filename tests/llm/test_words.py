@@ -53,5 +53,8 @@ def test_spark_and_numpy_build_the_same_bloom_filter(spark):
 
 
 def test_the_most_frequent_rows_never_exceed_their_limit(spark):
-    table = spark.range(100).selectExpr("case when id < 3 then 90 when id < 10 then 5 else 2 end count")
-    assert [len(most_frequent(table, limit)) for limit in (0, 9, 10, 99, 100)] == [0, 3, 10, 10, 100]
+    table = spark.range(100).selectExpr(
+        "case when id < 3 then 90 when id < 10 then 5 else 2 end count"
+    )
+    taken = [len(most_frequent(table, limit)) for limit in (0, 9, 10, 99, 100)]
+    assert taken == [0, 3, 10, 10, 100]
