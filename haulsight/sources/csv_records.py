@@ -90,14 +90,17 @@ def lay_out(headers: DataFrame, notation: Notation = USUAL_NOTATION) -> DataFram
     """Add to `read_headers` the `width` of a record, and where it holds each slot and extra field.
 
     An extra field's key is its name behind the number of its earlier namesakes, as in `0:note`. A
-    header without any required name is most likely a record, so its fields are named by position.
+    first line without any required name is most likely a record, so its fields are named by
+    position; only files from spreadsheets, with `multi_line`, are taken at their word.
     """
     positions: dict[Slot, dict[str, str]] = {}
     for source, slots in slots_of(notation).items():
         for name, slot in slots.items():
             positions.setdefault(slot, {})[source] = f"array_position(names, '{name}')"
     namesakes = "size(filter(slice(names, 1, i), name -> name = names[i]))"
-    key = f"if(arrays_overlap(names, required), {namesakes} || ':' || names[i], '0:field_' || i)"
+    key = f"{namesakes} || ':' || names[i]"
+    if not notation.multi_line:
+        key = f"if(arrays_overlap(names, required), {key}, '0:field_' || i)"
     is_extra = "not array_contains(required, name) or array_position(names, name) <= i"
     return headers.selectExpr(
         "*",
