@@ -5,8 +5,7 @@ messages. State that must therefore be kept for good lives in RocksDB or in part
 never on the heap.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
@@ -17,7 +16,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haulsight.operators.skew import hot_keys
 from haulsight.schemas import TABLE_COLUMNS, ddl
-from haulsight.session import is_local, materialise, shuffle_partitions, temporary_steps
+from haulsight.session import (
+    default_settings,
+    is_local,
+    materialise,
+    shuffle_partitions,
+    temporary_steps,
+)
 from haulsight.sources.replay import DEFAULT_LOADS, cut_into_loads, deliver_load
 from haulsight.sources.tables import conform, read_sources, read_table
 from haulsight.sources.warehouse import Warehouse
@@ -69,19 +74,6 @@ def once_each(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the time of the block, those settings that the user has not made."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start. Its progress is saved beside its tables, under `name`."""
@@ -97,7 +89,8 @@ class StreamJob:
         """
         spark, progress = self.warehouse.spark, self.warehouse.path(f"_progress/{self.name}")
         per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _start_lock, _defaults(spark, STATE_SETTINGS | (per_core if is_local(spark) else {})):
+        settings = STATE_SETTINGS | (per_core if is_local(spark) else {})
+        with _start_lock, default_settings(spark, settings):
             return self.writer.trigger(**trigger).start(checkpointLocation=progress)
 
     def catch_up(self) -> None:
