@@ -171,14 +171,14 @@ def _count_features(
     shared_words: Broadcast, shared_weights: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     frequent, weights = shared_words.value, shared_weights.value
-    counts, summed = np.zeros((2, *weights.shape), np.float32), 0
+    counts, summed = maxent.no_counts(weights), 0
     for chunk in text_chunks(batches):
         tokens, histories = maxent.token_histories(Words.of(chunk["text"]))
         cells = frequent["cells"][look_up(frequent["hashes"], frequent["slots"], tokens)]
         maxent.add_feature_counts(counts, weights, frequent["cell_mass"], histories, cells)
         if (summed := summed + len(tokens)) > TOKENS_PER_SUM:
             yield _touched_rows(counts)
-            counts, summed = np.zeros_like(counts), 0
+            counts, summed = maxent.no_counts(weights), 0
     yield _touched_rows(counts)
 
 

@@ -11,6 +11,8 @@ Weights have the shape (2 factors, table rows, outcomes), and a batch touches on
 """
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +27,7 @@ HISTORIES = ((1,), (2, 1), (2,), (3,))
 LOOK_BACK = max(map(max, HISTORIES))
 # Words outside the frequent vocabulary, and unknown ones, have the last slot of the last class.
 RARE_CELL = OUTCOMES * OUTCOMES - 1
-BATCH_TOKENS = 1 << 12
+BATCH_TOKENS = 1 << 15
 
 
 class Factor(NamedTuple):
@@ -67,6 +69,13 @@ def log10_lift(
     return lift
 
 
+def no_counts(weights: np.ndarray) -> np.ndarray:
+    """Zeros for `add_feature_counts`. Each outcome's lie together, and so fit in a cache."""
+    factors, rows, outcomes = weights.shape
+    # By name, since `add.at` is ten times slower with a dtype that has been through a pickle.
+    return np.zeros((2, factors, outcomes, rows), weights.dtype.name).swapaxes(2, 3)
+
+
 def add_feature_counts(
     counts: np.ndarray,
     weights: np.ndarray,
@@ -79,13 +88,12 @@ def add_feature_counts(
     Their difference is the gradient of the log likelihood.
     """
     for _, level, factor in _factors(weights, cell_mass, histories, cells):
-        observed, expected = counts[0, level].ravel(), counts[1, level].ravel()
-        # `add.at` is ten times slower on values whose dtype object has been through a pickle.
-        probabilities = factor.probabilities.ravel().view(counts.dtype)
-        for rows in factor.rows * OUTCOMES:
-            np.add.at(observed, rows + factor.outcomes, observed.dtype.type(1))
-            places = rows[:, None] + np.arange(OUTCOMES)
-            np.add.at(expected, places.ravel(), probabilities)
+        observed, expected = counts[0, level].T, counts[1, level].T
+        places = factor.outcomes * weights.shape[1] + factor.rows
+        np.add.at(observed.ravel(), places.ravel(), counts.dtype.type(1))
+        for sums, shares in zip(expected, factor.probabilities.T.astype(counts.dtype, order="C")):
+            for rows in factor.rows:
+                np.add.at(sums, rows, shares)
 
 
 def _factors(
@@ -93,16 +101,18 @@ def _factors(
 ) -> Iterator[tuple[slice, int, Factor]]:
     """The class softmax and then the slot softmax of each batch."""
     class_mass = cell_mass.sum(axis=1, keepdims=True)
-    slot_shares = np.divide(cell_mass, class_mass, out=np.zeros_like(cell_mass), where=class_mass > 0)
+    slot_shares = cell_mass / np.where(class_mass > 0, class_mass, 1)
     unigrams = class_mass.T.astype(np.float32), slot_shares.astype(np.float32)
-    table_rows = weights.shape[1]
     for start in range(0, len(cells), BATCH_TOKENS):
         batch = slice(start, start + BATCH_TOKENS)
         classes, slots = np.divmod(cells[batch], OUTCOMES)
-        for level, (given, outcomes) in enumerate([(np.zeros_like(classes), classes), (classes, slots)]):
+        for level, outcomes in enumerate((classes, slots)):
+            given = classes * level
             features = histories[:, batch] + given.astype(np.uint64) * GOLDEN
-            rows = (features >> 33).view(np.int64) * table_rows >> 31
+            rows = (features >> 33).view(np.int64) * weights.shape[1] >> 31
             unigram = unigrams[level].take(given, axis=0)
-            scores = np.exp(weights[level].take(rows, axis=0).sum(axis=0)) * unigram
+            scores = reduce(iadd, (weights[level].take(own, axis=0) for own in rows))
+            np.exp(scores, out=scores)
+            scores *= unigram
             scores /= np.einsum("ij->i", scores)[:, None]
             yield batch, level, Factor(rows, outcomes, unigram, scores)

@@ -67,7 +67,7 @@ def test_probabilities_add_up_to_one_after_any_history(random_model):
 
 def test_observed_minus_expected_counts_are_the_gradient(random_model):
     weights, *data = random_model
-    counts = np.zeros((2, *weights.shape))
+    counts = maxent.no_counts(weights)
     maxent.add_feature_counts(counts, weights, *data)
     nudge = 1e-6 * np.random.default_rng(1).normal(size=weights.shape)
     gain = (maxent.log10_lift(weights + nudge, *data) - maxent.log10_lift(weights, *data)).sum()
