@@ -1,15 +1,19 @@
 """Reading documents, naming their rows, and storing the steps between two passes over them."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.session import temporary_folder, temporary_steps
+from haulsight.session import default_settings, temporary_folder, temporary_steps
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    # Shuffle files go when their query ends, and not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, by the JVM outside its heap and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 # Tells rows apart even where ids repeat or are null. Exactly repeated rows share it.
 ROW = ("doc_id", "row_key")
@@ -86,19 +90,6 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     return F.when(F.size(spans) > 0, F.array_join(kept, replacement)).otherwise(text)
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark remove a query's shuffle files as it ends, not at a later garbage collection."""
-    was_off = spark.conf.get(SHUFFLE_CLEANUP) != "true"
-    try:
-        if was_off:
-            spark.conf.set(SHUFFLE_CLEANUP, "true")
-        yield
-    finally:
-        if was_off:
-            spark.conf.set(SHUFFLE_CLEANUP, "false")
-
-
 def store(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` to shared scratch space, free the shuffle files behind them and scan them.
 
@@ -106,7 +97,7 @@ def store(rows: DataFrame, path: str | None = None, partition_by: Sequence[str]
     """
     spark = rows.sparkSession
     path = path or temporary_folder(spark, "step")
-    with _freeing_shuffles(spark):
+    with default_settings(spark, STEP_SETTINGS):
         rows.write.parquet(path, "errorifexists", list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
