@@ -93,13 +93,11 @@ def train_language_model(
     for step in range(epochs * steps):
         batch = texts.where(f"pmod(xxhash64({step // steps}, doc_id), {steps}) = {step % steps}")
         shared_weights = context.broadcast(weights)
-        observed, expected = _feature_counts(batch.coalesce(tasks), shared_words, shared_weights)
-        shared_weights.unpersist()
-        curvature = curvature / 2 + (observed + expected) / 2
-        gradient = observed - expected - PRIOR_COUNT / steps * weights
-        weights = weights + LEARNING_RATE * gradient / (curvature + PRIOR_COUNT)
-        weights = weights.clip(-MAX_WEIGHT, MAX_WEIGHT)
-    shared_words.unpersist()
+        counts = _feature_counts(batch.coalesce(tasks), shared_words, shared_weights)
+        for part in counts.toArrow().to_batches():
+            _ascend(weights, curvature, part, decay=PRIOR_COUNT / steps)
+        shared_weights.destroy()
+    shared_words.destroy()
     return LanguageModel(vocabulary, tokens, types, frequent, weights)
 
 
@@ -114,9 +112,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     their result, and ids may be null or repeated.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.weights))
-    columns = f"doc_id {id_type(docs)}, n_tokens long, log_counts double, lift double, rare array<long>"
+    columns = "n_tokens long, log_counts double, lift double, rare array<long>"
     texts = docs.select("doc_id", whole_text().alias("text"))
-    scored = texts.mapInArrow(partial(_score, shared), columns)
+    scored = texts.mapInArrow(partial(_score, shared), f"doc_id {id_type(docs)}, {columns}")
     scored = store(scored.withColumn("serial", F.monotonically_increasing_id()))
 
     rare_words = scored.select("serial", F.explode("rare").alias("hash"))
@@ -154,17 +152,23 @@ def _frequent_words(vocabulary: DataFrame, tokens: int, types: int, limit: int)
     }
 
 
-def _feature_counts(texts: DataFrame, words: Broadcast, weights: Broadcast) -> np.ndarray:
-    """The observed and expected feature counts of all the texts; a table of fixed size."""
-    width = 2 * maxent.OUTCOMES
-    parts = texts.mapInArrow(partial(_count_features, words, weights), "row long, counts array<float>")
-    sums = F.array(*(F.sum(F.col("counts")[i]).cast("float") for i in range(width)))
-    totals = parts.groupBy("row").agg(sums.alias("counts")).toArrow()
-    shape = weights.value.shape
-    counts = np.zeros((shape[0] * shape[1], width), np.float32)
-    values = totals["counts"].combine_chunks().flatten().to_numpy()
-    counts[totals["row"].to_numpy()] = values.reshape(-1, width)
-    return np.stack(np.hsplit(counts, 2)).reshape(2, *shape)
+def _feature_counts(texts: DataFrame, words: Broadcast, weights: Broadcast) -> DataFrame:
+    """For each touched `row` of the weights, its observed and then its expected `counts`."""
+    count = partial(_count_features, words, weights)
+    sums = (F.sum(F.col("counts")[i]).cast("float") for i in range(2 * maxent.OUTCOMES))
+    parts = texts.mapInArrow(count, "row long, counts array<float>")
+    return parts.groupBy("row").agg(F.array(*sums).alias("counts"))
+
+
+def _ascend(weights: np.ndarray, curvature: np.ndarray, part: pa.RecordBatch, decay: float) -> None:
+    """Take a gradient step, in place, on the rows that some of the `_feature_counts` are about."""
+    weights, curvature = (table.reshape(-1, maxent.OUTCOMES) for table in (weights, curvature))
+    rows, counts = part["row"].to_numpy(), part["counts"].flatten().to_numpy()
+    observed, expected = counts.reshape(-1, 2, maxent.OUTCOMES).swapaxes(0, 1)
+    curvature[rows] = (curvature[rows] + observed + expected) / 2
+    gradient = observed - expected - decay * weights[rows]
+    moved = weights[rows] + LEARNING_RATE * gradient / (curvature[rows] + PRIOR_COUNT)
+    weights[rows] = moved.clip(-MAX_WEIGHT, MAX_WEIGHT)
 
 
 def _count_features(
@@ -196,7 +200,9 @@ def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         words = Words.of(chunk["text"])
         tokens, histories = maxent.token_histories(words)
         found = look_up(frequent["hashes"], frequent["slots"], tokens)
-        lift = maxent.log10_lift(weights, frequent["cell_mass"], histories, frequent["cells"][found])
+        lift = maxent.log10_lift(
+            weights, frequent["cell_mass"], histories, frequent["cells"][found]
+        )
         firsts, rare = offsets_of(words.counts + 1)[:-1], found == MISSING
         yield pa.record_batch(
             {

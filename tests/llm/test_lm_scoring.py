@@ -61,7 +61,9 @@ def random_model():
 
 def test_probabilities_add_up_to_one_after_any_history(random_model):
     weights, mass, histories, _ = random_model
-    lift = maxent.log10_lift(weights, mass, histories[:, :1].repeat(CELLS, axis=1), np.arange(CELLS))
+    lift = maxent.log10_lift(
+        weights, mass, histories[:, :1].repeat(CELLS, axis=1), np.arange(CELLS)
+    )
     assert (mass.ravel() * 10**lift).sum() == pytest.approx(1)
 
 
@@ -106,6 +108,8 @@ def test_the_model_beats_its_unigrams_on_held_out_documents(results, medium_dir)
     assert [r.held_out for r in found] == held_out
     assert {r.train_tokens for r in found} == {sum(len(words_of(text)) + 1 for text in training)}
     expected = np.array(list(unigram_scores(training, texts)))
-    assert np.array([(r.n_tokens, r.n_known, r.base_score) for r in found]) == pytest.approx(expected)
+    assert np.array(
+        [(r.n_tokens, r.n_known, r.base_score) for r in found]
+    ) == pytest.approx(expected)
     unseen = [r for r in found if r.held_out]
     assert sum(r.score - r.base_score for r in unseen) > 0.1 * sum(r.n_tokens for r in unseen)
