@@ -23,7 +23,8 @@ from haulsight.models.features import (
     with_features,
 )
 from haulsight.session import materialise, temporary_steps
-from haulsight.sources.tables import Sources, read_sources
+from haulsight.sources.small_tasks import read_in_small_tasks
+from haulsight.sources.tables import Sources
 from haulsight.sources.warehouse import Warehouse
 
 MODEL_NAME = "incident_forest"
@@ -118,9 +119,9 @@ def explain_incident_model(
 
     The row with `scope` 'overall' holds mean absolute credits; those with 'trip' signed ones.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse, sources = Warehouse(spark, output_dir), read_in_small_tasks(spark, data_dir)
     with temporary_steps(spark):
-        explained = with_top_factors(explain_trips(warehouse, read_sources(spark, data_dir)))
+        explained = with_top_factors(explain_trips(warehouse, sources))
         trips = warehouse.replace("trip_explanations", explained)
     overall = warehouse.replace("factor_importance", with_top_factors(overall_importance(trips)))
     return overall.selectExpr("'overall' as scope", "null as trip_id", "*").unionByName(

@@ -60,6 +60,20 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, which jobs running beside it thus never see."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def bytes_at_most(spark: SparkSession, setting: str, limit: int) -> int:
+    """`limit`, or the size that the user has given the setting if that is smaller."""
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return min(limit, sizes.byteStringAsBytes(spark.conf.get(setting, None) or str(limit)))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh path below `spark.checkpoint.dir`, which every executor can reach.
 

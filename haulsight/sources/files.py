@@ -35,6 +35,10 @@ class SharedPath:
         """The bytes of each file that this path matches as a glob pattern."""
         return [status.getLen() for status in self._fs.globStatus(self._path) or ()]
 
+    def total_size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def modified_at(self) -> int:
         return self._fs.getFileStatus(self._path).getModificationTime()
 

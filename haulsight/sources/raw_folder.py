@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from haulsight.operators.reshape import first_of_each_partition
 from haulsight.schemas import SOURCE_COLUMNS
-from haulsight.session import temporary_folder
+from haulsight.session import session_with, temporary_folder
 from haulsight.sources.files import SharedPath
 from haulsight.sources.tables import read_table, small_table
 
@@ -112,10 +112,7 @@ def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     A task per part stops at that line. The result belongs to a session of its own.
     """
-    session = spark.newSession()
-    for key, value in (spark.conf.getAll | TASK_PER_FILE).items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-
+    session = session_with(spark, TASK_PER_FILE)
     lines = scan_lines(session, paths).where("line != ''").select("file", "part", "line")
     return first_of_each_partition(lines).groupBy("file").agg(F.expr("min_by(line, part) header"))
 
