@@ -11,6 +11,7 @@ from haulsight.operators.rules import InRange, NotNull, RefersTo, Rule, Unique,
 from haulsight.plans.analytical import JOIN_KEYS, join_sources
 from haulsight.schemas import FOREIGN_KEYS, VALID_RANGES, key_of
 from haulsight.session import materialise, run_together
+from haulsight.sources.small_tasks import read_in_small_tasks
 from haulsight.sources.tables import Sources, read_sources, session_of
 
 # An example of a user's rule list. It still names a column and a table that the feed lacks,
@@ -138,7 +139,7 @@ def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that refer to no driver, vehicle or trip, and how many rows each affects."""
-    return find_orphan_keys(read_sources(spark, data_dir))
+    return materialise(find_orphan_keys(read_in_small_tasks(spark, data_dir)), spark)
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulsight.jobs import JOBS
 from haulsight.sources import small_tasks
-from tests.support import Stop, settings, write_tables
+from tests.support import Stop, assert_same_table, settings, stated, write_tables
 
 TRIPS = 12_000
 # Left to itself, such a session has one task for each file and for each shuffle.
@@ -18,6 +18,9 @@ ONE_CORE = {
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
 }
+GROUPING_JOBS = [
+    "orphan_keys",
+]
 LEARNING_JOBS = [
     "explain_incident_model",
 ]
@@ -79,3 +82,19 @@ def test_no_task_holds_much_of_the_training_rows(spark, fleet_dir, as_if_many_ro
 
     with mock.patch.object(Pipeline, "fit", side_effect=inspect), pytest.raises(Stop):
         JOBS[name](spark, fleet_dir)
+
+
+@pytest.mark.parametrize("name", GROUPING_JOBS)
+def test_fine_groups_are_spread_over_many_tasks(spark, fleet_dir, as_if_many_rows, name):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        rows = JOBS[name](spark, fleet_dir)
+        assert_same_table(rows.toArrow(), stated(fleet_dir, name))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
+    after_shuffles = [max(job.stageIds) for job in jobs if len(job.stageIds) > 1]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in after_shuffles) > 8
+    assert rows.sparkSession is spark
+    assert not rows.isEmpty()
