@@ -23,6 +23,9 @@ GROUPING_JOBS = [
 ]
 LEARNING_JOBS = [
     "explain_incident_model",
+    "incident_probability",
+    "damage_cost_model",
+    "severity_classifier",
 ]
 
 
