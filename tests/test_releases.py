@@ -3,11 +3,13 @@
 from datetime import date, datetime
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from haulsight.analytics.dashboard import summary_stats
 from haulsight.jobs import JOBS
 from haulsight.maintenance.compaction import compact, sizes_by_folder
+from haulsight.maintenance.releases import publish_version
 from haulsight.plans.analyse import analyse
 from haulsight.plans.ingest import staged_sources
 from haulsight.plans.transform import store_analytical
@@ -83,6 +85,14 @@ def test_a_release_is_all_or_nothing_and_can_be_taken_back(spark, warehouse, tmp
     assert versions.current()[0] == 3
 
 
+def test_the_large_tables_of_a_version_are_packed_tightly(spark, warehouse):
+    publish_version(warehouse, {source: frame(spark, source, [{}]) for source in SOURCE_COLUMNS})
+    _, tables = Versions(warehouse).current()
+    for name in (*map(staged_name, SOURCE_COLUMNS), "risk_analytical"):
+        files = map(pq.read_metadata, data_files(tables.path(name)))
+        assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_compaction_leaves_the_landed_rows_and_the_stream_as_they_are(
     spark, warehouse, request, folder
