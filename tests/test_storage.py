@@ -81,6 +81,15 @@ def test_another_csv_reader_gets_every_text_back(spark, tmp_path):
     assert bag(records) == bag((text or "", number) for text, number in rows)
 
 
+@pytest.mark.parametrize(("single_file", "sizes"), [(False, [250_000, 50_000]), (True, [300_000])])
+def test_a_long_export_is_cut_into_files_with_headers(spark, tmp_path, single_file, sizes):
+    back = export_csv(spark.range(300_000, numPartitions=1), str(tmp_path), single_file)
+    files = [path.read_text().split() for path in sorted(tmp_path.glob("*.csv"))]
+    assert [(lines[0], len(lines) - 1) for lines in files] == [("id", size) for size in sizes]
+    assert [int(line) for lines in files for line in lines[1:]] == list(range(300_000))
+    assert back.count() == 300_000
+
+
 def test_an_export_without_rows_has_its_header(spark, tmp_path):
     assert export_csv(dated(spark), str(tmp_path)).count() == 0
     assert [path.read_text() for path in tmp_path.glob("*.csv")] == ["id,year,month\n"]
