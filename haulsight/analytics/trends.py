@@ -10,6 +10,8 @@ from haulsight.analytics.conditions import CONDITION_COLUMNS, INCIDENT_COST_SQL
 from haulsight.analytics.dashboard import rates_by
 from haulsight.functions.dates import MONTH_COLUMNS
 from haulsight.plans.analytical import read_analytical, read_trip_facts
+from haulsight.session import materialise
+from haulsight.sources.small_tasks import small_task_session
 
 SPIKE_BASELINE_DAYS = 28
 SPIKE_Z_LIMIT = 3
@@ -107,4 +109,5 @@ def rate_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days on which a region had far more incidents than its recent weeks explain."""
-    return find_spikes(read_analytical(spark, data_dir))
+    rows = read_analytical(small_task_session(spark, data_dir), data_dir)
+    return materialise(find_spikes(rows), spark)

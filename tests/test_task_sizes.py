@@ -20,6 +20,7 @@ ONE_CORE = {
 }
 GROUPING_JOBS = [
     "orphan_keys",
+    "incident_rate_spikes",
 ]
 LEARNING_JOBS = [
     "explain_incident_model",
