@@ -16,6 +16,7 @@ from haulsight.operators.ordered import along_groups
 from haulsight.operators.reshape import first_per_group
 from haulsight.plans.analytical import read_trip_facts
 from haulsight.session import materialise
+from haulsight.sources.small_tasks import small_task_session
 from haulsight.sources.tables import read_table
 
 LONGEST_RUN_SHOWN = 7
@@ -163,7 +164,8 @@ def driver_observed_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame
 
 def driver_rolling_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each driver's recent driving time, speeding and incidents from day to day."""
-    return rolling_exposure(read_outcomes(spark, data_dir))
+    trips = read_outcomes(small_task_session(spark, data_dir), data_dir)
+    return materialise(rolling_exposure(trips), spark)
 
 
 def rate_by_consecutive_days(spark: SparkSession, data_dir: str) -> DataFrame:

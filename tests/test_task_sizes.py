@@ -21,6 +21,7 @@ ONE_CORE = {
 GROUPING_JOBS = [
     "orphan_keys",
     "incident_rate_spikes",
+    "driver_rolling_exposure",
 ]
 LEARNING_JOBS = [
     "explain_incident_model",
