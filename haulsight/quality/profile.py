@@ -10,6 +10,8 @@ from haulsight.functions.sql_text import quoted
 from haulsight.operators.ordered import first_rows
 from haulsight.operators.reshape import for_sketching, grand_total, union_all
 from haulsight.schemas import VALID_RANGES
+from haulsight.session import materialise
+from haulsight.sources.small_tasks import read_in_small_tasks
 from haulsight.sources.tables import Sources, read_sources, session_of, small_table
 
 SPOT_CHECK_ROWS = 1000
@@ -130,7 +132,7 @@ def find_unscored_categories(sources: Sources) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the five sources."""
-    return profile_columns(read_sources(spark, data_dir))
+    return materialise(profile_columns(read_in_small_tasks(spark, data_dir)), spark)
 
 
 def null_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ GROUPING_JOBS = [
     "orphan_keys",
     "incident_rate_spikes",
     "driver_rolling_exposure",
+    "column_profile",
 ]
 LEARNING_JOBS = [
     "explain_incident_model",
