@@ -170,7 +170,8 @@ def driver_rolling_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_by_consecutive_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check fatigue from the trips themselves: does the rate rise with days driven in a row?"""
-    return rate_along_runs(read_outcomes(spark, data_dir))
+    trips = read_outcomes(small_task_session(spark, data_dir), data_dir)
+    return materialise(rate_along_runs(trips), spark).orderBy("day_in_run")
 
 
 def driving_time_breaches(spark: SparkSession, data_dir: str) -> DataFrame:

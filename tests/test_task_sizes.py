@@ -23,6 +23,7 @@ GROUPING_JOBS = [
     "incident_rate_spikes",
     "driver_rolling_exposure",
     "column_profile",
+    "rate_by_consecutive_days",
 ]
 LEARNING_JOBS = [
     "explain_incident_model",
