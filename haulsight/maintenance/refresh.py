@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from haulsight.functions.dates import MONTH_COLUMNS, month_label, with_month
 from haulsight.operators.joins import drop_matches, fetch_matches
 from haulsight.operators.reshape import latest_messages
+from haulsight.operators.skew import fits_broadcast
 from haulsight.plans.analytical import ANALYTICAL_TABLE, analytical_rows, sources_for
 from haulsight.plans.transform import store_analytical
 from haulsight.session import materialise, materialise_with, temporary_steps
@@ -26,7 +27,10 @@ def refresh_trips(table: RevisableTable, sources: Sources, changed: DataFrame) -
         places = table.read().select("trip_id", *MONTH_COLUMNS)
         folders = table.folders_of(fetch_matches(places, changed, "trip_id")).union(entered)
         kept = drop_matches(table.read(folders), changed, "trip_id")
-        table.rewrite(kept.unionByName(analytical_rows(sources_for(changed, sources))), folders)
+        # If the changed ids are broadcast, the kept rows still lie by month and need no shuffle.
+        in_place = fits_broadcast(changed.select("trip_id"))
+        joined = analytical_rows(sources_for(changed, sources), by_month=in_place)
+        table.rewrite(kept.unionByName(joined), folders, balanced=in_place)
     table.warehouse.register(table.name, table.partition_by)
     return folders
 

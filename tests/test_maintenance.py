@@ -9,13 +9,15 @@ from haulsight.maintenance.merges import merge_incident_changes, upsert_trips
 from haulsight.maintenance.refresh import refresh_changed_months
 from haulsight.maintenance.weather_totals import maintain_weather_summary
 from haulsight.plans.transform import build_analytical_table
+from haulsight.sources import revisions
 from haulsight.sources.revisions import RevisableTable
-from haulsight.sources.warehouse import Warehouse
+from haulsight.sources.warehouse import Warehouse, folder_writer
 from tests.support import (
     Stop,
     assert_same_table,
     frame,
     local,
+    plan_of,
     rows_of,
     run_all,
     stated,
@@ -89,6 +91,27 @@ def test_a_refresh_leaves_other_months_untouched_and_clears_an_emptied_one(
     assert sorted(rows_of(by_name)) == [(1, 1), (2, 3)]
 
 
+def test_a_refresh_does_not_shuffle_the_rows_that_it_keeps(spark, warehouse, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        trips=[{"trip_id": day, "trip_date": date(2025, 1, day)} for day in range(1, 32)],
+        trip_feed=[message(1, 1, trip_id=2, trip_date=date(2025, 1, 3), speed_violation=True)],
+    )
+    plans = []
+
+    def noting_plans(*arguments, **options):
+        writer = folder_writer(*arguments, **options)
+        plans.append(plan_of(writer._df, "simple"))
+        return writer
+
+    with mock.patch.object(revisions, "folder_writer", noting_plans):
+        months = refresh_changed_months(spark, data_dir, warehouse.root)
+    assert rows_of(months) == [("2025-01", 31, 31, 0, 1, True)]
+    above_kept_rows, found, _ = plans[0].partition("LeftAnti")
+    assert found
+    assert "Exchange" not in above_kept_rows
+
+
 def test_a_late_message_splits_a_stored_period(spark, warehouse):
     def periods_after(*reports):
         updates = [message(day, day, driver_id=1, fatigue_score=score) for day, score in reports]
