@@ -1,15 +1,17 @@
 import csv
+import gzip
 from unittest import mock
 
 import pytest
 
+from haulsight.plans.export import export_analytical_csv
 from haulsight.session import materialise, run_together, scratch_folder, temporary_steps
 from haulsight.sources.csv_export import export_csv
 from haulsight.sources.revisions import RevisableTable, RunningTotals, sum_by
 from haulsight.sources.tables import small_table
 from haulsight.sources.warehouse import MissingTableError
 from tests.awkward_fleet import ODD_TEXT
-from tests.support import Stop, bag, local, rows_of
+from tests.support import Stop, assert_same_table, bag, local, rows_of, stated
 
 MONTHS = ["year", "month"]
 
@@ -90,6 +92,20 @@ def test_a_long_export_is_cut_into_files_with_headers(spark, tmp_path, single_fi
     assert back.count() == 300_000
 
 
+def test_a_compressed_export_replaces_the_plain_one_with_the_same_text(
+    spark, awkward_dir, tmp_path
+):
+    export_analytical_csv(spark, awkward_dir, str(tmp_path))
+    plain = [path.read_bytes() for path in tmp_path.rglob("*.csv")]
+    back = export_analytical_csv(spark, awkward_dir, str(tmp_path), compression="gzip")
+    packed = [path.read_bytes() for path in tmp_path.rglob("*.csv.gz")]
+    assert not list(tmp_path.rglob("*.csv"))
+    unpacked = b"".join(map(gzip.decompress, packed))
+    assert sorted(unpacked.split(b"\n")) == sorted(b"".join(plain).split(b"\n"))
+    assert sum(map(len, packed)) < sum(map(len, plain)) / 2
+    assert_same_table(back.toArrow(), stated(awkward_dir, "export_analytical_csv"))
+
+
 def test_an_export_without_rows_has_its_header(spark, tmp_path):
     assert export_csv(dated(spark), str(tmp_path)).count() == 0
     assert [path.read_text() for path in tmp_path.glob("*.csv")] == ["id,year,month\n"]
